@@ -10,13 +10,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it.
 
     Spark shares no subexpressions inside lambdas, so without this a costly value would be computed
-    again for every use and every array item.
+    again for every use and every array item. A fold over no items hands its start value to the
+    finishing step without copying it.
     """
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda start, _: start, body)
 
 
 def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of texts, sent to the JVM in one call where ``lit`` makes one per item."""
+    """A constant array of texts, sent to the JVM in one call where ``lit`` makes one per item.
+
+    The texts travel as byte literals, which need no quoting whatever characters they hold.
+    """
     items = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
     return F.expr(f"cast(array({items}) as array<string>)")
 
@@ -26,11 +30,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
     It uses no lambda, which would take its whole projection out of generated code.
     """
-    chosen = (
-        F.when(conditions[name], text_array([name])).otherwise(text_array([]))
-        for name in sorted(conditions)
-    )
-    return F.concat(text_array([]), *chosen)
+    no_name = max(conditions, default="") + "_"
+    names = (F.when(conditions[name], name).otherwise(no_name) for name in sorted(conditions))
+    return F.array_remove(F.array(*names).cast("array<string>"), no_name)
 
 
 def flat_map(items: Column, expand: Callable[..., Column]) -> Column:
@@ -38,6 +40,24 @@ def flat_map(items: Column, expand: Callable[..., Column]) -> Column:
     return F.flatten(F.transform(items, expand))
 
 
+def positions_where(items: Column, condition: Callable[[Column, Column], Column]) -> Column:
+    """The positions, from 0, at which ``condition(item, position)`` is true."""
+    return F.array_compact(F.transform(items, lambda item, at: F.when(condition(item, at), at)))
+
+
+def last_position_where(items: Column, condition: Callable[[Column], Column]) -> Column:
+    """For each item, the position of the last one up to it that meets the condition, or -1."""
+
+    def carried(found: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            length = F.coalesce(end, F.size(items)) - F.greatest(start, F.lit(0))
+            return F.array_repeat(start, length)
+
+        return F.flatten(F.zip_with(F.array_prepend(found, -1), found, stretch))
+
+    return bind(positions_where(items, lambda item, _: condition(item)), carried)
+
+
 def split_runs(items: Column, opens_run: Callable[[Column, Column], Column]) -> Column:
     """Cut an array into consecutive runs, in time linear in its length.
 
@@ -45,8 +65,8 @@ def split_runs(items: Column, opens_run: Callable[[Column, Column], Column]) ->
     """
 
     def cut(array: Column) -> Column:
-        def position_if_opening(item: Column, position: Column) -> Column:
-            return F.when((position == 0) | opens_run(item, F.get(array, position - 1)), position)
+        def is_opening(item: Column, position: Column) -> Column:
+            return (position == 0) | opens_run(item, F.get(array, position - 1))
 
         def runs(starts: Column) -> Column:
             def run(start: Column, number: Column) -> Column:
@@ -55,7 +75,7 @@ def split_runs(items: Column, opens_run: Callable[[Column, Column], Column]) ->
 
             return F.transform(starts, run)
 
-        return bind(F.filter(F.transform(array, position_if_opening), F.isnotnull), runs)
+        return bind(positions_where(array, is_opening), runs)
 
     return bind(items, cut)
 

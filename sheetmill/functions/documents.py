@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import bind, flat_map, group_by_first_member
-from sheetmill.functions.html_tables import section_pairs, table_sections
+from sheetmill.functions.html_tables import RowFunction, is_pair, labelled_cells, map_rows
 
 _END_MARK = "sheetmill: end of parser output"
 
@@ -42,15 +42,15 @@ def holds_html_table(element: Column) -> Column:
     return is_table(element) & element["content"].contains("<table")
 
 
-def sections_of(elements: Column) -> Column:
-    """The sections of all of a document's tables, in reading order."""
+def map_table_rows(elements: Column, convert: RowFunction) -> Column:
+    """``convert(row, headers)`` for the rows of all of a document's tables, in reading order."""
     tables = F.filter(elements, holds_html_table)
-    return flat_map(tables, lambda table: table_sections(table["content"]))
+    return flat_map(tables, lambda table: map_rows(table["content"], convert))
 
 
-def pairs_of(sections: Column) -> Column:
-    """The field and value pairs of the sections, in reading order."""
-    return flat_map(sections, section_pairs)
+def pairs_of(elements: Column) -> Column:
+    """The field and value pairs of all of a document's tables, in reading order."""
+    return F.filter(F.flatten(map_table_rows(elements, labelled_cells)), is_pair)
 
 
 def values_by_field(pairs: Column) -> Column:

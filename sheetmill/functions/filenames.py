@@ -66,7 +66,8 @@ def name_period(name: Column) -> Column:
 
 def period_label(name: Column) -> Column:
     """The period that a name gives in digits or, failing that, in words."""
-    return F.coalesce(null_if_empty(F.regexp_extract(name, _PERIOD_IN_DIGITS, 0)), name_period(name))
+    in_digits = null_if_empty(F.regexp_extract(name, _PERIOD_IN_DIGITS, 0))
+    return F.coalesce(in_digits, name_period(name))
 
 
 def period_dates(label: Column) -> Column:

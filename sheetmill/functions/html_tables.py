@@ -2,124 +2,119 @@
 
 An element is one value, so everything here works on arrays inside its row: carrying headers down
 the rows needs no window and the extraction as a whole needs no shuffle.
+
+A row or cell is a match of ``<tag[^>]*>(.*?)</tag>``. The patterns below find exactly those, but
+never go back over the text, so that markup with many unclosed tags still takes linear time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetmill.functions.arrays import bind, flat_map, split_runs
+from sheetmill.functions.arrays import bind, last_position_where
+from sheetmill.functions.records import entries, entry
 from sheetmill.functions.text import trimmed
 
 # The headers of the day grid, by the column that each one fills.
 DAY_LINE_HEADERS = {"work_date": "Date", "task": "Task", "hours": "Hours", "comments": "Comments"}
 
+_BETWEEN_ROWS = r"(?s)</tr>(?:(?>.*?<tr)[^>]*+>|.*)"
+_NEXT_CELL = r"(?s)\G(?>.*?<{tag})[^>]*+>([^<]*+(?:<(?!/{tag}>)[^<]*+)*+)</{tag}>"
+_TAG_OR_UNCLOSED_TAIL = r"<[^>]++>|(<[^>]*+\z)"
+
+RowFunction = Callable[[Column, Column], Column]
+
 
 def table_rows(html: Column) -> Column:
-    """The element's rows as structs of ``row_pos``, ``kind``, ``ths`` and ``tds``."""
+    """The element's rows as structs of ``kind``, ``ths`` and ``tds``."""
 
-    def cells(row: Column) -> Column:
-        return F.struct(_cell_texts(row, "th").alias("ths"), _cell_texts(row, "td").alias("tds"))
+    def classified(cells: Column) -> Column:
+        ths, tds = cells["ths"], cells["tds"]
+        return F.struct(_row_kind(ths, tds).alias("kind"), ths.alias("ths"), tds.alias("tds"))
 
-    def classified(row: Column, position: Column) -> Column:
-        ths, tds = row["ths"], row["tds"]
-        kind = _row_kind(ths, tds)
-        return F.struct(
-            position.alias("row_pos"), kind.alias("kind"), ths.alias("ths"), tds.alias("tds")
-        )
+    def row(markup: Column) -> Column:
+        ths, tds = _cell_texts(markup, "th"), _cell_texts(markup, "td")
+        return bind(F.struct(ths.alias("ths"), tds.alias("tds")), classified)
 
-    return F.transform(F.transform(_tag_contents(html, "tr"), cells), classified)
+    pieces = F.split(F.concat(F.lit("</tr>"), html), _BETWEEN_ROWS)
+    return F.transform(bind(pieces, lambda found: F.slice(found, 2, F.size(found) - 2)), row)
 
 
-def table_sections(html: Column) -> Column:
-    """The element's rows in runs, each under the header row that opens it, if one does."""
-    return split_runs(table_rows(html), lambda row, _: row["kind"] == "header")
+def map_rows(html: Column, convert: RowFunction) -> Column:
+    """``convert(row, headers)`` for each of the element's rows.
+
+    A row's headers are the non-blank cells of the last header row up to it, if there is one.
+    """
+
+    def converted(rows: Column) -> Column:
+        def headers(position: Column) -> Column:
+            return F.when(position < 0, F.array()).otherwise(
+                F.array_remove(rows[position]["ths"], "")
+            )
 
+        header_rows = last_position_where(rows, lambda row: row["kind"] == "header")
+        return F.zip_with(rows, header_rows, lambda row, at: convert(row, headers(at)))
 
-def section_headers(section: Column) -> Column:
-    """The non-blank headers that the rows of a section stand under; null if it has no header row."""
-    return F.when(section[0]["kind"] == "header", F.array_remove(section[0]["ths"], ""))
+    return bind(table_rows(html), converted)
 
 
-def row_pairs(row: Column, headers: Column) -> Column:
-    """A row's pairs as structs of ``row_pos``, ``cell_pos``, ``field`` and ``value``.
+def labelled_cells(row: Column, headers: Column) -> Column:
+    """A row's labels and values side by side, as structs of ``field`` and ``value``.
 
-    Every kind of row supplies a list of labels and a list of values. They pair up by position, and
-    a pair with a blank or missing side is left out.
+    A side may be blank or missing. Only those that meet :func:`is_pair` count.
     """
     kind, tds = row["kind"], row["tds"]
-    is_mixed, is_grid = kind == "mixed", kind == "grid"
-    labels = F.when(is_grid, headers).when(is_mixed, row["ths"]).otherwise(tds)
-    values = (
-        F.when(is_grid, tds)
-        .when(is_mixed, F.array_remove(tds, ""))
-        .when(kind == "pair", F.array(tds[1]))
+    return (
+        F.when(kind == "grid", entries(F.slice(headers, 1, F.size(tds)), tds))
+        .when(kind == "mixed", entries(row["ths"], F.array_remove(tds, "")))
+        .when(kind == "pair", F.array(entry(tds[0], tds[1])))
         .otherwise(F.array())
     )
 
-    def pair(value: Column, position: Column) -> Column:
-        return F.struct(
-            row["row_pos"].alias("row_pos"),
-            position.alias("cell_pos"),
-            F.get(labels, position).alias("field"),
-            value.alias("value"),
-        )
 
-    return F.filter(F.transform(values, pair), lambda p: (p["field"] != "") & (p["value"] != ""))
+def is_pair(cell: Column) -> Column:
+    """Whether one of :func:`labelled_cells` has both a label and a value."""
+    return (cell["value"] != "") & (cell["field"] != "")
 
 
-def section_pairs(section: Column) -> Column:
-    """The pairs of all rows of a section, in reading order."""
-    return bind(
-        section_headers(section),
-        lambda headers: flat_map(section, lambda row: row_pairs(row, headers)),
+def is_day_line(row: Column, headers: Column) -> Column:
+    """Whether a row belongs to a grid that has both a date and an hours header."""
+    return (
+        (row["kind"] == "grid")
+        & F.array_contains(headers, DAY_LINE_HEADERS["work_date"])
+        & F.array_contains(headers, DAY_LINE_HEADERS["hours"])
     )
 
 
-def section_day_lines(section: Column) -> Column:
-    """The grid rows of a section that has both a date and an hours header, cell by column."""
+def day_line(row: Column, headers: Column, *columns: str) -> Column:
+    """A struct of a day line's cells for the given columns, or for all; null for any other row."""
 
-    def day_lines(headers: Column) -> Column:
-        def cell(row: Column, header: str) -> Column:
-            text = F.get(row["tds"], F.array_position(headers, header).cast("int") - 1)
-            return F.when(text != "", text)
+    def cells(labels: Column) -> Column:
+        def cell(name: str) -> Column:
+            position = F.array_position(labels, DAY_LINE_HEADERS[name]).cast("int")
+            text = F.get(row["tds"], position - 1)
+            return F.when(text != "", text).alias(name)
 
-        def day_line(row: Column) -> Column:
-            cells = (cell(row, header).alias(name) for name, header in DAY_LINE_HEADERS.items())
-            return F.struct(row["row_pos"].alias("row_pos"), *cells)
+        return F.when(is_day_line(row, labels), F.struct(*map(cell, columns or DAY_LINE_HEADERS)))
 
-        has_date = F.array_contains(headers, DAY_LINE_HEADERS["work_date"])
-        has_hours = F.array_contains(headers, DAY_LINE_HEADERS["hours"])
-        rows = F.filter(section, lambda row: (row["kind"] == "grid") & has_date & has_hours)
-        return F.transform(rows, day_line)
-
-    return bind(section_headers(section), day_lines)
+    return bind(headers, cells)
 
 
 def _row_kind(ths: Column, tds: Column) -> Column:
-    has_header = F.size(ths) > 0
-    width, filled = F.size(tds), F.size(F.array_remove(tds, ""))
+    has_value = F.array_max(tds) != ""
     return (
-        F.when(has_header & (filled > 0), "mixed")
-        .when(has_header, "header")
-        .when((width == 2) & (filled == 2), "pair")
-        .when(width > 2, "grid")
+        F.when(F.size(ths) > 0, F.when(has_value, "mixed").otherwise("header"))
+        .when(F.size(tds) > 2, "grid")
+        .when((F.size(tds) == 2) & ~F.array_contains(tds, ""), "pair")
         .otherwise("skip")
     )
 
 
-def _tag_contents(html: Column, tag: str) -> Column:
-    """The successive matches of ``<tag[^>]*>(.*?)</tag>``.
-
-    If one opening tag is never closed, no later one is. Tying each search to the end of the last
-    match stops there, where a free search would scan the rest again for every unclosed tag.
-    """
-    return F.regexp_extract_all(html, F.lit(rf"(?s)\G(?>.*?<{tag})[^>]*+>(.*?)</{tag}>"))
-
-
 def _cell_texts(row: Column, tag: str) -> Column:
     def text(cell: Column) -> Column:
-        # The second branch keeps an unclosed tail in one step instead of retrying each "<" in it.
-        without_tags = F.regexp_replace(cell, r"<[^>]++>|(<[^>]*+\z)", "$1")
-        return trimmed(F.when(cell.contains("<"), without_tags).otherwise(cell))
+        without_tags = F.regexp_replace(cell, _TAG_OR_UNCLOSED_TAIL, "$1")
+        return bind(F.when(cell.contains("<"), without_tags).otherwise(cell), trimmed)
 
-    return F.transform(_tag_contents(row, tag), text)
+    cells = F.regexp_extract_all(row, F.lit(_NEXT_CELL.format(tag=tag)))
+    return F.when(row.contains(f"<{tag}"), F.transform(cells, text)).otherwise(F.array())

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetmill.functions.arrays import bind, text_array
+from sheetmill.functions.arrays import bind, flat_map, text_array
 
 RECORD_TYPE = "array<struct<field:string,value:string>>"
 
@@ -22,21 +22,32 @@ def entry(field: Column, value: Column) -> Column:
     return F.struct(field.alias("field"), value.alias("value"))
 
 
+def entries(fields: Column, values: Column) -> Column:
+    """Pair two arrays by position; the shorter one is filled up with nulls."""
+    return F.arrays_zip(fields.alias("field"), values.alias("value"))
+
+
 def first_values(pairs: Column) -> Column:
-    """The record of each field's first value in reading order, sorted by field."""
+    """The first pair of each field in reading order, sorted by field."""
+
+    def firsts(labels: Column) -> Column:
+        def first(label: Column) -> Column:
+            return F.element_at(pairs, F.array_position(labels, label).cast("int"))
+
+        return F.transform(F.sort_array(F.array_distinct(labels)), first)
 
-    def numbered(pair: Column, position: Column) -> Column:
-        label = pair["field"]
-        field = F.when(label == FILENAME_FIELD, RENAMED_FILENAME_FIELD).otherwise(label)
-        return F.struct(field.alias("field"), position.alias("at"), pair["value"].alias("value"))
+    return bind(pairs["field"], firsts)
 
-    def firsts(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda pair, at: ~pair["field"].eqNullSafe(F.get(ordered, at - 1)["field"])
-        )
 
-    kept = bind(F.sort_array(F.transform(pairs, numbered)), firsts)
-    return F.transform(kept, lambda pair: entry(pair["field"], pair["value"]))
+def sheet_record(pairs: Column) -> Column:
+    """The record of a sheet's first values, leaving the label of the source's name free."""
+
+    def renamed(pair: Column) -> Column:
+        other = entry(F.lit(RENAMED_FILENAME_FIELD), pair["value"])
+        return F.when(pair["field"] == FILENAME_FIELD, other).otherwise(pair)
+
+    takes_label = F.array_contains(pairs["field"], FILENAME_FIELD)
+    return bind(F.when(takes_label, F.transform(pairs, renamed)).otherwise(pairs), first_values)
 
 
 def value_of(record: Column, field: Column | str) -> Column:
@@ -50,14 +61,30 @@ def values_in_order(
     encode: Callable[[Column], Column] | None = None,
     absent: str | None = "",
 ) -> Column:
-    """The record's value for each of ``fields``, encoded, or ``absent`` where it has none."""
-    values = F.transform(record["value"], encode) if encode else record["value"]
-    return bind(
-        F.map_from_arrays(record["field"], values),
-        lambda by_field: F.transform(
-            text_array(fields), lambda field: F.coalesce(by_field[field], F.lit(absent))
-        ),
-    )
+    """The record's value for each of ``fields``, encoded, or ``absent`` where it has none.
+
+    A sheet fills few of a run's fields, so its own values are placed and the gaps filled in bulk.
+    """
+    filler = F.lit(absent).cast("string")
+
+    def placed(item: Column) -> Column:
+        place = F.array_position(text_array(fields), item["field"]).cast("int")
+        value = encode(item["value"]) if encode else item["value"]
+        return F.struct(place.alias("place"), value.alias("value"))
+
+    def spread(items: Column) -> Column:
+        def place(number: Column) -> Column:
+            return F.coalesce(F.get(items, number)["place"], F.lit(0))
+
+        def with_gap_before(item: Column, number: Column) -> Column:
+            gap = F.array_repeat(filler, item["place"] - place(number - 1) - 1)
+            return F.concat(gap, F.array(item["value"]))
+
+        last_gap = F.array_repeat(filler, len(fields) - place(F.size(items) - 1))
+        return F.concat(flat_map(items, with_gap_before), last_gap)
+
+    listed = F.filter(F.transform(record, placed), lambda item: item["place"] > 0)
+    return bind(F.sort_array(listed), spread)
 
 
 def has_distinct_fields(record: Column) -> Column:
@@ -69,11 +96,17 @@ def record_fault(filename: Column, record: Column) -> Column:
     """Why a record can't be written to a flat file faithfully, or null if it can."""
     fields, values = record["field"], record["value"]
     has_null = F.exists(record, lambda item: item["field"].isNull() | item["value"].isNull())
+    repeats_label = ~has_distinct_fields(record) | F.array_contains(fields, FILENAME_FIELD)
     reason = (
         F.when(F.coalesce(F.array_size(record), F.lit(0)) == 0, "no fields")
         .when(filename.isNull() | has_null, "a null name, label or value")
-        .when(~has_distinct_fields(record) | F.array_contains(fields, FILENAME_FIELD), "a label twice")
+        .when(repeats_label, "a label twice")
         .when(~F.is_valid_utf8(F.concat_ws(" ", filename, fields, values)), "text that isn't UTF-8")
     )
-    labels = F.make_valid_utf8(F.concat_ws(", ", fields))
-    return F.when(reason.isNotNull(), F.format_string("Record has %s (labels: %s)", reason, labels))
+
+    def message(found: Column) -> Column:
+        labels = F.make_valid_utf8(F.concat_ws(", ", fields))
+        text = F.format_string("Record has %s (labels: %s)", found, labels)
+        return F.when(found.isNotNull(), text)
+
+    return bind(reason, message)

@@ -14,8 +14,20 @@ WHITE_SPACE = (
 
 
 def trimmed(text: Column) -> Column:
-    """Remove Unicode white space, no-break spaces included, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space, no-break spaces included, from both ends of a plain column.
+
+    Spark's trim by a list of characters is slow even where it finds none, so text with visible
+    ASCII at both ends is passed through.
+    """
+    ends_visibly = F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(_starts_visibly(text) & ends_visibly, text).otherwise(
+        F.btrim(text, F.lit(WHITE_SPACE))
+    )
+
+
+def is_filled(text: Column) -> Column:
+    """Whether text holds anything but white space; false for null."""
+    return text.isNotNull() & (_starts_visibly(text) | text.rlike(r"\P{IsWhite_Space}"))
 
 
 def null_if_empty(text: Column) -> Column:
@@ -43,3 +55,7 @@ def replace_each(text: Column, replacements: dict[str, str]) -> Column:
 def fingerprint(content: Column) -> Column:
     """The SHA-256 of text or bytes, so that shuffles compare 32 bytes in place of whole files."""
     return F.unhex(F.sha2(content, 256))
+
+
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")

@@ -1,21 +1,26 @@
-"""Strict readers from trimmed text to typed values.
+"""Strict readers from text to typed values.
 
-Each gives null unless the whole text fits its form. Spark's casts alone would be too lenient: they
-take ``1e3`` as a number and ``2025`` as a date.
+Each gives null unless the whole text, padding aside, has its form. Spark's casts alone would be too
+lenient: they take ``1e3`` as a number and ``2025`` as a date.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sheetmill.functions.calendar import SECONDS_PER_DAY
+from sheetmill.functions.text import null_if_empty
 
 NUMBER_TYPE = "decimal(18,2)"
 UNKNOWN = -1
 
-_YEAR_FROM_1900 = "(?:19|[2-9][0-9])[0-9]{2}"
-_US_DATE = "[0-9]{2}/[0-9]{2}/" + _YEAR_FROM_1900
-_ISO_DATE = _YEAR_FROM_1900 + "-[0-9]{2}-[0-9]{2}"
-_US_TIMESTAMP = _US_DATE + " (?:0[1-9]|1[0-2]):[0-5][0-9] [AP]M"
+_PADDING = r"\p{IsWhite_Space}*+"
+_TWO_DIGITS = "([0-9]{2})"
+_YEAR_FROM_1900 = "((?:19|[2-9][0-9])[0-9]{2})"
+_US_DATE = f"{_TWO_DIGITS}/{_TWO_DIGITS}/{_YEAR_FROM_1900}"
+_ISO_DATE = f"{_YEAR_FROM_1900}-{_TWO_DIGITS}-{_TWO_DIGITS}"
+_US_TIMESTAMP = f"{_US_DATE} ((?:0[1-9]|1[0-2]):[0-5][0-9]) [AP]M"
 
 
 def fits(text: Column, pattern: str) -> Column:
@@ -25,27 +30,24 @@ def fits(text: Column, pattern: str) -> Column:
 
 def read_id(text: Column) -> Column:
     """Read 1 to 18 ASCII digits as a bigint."""
-    return F.when(fits(text, "[0-9]{1,18}"), text.try_cast("bigint"))
+    return _unpadded(text, "[0-9]{1,18}").cast("bigint")
 
 
 def read_number(text: Column) -> Column:
     """Read a plain decimal number to two places, halves going away from zero."""
-    return F.when(fits(text, r"-?[0-9]{1,9}(?:\.[0-9]{1,9})?"), text.try_cast(NUMBER_TYPE))
+    return _unpadded(text, r"-?[0-9]{1,9}(?:\.[0-9]{1,9})?").cast(NUMBER_TYPE)
 
 
 def read_date(text: Column) -> Column:
     """Read an existing date of 1900 or later, written as MM/dd/yyyy or yyyy-MM-dd."""
-    iso_text = F.when(fits(text, _US_DATE), _us_date_as_iso(text)).when(fits(text, _ISO_DATE), text)
-    return iso_text.try_cast("date")
+    return _respelled(text, f"{_US_DATE}|{_ISO_DATE}", "$3$4-$1$5-$2$6").try_cast("date")
 
 
 def read_timestamp(text: Column) -> Column:
     """Read ``MM/dd/yyyy hh:mm AM`` or ``PM`` as a UTC instant, whatever the session's zone."""
-    day = F.unix_date(_us_date_as_iso(text).try_cast("date")).cast("bigint")
-    hour = text.substr(12, 2).try_cast("int") % 12 + text.endswith("PM").cast("int") * 12
-    minute = text.substr(15, 2).try_cast("int")
-    seconds = day * SECONDS_PER_DAY + hour * 3600 + minute * 60
-    return F.when(fits(text, _US_TIMESTAMP), F.timestamp_seconds(seconds))
+    as_written = _respelled(text, _US_TIMESTAMP, "$3-$1-$2 $4:00Z").try_cast("timestamp")
+    half_days = text.contains("PM").cast("int") - text.contains(" 12:").cast("int")
+    return F.timestamp_seconds(F.unix_seconds(as_written) + half_days * (SECONDS_PER_DAY // 2))
 
 
 def or_unknown(number: Column) -> Column:
@@ -58,5 +60,11 @@ def known(number: Column) -> Column:
     return F.when(number != UNKNOWN, number)
 
 
-def _us_date_as_iso(text: Column) -> Column:
-    return F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+def _unpadded(text: Column, form: str) -> Column:
+    return null_if_empty(F.regexp_extract(text, rf"\A{_PADDING}({form}){_PADDING}\z", 1))
+
+
+def _respelled(text: Column, form: str, spelling: str) -> Column:
+    """Put the form's groups into ``spelling``. Any other text matches with all groups empty."""
+    result = F.regexp_replace(text, rf"(?s)\A(?:{_PADDING}(?:{form}){_PADDING}\z|.*)", spelling)
+    return F.nullif(result, F.lit(re.sub(r"\$[0-9]", "", spelling)))

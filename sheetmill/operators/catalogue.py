@@ -7,15 +7,11 @@ map-side combining, and no path enters a shuffle just to be counted once.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.arrays import bind, flat_map, group_by_first_member
 from sheetmill.functions.calendar import start_of, utc_date
-from sheetmill.functions.html_tables import row_pairs, section_headers
-from sheetmill.operators.extraction import (
-    document_fields,
-    document_pairs,
-    document_sections,
-    table_pairs,
-)
+from sheetmill.functions.documents import values_by_field
+from sheetmill.functions.html_tables import is_pair, labelled_cells
+from sheetmill.functions.records import entries
+from sheetmill.operators.extraction import document_pairs, document_rows, table_pairs
 from sheetmill.sources.scratch import materialize
 
 # 2^14 registers give a relative standard error of about 0.8% in at most 16 KB.
@@ -24,17 +20,20 @@ SKETCH_PRECISION = 14
 
 def field_catalogue(documents: DataFrame) -> DataFrame:
     """Every field, in sorted order, with how widely and how it is filled."""
-    occurrences = document_fields(documents).select(
-        "field", F.posexplode("values").alias("nth_in_document", "value")
+    # Each document adds every field of its own once without a value, and these rows count it.
+    mentions = entries(F.array_distinct("pairs.field"), F.array().cast("array<string>"))
+    counts = (
+        document_pairs(documents)
+        .select(F.inline(F.concat("pairs", mentions)))
+        .groupBy("field", "value")
+        .agg(F.count("*").alias("n"))
     )
-    by_value = occurrences.groupBy("field", "value").agg(
-        F.count("*").alias("n"), F.count_if(F.col("nth_in_document") == 0).alias("n_first")
-    )
-    most_frequent = F.min(F.struct((-F.col("n")).alias("rank"), "value"))["value"]
-    by_field = by_value.groupBy("field").agg(
-        F.sum("n").alias("n_values"),
-        F.sum("n_first").alias("n_documents"),
-        F.count("*").alias("n_distinct"),
+    n, has_value = F.col("n"), F.isnotnull("value")
+    most_frequent = F.min(F.when(has_value, F.struct((-n).alias("rank"), "value")))["value"]
+    by_field = counts.groupBy("field").agg(
+        F.sum(F.when(has_value, n)).alias("n_values"),
+        F.sum(F.when(~has_value, n)).alias("n_documents"),
+        F.count("value").alias("n_distinct"),
         most_frequent.alias("top_value"),
         F.max(F.length("value")).alias("max_length"),
     )
@@ -55,7 +54,8 @@ def field_value_conflicts(documents: DataFrame) -> DataFrame:
     """The values that a record loses because its document repeats a field."""
     distinct = F.array_distinct("values")
     return (
-        document_fields(documents)
+        document_pairs(documents)
+        .select("path", F.inline(values_by_field(F.col("pairs"))))
         .where((F.size("values") > 1) & (F.size(distinct) > 1))
         .select(
             "path",
@@ -83,7 +83,7 @@ def layout_signatures(documents: DataFrame) -> DataFrame:
 
 
 def field_drift_monthly(documents: DataFrame) -> DataFrame:
-    """The fields that are new, back or gone in each month, against the last month with documents."""
+    """The fields that are new, back or gone in each month, against the last one with sheets."""
     sightings = document_pairs(documents, "modification_time").select(
         start_of("month", utc_date("modification_time")).alias("month"),
         F.explode(F.array_distinct("pairs.field")).alias("field"),
@@ -103,9 +103,11 @@ def field_drift_monthly(documents: DataFrame) -> DataFrame:
 
     def change(side: str, month: str, kind: Column) -> Column:
         absent_there = F.isnotnull(side) & ~F.col(side).eqNullSafe(F.col(f"seen_{side}"))
-        return F.when(absent_there, F.struct(F.col(month).alias("month_start"), kind.alias("change")))
+        found = F.struct(F.col(month).alias("month_start"), kind.alias("change"))
+        return F.when(absent_there, found)
 
-    arrival = change("before", "month", F.when(F.isnull("seen_before"), "new").otherwise("returned"))
+    new_or_back = F.when(F.isnull("seen_before"), "new").otherwise("returned")
+    arrival = change("before", "month", new_or_back)
     departure = change("after", "after", F.lit("vanished"))
     changes = F.inline(F.array_compact(F.array(arrival, departure)))
     return placed.select("field", "n_documents", changes).select(
@@ -116,30 +118,24 @@ def field_drift_monthly(documents: DataFrame) -> DataFrame:
 def row_kind_counts(documents: DataFrame) -> DataFrame:
     """How often each kind of table row occurs, and how many of its filled cells give no pair."""
 
-    def tallies(section: Column) -> Column:
-        def tally(row: Column, headers: Column) -> Column:
-            return F.struct(
-                row["kind"].alias("kind"),
-                F.size(F.array_remove(row["tds"], "")).alias("filled"),
-                F.size(row_pairs(row, headers)).alias("pairs"),
-            )
-
-        return bind(
-            section_headers(section),
-            lambda headers: F.transform(section, lambda row: tally(row, headers)),
+    def tally(row: Column, headers: Column) -> Column:
+        return F.struct(
+            row["kind"].alias("kind"),
+            F.size(F.array_remove(row["tds"], "")).alias("filled"),
+            F.size(F.filter(labelled_cells(row, headers), is_pair)).alias("pairs"),
         )
 
-    same_kind = F.explode(group_by_first_member(flat_map(F.col("sections"), tallies), "kind"))
-    rows = (
-        document_sections(documents)
-        .select(same_kind.alias("rows"))
-        .select(F.posexplode("rows").alias("nth_in_document", "row"))
-    )
-    counts = rows.groupBy("row.kind").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("nth_in_document") == 0).alias("n_documents"),
-        F.sum("row.filled").alias("n_filled"),
-        F.sum("row.pairs").alias("n_pairs"),
+    def mention(kind: Column) -> Column:
+        nothing = F.lit(None).cast("int")
+        return F.struct(kind.alias("kind"), nothing.alias("filled"), nothing.alias("pairs"))
+
+    mentions = F.transform(F.array_distinct("rows.kind"), mention)
+    tallies = document_rows(documents, tally).select(F.inline(F.concat("rows", mentions)))
+    counts = tallies.groupBy("kind").agg(
+        F.count("filled").alias("n_rows"),
+        F.count_if(F.isnull("filled")).alias("n_documents"),
+        F.sum("filled").alias("n_filled"),
+        F.sum("pairs").alias("n_pairs"),
     )
     lost = F.when(F.col("kind") == "pair", 0).otherwise(F.col("n_filled") - F.col("n_pairs"))
     return counts.withColumn("n_lost", lost)

@@ -5,14 +5,25 @@ The method is that of Boegeholz, Brand and Todor, "In-database connected compone
 order. Under a pseudo-random order a constant share of the nodes disappears, so even a long chain
 takes a logarithmic number of passes, and the edges never grow. A pass is one aggregation with
 map-side combining and two joins, so a node with very many edges is never gathered in one task.
+
+Before each pass, tasks resolve the chains within each of their own Arrow batches. That spares the
+long tail of passes over the last few edges.
 """
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.frames import join_lookup
 from sheetmill.sources.scratch import materialize
 
+# Executors receive this module's functions with the task, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def link_by_shared_key(members: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all rows' ``node`` values with the same ``key``.
@@ -26,10 +37,10 @@ def link_by_shared_key(members: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the edges ``a``, ``b`` a ``component``: one node that stands for all."""
-    edges = materialize(edges)
+    """Give each ``node`` of the edges ``a``, ``b`` a ``component``: a node that stands for all."""
+    edges = materialize(_shortened(edges))
     merges = [_merge_targets(edges, seed=None)]
-    while not (edges := materialize(_contracted(edges, merges[-1]))).isEmpty():
+    while not (edges := materialize(_shortened(_contracted(edges, merges[-1])))).isEmpty():
         # Every other pass takes the natural order, in which a star around its smallest node
         # collapses at once.
         merges.append(_merge_targets(edges, seed=len(merges) if len(merges) % 2 else None))
@@ -49,8 +60,31 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def _shortened(edges: DataFrame) -> DataFrame:
+    return edges.mapInArrow(_as_stars, edges.schema.toNullable())
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a batch straight to the smallest that the batch connects it with."""
+
+    def root(parents: dict, node: object) -> object:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parent
+        return node
+
+    for batch in batches:
+        parents = {}
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            smaller, larger = sorted(root(parents, end) for end in ends)
+            if smaller != larger:
+                parents[larger] = smaller
+        hubs = [root(parents, node) for node in parents]
+        yield pa.record_batch({"a": hubs, "b": list(parents)}, schema=batch.schema)
+
+
 def _merge_targets(edges: DataFrame, seed: int | None) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         rank = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
         return F.struct(rank.alias("rank"), F.col(end).alias("target"))
 

@@ -125,7 +125,7 @@ def submission_delay(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
 
 
 def approx_active_employees(lines: DataFrame) -> DataFrame:
-    """Estimate the head count of each week and of its trailing quarter by merging weekly sketches."""
+    """Estimate the head count of each week and of its trailing quarter from weekly sketches."""
     weeks = lines.groupBy(week_start()).agg(
         F.count("*").alias("n_lines"),
         F.hll_sketch_agg("employee_id", SKETCH_PRECISION).alias("sketch"),
@@ -159,8 +159,8 @@ def approx_weekly_hours_percentiles(lines: DataFrame, accuracy: int = 1000) -> D
 def weekly_hours_forecast(lines: DataFrame, horizon: int = 4, min_weeks: int = 8) -> DataFrame:
     """Continue each employee's least-squares trend for ``horizon`` weeks, never below zero.
 
-    The fit uses exact sums of whole numbers and divides only once, so it doesn't depend on the order
-    in which partitions are added up.
+    The fit uses exact sums of whole numbers and divides only once, so it doesn't depend on the
+    order in which partitions are added up.
     """
     week = F.floor(F.unix_date("week_start") / 7).cast("decimal(7,0)")
     hundredths = (F.col("hours") * 100).cast("decimal(20,0)")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import names_where, text_array
-from sheetmill.functions.text import trimmed
+from sheetmill.functions.text import is_filled, trimmed
 from sheetmill.functions.values import read_number
 from sheetmill.operators.frames import collect_bounded
 from sheetmill.sources.layouts import SILVER_RULE_METRICS
@@ -53,9 +53,8 @@ def is_kept() -> Column:
 def failure_counts(checked: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """Per expectation, how many rows of :func:`with_failed_rules` break it, and how many of those
     are kept all the same."""
-    verdicts = checked.select(
-        is_kept().alias("kept"), *(e.is_broken.alias(f"broken_{n}") for n, e in enumerate(expectations))
-    )
+    broken = (e.is_broken.alias(f"broken_{n}") for n, e in enumerate(expectations))
+    verdicts = checked.select(is_kept().alias("kept"), *broken)
     counts = (
         F.struct(
             F.lit(expectation.name).alias("rule_name"),
@@ -78,8 +77,7 @@ def declared_expectations(rules: DataFrame, columns: Sequence[str]) -> list[Expe
     expectations = []
     for rule in collect_bounded(rules, MAX_RULES, "quality rules"):
         if rule.column_name in columns and rule.check_kind in _CHECKS:
-            value = F.coalesce(trimmed(F.col(rule.column_name)), F.lit(""))
-            condition = _CHECKS[rule.check_kind](value, rule)
+            condition = _CHECKS[rule.check_kind](F.col(rule.column_name), rule)
             expectations.append(Expectation(rule.rule_name, condition, rule.on_failure))
     return expectations
 
@@ -88,7 +86,8 @@ def rule_outcomes(
     rules: DataFrame, checked: DataFrame, expectations: Sequence[Expectation]
 ) -> DataFrame:
     """Each declared rule's failures and outcome: ``passed``, its consequence, or ``invalid``."""
-    counts = rules.select("rule_name").join(failure_counts(checked, expectations), "rule_name", "left")
+    names = rules.select("rule_name")
+    counts = names.join(failure_counts(checked, expectations), "rule_name", "left")
     outcome = (
         F.when(F.isnull("n_failed"), "invalid")
         .when(F.col("n_failed") == 0, "passed")
@@ -98,25 +97,27 @@ def rule_outcomes(
 
 
 def _within(number: Column, low: float | None, high: float | None) -> Column:
-    low, high = (float("-inf") if low is None else low), (float("inf") if high is None else high)
-    return number.cast("double").between(low, high)
+    value = number.cast("double")
+    if low is None:
+        return value.isNotNull() if high is None else value <= high
+    return value >= low if high is None else value.between(low, high)
 
 
-def _present(value: Column, rule: Row) -> Column:
-    return value != ""
+def _present(text: Column, _rule: Row) -> Column:
+    return is_filled(text)
 
 
-def _between(value: Column, rule: Row) -> Column:
-    return (value == "") | _within(read_number(value), rule.min_value, rule.max_value)
+def _between(text: Column, rule: Row) -> Column:
+    return ~is_filled(text) | _within(read_number(text), rule.min_value, rule.max_value)
 
 
-def _one_of(value: Column, rule: Row) -> Column:
-    allowed = [text for text in rule.allowed or () if text is not None]
-    return F.array_contains(text_array(["", *allowed]), value)
+def _one_of(text: Column, rule: Row) -> Column:
+    allowed = text_array(value for value in rule.allowed or () if value is not None)
+    return ~is_filled(text) | F.array_contains(allowed, trimmed(text))
 
 
-def _max_length(value: Column, rule: Row) -> Column:
-    return (value == "") | _within(F.length(value), None, rule.max_value)
+def _max_length(text: Column, rule: Row) -> Column:
+    return ~is_filled(text) | _within(F.length(trimmed(text)), None, rule.max_value)
 
 
 _CHECKS = {"present": _present, "between": _between, "one_of": _one_of, "max_length": _max_length}

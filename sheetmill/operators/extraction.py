@@ -4,6 +4,9 @@ Every operator takes rows with a ``path`` and the parser's JSON as ``parsed_cont
 one row and is judged alone, so none of them shuffles and all work on streams too.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +15,16 @@ from sheetmill.functions.documents import (
     elements_of,
     holds_html_table,
     is_table,
+    map_table_rows,
     pairs_of,
     parse_document,
-    sections_of,
-    values_by_field,
 )
 from sheetmill.functions.filenames import file_name, is_pdf
-from sheetmill.functions.records import first_values
+from sheetmill.functions.records import sheet_record
 from sheetmill.operators.frames import computed_once
 
+_ROW_KEY = ("path", "element_pos", "row_pos")
+
 
 def document_elements(documents: DataFrame) -> DataFrame:
     """One row per layout element. Broken documents give none."""
@@ -31,39 +35,37 @@ def document_elements(documents: DataFrame) -> DataFrame:
 
 def table_rows(documents: DataFrame) -> DataFrame:
     """One row per HTML table row, with its kind and its cleaned header and data cells."""
-    rows = html_tables.table_rows(F.col("html"))
-    return _html_tables(documents).select("path", "element_pos", F.inline(rows))
+    return _per_table_row(documents, html_tables.table_rows).select(*_ROW_KEY, "row.*")
 
 
 def table_pairs(documents: DataFrame) -> DataFrame:
     """The long table: one row per field and value, with its place in the document."""
-    pairs = html_tables.section_pairs(F.col("section"))
-    return _sections(documents).select("path", "element_pos", F.inline(pairs))
+    cells = partial(html_tables.map_rows, convert=html_tables.labelled_cells)
+    return (
+        _per_table_row(documents, cells)
+        .select(*_ROW_KEY, F.posexplode("row").alias("cell_pos", "cell"))
+        .where(html_tables.is_pair(F.col("cell")))
+        .select(*_ROW_KEY, "cell_pos", "cell.*")
+    )
 
 
 def day_lines(documents: DataFrame) -> DataFrame:
     """One row per line of the day grid, with its date, task, hours and comments as text."""
-    lines = html_tables.section_day_lines(F.col("section"))
-    return _sections(documents).select("path", "element_pos", F.inline(lines))
+    lines = _per_table_row(documents, partial(html_tables.map_rows, convert=html_tables.day_line))
+    return lines.where(F.isnotnull("row")).select(*_ROW_KEY, "row.*")
 
 
-def document_sections(documents: DataFrame) -> DataFrame:
-    """One row per document, with the ``sections`` of all its tables."""
-    return computed_once(documents, ["path"], sections=sections_of(_elements()))
+def document_rows(documents: DataFrame, convert: html_tables.RowFunction) -> DataFrame:
+    """One row per document, with ``convert(row, headers)`` of all its table rows as ``rows``."""
+    return computed_once(documents, ["path"], rows=map_table_rows(_elements(), convert))
 
 
 def document_pairs(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per document that has pairs, with its ``pairs`` in reading order."""
-    found = computed_once(documents, ["path", *keep], pairs=pairs_of(sections_of(_elements())))
+    found = computed_once(documents, ["path", *keep], pairs=pairs_of(_elements()))
     return found.where(F.size("pairs") > 0)
 
 
-def document_fields(documents: DataFrame, *keep: str) -> DataFrame:
-    """One row per document and field, with the field's ``values`` in reading order."""
-    fields = values_by_field(pairs_of(sections_of(_elements())))
-    return documents.select("path", *keep, F.inline(fields))
-
-
 def extract_documents(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per document, with its ``record``, its counts and the ``outcome`` of extraction.
 
@@ -78,7 +80,7 @@ def extract_documents(documents: DataFrame, *keep: str) -> DataFrame:
         is_parsed=F.isnotnull("document"),
         n_elements=F.size(elements).cast("bigint"),
         n_tables=F.size(F.filter(elements, is_table)).cast("bigint"),
-        pairs=pairs_of(sections_of(elements)),
+        pairs=pairs_of(elements),
     )
     outcome = (
         F.when(~is_pdf(F.col("path")), "not_pdf")
@@ -95,7 +97,7 @@ def extract_documents(documents: DataFrame, *keep: str) -> DataFrame:
         "n_elements",
         "n_tables",
         F.size("pairs").cast("bigint").alias("n_pairs"),
-        first_values(F.col("pairs")).alias("record"),
+        sheet_record(F.col("pairs")).alias("record"),
     )
 
 
@@ -117,7 +119,7 @@ def records_among(extracted: DataFrame) -> DataFrame:
 def wide_records(documents: DataFrame) -> DataFrame:
     """One record per PDF that has pairs, holding the first value of each of its fields."""
     return document_pairs(pdfs_only(documents)).select(
-        "path", file_name("path").alias("filename"), first_values(F.col("pairs")).alias("record")
+        "path", file_name("path").alias("filename"), sheet_record(F.col("pairs")).alias("record")
     )
 
 
@@ -130,13 +132,11 @@ def _elements() -> Column:
     return elements_of(parse_document(F.col("parsed_content")))
 
 
-def _html_tables(documents: DataFrame) -> DataFrame:
-    items = documents.select("path", F.posexplode(_elements()).alias("element_pos", "item"))
-    return items.where(holds_html_table(F.col("item"))).select(
-        "path", "element_pos", F.col("item.content").alias("html")
+def _per_table_row(documents: DataFrame, rows_of: Callable[[Column], Column]) -> DataFrame:
+    """One ``row`` for each item of ``rows_of(html)``, over all HTML tables."""
+    return (
+        documents.select("path", F.posexplode(_elements()).alias("element_pos", "item"))
+        .where(holds_html_table(F.col("item")))
+        .select("path", "element_pos", F.col("item.content").alias("html"))
+        .select("path", "element_pos", F.posexplode(rows_of(F.col("html"))).alias("row_pos", "row"))
     )
-
-
-def _sections(documents: DataFrame) -> DataFrame:
-    section = F.explode(html_tables.table_sections(F.col("html"))).alias("section")
-    return _html_tables(documents).select("path", "element_pos", section)

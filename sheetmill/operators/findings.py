@@ -27,7 +27,8 @@ def double_booked_days(lines: DataFrame) -> DataFrame:
         F.min("source_file").alias("first_file"),
         F.max("source_file").alias("last_file"),
     )
-    return as_doubles(days.where((F.col("n_files") > 1) | (F.col("hours") > HOURS_PER_DAY)), "hours")
+    is_suspect = (F.col("n_files") > 1) | (F.col("hours") > HOURS_PER_DAY)
+    return as_doubles(days.where(is_suspect), "hours")
 
 
 def weekly_overtime(lines: DataFrame, limit: int = 40) -> DataFrame:

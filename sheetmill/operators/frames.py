@@ -6,8 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-def computed_once(rows: DataFrame, keep: Sequence[Column | str], **columns: Column) -> DataFrame:
+_BYTES_PER_ROW = 32
+
+
+def computed_once(rows: DataFrame, keep: Sequence[Column | str], /, **columns: Column) -> DataFrame:
     """Select ``keep`` and the given costly columns, which are evaluated only once per row.
 
     The optimizer pushes a filter below a projection by copying the projected expression into it,
@@ -30,6 +34,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hashed_rows.join(hashed_lookup, ["key_hash", *keys], how).drop("key_hash")
 
 
+def fits_broadcast(paths: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a list of files, each with its ``path``, is small enough to broadcast."""
+    size = paths.agg(F.sum(F.octet_length("path") + _BYTES_PER_ROW)).first()[0]
+    return (size or 0) <= max_bytes
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import bind
+from sheetmill.functions.records import first_values
 from sheetmill.functions.text import fingerprint, null_if_empty
 from sheetmill.operators.components import link_by_shared_key, with_component
-from sheetmill.operators.extraction import document_fields, document_pairs
+from sheetmill.operators.extraction import document_pairs
 from sheetmill.operators.frames import join_lookup
 from sheetmill.sources.scratch import materialize
 
@@ -20,8 +21,8 @@ MIN_FUZZY_LENGTH = 5
 
 def field_label_clusters(documents: DataFrame) -> DataFrame:
     """Group the documents' labels by spelling; see :func:`cluster_spellings`."""
-    fields = document_pairs(documents).select(F.explode(F.array_distinct("pairs.field")).alias("field"))
-    return cluster_spellings(_count_documents(fields, "field"))
+    fields = document_pairs(documents).select(F.array_distinct("pairs.field").alias("fields"))
+    return cluster_spellings(_count_documents(fields))
 
 
 def cluster_spellings(labels: DataFrame) -> DataFrame:
@@ -55,18 +56,29 @@ def field_label_mapping(
 
     ``method`` tells how a label got to its field: ``itself``, by ``spelling`` or by ``values``.
     """
-    fields = materialize(document_fields(documents).select("path", "field", F.col("values")[0].alias("value")))
-    spellings = materialize(cluster_spellings(_count_documents(fields, "field")))
+    sheets = materialize(
+        document_pairs(documents).select(first_values(F.col("pairs")).alias("record"))
+    ).withColumn("fields", F.col("record.field"))
+    spellings = materialize(cluster_spellings(_count_documents(sheets)))
     labels = spellings.select("field", F.col("canonical_field").alias("label"), "n_documents")
     usage = labels.groupBy("label").agg(F.sum("n_documents").alias("n_documents"))
-    sightings = join_lookup(fields, labels.drop("n_documents"), ["field"], "inner").drop("field")
 
-    proposals = materialize(_lookalikes(sightings).where(F.col("agreement") >= min_agreement))
-    clash_rates = _clash_rates(sightings, proposals).where(F.col("clash_rate") <= max_clash_rate)
+    def labelled(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, labels.drop("n_documents"), ["field"], "inner")
+
+    # Equal values, and sheets with the same set of fields, are counted and then looked at once.
+    values = labelled(sheets.select(F.inline("record")).groupBy("field", "value").count())
+    layout = fingerprint(F.to_json("fields")).alias("layout")
+    layouts = labelled(
+        sheets.groupBy("fields").count().select(layout, "count", F.explode("fields").alias("field"))
+    )
+    proposals = materialize(_lookalikes(values).where(F.col("agreement") >= min_agreement))
+    clash_rates = _clash_rates(layouts, proposals).where(F.col("clash_rate") <= max_clash_rate)
     synonyms = materialize(proposals.join(clash_rates, "label", "left_semi"))
 
     links = synonyms.select(F.col("label").alias("a"), F.col("target").alias("b"))
-    meanings = _with_leader(with_component(usage.withColumn("node", F.col("label")), links), "label")
+    linked = with_component(usage.withColumn("node", F.col("label")), links)
+    meanings = _with_leader(linked, "label")
     mapped = join_lookup(
         labels,
         meanings.join(synonyms, "label", "left").select("label", "leader", "agreement"),
@@ -88,8 +100,9 @@ def field_label_mapping(
     )
 
 
-def _count_documents(fields: DataFrame, label: str) -> DataFrame:
-    return fields.groupBy(label).agg(F.count("*").alias("n_documents"))
+def _count_documents(sheets: DataFrame) -> DataFrame:
+    fields = sheets.select(F.explode("fields").alias("field"))
+    return fields.groupBy("field").agg(F.count("*").alias("n_documents"))
 
 
 def _one_edit_keys(text: Column) -> Column:
@@ -100,8 +113,8 @@ def _one_edit_keys(text: Column) -> Column:
 
     def around_holes(width: int) -> Column:
         def key(n_before: Column) -> Column:
-            rest = text.substr(n_before + width + 1, F.length(text))
-            return fingerprint(F.concat(n_before.cast("string"), F.lit(":"), F.left(text, n_before), rest))
+            left, right = F.left(text, n_before), text.substr(n_before + width + 1, F.length(text))
+            return fingerprint(F.concat(n_before.cast("string"), F.lit(":"), left, right))
 
         return F.transform(F.sequence(F.lit(0), F.length(text) - width), key)
 
@@ -109,7 +122,7 @@ def _one_edit_keys(text: Column) -> Column:
 
 
 def _with_leader(members: DataFrame, name: str) -> DataFrame:
-    """Add the most used ``name`` of each row's component as ``leader``, and the component's size."""
+    """Add the size of each row's component, and its most used ``name`` as ``leader``."""
     members = materialize(members)
     most_used = F.min(F.struct((-F.col("n_documents")).alias("rank"), name))[name]
     leaders = members.groupBy("component").agg(
@@ -134,13 +147,13 @@ def _traits(value: Column) -> Column:
     return bind(words, weighted)
 
 
-def _lookalikes(sightings: DataFrame) -> DataFrame:
+def _lookalikes(values: DataFrame) -> DataFrame:
     """Each trait votes for the label that shows it most. Give each label its best other ``target``
     and the share of votes for it as ``agreement``."""
     weights = materialize(
-        sightings.select("label", F.inline(_traits(F.col("value"))))
+        values.select("label", "count", F.inline(_traits(F.col("value"))))
         .groupBy("label", "trait")
-        .agg(F.sum(F.col("weight").cast("decimal(8,6)")).alias("weight"))
+        .agg(F.sum(F.col("weight").cast("decimal(8,6)") * F.col("count")).alias("weight"))
     )
     heaviest = F.max(F.struct("weight", F.col("label").alias("target")))["target"]
     owners = weights.groupBy("trait").agg(heaviest.alias("target"))
@@ -154,26 +167,30 @@ def _lookalikes(sightings: DataFrame) -> DataFrame:
     return votes.groupBy("label").agg(best["target"].alias("target"), agreement.alias("agreement"))
 
 
-def _clash_rates(sightings: DataFrame, proposals: DataFrame) -> DataFrame:
-    """For each proposal, the share of its label's documents that hold another claim to its target."""
-    proposed = join_lookup(sightings, proposals, ["label"], "left")
-    claims = proposed.select(
-        "path", "label", F.explode(F.array_compact(F.array("label", "target"))).alias("claimed")
+def _clash_rates(layouts: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Per proposal, the share of its label's documents that hold another claim to its target."""
+    claimed = F.explode(F.array_compact(F.array("label", "target")))
+    rivals = (
+        join_lookup(layouts, proposals, ["label"], "left")
+        .withColumn("claimed", claimed)
+        .groupBy("layout", "count", "claimed")
+        # At most the labels of one sheet.
+        .agg(F.collect_set("label").alias("labels"))
     )
-    rivals = claims.groupBy("path", "claimed").agg(F.collect_set("label").alias("labels"))
+    n_clashes = F.sum(F.when(F.size("labels") > 1, F.col("count")).otherwise(0))
     return (
-        rivals.select("claimed", (F.size("labels") > 1).alias("clash"), F.explode("labels").alias("label"))
+        rivals.withColumn("label", F.explode("labels"))
         .where(F.col("label") != F.col("claimed"))
         .groupBy("label")
-        .agg(F.avg(F.col("clash").cast("int")).alias("clash_rate"))
+        .agg((n_clashes / F.sum("count")).alias("clash_rate"))
     )
 
 
 def _column_names(meanings: DataFrame) -> DataFrame:
-    """A snake-case ``silver_column`` per ``leader``; leaders that would share one get a checksum."""
+    """A snake-case ``silver_column`` per ``leader``; those that would share one get a checksum."""
     words = F.regexp_extract_all(F.lower("leader"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     plain = F.coalesce(null_if_empty(F.array_join(words, "_")), F.lit("field"))
-    leaders = meanings.where(F.col("label") == F.col("leader")).select("leader", plain.alias("plain"))
+    leaders = meanings.where("label = leader").select("leader", plain.alias("plain"))
     first = leaders.groupBy("plain").agg(F.min("leader").alias("first"))
     suffix = F.when(F.col("leader") != F.col("first"), F.md5("leader").substr(1, 12))
     return join_lookup(leaders, first, ["plain"], "inner").select(

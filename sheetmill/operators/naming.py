@@ -73,9 +73,9 @@ def xml_field_names(fields: DataFrame) -> DataFrame:
         F.collect_set(F.length("base_name") - F.length(stem)).alias("taken_underscores")
     )
     candidates = numbered.withColumn("stem", F.concat_ws("_", "base_name", "number"))
-    underscores = F.repeat(F.lit("_"), _smallest_missing(F.coalesce("taken_underscores", F.array())))
+    n_underscores = _smallest_missing(F.coalesce("taken_underscores", F.array()))
     xml_name = F.when(F.col("number") == 1, F.col("base_name")).otherwise(
-        F.concat("stem", underscores)
+        F.concat("stem", F.repeat(F.lit("_"), n_underscores))
     )
     return candidates.join(taken, "stem", "left").select(
         "field", "base_name", xml_name.alias("xml_name")

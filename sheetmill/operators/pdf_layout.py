@@ -30,17 +30,17 @@ def parse_pdfs(files: DataFrame) -> DataFrame:
     """
     keys = ["path", "modification_time", "length"]
     fault = content_fault(F.col("content"))
-    read = files.select(
-        *keys, fault.alias("fault"), pdf_phrases(F.when(fault.isNull(), F.col("content"))).alias("pdf")
-    )
+    pdf = pdf_phrases(F.when(fault.isNull(), F.col("content")))
     no_text = F.when(F.size("pdf.phrases") == 0, "no_text")
     laid_out = computed_once(
-        read, keys, error=F.coalesce("fault", "pdf.error", no_text), lines=_lines(F.col("pdf.phrases"))
-    )
-    document = F.struct(
-        F.transform(F.array_distinct("lines.page"), lambda n: F.struct(n.alias("id"))).alias("pages"),
-        F.transform(split_runs(F.col("lines"), _opens_block), _element).alias("elements"),
+        files.select(*keys, fault.alias("fault"), pdf.alias("pdf")),
+        keys,
+        error=F.coalesce("fault", "pdf.error", no_text),
+        lines=_lines(F.col("pdf.phrases")),
     )
+    pages = F.transform(F.array_distinct("lines.page"), lambda page: F.struct(page.alias("id")))
+    elements = F.transform(split_runs(F.col("lines"), _opens_block), _element)
+    document = F.struct(pages.alias("pages"), elements.alias("elements"))
     failed = F.isnotnull("error")
     output = F.struct(
         F.when(~failed, document).alias("document"),
@@ -136,7 +136,9 @@ def _html_table(block: Column) -> Column:
 
         return F.array_join(F.transform(block, row), "</tr><tr>")
 
-    widths = F.transform(block["cells"], lambda c: F.struct(F.size(c).alias("n"), c["x"].alias("x")))
+    widths = F.transform(
+        block["cells"], lambda cells: F.struct(F.size(cells).alias("n"), cells["x"].alias("x"))
+    )
     html = bind(F.array_max(widths)["x"], rows)
     return F.concat(F.lit("<table><tr>"), html, F.lit("</tr></table>"))
 

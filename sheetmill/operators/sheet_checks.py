@@ -3,23 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.arrays import flat_map
-from sheetmill.functions.documents import pairs_of
 from sheetmill.functions.filenames import file_name, period_dates, period_label
-from sheetmill.functions.html_tables import section_day_lines
+from sheetmill.functions.html_tables import day_line, is_pair, labelled_cells
 from sheetmill.functions.records import value_of
 from sheetmill.functions.values import read_date, read_number
-from sheetmill.operators.extraction import document_sections, pdfs_only
+from sheetmill.operators.extraction import document_rows, pdfs_only
 from sheetmill.operators.frames import as_doubles, computed_once
 from sheetmill.operators.wide import DECLARED_LABELS
 
 
 def period_content_check(documents: DataFrame) -> DataFrame:
     """Compare the dates of each sheet's day lines with the period in its name."""
+
+    def date_text(row: Column, headers: Column) -> Column:
+        return day_line(row, headers, "work_date")["work_date"]
+
     sheets = computed_once(
-        document_sections(documents),
+        document_rows(documents, date_text),
         ["path"],
-        dates=F.array_compact(F.transform(_day_lines()["work_date"], read_date)),
+        dates=F.array_compact(F.transform("rows", read_date)),
         period=period_dates(period_label(file_name("path"))),
     )
     start, end = F.col("period.period_start"), F.col("period.period_end")
@@ -42,11 +44,16 @@ def period_content_check(documents: DataFrame) -> DataFrame:
 
 def sheet_total_check(documents: DataFrame) -> DataFrame:
     """Compare each sheet's stated total with the sum of its day lines."""
+
+    def cells_and_line(row: Column, headers: Column) -> Column:
+        line = day_line(row, headers, "hours")
+        return F.struct(labelled_cells(row, headers).alias("cells"), line.alias("line"))
+
     sheets = computed_once(
-        document_sections(pdfs_only(documents)),
+        document_rows(pdfs_only(documents), cells_and_line),
         ["path"],
-        pairs=pairs_of(F.col("sections")),
-        hours=F.transform(_day_lines()["hours"], read_number),
+        pairs=F.filter(F.flatten("rows.cells"), is_pair),
+        hours=F.transform(F.array_compact("rows.line")["hours"], read_number),
     )
     total = value_of(F.col("pairs"), DECLARED_LABELS["total_hours"])
     sums = sheets.where(F.size("pairs") > 0).select(
@@ -65,10 +72,6 @@ def sheet_total_check(documents: DataFrame) -> DataFrame:
     return as_doubles(sums.withColumn("verdict", verdict), "stated_hours", "line_hours")
 
 
-def _day_lines() -> Column:
-    return flat_map(F.col("sections"), section_day_lines)
-
-
 def _exact_sum(numbers: Column) -> Column:
     sum_type = "decimal(28,2)"
     return F.aggregate(

@@ -1,4 +1,4 @@
-"""Silver and gold for whole sheets, which is all that a flat file tells: an employee and a total."""
+"""Silver and gold for whole sheets, of which a flat file tells only an employee and a total."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.calendar import start_of
 from sheetmill.functions.filenames import file_name, period_dates, period_label
 from sheetmill.functions.records import value_of
-from sheetmill.functions.text import trimmed
+from sheetmill.functions.text import is_filled
 from sheetmill.functions.values import known, or_unknown, read_id, read_number
 from sheetmill.functions.xml_syntax import underscored
 from sheetmill.operators.expectations import Expectation, is_kept, with_failed_rules
@@ -19,7 +19,7 @@ def sheet_expectations() -> list[Expectation]:
     return [
         Expectation("date_known", F.expr("period_start IS NOT NULL")),
         Expectation("employee_known", F.expr("employee_id IS NOT NULL")),
-        Expectation("hours_parsed", F.expr("hours IS NOT NULL OR nvl(hours_text, '') = ''")),
+        Expectation("hours_parsed", F.isnotnull("hours") | ~is_filled(F.col("raw_hours"))),
         Expectation("hours_range", F.expr("hours IS NULL OR hours BETWEEN 0 AND 168")),
     ]
 
@@ -43,11 +43,8 @@ def checked_sheets(records: DataFrame, has_xml_names: Column | None = None) -> D
         raw_hours=raw_value("total_hours"),
         period_start=period_dates(period_label(file_name("path")))["period_start"],
     )
-    typed = raw.withColumn("hours_text", trimmed(F.col("raw_hours"))).withColumns(
-        {
-            "employee_id": read_id(trimmed(F.col("raw_employee_id"))),
-            "hours": read_number(F.col("hours_text")),
-        }
+    typed = raw.withColumns(
+        {"employee_id": read_id(F.col("raw_employee_id")), "hours": read_number(F.col("raw_hours"))}
     )
     return with_failed_rules(typed, sheet_expectations())
 

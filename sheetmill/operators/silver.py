@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import names_where
 from sheetmill.functions.calendar import utc_date
-from sheetmill.functions.text import trimmed_or_null
+from sheetmill.functions.text import is_filled, trimmed_or_null
 from sheetmill.functions.values import or_unknown, read_date, read_id, read_number, read_timestamp
 from sheetmill.operators.expectations import (
     WARN,
@@ -64,21 +64,18 @@ def line_expectations() -> list[Expectation]:
 
 def typed_lines(bronze: DataFrame, *keep: str) -> DataFrame:
     """Standardise and type each bronze row; ``unparsed`` names the columns that can't be read."""
-    raw_columns = [*_TEXT_COLUMNS, *(source for source, _ in _READERS.values())]
-    texts = bronze.select(
-        *DELIVERY_KEY,
-        *keep,
-        *(trimmed_or_null(F.col(name)).alias(f"{name}_text") for name in raw_columns),
-    )
-    values = {name: F.col(f"{name}_text") for name in _TEXT_COLUMNS}
+    values = {name: trimmed_or_null(F.col(name)) for name in _TEXT_COLUMNS}
     values["status"] = F.lower(values["status"])
-    values |= {name: read(F.col(f"{source}_text")) for name, (source, read) in _READERS.items()}
+    values |= {name: read(F.col(source)) for name, (source, read) in _READERS.items()}
     unreadable = {
-        source: F.isnotnull(f"{source}_text") & F.isnull(name)
+        source: F.isnull(f"typed_{name}") & is_filled(F.col(source))
         for name, (source, _) in _READERS.items()
     }
-    return texts.withColumns(values).select(
-        *DELIVERY_KEY, *VALUE_COLUMNS, names_where(unreadable).alias("unparsed"), *keep
+    return bronze.withColumns({f"typed_{name}": value for name, value in values.items()}).select(
+        *DELIVERY_KEY,
+        *(F.col(f"typed_{name}").alias(name) for name in VALUE_COLUMNS),
+        names_where(unreadable).alias("unparsed"),
+        *keep,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.calendar import time_slot, utc_date
 from sheetmill.functions.filenames import file_name
 from sheetmill.operators.extraction import pdfs_only
-from sheetmill.operators.frames import union_all
+from sheetmill.operators.frames import join_lookup, union_all
 from sheetmill.operators.ledger import NAME, TIME, succeeded
 
 DEADLINE = timedelta(hours=48)
@@ -28,40 +28,38 @@ def ledger_successes(ledger: DataFrame) -> DataFrame:
     return ledger.where(succeeded()).select(NAME, TIME).toDF("name", "succeeded_at")
 
 
-def with_next_success(uploads: DataFrame, successes: DataFrame) -> DataFrame:
-    """Add ``converted_at``: the first success under the upload's name at or after the upload.
+def next_successes(uploads: DataFrame, successes: DataFrame) -> DataFrame:
+    """Per ``name`` and ``uploaded_at``: ``n_uploads``, and the first success from then on as
+    ``converted_at``.
 
     This is an as-of join. A name such as ``timesheet.pdf`` can have very many uploads and very many
-    successes, so neither are paired up nor put into one window. Each name's time is cut into hours.
-    One window over its hours tells each hour the first success after it, and one window inside each
-    hour finds the nearest.
+    successes, so they are neither paired up nor put into one window. Rows of one instant are summed
+    up first, and each name's time is cut into hours. One window over its hours tells each hour the
+    first success after it, and one window inside each hour finds the nearest.
     """
-    points = union_all([uploads, successes]).withColumn(
-        "slot", time_slot(F.coalesce("uploaded_at", "succeeded_at"), _SLOT_SECONDS)
-    )
-    later_slots = (
-        Window.partitionBy("name")
-        .orderBy(F.desc("slot"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    instant = F.coalesce("uploaded_at", "succeeded_at").alias("instant")
+    points = (
+        union_all([uploads, successes])
+        .groupBy("name", instant)
+        .agg(F.count("uploaded_at").alias("n_uploads"), F.min("succeeded_at").alias("success"))
+        .withColumn("slot", time_slot("instant", _SLOT_SECONDS))
     )
+    slots = Window.partitionBy("name").orderBy(F.desc("slot"))
+    later_slots = slots.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         points.groupBy("name", "slot")
-        .agg(F.min("succeeded_at").alias("first_success"), F.count("uploaded_at").alias("waiting"))
-        .withColumn("succeeded_at", F.min("first_success").over(later_slots))
-        .where((F.col("waiting") > 0) & F.isnotnull("succeeded_at"))
-        .select("name", "slot", "succeeded_at")
-    )
-    # Going back in time, a success comes before an upload of the same instant.
-    at_or_after = (
-        Window.partitionBy("name", "slot")
-        .orderBy(F.coalesce("uploaded_at", "succeeded_at").desc(), F.isnotnull("uploaded_at"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .agg(F.min("success").alias("first_success"), F.sum("n_uploads").alias("waiting"))
+        .withColumn("success", F.min("first_success").over(later_slots))
+        .where((F.col("waiting") > 0) & F.isnotnull("success"))
+        .select("name", "slot", F.col("success").alias("instant"), "success")
     )
+    instants = Window.partitionBy("name", "slot").orderBy(F.desc("instant"))
+    from_then_on = instants.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         union_all([points, carried])
-        .withColumn("converted_at", F.min("succeeded_at").over(at_or_after))
-        .where(F.isnotnull("uploaded_at"))
-        .select(*uploads.columns, "converted_at")
+        .withColumn("converted_at", F.min("success").over(from_then_on))
+        .where(F.col("n_uploads") > 0)
+        .select("name", F.col("instant").alias("uploaded_at"), "n_uploads", "converted_at")
     )
 
 
@@ -69,9 +67,10 @@ def conversion_latency(
     uploads: DataFrame, successes: DataFrame, deadline: timedelta = DEADLINE
 ) -> DataFrame:
     """Each upload with its first success within the deadline, and whether there is one."""
-    in_time = F.when(F.col("converted_at") <= due(deadline), F.col("converted_at"))
-    timed = with_next_success(uploads, successes).withColumn("converted_at", in_time)
-    return timed.withColumn("on_time", F.isnotnull("converted_at"))
+    in_time = next_successes(uploads, successes).where(F.col("converted_at") <= due(deadline))
+    return join_lookup(uploads, in_time, ["name", "uploaded_at"], "left").select(
+        *uploads.columns, "converted_at", F.isnotnull("converted_at").alias("on_time")
+    )
 
 
 def due(deadline: timedelta) -> Column:
@@ -80,14 +79,15 @@ def due(deadline: timedelta) -> Column:
 
 
 def backlog_by_day(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Uploads, completions and the PDFs still waiting, for every day from the first to the last."""
-    timed = with_next_success(pdf_uploads(files).drop("path"), ledger_successes(ledger))
+    """Uploads, completions and the PDFs still waiting, for each day from the first to the last."""
+    timed = next_successes(pdf_uploads(files), ledger_successes(ledger))
     events = F.posexplode(F.array(utc_date("uploaded_at"), utc_date("converted_at")))
+    n, is_done = F.col("n_uploads"), F.col("is_done")
     busy_days = (
-        timed.select(events.alias("is_done", "busy_day"))
+        timed.select(n, events.alias("is_done", "busy_day"))
         .where(F.isnotnull("busy_day"))
         .groupBy("busy_day")
-        .agg(F.sum(1 - F.col("is_done")).alias("n_uploaded"), F.sum("is_done").alias("n_done"))
+        .agg(F.sum(n * (1 - is_done)).alias("n_uploaded"), F.sum(n * is_done).alias("n_done"))
     )
     # At most one row per calendar day is left, so a single window over all of them stays small.
     timeline = Window.orderBy("busy_day")
@@ -99,5 +99,7 @@ def backlog_by_day(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     days = stretches.withColumn("day", F.explode(F.sequence("busy_day", "last_day")))
     is_busy = F.col("day") == F.col("busy_day")
-    counts = (F.when(is_busy, F.col(n)).otherwise(0).alias(n) for n in ("n_uploaded", "n_done"))
+    counts = (
+        F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("n_uploaded", "n_done")
+    )
     return days.select("day", *counts, "backlog")

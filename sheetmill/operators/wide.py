@@ -6,12 +6,12 @@ A document's fields already sit in one row, so pivoting is a projection and not
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import text_array
 from sheetmill.functions.filenames import file_name
-from sheetmill.functions.records import entry, value_of, values_in_order
+from sheetmill.functions.records import values_in_order
 from sheetmill.functions.text import ascii_lower
 from sheetmill.operators.extraction import document_pairs, pdfs_only
 from sheetmill.operators.frames import collect_bounded, computed_once
@@ -47,12 +47,17 @@ def run_fields(records: DataFrame) -> list[str]:
 
 def column_names(fields: Iterable[str], reserved: Iterable[str]) -> list[str]:
     """Name a column after each field, numbering those that Spark would take for an earlier one."""
-    taken = {name.casefold() for name in reserved}
+
+    def folded(name: str) -> str:
+        # Spark also equates the dotted and the dotless forms of the letter i.
+        return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+
+    taken = {folded(name) for name in reserved}
     names = []
     for field in fields:
         candidates = chain([field], (f"{field}_{number}" for number in count(2)))
-        name = next(name for name in candidates if name.casefold() not in taken)
-        taken.add(name.casefold())
+        name = next(name for name in candidates if folded(name) not in taken)
+        taken.add(folded(name))
         names.append(name)
     return names
 
@@ -73,19 +78,22 @@ def declared_columns(
 
     ``n_other_fields`` counts the document's fields that no column takes.
     """
-    folded = F.transform("pairs", lambda pair: entry(ascii_lower(pair["field"]), pair["value"]))
     sheets = computed_once(
         document_pairs(pdfs_only(documents)),
-        ["path"],
-        folded=folded,
-        fields=F.array_distinct("pairs.field"),
+        ["path", "pairs"],
+        folded=F.transform("pairs.field", ascii_lower),
     )
+    folded, fields = F.col("folded"), F.col("pairs.field")
     wanted = {column: label.encode().lower().decode() for column, label in labels.items()}
     declared = text_array(wanted.values())
-    others = F.filter("fields", lambda field: ~F.array_contains(declared, ascii_lower(field)))
+    others = F.filter(fields, lambda _, at: ~F.array_contains(declared, folded[at]))
+
+    def first_value(label: str) -> Column:
+        return F.get("pairs", F.array_position(folded, label).cast("int") - 1)["value"]
+
     return sheets.select(
         "path",
         file_name("path").alias("filename"),
-        *(value_of(F.col("folded"), label).alias(column) for column, label in wanted.items()),
-        F.size(others).cast("bigint").alias("n_other_fields"),
+        *(first_value(label).alias(column) for column, label in wanted.items()),
+        F.size(F.array_distinct(others)).cast("bigint").alias("n_other_fields"),
     )

@@ -1,4 +1,4 @@
-"""Jobs of the bronze layer: loading flat files, rescuing damaged ones and enforcing declared rules."""
+"""Jobs of the bronze layer: loading flat files, rescuing damaged ones, enforcing declared rules."""
 
 import logging
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sheetmill.concurrency import run_together
 from sheetmill.functions.calendar import as_utc
 from sheetmill.operators import bronze, expectations
+from sheetmill.operators.frames import fits_broadcast, union_all
 from sheetmill.sources import layouts
 from sheetmill.sources.scratch import cached
 from sheetmill.sources.tables import Table, layout_of
@@ -23,12 +24,19 @@ log = logging.getLogger(__name__)
 def load_flat_files(flat_files: DataFrame, warehouse: Warehouse, load_time: datetime) -> None:
     """Append the files that aren't loaded yet to bronze, or to quarantine if they are unsound.
 
-    Each file is one row in one of the two tables, so a rerun after a stop adds just what is missing.
+    Each file is one row in one of the two tables, so a rerun after a stop adds what is missing.
+    New files are found by their paths alone; while they are few, no content is shuffled.
     """
-    tables = [warehouse.table(layout) for layout in (layouts.BRONZE_FILES, layouts.BRONZE_QUARANTINE)]
-    loaded, quarantined = (table.read().select("path") for table in tables)
-    new_files = flat_files.join(loaded.union(quarantined), "path", "left_anti")
-    store_flat_files(new_files, warehouse, load_time, Table.append)
+    tables = map(warehouse.table, (layouts.BRONZE_FILES, layouts.BRONZE_QUARANTINE))
+    seen = [table.read().select("path") for table in tables if table.exists()]
+    if not seen:
+        store_flat_files(flat_files, warehouse, load_time, Table.append)
+        return
+    listed = bronze.loadable_files(flat_files).select("path")
+    with materialized(listed.join(union_all(seen), "path", "left_anti")) as paths:
+        chosen = F.broadcast(paths) if fits_broadcast(paths) else paths
+        new_files = flat_files.join(chosen, "path", "left_semi")
+        store_flat_files(new_files, warehouse, load_time, Table.append)
 
 
 def store_flat_files(
@@ -54,7 +62,7 @@ def rescue_files(quarantined: DataFrame, warehouse: Warehouse) -> None:
 
 @dataclass(frozen=True)
 class Enforcement:
-    """The outcome per rule, the table of dropped rows and, unless a rule stopped it, the published."""
+    """The outcome per rule, the dropped rows and, unless a rule stopped it, the published ones."""
 
     outcomes: DataFrame
     errors: Table

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.calendar import as_utc, run_date_of
 from sheetmill.operators.extraction import extract_pdfs, records_among
+from sheetmill.operators.frames import MAX_BROADCAST_BYTES, fits_broadcast
 from sheetmill.operators.ledger import TIME, conversion_entries, pending_files, validated
 from sheetmill.operators.pdf_layout import parse_pdfs
 from sheetmill.operators.reconciliation import period_winners, reconcile
@@ -23,11 +24,6 @@ from sheetmill.sources.scratch import materialize, materialized
 from sheetmill.sources.tables import Table
 from sheetmill.sources.warehouse import Warehouse
 
-# Up to this size, the paths that are still to do are broadcast to pick out their documents.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-_BYTES_PER_ROW = 32
-
 
 @dataclass(frozen=True)
 class Conversion:
@@ -39,9 +35,7 @@ class Conversion:
 
 def parse_uploads(files: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table of parsed documents with the layout of every uploaded file."""
-    table = warehouse.table(PARSED_DOCUMENTS)
-    table.replace(parse_pdfs(files))
-    return table
+    return warehouse.replace(PARSED_DOCUMENTS, parse_pdfs(files))
 
 
 def convert_documents(
@@ -93,8 +87,7 @@ def resume_conversion(
 
 def _extract_only(documents: DataFrame, paths: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """Extract the documents with these paths without ever shuffling their content."""
-    size = paths.agg(F.sum(F.octet_length("path") + _BYTES_PER_ROW)).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if fits_broadcast(paths, max_broadcast_bytes):
         return extract_pdfs(documents.join(F.broadcast(paths), "path", "left_semi"))
     extracted = extract_pdfs(documents)
     # An inner join, since the optimizer would move a semi join down to the unextracted documents.

@@ -45,28 +45,35 @@ def export_records(
     stops nothing: the manifest has it with an ``error_message``.
     """
     spark = records.sparkSession
-    assigned = _with_faults(assign_outputs(records, run_date, leading_formats, default_format))
-    sound = assigned.where(F.isnull("error_message"))
-    outcome = F.when(F.isnull("error_message"), F.col("output_format"))
-    fields, tallies = run_together(
-        spark, partial(run_fields, sound), assigned.groupBy(outcome).count().collect
+    checked, is_sound = _with_faults(records), F.isnull("error_message")
+    output.reset(batch)
+    assigned, fields = run_together(
+        spark,
+        partial(assign_outputs, checked, run_date, leading_formats, default_format),
+        partial(run_fields, checked.where(is_sound)),
     )
-    counts = dict(tallies)
+
+    def write(output_format: str) -> list[str]:
+        names = xml_names_for(spark, fields) if output_format == "xml" else fields
+        rows = assigned.where(F.col("output_format") == output_format).where(is_sound)
+        output.write(rows, output_format, dict(zip(fields, names)), batch)
+        return names
+
+    def list_records() -> dict[str | None, int]:
+        n_values = F.when(is_sound, F.size(F.array_remove("record.value", ""))).otherwise(0)
+        output.write_manifest(assigned.withColumn("n_values", n_values), batch)
+        saved_as = F.when(is_sound, F.col("output_format"))
+        return dict(output.manifest([batch]).groupBy(saved_as).count().collect())
+
+    formats = sorted({default_format, *leading_formats})
+    counts, *names = run_together(spark, list_records, *(partial(write, f) for f in formats))
     export = Export(
         fields=fields,
-        xml_names=xml_names_for(spark, fields) if "xml" in counts else [],
+        xml_names=dict(zip(formats, names)).get("xml", []),
         saved={name: counts.get(name, 0) for name in FLAT_FORMATS},
         failed=counts.get(None, 0),
     )
-
-    def write(name: str) -> None:
-        output.write(sound.where(F.col("output_format") == name), name, export, batch)
-
-    if batch is None:
-        output.reset()
-    run_together(spark, *(partial(write, name) for name in FLAT_FORMATS))
-    n_values = F.when(F.isnull("error_message"), F.size(F.array_remove("record.value", "")))
-    output.seal(assigned.withColumn("n_values", n_values.otherwise(0).cast("bigint")), export, batch)
+    output.seal(export, batch)
     log.info("saved %s with %d fields, %d failed", export.saved, len(fields), export.failed)
     return export
 
@@ -80,7 +87,9 @@ def export_named_files(records: DataFrame, folder: str, run_date: date) -> int:
         F.when(F.col("output_format") == name, payload(name, fields, xml_names))
         for name in FLAT_FORMATS
     )
-    return write_named_files(sound.withColumn("payload", F.coalesce(*by_format)), folder)
+    n_files = write_named_files(sound.withColumn("payload", F.coalesce(*by_format)), folder)
+    log.info("saved %d files with %d fields", n_files, len(fields))
+    return n_files
 
 
 def payload(output_format: str, fields: Sequence[str], xml_names: Sequence[str]) -> Column:
@@ -96,9 +105,7 @@ def payload(output_format: str, fields: Sequence[str], xml_names: Sequence[str])
 def write_wide_table(records: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table ``wide_records``, which has one column per field found."""
     wide = wide_table(records, run_fields(records))
-    table = warehouse.table(layout_of("wide_records", wide))
-    table.replace(wide)
-    return table
+    return warehouse.replace(layout_of("wide_records", wide), wide)
 
 
 def _with_faults(records: DataFrame) -> DataFrame:

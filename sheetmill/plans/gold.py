@@ -1,6 +1,6 @@
 """Jobs of the gold layer for day lines: full builds, and refreshes of the months that changed."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -11,32 +11,34 @@ from sheetmill.concurrency import run_together
 from sheetmill.functions.calendar import start_of
 from sheetmill.operators.gold import monthly_totals, weekly_totals, yearly_totals
 from sheetmill.sources.layouts import GOLD_MONTHLY, GOLD_WEEKLY, GOLD_YEARLY, SILVER_LINES
-from sheetmill.sources.scratch import materialized
-from sheetmill.sources.warehouse import Staged, Update, Warehouse
+from sheetmill.sources.tables import Table, among
+from sheetmill.sources.warehouse import Update, Warehouse
 
 
-def build_weekly(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the weekly table and give its rows."""
+def build_weekly(lines: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the weekly table."""
     return warehouse.replace(GOLD_WEEKLY, weekly_totals(lines))
 
 
-def build_monthly(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the monthly table and give its rows."""
+def build_monthly(lines: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the monthly table."""
     return warehouse.replace(GOLD_MONTHLY, monthly_totals(lines))
 
 
-def build_yearly(monthly: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the yearly table, adding up monthly totals, and give its rows."""
+def build_yearly(monthly: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the yearly table by adding up monthly totals."""
     return warehouse.replace(GOLD_YEARLY, yearly_totals(monthly))
 
 
+def build_months_and_years(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the monthly table, and then the yearly table from it."""
+    build_yearly(build_monthly(lines, warehouse).read(), warehouse)
+
+
 def build_gold(lines: DataFrame, warehouse: Warehouse) -> None:
     """Replace the weekly, monthly and yearly tables."""
-    run_together(
-        warehouse.spark,
-        partial(build_weekly, lines, warehouse),
-        lambda: build_yearly(build_monthly(lines, warehouse), warehouse),
-    )
+    builds = (build_weekly, build_months_and_years)
+    run_together(warehouse.spark, *(partial(build, lines, warehouse) for build in builds))
 
 
 def read_week(warehouse: Warehouse, day: date) -> DataFrame:
@@ -45,33 +47,23 @@ def read_week(warehouse: Warehouse, day: date) -> DataFrame:
     return year.where(F.col("week_start") == F.lit(day - timedelta(days=day.weekday())))
 
 
-def refresh_months(update: Update, silver: Staged) -> None:
-    """Recompute the months that an update replaces in silver, and their years from the months."""
-    monthly = update.replace(GOLD_MONTHLY, monthly_totals(silver.rows), silver.partitions)
-    years = sorted({str(date.fromisoformat(month).year) for month in silver.partitions})
-    other_months = (
-        update.warehouse.table(GOLD_MONTHLY)
-        .read()
-        .where(_among(F.year("month_start"), years) & ~_among(F.col("month_start"), silver.partitions))
-    )
-    update.replace(GOLD_YEARLY, yearly_totals(monthly.rows.unionByName(other_months)), years)
-
-
-def refresh_weeks(update: Update, silver: Staged) -> None:
-    """Recompute the weeks that reach into the months that an update replaces in silver."""
-    months, month = silver.partitions, F.col("work_month")
-    borders_on_them = _among(F.add_months(month, -1), months) | _among(F.add_months(month, 1), months)
-    neighbours = (
-        update.warehouse.table(SILVER_LINES).read().where(borders_on_them & ~_among(month, months))
-    )
-    is_touched = _among(start_of("month", "week_start"), months) | _among(
-        start_of("month", F.date_add("week_start", 6)), months
-    )
-    fresh = weekly_totals(silver.rows.unionByName(neighbours)).where(is_touched)
-    stale = update.warehouse.table(GOLD_WEEKLY).read().where(is_touched)
-    with materialized(fresh) as incoming:
-        update.merge(GOLD_WEEKLY, incoming, stale)
-
-
-def _among(value: Column, texts: Iterable[str]) -> Column:
-    return value.cast("string").isin(list(texts))
+def refresh_months(update: Update, months: Sequence[str]) -> None:
+    """Recompute the months that an update touches in silver, and their years from the months."""
+    lines = update.read(SILVER_LINES).where(among(F.col("work_month"), months))
+    update.replace(GOLD_MONTHLY, monthly_totals(lines), months)
+    years = sorted({str(date.fromisoformat(month).year) for month in months})
+    monthly = update.read(GOLD_MONTHLY).where(among(F.year("month_start"), years))
+    update.replace(GOLD_YEARLY, yearly_totals(monthly), years)
+
+
+def refresh_weeks(update: Update, months: Sequence[str]) -> None:
+    """Recompute the weeks that reach into the months that an update touches in silver."""
+
+    def is_touched(day: Column) -> Column:
+        return among(start_of("month", day), months)
+
+    before, own, after = (is_touched(F.add_months("work_month", step)) for step in (-1, 0, 1))
+    lines = update.read(SILVER_LINES).where(before | own | after)
+    reaches_in = is_touched(F.col("week_start")) | is_touched(F.date_add("week_start", 6))
+    stale = update.warehouse.table(GOLD_WEEKLY).read().where(reaches_in)
+    update.merge(GOLD_WEEKLY, weekly_totals(lines).where(reaches_in), stale)

@@ -68,7 +68,7 @@ def upsert_status(warehouse: Warehouse, ledger_rows: DataFrame, entries: DataFra
     status = warehouse.table(LEDGER_STATUS)
     with warehouse.update() as update:
         if not status.exists():
-            update.create(LEDGER_STATUS, current_entries(ledger_rows))
+            update.insert(LEDGER_STATUS, current_entries(ledger_rows))
 
     with warehouse.update() as update:
         source = validated(entries).distinct()

@@ -1,4 +1,4 @@
-"""Jobs that run through several layers. Each step replaces or skips, so a restart doubles nothing."""
+"""Jobs that run through several layers. Every step can be repeated without doubling a row."""
 
 from datetime import datetime
 from functools import partial
@@ -21,7 +21,7 @@ from sheetmill.sources.warehouse import Warehouse
 
 def refresh_medallion(bronze_lines: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild silver, its error table, its rule metrics and all gold tables from raw day lines."""
-    build_gold(build_silver(bronze_lines, warehouse), warehouse)
+    build_gold(build_silver(bronze_lines, warehouse).read(), warehouse)
 
 
 def flat_files_to_gold(flat_files: DataFrame, warehouse: Warehouse, load_time: datetime) -> None:
@@ -37,14 +37,14 @@ def documents_to_gold(
     """The whole flow: flat files, ledger, bronze from the written files, silver and gold."""
     conversion = convert_documents(documents, output, warehouse.table(layouts.LEDGER), run_time)
     read_back = output.read().withColumn("loaded_at", F.lit(as_utc(run_time)))
-    loaded = warehouse.replace(layouts.BRONZE_RECORDS, read_back)
+    loaded = warehouse.replace(layouts.BRONZE_RECORDS, read_back).read()
     _build_sheet_layers(sheets.checked_sheets(loaded), warehouse)
     return conversion
 
 
 def _build_sheet_layers(checked: DataFrame, warehouse: Warehouse) -> None:
     with cached(checked):
-        clean = warehouse.replace(layouts.SILVER_SHEETS, sheets.clean_sheets(checked))
+        clean = warehouse.replace(layouts.SILVER_SHEETS, sheets.clean_sheets(checked)).read()
         tables = {layouts.GOLD_SHEETS[grain]: sheets.sheet_totals(clean, grain) for grain in GRAINS}
         tables[layouts.SILVER_SHEET_ERRORS] = sheets.error_sheets(checked)
         writes = (partial(warehouse.replace, layout, rows) for layout, rows in tables.items())

@@ -38,7 +38,8 @@ def train_rejection_model(lines: DataFrame, warehouse: Warehouse, cutoff: date)
         model = fit_model(sheets.where(is_past))
 
         def score() -> Training:
-            risks = warehouse.replace(REJECTION_RISKS, score_sheets(model, sheets.where(~is_past)))
+            scored = score_sheets(model, sheets.where(~is_past))
+            risks = warehouse.replace(REJECTION_RISKS, scored).read()
             return Training(model_path, risks, area_under_roc(risks))
 
         training, _ = run_together(spark, score, lambda: model.save(model_path))

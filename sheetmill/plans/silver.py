@@ -1,8 +1,8 @@
 """Jobs of the silver layer for day lines: the full build, merges of new deliveries, the history.
 
-A merge reads only the key columns of the stored tables to see what changes, and then rewrites just
-the months concerned. The gold tables that the warehouse has are refreshed in the same update, so
-they never disagree with silver.
+A merge reads only the key columns of the stored tables to see what changes, and a small batch meets
+them without their being shuffled. Then it rewrites just the months that lose a line. The gold
+tables that the warehouse has are refreshed in the same update, so they never disagree with silver.
 """
 
 import logging
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sheetmill.concurrency import run_together
 from sheetmill.operators import silver
-from sheetmill.operators.changes import with_stored
 from sheetmill.operators.expectations import is_kept
+from sheetmill.operators.frames import union_all
 from sheetmill.operators.history import line_history
 from sheetmill.plans import gold
 from sheetmill.sources.layouts import (
@@ -27,30 +27,34 @@ from sheetmill.sources.layouts import (
     SILVER_RULE_METRICS,
 )
 from sheetmill.sources.scratch import materialized
-from sheetmill.sources.warehouse import Warehouse
+from sheetmill.sources.tables import Layout, Table
+from sheetmill.sources.warehouse import Update, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The two tables, each with the operator that picks its rows from checked lines.
+_ROWS_FOR = {SILVER_LINES: silver.clean_lines, SILVER_ERRORS: silver.error_lines}
 
-def build_silver(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the silver table, its error table and the failures per rule; give silver's rows."""
+
+def build_silver(bronze: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the silver table, which is returned, its error table and the failures per rule."""
+    builders = _ROWS_FOR | {SILVER_RULE_METRICS: silver.rule_metrics}
     with materialized(silver.latest_checked_lines(bronze)) as checked:
-        lines, _, _ = run_together(
-            warehouse.spark,
-            partial(warehouse.replace, SILVER_LINES, silver.clean_lines(checked)),
-            partial(warehouse.replace, SILVER_ERRORS, silver.error_lines(checked)),
-            partial(warehouse.replace, SILVER_RULE_METRICS, silver.rule_metrics(checked)),
-        )
-    return lines
 
+        def build(layout: Layout) -> None:
+            warehouse.replace(layout, builders[layout](checked))
+
+        run_together(warehouse.spark, *(partial(build, layout) for layout in builders))
+    return warehouse.table(SILVER_LINES)
 
-def build_errors(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the error table alone and give its rows."""
+
+def build_errors(bronze: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the error table alone."""
     return warehouse.replace(SILVER_ERRORS, silver.error_lines(silver.latest_checked_lines(bronze)))
 
 
-def build_history(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the table of every line's versions and give its rows."""
+def build_history(bronze: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the table of every line's versions."""
     return warehouse.replace(LINE_HISTORY, line_history(bronze))
 
 
@@ -59,62 +63,79 @@ def merge_corrections(bronze: DataFrame, warehouse: Warehouse) -> list[str]:
 
     Nothing leaves silver: a bad delivery goes to the error table and the posted line stays.
     """
-    return _merge(
-        bronze,
-        warehouse,
-        settles_silver=is_kept() & _is_newer_than("in_silver"),
-        settles_errors=_is_newer_than("in_errors"),
-    )
+    ignored = {
+        SILVER_LINES: _is_stored_in(SILVER_LINES) & (_is_outdated() | ~F.col("is_good")),
+        SILVER_ERRORS: _is_stored_in(SILVER_ERRORS) & _is_outdated(),
+    }
+    return _merge(bronze, warehouse, ignored)
 
 
-def apply_deliveries(bronze: DataFrame, warehouse: Warehouse, start_gold: bool = False) -> list[str]:
+def apply_deliveries(
+    bronze: DataFrame, warehouse: Warehouse, start_gold: bool = False
+) -> list[str]:
     """Let each line's latest delivery decide which table it is in, and give the months changed.
 
     The tables end up as a full build from all deliveries would leave them, in whatever batches and
     order these come. ``start_gold`` keeps monthly and yearly gold even if they don't exist yet.
     """
-    is_latest = _is_newer_than("in_silver") & _is_newer_than("in_errors")
-    return _merge(bronze, warehouse, is_latest, is_latest, start_gold)
+    return _merge(bronze, warehouse, dict.fromkeys(_ROWS_FOR, _is_outdated()), start_gold)
 
 
-def _is_newer_than(stored: str) -> Column:
-    return F.isnull(stored) | (F.col("loaded_at") > F.col(f"{stored}.loaded_at"))
+def _is_stored_in(layout: Layout) -> Column:
+    return F.col("stored_in") == layout.name
+
+
+def _is_outdated() -> Column:
+    return F.col("loaded_at") <= F.col("stored_at")
 
 
 def _merge(
-    bronze: DataFrame,
-    warehouse: Warehouse,
-    settles_silver: Column,
-    settles_errors: Column,
-    start_gold: bool = False,
+    bronze: DataFrame, warehouse: Warehouse, ignored: dict[Layout, Column], start_gold: bool = False
 ) -> list[str]:
-    """A delivery that settles a table takes its line's row out of it, and goes in if it belongs."""
-    with warehouse.update() as update:
-        lines = silver.latest_checked_lines(bronze)
-        for layout, name in ((SILVER_LINES, "in_silver"), (SILVER_ERRORS, "in_errors")):
-            place = ["loaded_at", layout.partitioning.column]
-            lines = with_stored(lines, warehouse.table(layout).read(), LINE_KEY, place, name)
-
-        def outgoing(settling: DataFrame, stored: str) -> DataFrame:
-            return settling.where(F.isnotnull(stored)).select(*LINE_KEY, f"{stored}.*")
-
-        def stage_silver_and_gold(settling: DataFrame) -> list[str]:
-            incoming = silver.clean_lines(settling)
-            staged = update.merge(SILVER_LINES, incoming, outgoing(settling, "in_silver"))
-            if start_gold or warehouse.table(GOLD_MONTHLY).exists():
-                gold.refresh_months(update, staged)
-            if warehouse.table(GOLD_WEEKLY).exists():
-                gold.refresh_weeks(update, staged)
-            return staged.partitions
-
-        def stage_errors(settling: DataFrame) -> None:
-            update.merge(SILVER_ERRORS, silver.error_lines(settling), outgoing(settling, "in_errors"))
-
-        with materialized(lines.where(settles_silver | settles_errors)) as changes:
-            months, _ = run_together(
-                warehouse.spark,
-                partial(stage_silver_and_gold, changes.where(settles_silver)),
-                partial(stage_errors, changes.where(settles_errors)),
-            )
+    """``ignored`` tells, from a row of :func:`_matches`, if a delivery leaves a table alone."""
+    with (
+        warehouse.update() as update,
+        materialized(silver.latest_checked_lines(bronze), warehouse.spark) as lines,
+    ):
+        months = _stage_lines(update, lines, ignored)
+        if months and (start_gold or warehouse.table(GOLD_MONTHLY).exists()):
+            gold.refresh_months(update, months)
+        if months and warehouse.table(GOLD_WEEKLY).exists():
+            gold.refresh_weeks(update, months)
     log.info("merged deliveries into %d months of silver", len(months))
     return months
+
+
+def _stage_lines(update: Update, lines: DataFrame, ignored: dict[Layout, Column]) -> list[str]:
+    """Unless a table ignores it, a delivery takes its line's row out and goes in if it belongs."""
+    warehouse, key = update.warehouse, list(LINE_KEY)
+    if not any(warehouse.table(layout).exists() for layout in _ROWS_FOR):
+        loads = (partial(update.insert, layout, rows(lines)) for layout, rows in _ROWS_FOR.items())
+        return run_together(warehouse.spark, *loads)[0]
+
+    with materialized(_matches(lines, warehouse)) as matches:
+
+        def stage(layout: Layout) -> list[str]:
+            skipped = matches.where(ignored[layout])
+            stored = matches.where(_is_stored_in(layout)).join(skipped, key, "left_anti")
+            incoming = _ROWS_FOR[layout](lines).join(skipped, key, "left_anti")
+            outgoing = stored.withColumnRenamed("month", layout.partitioning.column)
+            return update.merge(layout, incoming, outgoing)
+
+        return run_together(warehouse.spark, *(partial(stage, layout) for layout in _ROWS_FOR))[0]
+
+
+def _matches(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """One row for each delivered line and each table that holds that line already."""
+
+    def places(layout: Layout) -> DataFrame:
+        rows = warehouse.table(layout).read()
+        return rows.select(
+            *LINE_KEY,
+            F.lit(layout.name).alias("stored_in"),
+            F.col("loaded_at").alias("stored_at"),
+            F.col(layout.partitioning.column).alias("month"),
+        )
+
+    deliveries = lines.select(*silver.DELIVERY_KEY, is_kept().alias("is_good"))
+    return deliveries.join(union_all(map(places, _ROWS_FOR)), list(LINE_KEY))

@@ -29,7 +29,8 @@ WITH csv_files AS (
     UNION ALL
     SELECT path, 'xml', regexp_extract_all(content, '{_XML_CHILD}', 1) AS tags,
         [replace(replace(replace(replace(replace(t, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
-            '&apos;', chr(39)), '&amp;', '&') FOR t IN regexp_extract_all(content, '{_XML_CHILD}', 2)]
+            '&apos;', chr(39)), '&amp;', '&')
+            FOR t IN regexp_extract_all(content, '{_XML_CHILD}', 2)]
     FROM flat_files
     WHERE suffix(path, '.xml') AND tags = regexp_extract_all(content, '{_XML_CHILD}', 3)
         AND regexp_full_match(

@@ -1,4 +1,4 @@
-"""What the ready-made queries share: their fixed run time, their inputs and their scratch folders."""
+"""What the ready-made queries share: a fixed run time, inputs and scratch folders."""
 
 from datetime import UTC, datetime
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.operators.frames import as_doubles
 from sheetmill.operators.gold import TOTALS
-from sheetmill.sources.datasets import load_spread
+from sheetmill.sources.datasets import load
 from sheetmill.sources.flat_output import OutputFolder
-from sheetmill.sources.layouts import LINE_KEY
 from sheetmill.sources.scratch import new_folder
 from sheetmill.sources.warehouse import Warehouse
 
@@ -29,17 +28,17 @@ def new_output(spark: SparkSession) -> OutputFolder:
 
 def documents_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed documents, for work on their content."""
-    return load_spread(spark, data_dir, "parsed_documents", "path")
+    return load(spark, data_dir, "parsed_documents", spread=True)
 
 
 def flat_files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat files, for work on their content."""
-    return load_spread(spark, data_dir, "flat_files", "path")
+    return load(spark, data_dir, "flat_files", spread=True)
 
 
 def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw day lines, for typing."""
-    return load_spread(spark, data_dir, "bronze_lines", *LINE_KEY)
+    return load(spark, data_dir, "bronze_lines", spread=True)
 
 
 def monthly_report(monthly: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def trimmed(text: str) -> str:
     return f"regexp_replace({text}, '^{space}+|{space}+$', '', 'g')"
 
 
+def lowered(text: str) -> str:
+    """The text in lower case. By Unicode a dotted capital I keeps its dot, which DuckDB drops."""
+    return f"lower(replace({text}, chr(304), 'i' || chr(775)))"
+
+
 def as_id(text: str) -> str:
     """Trimmed text as an employee id, or null."""
     return f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,18}}') THEN {text}::BIGINT END"

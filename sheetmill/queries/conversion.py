@@ -58,6 +58,11 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export_all_as("csv", spark, data_dir)
 
 
+def format_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The format and name that an export would give each record, without exporting anything."""
+    return naming.assign_outputs(materialize(_records(spark, data_dir).drop("record")), RUN_DATE)
+
+
 def output_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output names that several PDFs share."""
     return naming.output_name_collisions(_records(spark, data_dir), RUN_DATE)

@@ -29,6 +29,8 @@ SELECT path, filename, output_format, output_file_name, len(record) AS n_values
 FROM ({_assigned(WIDE_RECORDS)})
 """
 
+FORMAT_ASSIGNMENT = f"SELECT * EXCLUDE (record) FROM ({_assigned(WIDE_RECORDS)})"
+
 CONVERT_DOCUMENTS = f"""
 WITH exported AS MATERIALIZED ({EXPORT_FLAT_FILES})
 SELECT *, path IN (SELECT path FROM exported) AS has_record
@@ -53,8 +55,8 @@ FROM ({_assigned(WIDE_RECORDS)}) GROUP BY output_file_name HAVING n_records > 1
 
 XML_FIELD_NAMES = f"""
 WITH cleaned AS (
-    SELECT field, regexp_replace(regexp_replace(field, '[()]', '', 'g'), '[^{_NAME_PART}]', '_', 'g')
-        AS text
+    SELECT field,
+        regexp_replace(regexp_replace(field, '[()]', '', 'g'), '[^{_NAME_PART}]', '_', 'g') AS text
     FROM (SELECT field FROM ({RECORD_VALUES}) UNION SELECT 'filename')
 ), numbered AS (
     SELECT field, if(regexp_matches(text, '^[{_NAME_START}]'), text, '_' || text) AS base_name,

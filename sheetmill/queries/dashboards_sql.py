@@ -38,7 +38,8 @@ FROM ({WEEKLY_HOURS}) WINDOW weeks AS (PARTITION BY week_start) QUALIFY place <=
 
 HOURS_BY_BUYER_SITE = f"""
 SELECT * EXCLUDE (n_lines, n_missing) FROM (
-    SELECT CASE grouping(buyer, site) WHEN 0 THEN 'site' WHEN 1 THEN 'buyer' ELSE 'all' END AS level,
+    SELECT
+        CASE grouping(buyer, site) WHEN 0 THEN 'site' WHEN 1 THEN 'buyer' ELSE 'all' END AS level,
         {MONTH} AS month_start, buyer, site, {LINE_TOTALS},
         count(DISTINCT employee_id) AS n_employees
     FROM posted_hours GROUP BY month_start, ROLLUP (buyer, site)

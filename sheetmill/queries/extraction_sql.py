@@ -1,4 +1,4 @@
-"""The results of the extraction queries in DuckDB SQL, using joins and windows in place of arrays."""
+"""The results of the extraction queries in DuckDB SQL, by joins and windows in place of arrays."""
 
 from sheetmill.queries.common_sql import (
     IS_PDF,
@@ -6,6 +6,7 @@ from sheetmill.queries.common_sql import (
     as_date,
     as_number,
     components,
+    lowered,
     trimmed,
     utc_date,
     with_periods,
@@ -217,7 +218,7 @@ FROM totals LEFT JOIN lines USING (path) GROUP BY path, stated
 
 FIELD_LABEL_CLUSTERS = f"""
 WITH labels AS MATERIALIZED (
-    SELECT field AS node, lower(field) AS text, count(DISTINCT path) AS n_documents
+    SELECT field AS node, {lowered("field")} AS text, count(DISTINCT path) AS n_documents
     FROM ({TABLE_PAIRS_LONG}) GROUP BY field
 ), shortened AS (
     SELECT *, [text[:i - 1] || text[i + 1:] FOR i IN range(1, length(text) + 1)] AS cuts FROM labels

@@ -28,26 +28,28 @@ from sheetmill.sources.layouts import (
     GOLD_YEARLY,
     SILVER_LINES,
 )
+from sheetmill.sources.tables import among
 
 
 def gold_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and give the dashboard's table of hours per employee and week."""
     weekly = gold.build_weekly(load(spark, data_dir, "posted_hours"), new_warehouse(spark))
-    return as_doubles(weekly, "hours").select(
-        "employee_id", "week_start", "iso_year", "iso_week", "hours", "n_days", "n_lines", "n_missing"
-    )
+    week = ["week_start", "iso_year", "iso_week"]
+    figures = ["hours", "n_days", "n_lines", "n_missing"]
+    return as_doubles(weekly.read(), "hours").select("employee_id", *week, *figures)
 
 
 def gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and give the table of hours and billed amount per employee and month."""
-    return monthly_report(gold.build_monthly(load(spark, data_dir, "posted_hours"), new_warehouse(spark)))
+    monthly = gold.build_monthly(load(spark, data_dir, "posted_hours"), new_warehouse(spark))
+    return monthly_report(monthly.read())
 
 
 def gold_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and give the table of hours and billed amount per employee and year."""
     monthly = monthly_totals(load(spark, data_dir, "posted_hours"))
-    yearly = gold.build_yearly(monthly, new_warehouse(spark))
-    return as_doubles(yearly, "hours", "amount").select("employee_id", "work_year", *TOTALS, "n_months")
+    yearly = as_doubles(gold.build_yearly(monthly, new_warehouse(spark)).read(), "hours", "amount")
+    return yearly.select("employee_id", "work_year", *TOTALS, "n_months")
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +57,12 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, posted = new_warehouse(spark), load(spark, data_dir, "posted_hours")
     run_together(
         spark,
-        partial(warehouse.table(SILVER_LINES).replace, posted),
-        lambda: gold.build_yearly(gold.build_monthly(posted, warehouse), warehouse),
+        partial(warehouse.replace, SILVER_LINES, posted),
+        partial(gold.build_months_and_years, posted, warehouse),
     )
     months = merge_corrections(lines_to_parse(spark, data_dir), warehouse)
-    refreshed = F.col("month_start").cast("string").isin(months)
-    return monthly_report(warehouse.table(GOLD_MONTHLY).read()).withColumn("refreshed", refreshed)
+    monthly = monthly_report(warehouse.table(GOLD_MONTHLY).read())
+    return monthly.withColumn("refreshed", among(F.col("month_start"), months))
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,9 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "year": (GOLD_YEARLY, "make_date(work_year, 1, 1)"),
     }
     tables = {
-        grain: warehouse.table(layout).read().selectExpr("employee_id", f"{start} AS grain_start", *TOTALS)
+        grain: warehouse.table(layout)
+        .read()
+        .selectExpr("employee_id", f"{start} AS grain_start", *TOTALS)
         for grain, (layout, start) in starts.items()
     }
     return as_doubles(_stack_grains(tables), "hours", "amount")
@@ -96,4 +100,6 @@ def documents_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stack_grains(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in tables.items())
+    return union_all(
+        rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in tables.items()
+    )

@@ -20,8 +20,8 @@ def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a new reconciliation into the status table, and give it with each row's change."""
     warehouse, earlier = new_warehouse(spark), _ledger(spark, data_dir)
-    entries = reconciliation.reconcile(_uploads(spark, data_dir), _winners(spark, data_dir), RUN_TIME)
-    upsert_status(warehouse, earlier, entries)
+    uploads, winners = _uploads(spark, data_dir), _winners(spark, data_dir)
+    upsert_status(warehouse, earlier, reconciliation.reconcile(uploads, winners, RUN_TIME))
     before, after = ledger.current_entries(earlier), warehouse.table(LEDGER_STATUS).read()
     changes = describe_changes(before, after, LEDGER_STATUS.key, ledger.OUTCOME_COLUMNS)
     return changes.select(*ledger.COLUMNS, "change")

@@ -37,7 +37,8 @@ def pending(uploads: str) -> str:
     WITH latest AS (
         SELECT * FROM processing_ledger
         QUALIFY row_number() OVER (PARTITION BY pdf_source_file_name
-            ORDER BY processing_timestamp DESC, is_processed DESC, error_message DESC NULLS LAST) = 1
+            ORDER BY processing_timestamp DESC, is_processed DESC, error_message DESC NULLS LAST
+        ) = 1
     )
     SELECT path, {NAME} AS pdf_source_file_name,
         if(is_processed IS NULL, 'never_tried', 'failed') AS reason,
@@ -194,7 +195,8 @@ WITH waits AS MATERIALIZED (
     SELECT {utc_date("uploaded_at")} AS uploaded, {utc_date("succeeded_at")} AS done
     FROM ({NEXT_SUCCESSES})
 ), calendar AS (
-    SELECT unnest(generate_series(min(uploaded), max(coalesce(done, uploaded)), INTERVAL 1 DAY))::DATE
+    SELECT
+        unnest(generate_series(min(uploaded), max(coalesce(done, uploaded)), INTERVAL 1 DAY))::DATE
         AS day
     FROM waits
 )

@@ -17,12 +17,13 @@ def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table and its error table, and give the first."""
-    return build_silver(lines_to_parse(spark, data_dir), new_warehouse(spark)).drop("work_month")
+    table = build_silver(lines_to_parse(spark, data_dir), new_warehouse(spark))
+    return table.read().drop("work_month")
 
 
 def silver_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the error table, and give its lines with the raw values that the rules look at."""
-    errors = build_errors(lines_to_parse(spark, data_dir), new_warehouse(spark))
+    errors = build_errors(lines_to_parse(spark, data_dir), new_warehouse(spark)).read()
     judged = ["employee_id", "submit_date", "work_date", "hours", "rate"]
     return errors.select(*silver.DELIVERY_KEY, *judged, "failed_rules")
 
@@ -30,8 +31,7 @@ def silver_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new deliveries into a copy of the posted hours, and give it with each line's change."""
     warehouse, posted = new_warehouse(spark), load(spark, data_dir, "posted_hours")
-    table = warehouse.table(SILVER_LINES)
-    table.replace(posted)
+    table = warehouse.replace(SILVER_LINES, posted)
     merge_corrections(lines_to_parse(spark, data_dir), warehouse)
     return describe_changes(posted, table.read().drop("work_month"), LINE_KEY, ["loaded_at"])
 
@@ -48,7 +48,7 @@ def silver_error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and give the table of every version of every line."""
-    return build_history(lines_to_parse(spark, data_dir), new_warehouse(spark))
+    return build_history(lines_to_parse(spark, data_dir), new_warehouse(spark)).read()
 
 
 def layer_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ from sheetmill.streaming.lines import keep_silver_current
 
 def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load flat files as they arrive, and give each with its record or as not loaded."""
-    warehouse, files = new_warehouse(spark), load_stream(spark, data_dir, "flat_files", "path")
+    warehouse, files = new_warehouse(spark), load_stream(spark, data_dir, "flat_files", spread=True)
     load_arriving_files(files, warehouse).awaitTermination()
-    stored = union_all(
-        warehouse.table(layout).read() for layout in (layouts.BRONZE_FILES, layouts.BRONZE_QUARANTINE)
-    )
+    tables = map(warehouse.table, (layouts.BRONZE_FILES, layouts.BRONZE_QUARANTINE))
+    stored = union_all(table.read() for table in tables)
     record = F.coalesce("record", F.array()).alias("record")
     return stored.select("path", "file_format", F.isnotnull("record").alias("loaded"), record)
 
@@ -28,10 +27,11 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_convert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert PDFs to CSV as they arrive, and give what was logged for each."""
     warehouse = new_warehouse(spark)
-    documents = load_stream(spark, data_dir, "parsed_documents", "path")
+    documents = load_stream(spark, data_dir, "parsed_documents", spread=True)
     convert_arriving_documents(documents, new_output(spark), warehouse, RUN_TIME).awaitTermination()
     logged = warehouse.table(layouts.CONVERSION_LOG).read()
-    return logged.select("path", NAME, "is_processed", "output_file_name", "n_fields", "error_message")
+    outcome = ["is_processed", "output_file_name", "n_fields", "error_message"]
+    return logged.select("path", NAME, *outcome)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry arriving day lines through silver into gold, and give the monthly table."""
-    warehouse = new_warehouse(spark)
-    keep_silver_current(_bronze_lines(spark, data_dir), warehouse, with_gold=True).awaitTermination()
+    warehouse, lines = new_warehouse(spark), _bronze_lines(spark, data_dir)
+    keep_silver_current(lines, warehouse, with_gold=True).awaitTermination()
     return monthly_report(warehouse.table(layouts.GOLD_MONTHLY).read())
 
 
@@ -60,11 +60,12 @@ def stream_ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_conversion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow uploads and the ledger, and give whether each PDF was converted within two days."""
     warehouse = new_warehouse(spark)
-    files, ledger = (load_stream(spark, data_dir, name) for name in ("pdf_files", "processing_ledger"))
+    files = load_stream(spark, data_dir, "pdf_files")
+    ledger = load_stream(spark, data_dir, "processing_ledger")
     track_conversion_latency(files, ledger, warehouse).awaitTermination()
     latency = warehouse.table(layouts.CONVERSION_LATENCY).read()
     return latency.select("path", "uploaded_at", "converted_at", "on_time")
 
 
 def _bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_stream(spark, data_dir, "bronze_lines", *layouts.LINE_KEY)
+    return load_stream(spark, data_dir, "bronze_lines", spread=True)

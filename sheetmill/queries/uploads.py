@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.operators import uploads
+from sheetmill.operators.extraction import table_pairs
 from sheetmill.operators.pdf_layout import parse_pdfs
-from sheetmill.sources.datasets import load, load_spread
+from sheetmill.sources.datasets import load
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +30,9 @@ def duplicate_upload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pdf_parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload as a parsed document of typed layout elements, with tables as HTML."""
-    return parse_pdfs(load_spread(spark, data_dir, "pdf_files", "path"))
+    return parse_pdfs(load(spark, data_dir, "pdf_files", spread=True))
+
+
+def pdf_table_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and value in the uploads' tables, read from the PDFs' own bytes."""
+    return table_pairs(pdf_parse_documents(spark, data_dir))

@@ -14,7 +14,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, extra: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings; ``spark-submit`` may supply the master."""
     builder = SparkSession.builder.appName("sheetmill").config(map={**SETTINGS, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -1,6 +1,10 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``, with declared schemas."""
 
+import math
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetmill.sources import filesystem
 from sheetmill.sources.folders import ANY_AGE
@@ -34,48 +38,47 @@ SCHEMAS = {
 
 # Spark gives a scan task at least this many bytes (the default of spark.sql.files.openCostInBytes).
 _SMALLEST_SPLIT = 4 * 1024 * 1024
+_ROWS_DEALT_TOGETHER = 64
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def load_spread(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
-    """Read an input table for costly per-row work.
+def read_table(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
+    """Read Parquet files with the columns of the input table ``name``.
 
-    A table too small to give every core a split is first spread over the cores by ``keys``.
-    A larger one is never shuffled.
+    Ask for ``spread`` before costly work on each row. A table too small to give every core a split
+    is then dealt out to the cores. A larger one is never shuffled for that.
     """
-    table = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, *keys) if _leaves_cores_idle(table, data_dir, name) else table
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread_if_small(rows, path) if spread else rows
 
 
-def load_stream(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    *spread_keys: str,
-    files_per_batch: int = 10_000,
+def stream_table(
+    spark: SparkSession, path: str, name: str, spread: bool = False, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read an input table as a stream of the Parquet files that are added to it.
-
-    With ``spread_keys``, a small table is spread as in :func:`load_spread`.
-    """
+    """Like :func:`read_table`, as a stream of the Parquet files that are added to the table."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, recursiveFileLookup=True
     )
     # The file source takes a table that is a single file only in the form of a glob.
-    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    if spread_keys and _leaves_cores_idle(load(spark, data_dir, name), data_dir, name):
-        return stream.repartition(spark.sparkContext.defaultParallelism, *spread_keys)
-    return stream
-
-
-def _leaves_cores_idle(table: DataFrame, data_dir: str, name: str) -> bool:
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return False
-    return filesystem.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _SMALLEST_SPLIT
+    parent, slash, last = path.rstrip("/").rpartition("/")
+    rows = reader.parquet(f"{parent}{slash}{{{last}}}")
+    return _spread_if_small(rows, path) if spread else rows
+
+
+def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read an input table of a data folder."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name, spread)
+
+
+def load_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read an input table of a data folder as a stream."""
+    return stream_table(spark, f"{data_dir}/{name}.parquet", name, spread)
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Dealing by position is even whatever the keys are, and the same when a task is repeated."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = islice(filesystem.file_sizes(rows.sparkSession, path), cores + 1)
+    if sum(math.ceil(size / _SMALLEST_SPLIT) for size in sizes) >= cores:
+        return rows
+    block = F.expr(f"int(_metadata.row_index div {_ROWS_DEALT_TOGETHER})")
+    return rows.repartitionById(cores, block)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,16 +17,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and working folder that Spark would supply."""
     system, target = resolve(spark, path)
-    return system.getContentSummary(target).getLength()
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of a file, or those of all files below a folder, listed only as far as needed."""
+    system, target = resolve(spark, path)
+    files = system.listFiles(target, True)
+    while files.hasNext():
+        yield files.next().getLen()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    system, glob = resolve(spark, pattern)
+    return sorted(found.getPath().toString() for found in system.globStatus(glob) or ())
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that hold a file of this name."""
-    system, pattern = resolve(spark, f"{parent}/*/{file_name}")
-    return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or ())
+    return [path.split("/")[-2] for path in matching(spark, f"{parent}/*/{file_name}")]
+
+
+def move_files(spark: SparkSession, source: str, folder: str) -> None:
+    """Add the files of ``source`` to a folder, replacing none. Repeat it after an interruption."""
+    system, target = resolve(spark, folder)
+    _, origin = resolve(spark, source)
+    if not system.exists(target):
+        system.mkdirs(target.getParent())
+        _rename(system, origin, target)
+        return
+    for file in system.listStatus(origin):
+        moved = target.suffix(f"/{file.getPath().getName()}")
+        if not system.exists(moved):
+            _rename(system, file.getPath(), moved)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -46,5 +75,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not system.rename(draft, target):
-        raise OSError(f"could not create {path}")
+    _rename(system, draft, target)
+
+
+def _rename(system, old, new) -> None:
+    if not system.rename(old, new):
+        raise OSError(f"could not move {old.toString()} to {new.toString()}")

@@ -14,17 +14,18 @@ subfolder of each and leaves the rest alone.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetmill.functions.arrays import text_array
 from sheetmill.functions.records import FILENAME_FIELD, RECORD_TYPE, entry, values_in_order
 from sheetmill.functions.xml_syntax import ROOT_TAG, legal_text
 from sheetmill.sources import filesystem
-from sheetmill.sources.tables import no_rows
+from sheetmill.sources.tables import no_rows, write_nothing
 
 MANIFEST_SCHEMA = (
     "path string, filename string, output_format string, output_file_name string, "
@@ -66,22 +67,30 @@ class OutputFolder:
         """Where a format's files, or the manifest, of an export are."""
         return "/".join(filter(None, [self.path, kind, batch]))
 
-    def reset(self) -> None:
-        """Empty the manifest, so that nothing counts as written until the next export is sealed."""
-        if filesystem.exists(self.spark, self.folder(_MANIFEST)):
-            self._write_manifest(no_rows(self.spark, MANIFEST_SCHEMA), None)
-
-    def write(self, records: DataFrame, name: str, export: Export, batch: str | None) -> None:
-        """Write all of an export's records of the format ``name``, in place of earlier ones."""
-        folder = self.folder(name, batch)
-        if export.saved[name]:
-            _WRITERS[name](records, export).mode("overwrite").save(folder)
-        elif filesystem.exists(self.spark, folder):
-            _WRITERS[name](records.limit(0), export).mode("overwrite").save(folder)
+    def reset(self, batch: str | None = None) -> None:
+        """Empty what earlier exports wrote, or one batch's part of it. The manifest goes first."""
+        for kind in (_MANIFEST, *_WRITERS):
+            if filesystem.exists(self.spark, self.folder(kind, batch)):
+                write_nothing(self.spark, self.folder(kind, batch))
+
+    def write(
+        self,
+        records: DataFrame,
+        output_format: str,
+        names: Mapping[str, str],
+        batch: str | None,
+    ) -> None:
+        """Write records in one format. ``names`` has every field with its name in the files."""
+        writer = _WRITERS[output_format](records, names)
+        writer.mode("overwrite").save(self.folder(output_format, batch))
+
+    def write_manifest(self, manifest: DataFrame, batch: str | None) -> None:
+        """List an export's records. They count as written only once the export is sealed."""
+        rows = manifest.to(StructType.fromDDL(MANIFEST_SCHEMA))
+        rows.write.mode("overwrite").parquet(self.folder(_MANIFEST, batch))
 
-    def seal(self, manifest: DataFrame, export: Export, batch: str | None) -> None:
+    def seal(self, export: Export, batch: str | None) -> None:
         """Record that all of an export's files are complete."""
-        self._write_manifest(manifest, batch)
         filesystem.create_text(self.spark, self._seal_path(batch), json.dumps(asdict(export)))
 
     def sealed_batches(self) -> list[str | None]:
@@ -114,42 +123,37 @@ class OutputFolder:
     def _seal_path(self, batch: str | None) -> str:
         return f"{self.folder(_MANIFEST, batch)}/{_SEAL}"
 
-    def _write_manifest(self, manifest: DataFrame, batch: str | None) -> None:
-        rows = manifest.select(*no_rows(self.spark, MANIFEST_SCHEMA).columns)
-        rows.write.mode("overwrite").parquet(self.folder(_MANIFEST, batch))
-
 
-def _members(names: Sequence[str], filename: Column, values: Column) -> Column:
+def _members(names: Mapping[str, str], filename: Column, values: Column) -> Column:
     """A map and not a struct, because Spark's column names can't differ by case alone."""
-    keys = text_array([FILENAME_FIELD, *names])
+    keys = text_array([FILENAME_FIELD, *names.values()])
     return F.map_from_arrays(keys, F.concat(F.array(filename), values)).alias(ROOT_TAG)
 
 
-def _json_writer(records: DataFrame, export: Export) -> DataFrameWriter:
-    values = values_in_order(F.col("record"), export.fields)
-    sheet = _members(export.fields, F.col("filename"), values)
+def _json_writer(records: DataFrame, names: Mapping[str, str]) -> DataFrameWriter:
+    sheet = _members(names, F.col("filename"), values_in_order(F.col("record"), list(names)))
     rows = records.select(F.col("path").alias("source_path"), "output_file_name", sheet)
     return rows.write.format("json")
 
 
-def _xml_writer(records: DataFrame, export: Export) -> DataFrameWriter:
-    values = values_in_order(F.col("record"), export.fields, legal_text)
+def _xml_writer(records: DataFrame, names: Mapping[str, str]) -> DataFrameWriter:
+    values = values_in_order(F.col("record"), list(names), legal_text)
     rows = records.select(
         legal_text(F.col("path")).alias("source_path"),
         "output_file_name",
-        _members(export.xml_names, legal_text(F.col("filename")), values),
+        _members(names, legal_text(F.col("filename")), values),
     )
     # Spark's own check follows an older edition of XML that knows fewer letters.
     return rows.write.format("xml").options(rootTag="sheets", validateName=False, **_XML_OPTIONS)
 
 
-def _csv_writer(records: DataFrame, export: Export) -> DataFrameWriter:
-    cells = F.explode(F.array(values_in_order(F.col("record"), export.fields))).alias("cells")
-    by_position = (f"cells[{position}]" for position in range(len(export.fields)))
+def _csv_writer(records: DataFrame, names: Mapping[str, str]) -> DataFrameWriter:
+    cells = F.explode(F.array(values_in_order(F.col("record"), list(names)))).alias("cells")
+    by_position = (f"cells[{position}]" for position in range(len(names)))
     rows = (
         records.select("path", "output_file_name", cells)
         .selectExpr("path", "output_file_name", *by_position)
-        .toDF("source_path", "output_file_name", *export.fields)
+        .toDF("source_path", "output_file_name", *names.values())
     )
     return rows.write.format("csv").options(quoteAll=True, emptyValue="", **_CSV_OPTIONS)
 

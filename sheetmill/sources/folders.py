@@ -13,20 +13,13 @@ ANY_AGE = "36500d"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder as ``path``, ``modification_time``, ``length`` and ``content``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return _with_table_names(files)
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_binary_files`, with the content as UTF-8 text."""
-    return _as_text(read_binary_files(spark, folder))
-
-
-def stream_binary_files(
-    spark: SparkSession, folder: str, files_per_batch: int = 100_000
-) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The files below a folder as a stream of arrivals. No file is too old to be picked up."""
     files = (
         spark.readStream.format("binaryFile")
@@ -37,14 +30,10 @@ def stream_binary_files(
     return _with_table_names(files)
 
 
-def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Like :func:`stream_binary_files`, with the content as UTF-8 text."""
-    return _as_text(stream_binary_files(spark, folder, files_per_batch))
+def as_text(files: DataFrame) -> DataFrame:
+    """Take each file's content as UTF-8 text."""
+    return files.withColumn("content", F.col("content").cast("string"))
 
 
 def _with_table_names(files: DataFrame) -> DataFrame:
     return files.withColumnRenamed("modificationTime", "modification_time")
-
-
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.withColumn("content", F.col("content").cast("string"))

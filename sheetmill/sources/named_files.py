@@ -12,6 +12,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.sources import filesystem
+
 # Executors receive this module with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -20,14 +22,15 @@ def write_named_files(payloads: DataFrame, folder: str) -> int:
     """Write each ``payload`` to ``folder/<hash of path>/<output_file_name>`` and count them.
 
     Each PDF has its own subfolder, so equal output names overwrite nothing, and a task that is run
-    again writes the same files again. ``folder`` is an absolute path or a URI.
+    again writes the same files again.
     """
+    uri = filesystem.as_uri(payloads.sparkSession, folder)
     digest = F.sha2("path", 256)
     subfolder = F.concat_ws("/", digest.substr(1, 2), digest.substr(3, 30))
     files = payloads.select(subfolder.alias("subfolder"), "output_file_name", "payload")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(folder)
+        system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 parent = f"{root}/{file['subfolder']}"

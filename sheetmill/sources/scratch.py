@@ -3,6 +3,7 @@
 What is written there outlives the loss of any executor.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from sheetmill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scopes: list[list["OwnFolder"]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -24,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sheetmill-"))
+    stand_in = tempfile.TemporaryDirectory(prefix="sheetmill-", ignore_cleanup_errors=True)
+    atexit.register(stand_in.cleanup)
+    context.setCheckpointDir(stand_in.name)
     return context.getCheckpointDir()
 
 
@@ -43,13 +48,24 @@ class OwnFolder:
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in the shared scratch space."""
-    return OwnFolder(spark, shared_folder(spark), purpose)
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    if _open_scopes:
+        _open_scopes[-1].append(folder)
+    return folder
 
 
-def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows to a new Parquet folder and go on from there, which cuts their lineage."""
-    rows.write.parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the folders that :func:`new_folder` made during it.
+
+    Results are read lazily from such folders, so outside a scope they stay, as checkpoints do.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,19 +74,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, a Parquet table is compressed, lets readers prune columns, and tells
     the planner its true size.
     """
-    return write_and_read(rows, new_folder(rows.sparkSession, "rows").path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "rows").path)
 
 
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table is removed when the block ends.
 
-    A stream's handler passes its ``spark`` to read the rows back in, since the session that a batch
-    comes in may have adaptive execution turned off.
+    A stream's handler passes its ``spark`` to read the rows back in, since the session that a
+    batch comes in may have adaptive execution turned off.
     """
-    folder = new_folder(rows.sparkSession, "rows")
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "rows")
     try:
-        yield write_and_read(rows, folder.path, spark)
+        yield _write_and_read(rows, folder.path, spark)
     finally:
         folder.remove()
 
@@ -83,3 +99,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to a new Parquet folder and go on from there, which cuts their lineage."""
+    rows.write.parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

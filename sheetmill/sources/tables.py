@@ -1,11 +1,13 @@
 """Stored tables: plain Parquet folders, or tables of the session's catalog."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sheetmill.functions.arrays import text_array
 from sheetmill.sources import filesystem
 
 
@@ -38,6 +40,11 @@ class Layout:
         part = self.partitioning
         return f"{self.columns}, {part.column} {part.data_type}" if part else self.columns
 
+    @property
+    def order(self) -> list[str]:
+        """The columns by which a partitioned table's rows are arranged."""
+        return [self.partitioning.column, *self.sorted_by]
+
 
 class Table:
     """A Parquet folder, named after its layout, inside a location that may hold other things."""
@@ -51,14 +58,16 @@ class Table:
         """Whether the table has ever been written."""
         return filesystem.exists(self.spark, self.path)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or only those of the given partitions. A missing table is empty."""
         part = self.layout.partitioning
         reader = self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", not part)
         rows = reader.parquet(self.path) if self.exists() else self.no_rows()
-        if partitions is None:
-            return rows
-        return rows.where(F.col(part.column).cast("string").isin(list(partitions)))
+        return rows if partitions is None else rows.where(self.is_in(partitions))
+
+    def is_in(self, partitions: Sequence[str]) -> Column:
+        """Whether a row lies in one of the given partitions."""
+        return among(F.col(self.layout.partitioning.column), partitions)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's schema."""
@@ -68,10 +77,15 @@ class Table:
         """Select the table's columns from rows, deriving the partition column."""
         if part := self.layout.partitioning:
             rows = rows.withColumn(part.column, F.expr(part.expression))
-        return rows.to(self.no_rows().schema)
+        return rows.to(StructType.fromDDL(self.layout.schema))
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have a folder, as text."""
+        folders = filesystem.matching(self.spark, self._folder_of("*"))
+        return [folder.rpartition("=")[2] for folder in folders]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The values of the partition column in rows, as text. The calendar bounds their number."""
+        """The partition column's values in rows, as text. The calendar bounds their number."""
         values = rows.select(F.col(self.layout.partitioning.column).cast("string")).distinct()
         return sorted(value for (value,) in values.collect())
 
@@ -80,7 +94,7 @@ class Table:
         self._writer(self.conform(rows)).mode("append").parquet(self.path)
 
     def append_once(self, rows: DataFrame, batch: str) -> None:
-        """Add a named batch to an unpartitioned table. A replay takes the place of the first try."""
+        """Add a named batch to an unpartitioned table. A replay replaces the first try."""
         self._writer(self.conform(rows)).mode("overwrite").parquet(f"{self.path}/{batch}")
 
     def replace(self, rows: DataFrame) -> None:
@@ -88,24 +102,33 @@ class Table:
         writer = self._writer(self.conform(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Make conformed rows the content of the given partitions and leave the others alone."""
-        column = self.layout.partitioning.column
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+    def take_over(self, staged: "Table", replaced: Sequence[str]) -> None:
+        """Add a staged table's rows in place of all that the ``replaced`` partitions hold.
+
+        The other partitions just receive the staged files. After a stop, this can be repeated.
+        """
+        filled = set(staged.partitions())
+        for value in filled.difference(replaced):
+            filesystem.move_files(self.spark, staged._folder_of(value), self._folder_of(value))
+        if rewritten := sorted(filled.intersection(replaced)):
+            writer = self._partitioned(staged.read(rewritten))
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         # A dynamic overwrite doesn't reach a partition whose new content is empty.
-        for value in sorted(set(partitions) - set(self.partitions_of(rows))):
-            nothing = self.no_rows().drop(column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
+        for value in set(replaced) - filled:
+            write_nothing(self.spark, self._folder_of(value))
+
+    def _folder_of(self, value: str) -> str:
+        return f"{self.path}/{self.layout.partitioning.column}={value}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing joins small partitions into one task and splits large ones over many."""
-        part = self.layout.partitioning
-        if not part:
+        if not self.layout.partitioning:
             return rows.write
-        order = [part.column, *self.layout.sorted_by]
-        arranged = rows.hint("rebalance", *order).sortWithinPartitions(*order)
-        return arranged.write.partitionBy(part.column)
+        return self._partitioned(rows.hint("rebalance", *self.layout.order))
+
+    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
+        in_order = rows.sortWithinPartitions(*self.layout.order)
+        return in_order.write.partitionBy(self.layout.partitioning.column)
 
 
 class CatalogTable:
@@ -145,6 +168,19 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def write_nothing(spark: SparkSession, folder: str) -> None:
+    """Overwrite the output that an earlier write left in a folder with no rows and no data file."""
+    writer = no_rows(spark, "value int, part int").write.partitionBy("part")
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+
+
+def among(value: Column, partitions: Sequence[str]) -> Column:
+    """Whether a value, written as in a folder name, is one of these. Scans prune folders by it."""
+    if not partitions:
+        return F.lit(False)
+    return F.array_contains(text_array(partitions), value.cast("string"))
+
+
 def layout_of(name: str, rows: DataFrame) -> Layout:
     """The layout of an unpartitioned table whose columns are known only at run time."""
     return Layout(name, rows.schema.toNullable().toDDL())

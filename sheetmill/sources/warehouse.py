@@ -1,9 +1,9 @@
 """A location with stored tables, and updates to them that a stop can't leave half done.
 
-Parquet has no MERGE, and Spark can't overwrite what it is reading. So an update first writes the
-new content of the partitions it touches to a staging folder, then notes there that it is complete,
-and only then overwrites those partitions. After a stop before the note, the tables are untouched.
-After a stop behind it, the next job repeats the overwrite from the staged rows.
+Parquet has no MERGE, and Spark can't overwrite what it is reading. So an update first writes its
+rows to a staging folder, then notes there that it is complete, and only then publishes them. After
+a stop before the note, the tables are untouched. After a stop behind it, the next job publishes
+what is left.
 
 One job at a time may write to a warehouse.
 """
@@ -12,14 +12,13 @@ import json
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.concurrency import run_together
 from sheetmill.sources import filesystem, layouts
-from sheetmill.sources.scratch import OwnFolder, write_and_read
+from sheetmill.sources.scratch import OwnFolder
 from sheetmill.sources.tables import Layout, Table
 
 _COMPLETE = "complete.json"
@@ -39,12 +38,12 @@ class Warehouse:
         """The table with this layout, which need not exist yet."""
         return Table(self.spark, self.location, layout)
 
-    def replace(self, layout: Layout, rows: DataFrame) -> DataFrame:
-        """Make rows a table's whole content and read it back. After a stop, run this again."""
+    def replace(self, layout: Layout, rows: DataFrame) -> Table:
+        """Make rows a table's whole content. After a stop, run this again."""
         self.finish_interrupted_update()
         table = self.table(layout)
         table.replace(rows)
-        return table.read()
+        return table
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its progress: beside its tables, since each needs the other."""
@@ -62,84 +61,77 @@ class Warehouse:
         except Exception:
             folder.remove()
             raise
-        if update.partitions:
-            note = {"rows": folder.path.rpartition("/")[2], "partitions": update.partitions}
+        if update.replaced:
+            note = {"rows": folder.path.rpartition("/")[2], "replaced": update.replaced}
             filesystem.create_text(self.spark, f"{notes.path}/{_COMPLETE}", json.dumps(note))
-            self._publish(folder.path, update.partitions)
+            self._publish(folder.path, update.replaced)
         # The note goes first, so that it never points at rows that are partly gone.
         notes.remove()
         folder.remove()
 
     def finish_interrupted_update(self) -> None:
-        """Publish what a stopped job had staged completely. Its files are left where they are."""
+        """Publish what a stopped job had staged completely. Its folders are left where they are."""
         with self._recovering:
             for name in filesystem.folders_holding(self.spark, self._staging, _COMPLETE):
                 notes = f"{self._staging}/{name}"
                 if not filesystem.exists(self.spark, f"{notes}/{_PUBLISHED}"):
                     note = json.loads(filesystem.read_text(self.spark, f"{notes}/{_COMPLETE}"))
-                    self._publish(f"{self._staging}/{note['rows']}", note["partitions"])
+                    self._publish(f"{self._staging}/{note['rows']}", note["replaced"])
                     filesystem.create_text(self.spark, f"{notes}/{_PUBLISHED}", "")
 
-    def _publish(self, folder: str, partitions: Mapping[str, Sequence[str]]) -> None:
+    def _publish(self, folder: str, replaced: Mapping[str, Sequence[str]]) -> None:
         def publish(name: str) -> None:
-            table = self.table(layouts.named(name))
-            rows = self.spark.read.schema(table.layout.schema).parquet(f"{folder}/{name}")
-            table.replace_partitions(rows, partitions[name])
+            layout = layouts.named(name)
+            self.table(layout).take_over(Table(self.spark, folder, layout), replaced[name])
 
-        run_together(self.spark, *(partial(publish, name) for name in partitions))
-
-
-@dataclass(frozen=True)
-class Staged:
-    """The partitions that an update replaces in one table, and all their future rows."""
-
-    partitions: list[str]
-    rows: DataFrame
+        run_together(self.spark, *(partial(publish, name) for name in replaced))
 
 
 class Update:
-    """Changes to several partitioned tables that take effect together, at most one per table."""
+    """Changes to several partitioned tables that take effect together, at most one per table.
+
+    Each change gives the partitions that it touches. Only those that lose rows are rewritten.
+    """
 
     def __init__(self, warehouse: Warehouse, folder: str):
         self.warehouse = warehouse
-        self.partitions: dict[str, list[str]] = {}
+        self.replaced: dict[str, list[str]] = {}
         self._folder = folder
 
-    def create(self, layout: Layout, rows: DataFrame) -> Staged:
-        """Make rows the content of a table that doesn't exist yet."""
-        table = self.warehouse.table(layout)
-        staged = self._stage(table, rows)
-        return self._note(table, Staged(table.partitions_of(staged), staged))
+    def insert(self, layout: Layout, rows: DataFrame) -> list[str]:
+        """Add rows, creating the table if it is missing."""
+        return self.replace(layout, rows, ())
 
-    def replace(self, layout: Layout, rows: DataFrame, partitions: Sequence[str]) -> Staged:
-        """Make rows the content of the given partitions."""
-        table = self.warehouse.table(layout)
-        staged = self._stage(table, rows) if partitions else table.no_rows()
-        return self._note(table, Staged(list(partitions), staged))
+    def replace(self, layout: Layout, rows: DataFrame, partitions: Sequence[str]) -> list[str]:
+        """Add rows in place of all that the given partitions hold."""
+        staged = self._staged(layout)
+        staged.append(rows)
+        replaced = set(partitions) & set(self.warehouse.table(layout).partitions())
+        self.replaced[layout.name] = sorted(replaced)
+        return sorted(replaced.union(staged.partitions()))
 
-    def merge(self, layout: Layout, incoming: DataFrame, outgoing: DataFrame) -> Staged:
-        """Take stored rows out and put new ones in, rewriting only the partitions concerned.
+    def merge(self, layout: Layout, incoming: DataFrame, outgoing: DataFrame) -> list[str]:
+        """Add rows in place of those that ``outgoing`` names by key and partition column."""
+        return self._exchange(layout, incoming, outgoing, outgoing)
 
-        ``outgoing`` names the stored rows by their key and partition column.
-        """
-        table = self.warehouse.table(layout)
-        if not table.exists():
-            return self.create(layout, incoming)
-        key, column = list(layout.key), layout.partitioning.column
-        incoming = table.conform(incoming)
-        touched = table.partitions_of(incoming.select(column).union(outgoing.select(column)))
-        kept = table.read(touched).join(outgoing.select(*key), key, "left_anti")
-        return self.replace(layout, kept.unionByName(incoming), touched)
-
-    def upsert(self, layout: Layout, rows: DataFrame) -> Staged:
-        """Store rows, one per key, in place of any stored under the same keys."""
+    def upsert(self, layout: Layout, rows: DataFrame) -> list[str]:
+        """Add rows, one per key, in place of any stored under the same keys."""
         stored = self.warehouse.table(layout).read()
-        return self.merge(layout, rows, stored.join(rows, list(layout.key), "left_semi"))
+        return self._exchange(layout, rows, stored.join(rows, list(layout.key), "left_semi"), rows)
 
-    def _stage(self, table: Table, rows: DataFrame) -> DataFrame:
-        return write_and_read(table.conform(rows), f"{self._folder}/{table.layout.name}")
+    def read(self, layout: Layout) -> DataFrame:
+        """A table that this update changes, as it will be afterwards."""
+        table = self.warehouse.table(layout)
+        untouched = table.read().where(~table.is_in(self.replaced[layout.name]))
+        return untouched.union(self._staged(layout).read())
+
+    def _exchange(
+        self, layout: Layout, incoming: DataFrame, outgoing: DataFrame, keys: DataFrame
+    ) -> list[str]:
+        table = self.warehouse.table(layout)
+        partitions = table.partitions_of(outgoing) if table.exists() else []
+        kept = table.read(partitions).join(keys, list(layout.key), "left_anti")
+        return self.replace(layout, kept.unionByName(table.conform(incoming)), partitions)
 
-    def _note(self, table: Table, staged: Staged) -> Staged:
-        if staged.partitions:
-            self.partitions[table.layout.name] = staged.partitions
-        return staged
+    def _staged(self, layout: Layout) -> Table:
+        return Table(self.warehouse.spark, self._folder, layout)

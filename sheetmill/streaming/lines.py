@@ -38,5 +38,6 @@ def _catch_up_gold(warehouse: Warehouse) -> None:
     with warehouse.update() as update:
         silver = warehouse.table(SILVER_LINES)
         if silver.exists() and not warehouse.table(GOLD_MONTHLY).exists():
-            monthly = update.create(GOLD_MONTHLY, monthly_totals(silver.read()))
-            update.create(GOLD_YEARLY, yearly_totals(monthly.rows))
+            update.insert(GOLD_MONTHLY, monthly_totals(silver.read()))
+            years = warehouse.table(GOLD_YEARLY).partitions()
+            update.replace(GOLD_YEARLY, yearly_totals(update.read(GOLD_MONTHLY)), years)

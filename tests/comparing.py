@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 
@@ -11,7 +12,9 @@ from sheetmill.sources.datasets import SCHEMAS
 def duckdb_over(data_dir):
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        table = Path(data_dir, f"{name}.parquet")
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
 
 
@@ -27,7 +30,7 @@ def hashable(value):
 
 def bag(frame, *columns):
     """The rows of a DataFrame, or of some of its columns, with how often each occurs."""
-    return Counter(hashable(row) for row in (frame.select(*columns) if columns else frame).collect())
+    return Counter(map(hashable, (frame.select(*columns) if columns else frame).collect()))
 
 
 def assert_same_rows(actual, expected):
