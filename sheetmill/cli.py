@@ -44,14 +44,14 @@ _COMMANDS = {
     "run": (commands.run_all, "uploads|parsed output warehouse [run-time]"),
     "load-files": (commands.load_files, "flat-files warehouse [run-time]"),
     "enforce": (commands.enforce, "lines rules warehouse"),
-    "refresh": (commands.refresh, "lines warehouse"),
-    "merge": (commands.merge, "lines warehouse"),
+    "refresh": (commands.refresh, "lines|uploads|parsed warehouse"),
+    "merge": (commands.merge, "lines|uploads|parsed warehouse"),
     "week": (commands.week, "warehouse day [save-to]"),
     "train": (commands.train, "warehouse cutoff"),
     "score": (commands.score, "warehouse model [save-to]"),
     "watch-documents": (commands.watch_documents, "uploads|parsed output warehouse [interval]"),
     "watch-files": (commands.watch_files, "flat-files warehouse [interval]"),
-    "watch-lines": (commands.watch_lines, "lines warehouse [interval]"),
+    "watch-lines": (commands.watch_lines, "lines|uploads|parsed warehouse [interval]"),
     "watch-ledger": (commands.watch_ledger, "entries warehouse [interval]"),
     "watch-latency": (commands.watch_latency, "uploads entries warehouse [interval]"),
     "query": (commands.query, "name data [save-to]"),

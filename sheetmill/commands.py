@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.calendar import run_date_of
+from sheetmill.operators.day_lines import as_bronze_lines
 from sheetmill.operators.extraction import pdfs_only, wide_records
 from sheetmill.operators.ledger import failures, first_successes, status_counts
 from sheetmill.operators.pdf_layout import parse_pdfs
@@ -86,8 +87,10 @@ class Job:
         return parse_pdfs(pdfs_only(self.uploads(as_stream)))
 
     def lines(self, as_stream: bool = False) -> DataFrame:
-        """The raw day lines."""
-        return self.table(self.options.lines, "bronze_lines", as_stream, spread=True)
+        """A table of raw day lines, or else the day lines of the documents."""
+        if self.options.lines:
+            return self.table(self.options.lines, "bronze_lines", as_stream, spread=True)
+        return as_bronze_lines(self.documents(as_stream))
 
     def table(
         self, path: str, name: str, as_stream: bool = False, spread: bool = False

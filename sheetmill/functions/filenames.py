@@ -64,10 +64,14 @@ def name_period(name: Column) -> Column:
     return bind(F.split(F.regexp_replace(name, whole_name, "$1/$2/$3/$4/$5"), "/"), label)
 
 
+def digit_period(name: Column) -> Column:
+    """The leftmost period that a name gives in digits, or null."""
+    return null_if_empty(F.regexp_extract(name, _PERIOD_IN_DIGITS, 0))
+
+
 def period_label(name: Column) -> Column:
     """The period that a name gives in digits or, failing that, in words."""
-    in_digits = null_if_empty(F.regexp_extract(name, _PERIOD_IN_DIGITS, 0))
-    return F.coalesce(in_digits, name_period(name))
+    return F.coalesce(digit_period(name), name_period(name))
 
 
 def period_dates(label: Column) -> Column:

@@ -17,7 +17,10 @@ from sheetmill.functions.xml_syntax import CHARACTER, NAME_PART, NAME_START, ROO
 
 _SPACE = r"[ \t\r\n]"
 
-_JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# Half of a surrogate pair is no character and couldn't be stored, so pairs must be whole.
+_HEX_BYTE = "[0-9a-fA-F]{2}"
+_JSON_CODE = rf"(?![dD][89a-fA-F]){_HEX_BYTE * 2}|[dD][89abAB]{_HEX_BYTE}\\u[dD][c-fC-F]{_HEX_BYTE}"
+_JSON_STRING = rf'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u(?:{_JSON_CODE}))*+"'
 _JSON_MEMBER = f"{_SPACE}*+{_JSON_STRING}{_SPACE}*+:{_SPACE}*+{_JSON_STRING}{_SPACE}*+"
 _JSON_FILE = rf"{_SPACE}*+\{{{_JSON_MEMBER}(?:,{_JSON_MEMBER})*+\}}{_SPACE}*+"
 
@@ -50,10 +53,12 @@ _UNESCAPED_XML_CHILD = r"(?s)\n[ ]{2}<([^<>\n]++)>(.*?)</\1>"
 def sound_record(content: Column, file_format: Column) -> Column:
     """The file's fields and values, sorted by field, or null if the file is unsound.
 
-    Only the format's own escapes are decoded. A sound file has a field, and none twice.
+    Only the format's own escapes are decoded. A sound file is UTF-8 and has a field, but none
+    twice.
     """
     record = (
-        F.when(file_format == "csv", _csv_record(content))
+        F.when(~F.is_valid_utf8(content), None)
+        .when(file_format == "csv", _csv_record(content))
         .when(file_format == "json", _json_record(content))
         .when(file_format == "xml", _xml_record(content))
     )

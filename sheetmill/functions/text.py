@@ -36,8 +36,13 @@ def null_if_empty(text: Column) -> Column:
 
 
 def trimmed_or_null(text: Column) -> Column:
-    """Trim text, and give null if nothing is left."""
-    return null_if_empty(trimmed(text))
+    """Trim text, and give null if nothing is left.
+
+    Spark gives an expression that a condition names twice a method of its own. With many columns,
+    that keeps the generated code small enough for the JVM to compile.
+    """
+    rest = trimmed(text)
+    return F.when(rest.isNotNull() & (rest != ""), rest)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -45,9 +45,10 @@ def read_date(text: Column) -> Column:
 
 def read_timestamp(text: Column) -> Column:
     """Read ``MM/dd/yyyy hh:mm AM`` or ``PM`` as a UTC instant, whatever the session's zone."""
-    as_written = _respelled(text, _US_TIMESTAMP, "$3-$1-$2 $4:00Z").try_cast("timestamp")
+    as_written = _respelled(text, _US_TIMESTAMP, "$3-$1-$2 $4").try_cast("timestamp_ntz")
+    seconds = (as_written - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
     half_days = text.contains("PM").cast("int") - text.contains(" 12:").cast("int")
-    return F.timestamp_seconds(F.unix_seconds(as_written) + half_days * (SECONDS_PER_DAY // 2))
+    return F.timestamp_seconds(seconds + half_days * (SECONDS_PER_DAY // 2))
 
 
 def or_unknown(number: Column) -> Column:

@@ -10,7 +10,7 @@ from sheetmill.functions.filenames import file_format
 from sheetmill.functions.flat_formats import rescued_pairs, sound_record
 from sheetmill.functions.text import trimmed
 from sheetmill.functions.xml_syntax import underscored
-from sheetmill.operators.frames import computed_once
+from sheetmill.operators.frames import computed_once, one_row
 
 
 def loadable_files(flat_files: DataFrame) -> DataFrame:
@@ -120,5 +120,5 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("max_length").alias("max_length"),
     )
     names = F.posexplode(text_array(columns)).alias("position", "column_name")
-    every_column = rows.sparkSession.range(1).select(names).join(profiles, "position", "left")
+    every_column = one_row(rows.sparkSession).select(names).join(profiles, "position", "left")
     return every_column.drop("position").fillna(0, list(counts))

@@ -29,15 +29,12 @@ class Expectation:
     condition: Column
     on_failure: str = DROP
 
-    @property
-    def is_broken(self) -> Column:
-        """Whether a row breaks the expectation; never null."""
-        return ~self.condition.eqNullSafe(True)
-
 
 def broken_rules(expectations: Iterable[Expectation], on_failure: str) -> Column:
     """The sorted names of the expectations with this consequence that a row breaks."""
-    return names_where({e.name: e.is_broken for e in expectations if e.on_failure == on_failure})
+    return names_where(
+        {e.name: _is_broken(e.condition) for e in expectations if e.on_failure == on_failure}
+    )
 
 
 def with_failed_rules(rows: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
@@ -53,15 +50,15 @@ def is_kept() -> Column:
 def failure_counts(checked: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """Per expectation, how many rows of :func:`with_failed_rules` break it, and how many of those
     are kept all the same."""
-    broken = (e.is_broken.alias(f"broken_{n}") for n, e in enumerate(expectations))
+    broken = (_is_broken(e.condition).alias(f"broken_{n}") for n, e in enumerate(expectations))
     verdicts = checked.select(is_kept().alias("kept"), *broken)
     counts = (
         F.struct(
             F.lit(expectation.name).alias("rule_name"),
             F.lit(expectation.on_failure).alias("on_failure"),
-            F.count("*").alias("n_checked"),
-            F.count_if(f"broken_{n}").alias("n_failed"),
-            F.count_if(F.col(f"broken_{n}") & F.col("kept")).alias("n_failed_kept"),
+            F.expr("count(*) AS n_checked"),
+            F.expr(f"count_if(broken_{n}) AS n_failed"),
+            F.expr(f"count_if(broken_{n} AND kept) AS n_failed_kept"),
         )
         for n, expectation in enumerate(expectations)
     )
@@ -77,7 +74,7 @@ def declared_expectations(rules: DataFrame, columns: Sequence[str]) -> list[Expe
     expectations = []
     for rule in collect_bounded(rules, MAX_RULES, "quality rules"):
         if rule.column_name in columns and rule.check_kind in _CHECKS:
-            condition = _CHECKS[rule.check_kind](F.col(rule.column_name), rule)
+            condition = _compiled_apart(_CHECKS[rule.check_kind](F.col(rule.column_name), rule))
             expectations.append(Expectation(rule.rule_name, condition, rule.on_failure))
     return expectations
 
@@ -96,6 +93,19 @@ def rule_outcomes(
     return counts.select("rule_name", "n_failed", outcome.alias("outcome"))
 
 
+def _is_broken(condition: Column) -> Column:
+    return ~condition.eqNullSafe(True)
+
+
+def _compiled_apart(condition: Column) -> Column:
+    """The same condition, with a lambda beside it that keeps it out of whole-stage code.
+
+    There all rules would share one method, which the JVM doesn't compile beyond 8,000 bytes.
+    Outside it Spark generates many small methods, which is several times faster for a dozen rules.
+    """
+    return condition & F.forall(F.array(), F.isnull)
+
+
 def _within(number: Column, low: float | None, high: float | None) -> Column:
     value = number.cast("double")
     if low is None:

@@ -55,9 +55,9 @@ def day_lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("row")).select(*_ROW_KEY, "row.*")
 
 
-def document_rows(documents: DataFrame, convert: html_tables.RowFunction) -> DataFrame:
+def document_rows(documents: DataFrame, convert: html_tables.RowFunction, *keep: str) -> DataFrame:
     """One row per document, with ``convert(row, headers)`` of all its table rows as ``rows``."""
-    return computed_once(documents, ["path"], rows=map_table_rows(_elements(), convert))
+    return computed_once(documents, ["path", *keep], rows=map_table_rows(_elements(), convert))
 
 
 def document_pairs(documents: DataFrame, *keep: str) -> DataFrame:

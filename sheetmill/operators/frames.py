@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -40,6 +40,11 @@ def fits_broadcast(paths: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
     return (size or 0) <= max_bytes
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row in a single task, to select constants from."""
+    return spark.range(1, numPartitions=1)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

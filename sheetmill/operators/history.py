@@ -1,6 +1,6 @@
 """The history of each day line: one version per change of its values, with its time of validity."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.calendar import time_slot
@@ -16,14 +16,15 @@ HOT_LINE_ROWS = 200_000
 
 _SAMPLED_ROWS_PER_HOT_LINE = 100
 _SLOT_SECONDS = 3600
+_CUTS = 64
 
 
 def line_history(bronze: DataFrame, hot_line_rows: int = HOT_LINE_ROWS) -> DataFrame:
     """Number each line's versions from 1. A delivery that changes no tracked value adds none.
 
     Nearly all lines have a few deliveries and take one window. A sample of the keys finds the lines
-    with very many, which are worked on hour by hour. Both ways give the same versions, so the
-    sample decides only how the work is spread.
+    with very many, which are worked on in slots of an hour or less. Both ways give the same
+    versions, so the sample decides only how the work is spread.
     """
     deliveries = (
         typed_lines(bronze)
@@ -37,15 +38,24 @@ def line_history(bronze: DataFrame, hot_line_rows: int = HOT_LINE_ROWS) -> DataF
     else:
         hot, key = materialize(hot), list(LINE_KEY)
         usual = _versions(join_lookup(deliveries, hot, key, "left_anti"))
-        busy = materialize(join_lookup(deliveries, hot, key, "left_semi"))
-        versions = usual.unionByName(_versions_by_slot(busy))
+        busy = join_lookup(deliveries, hot, key, "inner").withColumn("slot", _slot()).drop("cuts")
+        versions = usual.unionByName(_versions_by_slot(materialize(busy)).drop("slot"))
     return versions.select(*LINE_KEY, "version", "values.*", "valid_from", "valid_to")
 
 
 def _hot_lines(bronze: DataFrame, hot_line_rows: int) -> DataFrame:
+    """The lines with very many deliveries, each with ``cuts``: instants that part them evenly."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_LINE / hot_line_rows)
-    counts = bronze.select(*LINE_KEY).sample(fraction, seed=0).groupBy(*LINE_KEY).count()
-    return counts.where(F.col("count") >= hot_line_rows * fraction).drop("count")
+    sampled = bronze.select(*LINE_KEY, "loaded_at").sample(fraction, seed=0).distinct()
+    cuts = F.percentile_approx("loaded_at", [n / _CUTS for n in range(1, _CUTS)])
+    hot = sampled.groupBy(*LINE_KEY).count().where(F.col("count") >= hot_line_rows * fraction)
+    return join_lookup(sampled, hot, LINE_KEY, "inner").groupBy(*LINE_KEY).agg(cuts.alias("cuts"))
+
+
+def _slot() -> Column:
+    """A number that goes up at every full hour and at every cut."""
+    cuts_passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("valid_from")))
+    return time_slot("valid_from", _SLOT_SECONDS) + cuts_passed
 
 
 def _versions(deliveries: DataFrame, *within: str) -> DataFrame:
@@ -58,9 +68,8 @@ def _versions(deliveries: DataFrame, *within: str) -> DataFrame:
 
 
 def _versions_by_slot(deliveries: DataFrame) -> DataFrame:
-    """Find versions inside each hour, then mend the seams using one summary row per hour."""
-    slotted = deliveries.withColumn("slot", time_slot("valid_from", _SLOT_SECONDS))
-    local = _versions(slotted, "slot")
+    """Find versions inside each ``slot``, then mend the seams using one summary row per slot."""
+    local = _versions(deliveries, "slot")
     version, continues = F.col("version"), F.col("continues")
     summaries = local.groupBy(*LINE_KEY, "slot").agg(
         F.max(version).alias("n_local"),

@@ -69,12 +69,13 @@ def field_label_mapping(
     # Equal values, and sheets with the same set of fields, are counted and then looked at once.
     values = labelled(sheets.select(F.inline("record")).groupBy("field", "value").count())
     layout = fingerprint(F.to_json("fields")).alias("layout")
-    layouts = labelled(
-        sheets.groupBy("fields").count().select(layout, "count", F.explode("fields").alias("field"))
-    )
-    proposals = materialize(_lookalikes(values).where(F.col("agreement") >= min_agreement))
-    clash_rates = _clash_rates(layouts, proposals).where(F.col("clash_rate") <= max_clash_rate)
-    synonyms = materialize(proposals.join(clash_rates, "label", "left_semi"))
+    layouts = sheets.groupBy("fields").count().select(layout, "count", "fields")
+    members = materialize(labelled(layouts.withColumn("field", F.explode("fields")).drop("fields")))
+    synonyms = materialize(_lookalikes(values).where(F.col("agreement") >= min_agreement))
+    # A label that stands beside its target is ruled out first, so that it is nobody's rival.
+    for is_clash in (F.array_contains("labels", F.col("claimed")), F.size("labels") > 1):
+        clear = _clash_rates(members, synonyms, is_clash).where(F.col("rate") <= max_clash_rate)
+        synonyms = materialize(synonyms.join(clear, "label", "left_semi"))
 
     links = synonyms.select(F.col("label").alias("a"), F.col("target").alias("b"))
     linked = with_component(usage.withColumn("node", F.col("label")), links)
@@ -167,8 +168,11 @@ def _lookalikes(values: DataFrame) -> DataFrame:
     return votes.groupBy("label").agg(best["target"].alias("target"), agreement.alias("agreement"))
 
 
-def _clash_rates(layouts: DataFrame, proposals: DataFrame) -> DataFrame:
-    """Per proposal, the share of its label's documents that hold another claim to its target."""
+def _clash_rates(layouts: DataFrame, proposals: DataFrame, is_clash: Column) -> DataFrame:
+    """Per proposal, the ``rate`` of its label's documents in which there is a clash.
+
+    ``is_clash`` sees the ``claimed`` field and all of a document's ``labels`` that would fill it.
+    """
     claimed = F.explode(F.array_compact(F.array("label", "target")))
     rivals = (
         join_lookup(layouts, proposals, ["label"], "left")
@@ -177,12 +181,12 @@ def _clash_rates(layouts: DataFrame, proposals: DataFrame) -> DataFrame:
         # At most the labels of one sheet.
         .agg(F.collect_set("label").alias("labels"))
     )
-    n_clashes = F.sum(F.when(F.size("labels") > 1, F.col("count")).otherwise(0))
+    n_clashes = F.sum(F.when(is_clash, F.col("count")).otherwise(0))
     return (
         rivals.withColumn("label", F.explode("labels"))
         .where(F.col("label") != F.col("claimed"))
         .groupBy("label")
-        .agg((n_clashes / F.sum("count")).alias("clash_rate"))
+        .agg((n_clashes / F.sum("count")).alias("rate"))
     )
 
 

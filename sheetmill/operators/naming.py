@@ -11,6 +11,7 @@ from sheetmill.functions.filenames import output_file_name
 from sheetmill.functions.records import FILENAME_FIELD
 from sheetmill.functions.text import fingerprint
 from sheetmill.functions.xml_syntax import legal_name
+from sheetmill.operators.frames import one_row
 from sheetmill.sources.scratch import materialize
 
 # The formats of the first records in name order, and the format of all the others.
@@ -63,7 +64,7 @@ def xml_field_names(fields: DataFrame) -> DataFrame:
     Fields with the same ``base_name`` are numbered. A numbered name that is some other field's base
     name gets underscores until it isn't.
     """
-    own_field = fields.sparkSession.range(1).select(F.lit(FILENAME_FIELD).alias("field"))
+    own_field = one_row(fields.sparkSession).select(F.lit(FILENAME_FIELD).alias("field"))
     named = fields.union(own_field).withColumn("base_name", legal_name(F.col("field")))
     namesakes = Window.partitionBy("base_name").orderBy(F.col("field") != FILENAME_FIELD, "field")
     numbered = named.withColumn("number", F.row_number().over(namesakes))
@@ -84,7 +85,7 @@ def xml_field_names(fields: DataFrame) -> DataFrame:
 
 def xml_names_for(spark: SparkSession, fields: Sequence[str]) -> list[str]:
     """The element names of a run's columns, in the order of ``fields``."""
-    listed = spark.range(1).select(F.explode(text_array(fields)).alias("field"))
+    listed = one_row(spark).select(F.explode(text_array(fields)).alias("field"))
     names = dict(xml_field_names(listed).select("field", "xml_name").collect())
     return [names[field] for field in fields]
 

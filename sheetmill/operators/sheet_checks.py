@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.filenames import file_name, period_dates, period_label
-from sheetmill.functions.html_tables import day_line, is_pair, labelled_cells
+from sheetmill.functions.html_tables import day_line
 from sheetmill.functions.records import value_of
 from sheetmill.functions.values import read_date, read_number
-from sheetmill.operators.extraction import document_rows, pdfs_only
+from sheetmill.operators.day_lines import pairs_and_lines
+from sheetmill.operators.extraction import document_rows
 from sheetmill.operators.frames import as_doubles, computed_once
 from sheetmill.operators.wide import DECLARED_LABELS
 
@@ -44,17 +45,8 @@ def period_content_check(documents: DataFrame) -> DataFrame:
 
 def sheet_total_check(documents: DataFrame) -> DataFrame:
     """Compare each sheet's stated total with the sum of its day lines."""
-
-    def cells_and_line(row: Column, headers: Column) -> Column:
-        line = day_line(row, headers, "hours")
-        return F.struct(labelled_cells(row, headers).alias("cells"), line.alias("line"))
-
-    sheets = computed_once(
-        document_rows(pdfs_only(documents), cells_and_line),
-        ["path"],
-        pairs=F.filter(F.flatten("rows.cells"), is_pair),
-        hours=F.transform(F.array_compact("rows.line")["hours"], read_number),
-    )
+    hours = F.transform("lines.hours", read_number)
+    sheets = computed_once(pairs_and_lines(documents), ["path", "pairs"], hours=hours)
     total = value_of(F.col("pairs"), DECLARED_LABELS["total_hours"])
     sums = sheets.where(F.size("pairs") > 0).select(
         "path",

@@ -25,7 +25,7 @@ def sheet_expectations() -> list[Expectation]:
 
 
 def checked_sheets(records: DataFrame, has_xml_names: Column | None = None) -> DataFrame:
-    """Type and judge each ``record``, dating it by the period in the name of its ``path``.
+    """Type and check each ``record``, dating it by the period in the name of its ``path``.
 
     Where ``has_xml_names`` is true, the record's labels are spelled as XML elements.
     """

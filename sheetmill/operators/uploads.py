@@ -6,7 +6,7 @@ Contents never enter a shuffle: they are judged or fingerprinted where they are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.filenames import file_name, is_pdf, name_period, period_dates, period_label
+from sheetmill.functions.filenames import digit_period, file_name, is_pdf, name_period, period_dates
 from sheetmill.functions.text import fingerprint
 from sheetmill.operators.components import link_by_shared_key, with_component
 from sheetmill.operators.extraction import pdfs_only
@@ -44,12 +44,8 @@ def file_inventory(files: DataFrame) -> DataFrame:
 def file_periods(files: DataFrame) -> DataFrame:
     """Every file's reporting period: as its name spells it in words, as a label and as dates."""
     name = file_name("path")
-    labelled = files.select(
-        "path",
-        name.alias("filename"),
-        name_period(name).alias("name_period"),
-        period_label(name).alias("period_label"),
-    )
+    named = files.select("path", name.alias("filename"), name_period(name).alias("name_period"))
+    labelled = named.withColumn("period_label", F.coalesce(digit_period(name), "name_period"))
     return labelled.select("*", F.inline(F.array(period_dates(F.col("period_label")))))
 
 

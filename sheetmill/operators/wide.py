@@ -78,22 +78,31 @@ def declared_columns(
 
     ``n_other_fields`` counts the document's fields that no column takes.
     """
-    sheets = computed_once(
-        document_pairs(pdfs_only(documents)),
-        ["path", "pairs"],
-        folded=F.transform("pairs.field", ascii_lower),
-    )
-    folded, fields = F.col("folded"), F.col("pairs.field")
-    wanted = {column: label.encode().lower().decode() for column, label in labels.items()}
-    declared = text_array(wanted.values())
-    others = F.filter(fields, lambda _, at: ~F.array_contains(declared, folded[at]))
-
-    def first_value(label: str) -> Column:
-        return F.get("pairs", F.array_position(folded, label).cast("int") - 1)["value"]
-
+    sheets = with_folded_labels(document_pairs(pdfs_only(documents)))
+    declared = text_array(map(_ascii_lower, labels.values()))
+    others = F.filter("pairs.field", lambda _, at: ~F.array_contains(declared, F.col("folded")[at]))
     return sheets.select(
         "path",
         file_name("path").alias("filename"),
-        *(first_value(label).alias(column) for column, label in wanted.items()),
+        *first_values_by_label(labels),
         F.size(F.array_distinct(others)).cast("bigint").alias("n_other_fields"),
     )
+
+
+def with_folded_labels(sheets: DataFrame) -> DataFrame:
+    """Add ``folded``: the label of each of a sheet's ``pairs``, with A to Z in lower case."""
+    return computed_once(sheets, sheets.columns, folded=F.transform("pairs.field", ascii_lower))
+
+
+def first_values_by_label(labels: Mapping[str, str]) -> list[Column]:
+    """For rows of :func:`with_folded_labels`, a column with the first value under each label."""
+
+    def first_value(label: str) -> Column:
+        position = F.array_position("folded", _ascii_lower(label)).cast("int")
+        return F.get("pairs", position - 1)["value"]
+
+    return [first_value(label).alias(column) for column, label in labels.items()]
+
+
+def _ascii_lower(label: str) -> str:
+    return label.encode().lower().decode()

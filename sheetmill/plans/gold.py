@@ -11,7 +11,7 @@ from sheetmill.concurrency import run_together
 from sheetmill.functions.calendar import start_of
 from sheetmill.operators.gold import monthly_totals, weekly_totals, yearly_totals
 from sheetmill.sources.layouts import GOLD_MONTHLY, GOLD_WEEKLY, GOLD_YEARLY, SILVER_LINES
-from sheetmill.sources.tables import Table, among
+from sheetmill.sources.tables import Layout, Table, among
 from sheetmill.sources.warehouse import Update, Warehouse
 
 
@@ -47,17 +47,32 @@ def read_week(warehouse: Warehouse, day: date) -> DataFrame:
     return year.where(F.col("week_start") == F.lit(day - timedelta(days=day.weekday())))
 
 
-def refresh_months(update: Update, months: Sequence[str]) -> None:
-    """Recompute the months that an update touches in silver, and their years from the months."""
-    lines = update.read(SILVER_LINES).where(among(F.col("work_month"), months))
+def refresh_gold(update: Update, months: Sequence[str], start: bool = False) -> None:
+    """Bring the gold tables that exist in line with the months that an update touches in silver.
+
+    The monthly and yearly tables are kept together, and with ``start`` even if neither exists yet.
+    """
+    table, steps = update.warehouse.table, []
+    if start or table(GOLD_MONTHLY).exists() or table(GOLD_YEARLY).exists():
+        steps.append(partial(_refresh_months_and_years, update, months))
+    if months and table(GOLD_WEEKLY).exists():
+        steps.append(partial(_refresh_weeks, update, months))
+    run_together(update.warehouse.spark, *steps)
+
+
+def _refresh_months_and_years(update: Update, months: Sequence[str]) -> None:
+    def is_due(layout: Layout, period: Column, touched: Sequence[str]) -> Column:
+        return among(period, touched) if update.warehouse.table(layout).exists() else F.lit(True)
+
+    lines = update.read(SILVER_LINES).where(is_due(GOLD_MONTHLY, F.col("work_month"), months))
     update.replace(GOLD_MONTHLY, monthly_totals(lines), months)
     years = sorted({str(date.fromisoformat(month).year) for month in months})
-    monthly = update.read(GOLD_MONTHLY).where(among(F.year("month_start"), years))
+    monthly = update.read(GOLD_MONTHLY).where(is_due(GOLD_YEARLY, F.year("month_start"), years))
     update.replace(GOLD_YEARLY, yearly_totals(monthly), years)
 
 
-def refresh_weeks(update: Update, months: Sequence[str]) -> None:
-    """Recompute the weeks that reach into the months that an update touches in silver."""
+def _refresh_weeks(update: Update, months: Sequence[str]) -> None:
+    """A week that reaches into a touched month may also have days in the month beside it."""
 
     def is_touched(day: Column) -> Column:
         return among(start_of("month", day), months)

@@ -18,8 +18,6 @@ from sheetmill.operators.frames import union_all
 from sheetmill.operators.history import line_history
 from sheetmill.plans import gold
 from sheetmill.sources.layouts import (
-    GOLD_MONTHLY,
-    GOLD_WEEKLY,
     LINE_HISTORY,
     LINE_KEY,
     SILVER_ERRORS,
@@ -98,10 +96,7 @@ def _merge(
         materialized(silver.latest_checked_lines(bronze), warehouse.spark) as lines,
     ):
         months = _stage_lines(update, lines, ignored)
-        if months and (start_gold or warehouse.table(GOLD_MONTHLY).exists()):
-            gold.refresh_months(update, months)
-        if months and warehouse.table(GOLD_WEEKLY).exists():
-            gold.refresh_weeks(update, months)
+        gold.refresh_gold(update, months, start_gold)
     log.info("merged deliveries into %d months of silver", len(months))
     return months
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmill.operators import catalogue, extraction, labels, sheet_checks, wide
+from sheetmill.operators import catalogue, day_lines, extraction, labels, sheet_checks, wide
 from sheetmill.plans.export import write_wide_table
 from sheetmill.queries.common import documents_to_parse, new_warehouse
 from sheetmill.sources.scratch import materialize
@@ -28,6 +28,11 @@ def grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.day_lines(documents_to_parse(spark, data_dir))
 
 
+def document_day_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every PDF's day lines with its head, shaped like the raw day lines that silver takes."""
+    return day_lines.as_bronze_lines(documents_to_parse(spark, data_dir))
+
+
 def document_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it gave a record or at which stage it dropped out."""
     return extraction.document_outcomes(documents_to_parse(spark, data_dir))

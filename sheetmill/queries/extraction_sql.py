@@ -113,11 +113,28 @@ SELECT path, {NAME} AS filename, list({{'field': field, 'value': value}} ORDER B
 FROM ({RECORD_VALUES}) GROUP BY path
 """
 
-WIDE_DECLARED_COLUMNS = f"""
-WITH folded AS (
-    SELECT *, translate(field, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS label
-    FROM ({TABLE_PAIRS_LONG}) WHERE {IS_PDF}
+_FOLDED_PAIRS = f"""
+SELECT *, translate(field, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS label
+FROM ({TABLE_PAIRS_LONG}) WHERE {IS_PDF}
+"""
+
+DOCUMENT_DAY_LINES = f"""
+WITH firsts AS (
+    SELECT path, label, first(value ORDER BY {_READING_ORDER}) AS value
+    FROM ({_FOLDED_PAIRS}) GROUP BY path, label
+), heads AS (
+    SELECT path, map_from_entries(list((label, value))) AS head FROM firsts GROUP BY path
 )
+SELECT path AS source_file,
+    row_number() OVER (PARTITION BY path ORDER BY element_pos, row_pos) AS line_no,
+    modification_time AS loaded_at, head['employee id'] AS employee_id,
+    head['employee name'] AS employee_name, head['site'] AS site, head['buyer'] AS buyer,
+    head['supplier'] AS supplier, head['status'] AS status, head['submit date'] AS submit_date,
+    work_date, task, hours, head['rate (usd/hr)'] AS rate, comments
+FROM ({GRID_ROWS}) JOIN parsed_documents USING (path) LEFT JOIN heads USING (path) WHERE {IS_PDF}
+"""
+
+WIDE_DECLARED_COLUMNS = f"""
 SELECT path, {NAME} AS filename,
     first(value ORDER BY {_READING_ORDER}) FILTER (label = 'employee id') AS employee_id,
     first(value ORDER BY {_READING_ORDER}) FILTER (label = 'site') AS site,
@@ -129,7 +146,7 @@ SELECT path, {NAME} AS filename,
     count(DISTINCT field) FILTER (label NOT IN
         ('employee id', 'site', 'buyer', 'supplier', 'status', 'submit date', 'total hours'))
         AS n_other_fields
-FROM folded GROUP BY path
+FROM ({_FOLDED_PAIRS}) GROUP BY path
 """
 
 ROW_KIND_COUNTS = f"""

@@ -15,7 +15,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's reporting period, as a label and as dates."""
-    return uploads.file_periods(load(spark, data_dir, "pdf_files"))
+    return uploads.file_periods(load(spark, data_dir, "pdf_files", spread=True))
 
 
 def duplicate_file_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,11 @@ LEDGER_STATE = Layout(
     partitioning=LEDGER_STATUS.partitioning,
 )
 CONVERSION_LOG = Layout("conversion_log", f"path string, {LEDGER.columns}, n_fields bigint")
-CONVERSION_SUCCESSES = Layout("conversion_successes", "name string, succeeded_at timestamp")
+CONVERSION_SUCCESSES = Layout(
+    "conversion_successes",
+    "name string, succeeded_at timestamp",
+    partitioning=_by_utc_month("success_month", "succeeded_at"),
+)
 CONVERSION_LATENCY = Layout(
     "conversion_latency",
     "path string, name string, uploaded_at timestamp, converted_at timestamp, on_time boolean",
@@ -118,6 +122,7 @@ REJECTION_RISKS = Layout("rejection_risks", "source_file string, rejected boolea
 _UPDATED_IN_PLACE = (
     LEDGER_STATUS,
     LEDGER_STATE,
+    CONVERSION_SUCCESSES,
     CONVERSION_LATENCY,
     SILVER_LINES,
     SILVER_ERRORS,

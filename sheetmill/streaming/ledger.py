@@ -1,11 +1,14 @@
 """Streams over the ledger: each PDF's current status, and whether uploads are converted in time."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetmill.concurrency import run_together
+from sheetmill.functions.calendar import start_of, utc_date
 from sheetmill.operators.frames import join_lookup, union_all
 from sheetmill.operators.ledger import current_entries
 from sheetmill.operators.turnaround import (
@@ -16,7 +19,7 @@ from sheetmill.operators.turnaround import (
 )
 from sheetmill.sources.layouts import CONVERSION_LATENCY, CONVERSION_SUCCESSES, LEDGER_STATE
 from sheetmill.sources.scratch import materialized
-from sheetmill.sources.warehouse import Warehouse
+from sheetmill.sources.warehouse import Update, Warehouse
 from sheetmill.streaming import runner
 
 
@@ -45,26 +48,48 @@ def track_conversion_latency(
 ) -> StreamingQuery:
     """Keep a table of each upload's first success within the deadline.
 
-    A stream-stream outer join needs a watermark and would drop late rows. So both sides are stored,
-    and each batch judges its new uploads and those stored under a name with a new success.
+    A stream-stream outer join needs a watermark and would drop late rows. So both sides are stored
+    by month, and a batch reads only the months within the deadline of its own rows.
     """
-    uploads, successes = pdf_uploads(files), ledger_successes(ledger)
 
-    def match(rows: DataFrame, batch: str) -> None:
-        all_successes = warehouse.table(CONVERSION_SUCCESSES)
+    def match(rows: DataFrame, _batch: str) -> None:
         with materialized(rows, warehouse.spark) as arrivals, warehouse.update() as update:
-            new_uploads = arrivals.where(F.isnotnull("uploaded_at")).select(*uploads.columns)
-            new_successes = arrivals.where(F.isnotnull("succeeded_at")).select(*successes.columns)
-            all_successes.append_once(new_successes, batch)
-
-            stored = warehouse.table(CONVERSION_LATENCY).read().select(*uploads.columns)
-            reopened = _named_in(stored, new_successes).join(new_uploads, "path", "left_anti")
-            candidates = _named_in(all_successes.read(), arrivals)
-            judged = conversion_latency(union_all([new_uploads, reopened]), candidates, deadline)
-            with materialized(judged) as changed:
-                update.upsert(CONVERSION_LATENCY, changed)
-
-    return runner.start(union_all([uploads, successes]), match, warehouse, "latency", interval)
+            # A replay stores its successes a second time, which changes no result.
+            successes = arrivals.where(F.isnotnull("succeeded_at"))
+            run_together(
+                warehouse.spark,
+                partial(update.insert, CONVERSION_SUCCESSES, successes),
+                partial(_stage_latency, update, arrivals, deadline),
+            )
+
+    both = union_all([pdf_uploads(files), ledger_successes(ledger)])
+    return runner.start(both, match, warehouse, "latency", interval)
+
+
+def _stage_latency(update: Update, arrivals: DataFrame, deadline: timedelta) -> None:
+    """Work out the new uploads, and again the stored ones under a name with a new success."""
+    uploads = arrivals.select("path", "name", "uploaded_at").dropna()
+    successes = arrivals.select("name", "succeeded_at").dropna()
+    latency = update.warehouse.table(CONVERSION_LATENCY)
+    months = latency.partitions_of(arrivals.select(_months_near(deadline).alias("upload_month")))
+    stored = latency.read(months)
+
+    reopened = _named_in(stored, successes).join(uploads, "path", "left_anti")
+    earlier = _named_in(update.warehouse.table(CONVERSION_SUCCESSES).read(months), uploads)
+    best_so_far = reopened.select("name", F.col("converted_at").alias("succeeded_at")).dropna()
+    results = conversion_latency(
+        uploads.union(reopened.select(*uploads.columns)),
+        union_all([successes, earlier, best_so_far]),
+        deadline,
+    )
+    with materialized(results) as changed:
+        update.merge(CONVERSION_LATENCY, changed, stored.join(changed, "path", "left_semi"))
+
+
+def _months_near(deadline: timedelta) -> Column:
+    day, reach = utc_date(F.coalesce("uploaded_at", "succeeded_at")), deadline.days + 1
+    first, last = (start_of("month", F.date_add(day, days)) for days in (-reach, reach))
+    return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 
 def _named_in(rows: DataFrame, others: DataFrame) -> DataFrame:

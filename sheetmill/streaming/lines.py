@@ -7,9 +7,7 @@ a correction may come at any time.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetmill.operators.gold import monthly_totals, yearly_totals
 from sheetmill.plans.silver import apply_deliveries
-from sheetmill.sources.layouts import GOLD_MONTHLY, GOLD_YEARLY, SILVER_LINES
 from sheetmill.sources.warehouse import Warehouse
 from sheetmill.streaming import runner
 
@@ -23,21 +21,10 @@ def keep_silver_current(
     """Keep each line's latest delivery in the silver table or in its error table.
 
     Gold tables that exist follow along, reopening the months that late or corrected lines touch.
-    ``with_gold`` starts the monthly and yearly tables if they are missing.
+    With ``with_gold``, the next batch builds the monthly and yearly tables if they are missing.
     """
-    if with_gold:
-        _catch_up_gold(warehouse)
 
     def apply(lines: DataFrame, _batch: str) -> None:
         apply_deliveries(lines, warehouse, start_gold=with_gold)
 
     return runner.start(bronze_lines, apply, warehouse, "silver", interval)
-
-
-def _catch_up_gold(warehouse: Warehouse) -> None:
-    with warehouse.update() as update:
-        silver = warehouse.table(SILVER_LINES)
-        if silver.exists() and not warehouse.table(GOLD_MONTHLY).exists():
-            update.insert(GOLD_MONTHLY, monthly_totals(silver.read()))
-            years = warehouse.table(GOLD_YEARLY).partitions()
-            update.replace(GOLD_YEARLY, yearly_totals(update.read(GOLD_MONTHLY)), years)

@@ -12,7 +12,7 @@ MARKUP = [
     *["<tr>", "</tr>", "</tr><tr>", "<td>", "</td>", "</td><td>", "<th>", "</th>"] * 3,
     *["<td>7.5</td>", "<td></td>", "<td>07/14/2025</td>", "<th>Date</th><th>Hours</th>"] * 3,
     *["<tr", "<td", "<th", "<", ">", "<>", "<b>", "</b>", "<thead>", "<track>", "<TD>", "<td a=1>"],
-    *["a", "b", "Task", "filename", "é", "\U0001f600", " ", "\n", " ", " ", "&amp;"],
+    *["a", "b", "Task", "filename", "é", "\U0001f600", " ", "\n", "\u00a0", "\u2003", "&amp;"],
 ]
 
 
@@ -92,13 +92,13 @@ ODD_ROWS = {
         line("/odd/a", 1),
         line("/odd/a", 1),
         line("/odd/a", 1, 1, hours="-1"),
-        line("/odd/a", 1, 9, hours=" 8.004 "),
+        line("/odd/a", 1, 9, hours="\u00a08.004\u2003"),
         line("/odd/a", 2, 5, hours="24.004", rate="-0.004", status=" ÉTÉ\u0085"),
         line("/odd/a", 3, 6, hours="24.005"),
         line("/odd/a", 4, work_date="02/29/2025", submit_date="07/18/2025 00:10 AM"),
         line("/odd/a", 5, work_date="1900-01-01", submit_date="01/01/1900 12:00 AM"),
         line("/odd/a", 6, work_date="12/31/1899", submit_date="03/09/2025 02:30 AM"),
-        line("/odd/a", 7, employee_id="9" * 18, hours=" ", rate=None, site="​"),
+        line("/odd/a", 7, employee_id="9" * 18, hours=" ", rate=None, site="\u200b"),
         line("/odd/a", 8, employee_id="9" * 19, hours="1e1", rate="١"),
         line("/odd/a", 9, rate="999999999.995", submit_date=" 12/31/2025 12:59 PM\n"),
         {"source_file": "", "line_no": -1, "loaded_at": at(0)},
