@@ -36,6 +36,7 @@ _OPTIONS = {
 # Each command with its function and options. Brackets mark optional ones, and a bar a choice.
 _COMMANDS = {
     "parse": (commands.parse, "uploads warehouse"),
+    "pivot": (commands.pivot, "uploads|parsed warehouse"),
     "convert": (commands.convert, "uploads|parsed output warehouse [ledger-table] [run-time]"),
     "resume": (commands.resume, "uploads|parsed output warehouse [ledger-table] [run-time]"),
     "export-files": (commands.export_files, "uploads|parsed output [run-time]"),

@@ -14,7 +14,7 @@ from sheetmill.operators.pdf_layout import parse_pdfs
 from sheetmill.plans import medallion
 from sheetmill.plans.bronze import enforce_rules, rescue_files
 from sheetmill.plans.conversion import convert_documents, parse_uploads, resume_conversion
-from sheetmill.plans.export import export_named_files
+from sheetmill.plans.export import export_named_files, write_wide_table
 from sheetmill.plans.gold import read_week
 from sheetmill.plans.ledger import Ledger, reconcile_uploads, upsert_status
 from sheetmill.plans.rejection import score_with_saved_model, train_rejection_model
@@ -116,6 +116,12 @@ def parse(job: Job) -> None:
     parse_uploads(job.uploads(), job.warehouse())
 
 
+def pivot(job: Job) -> None:
+    """Store a table with one row per PDF and one column per field found."""
+    with materialized(wide_records(job.documents())) as records:
+        write_wide_table(records, job.warehouse())
+
+
 def convert(job: Job) -> None:
     """Start afresh: export every PDF's record and fill the ledger."""
     convert_documents(job.documents(), job.output(), job.ledger(), job.run_time)

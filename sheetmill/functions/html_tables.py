@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import bind, last_position_where
 from sheetmill.functions.records import entries, entry
-from sheetmill.functions.text import trimmed
+from sheetmill.functions.text import WHITE_SPACE
 
 # The headers of the day grid, by the column that each one fills.
 DAY_LINE_HEADERS = {"work_date": "Date", "task": "Task", "hours": "Hours", "comments": "Comments"}
 
 _BETWEEN_ROWS = r"(?s)</tr>(?:(?>.*?<tr)[^>]*+>|.*)"
-_NEXT_CELL = r"(?s)\G(?>.*?<{tag})[^>]*+>([^<]*+(?:<(?!/{tag}>)[^<]*+)*+)</{tag}>"
+_NEXT_CELL = (
+    r"(?sU)\G(?>.*?<{tag})[^>]*+>"
+    r"\s*+((?:[^<]*+<(?!/{tag}>))*+[^<]*(?<!\s)|)\s*+"  # The content, apart from its padding.
+    r"</{tag}>"
+)
 _TAG_OR_UNCLOSED_TAIL = r"<[^>]++>|(<[^>]*+\z)"
 
 RowFunction = Callable[[Column, Column], Column]
@@ -114,7 +118,8 @@ def _row_kind(ths: Column, tds: Column) -> Column:
 def _cell_texts(row: Column, tag: str) -> Column:
     def text(cell: Column) -> Column:
         without_tags = F.regexp_replace(cell, _TAG_OR_UNCLOSED_TAIL, "$1")
-        return bind(F.when(cell.contains("<"), without_tags).otherwise(cell), trimmed)
+        cleaned = F.btrim(without_tags, F.lit(WHITE_SPACE))
+        return F.when(cell.contains("<"), cleaned).otherwise(cell)
 
     cells = F.regexp_extract_all(row, F.lit(_NEXT_CELL.format(tag=tag)))
     return F.when(row.contains(f"<{tag}"), F.transform(cells, text)).otherwise(F.array())

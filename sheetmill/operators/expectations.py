@@ -127,7 +127,10 @@ def _one_of(text: Column, rule: Row) -> Column:
 
 
 def _max_length(text: Column, rule: Row) -> Column:
-    return ~is_filled(text) | _within(F.length(trimmed(text)), None, rule.max_value)
+    # Bytes are counted at no cost, and a text never has more characters than bytes.
+    short_as_it_is = _within(F.octet_length(text), None, rule.max_value)
+    short_if_trimmed = _within(F.length(trimmed(text)), None, rule.max_value)
+    return short_as_it_is | ~is_filled(text) | short_if_trimmed
 
 
 _CHECKS = {"present": _present, "between": _between, "one_of": _one_of, "max_length": _max_length}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-_BYTES_PER_ROW = 32
+_BYTES_PER_ROW = 64
 
 
 def computed_once(rows: DataFrame, keep: Sequence[Column | str], /, **columns: Column) -> DataFrame:
@@ -34,12 +34,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hashed_rows.join(hashed_lookup, ["key_hash", *keys], how).drop("key_hash")
 
 
-def fits_broadcast(paths: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether a list of files, each with its ``path``, is small enough to broadcast."""
-    size = paths.agg(F.sum(F.octet_length("path") + _BYTES_PER_ROW)).first()[0]
+def fits_broadcast(keys: DataFrame, text: str, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether narrow rows, whose only text is the column ``text``, may be broadcast.
+
+    The planner's own guess goes by file sizes, and paths compress to a small part of their size.
+    """
+    size = keys.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0]
     return (size or 0) <= max_bytes
 
 
+def sized_for_join(keys: DataFrame, text: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Have the rows broadcast if they pass :func:`fits_broadcast`, and else joined by sorting."""
+    return F.broadcast(keys) if fits_broadcast(keys, text, max_bytes) else keys.hint("merge")
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row in a single task, to select constants from."""
     return spark.range(1, numPartitions=1)

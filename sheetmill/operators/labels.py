@@ -62,21 +62,7 @@ def field_label_mapping(
     spellings = materialize(cluster_spellings(_count_documents(sheets)))
     labels = spellings.select("field", F.col("canonical_field").alias("label"), "n_documents")
     usage = labels.groupBy("label").agg(F.sum("n_documents").alias("n_documents"))
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, labels.drop("n_documents"), ["field"], "inner")
-
-    # Equal values, and sheets with the same set of fields, are counted and then looked at once.
-    values = labelled(sheets.select(F.inline("record")).groupBy("field", "value").count())
-    layout = fingerprint(F.to_json("fields")).alias("layout")
-    layouts = sheets.groupBy("fields").count().select(layout, "count", "fields")
-    members = materialize(labelled(layouts.withColumn("field", F.explode("fields")).drop("fields")))
-    synonyms = materialize(_lookalikes(values).where(F.col("agreement") >= min_agreement))
-    # A label that stands beside its target is ruled out first, so that it is nobody's rival.
-    for is_clash in (F.array_contains("labels", F.col("claimed")), F.size("labels") > 1):
-        clear = _clash_rates(members, synonyms, is_clash).where(F.col("rate") <= max_clash_rate)
-        synonyms = materialize(synonyms.join(clear, "label", "left_semi"))
-
+    synonyms = _synonyms(sheets, labels, min_agreement, max_clash_rate)
     links = synonyms.select(F.col("label").alias("a"), F.col("target").alias("b"))
     linked = with_component(usage.withColumn("node", F.col("label")), links)
     meanings = _with_leader(linked, "label")
@@ -101,6 +87,27 @@ def field_label_mapping(
     )
 
 
+def _synonyms(
+    sheets: DataFrame, labels: DataFrame, min_agreement: float, max_clash_rate: float
+) -> DataFrame:
+    """Each ``label`` that is another wording of a ``target``, with their ``agreement``."""
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, labels.drop("n_documents"), ["field"], "inner")
+
+    # Equal values, and sheets with the same set of fields, are counted and then looked at once.
+    values = labelled(sheets.select(F.inline("record")).groupBy("field", "value").count())
+    layout = fingerprint(F.to_json("fields")).alias("layout")
+    layouts = sheets.groupBy("fields").count().select(layout, "count", "fields")
+    members = materialize(labelled(layouts.withColumn("field", F.explode("fields")).drop("fields")))
+    synonyms = materialize(_lookalikes(values).where(F.col("agreement") >= min_agreement))
+    # A label that stands beside its target is ruled out first, so that it is nobody's rival.
+    for is_clash in (F.array_contains("labels", F.col("claimed")), F.size("labels") > 1):
+        clear = _clash_rates(members, synonyms, is_clash).where(F.col("rate") <= max_clash_rate)
+        synonyms = materialize(synonyms.join(clear, "label", "left_semi"))
+    return synonyms
+
+
 def _count_documents(sheets: DataFrame) -> DataFrame:
     fields = sheets.select(F.explode("fields").alias("field"))
     return fields.groupBy("field").agg(F.count("*").alias("n_documents"))

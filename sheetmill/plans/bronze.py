@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheetmill.concurrency import run_together
 from sheetmill.functions.calendar import as_utc
 from sheetmill.operators import bronze, expectations
-from sheetmill.operators.frames import fits_broadcast, union_all
+from sheetmill.operators.frames import sized_for_join, union_all
 from sheetmill.sources import layouts
 from sheetmill.sources.scratch import cached, materialized
 from sheetmill.sources.tables import Table, layout_of
@@ -34,8 +34,7 @@ def load_flat_files(flat_files: DataFrame, warehouse: Warehouse, load_time: date
         return
     listed = bronze.loadable_files(flat_files).select("path")
     with materialized(listed.join(union_all(seen), "path", "left_anti")) as paths:
-        chosen = F.broadcast(paths) if fits_broadcast(paths) else paths
-        new_files = flat_files.join(chosen, "path", "left_semi")
+        new_files = flat_files.join(sized_for_join(paths, "path"), "path", "left_semi")
         store_flat_files(new_files, warehouse, load_time, Table.append)
 
 

@@ -47,7 +47,7 @@ def convert_documents(
     whether the document itself was exported.
     """
     ledger.replace(ledger.no_rows())
-    output.reset()
+    output.begin()
     with materialized(extract_pdfs(documents)) as extracted:
         export = export_records(records_among(extracted), output, run_date_of(run_time))
         written = output.manifest().where(F.isnull("error_message"))
@@ -87,8 +87,8 @@ def resume_conversion(
 
 def _extract_only(documents: DataFrame, paths: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """Extract the documents with these paths without ever shuffling their content."""
-    if fits_broadcast(paths, max_broadcast_bytes):
+    if fits_broadcast(paths, "path", max_broadcast_bytes):
         return extract_pdfs(documents.join(F.broadcast(paths), "path", "left_semi"))
     extracted = extract_pdfs(documents)
     # An inner join, since the optimizer would move a semi join down to the unextracted documents.
-    return extracted.join(paths, "path")
+    return extracted.join(paths.hint("merge"), "path")

@@ -46,7 +46,7 @@ def export_records(
     """
     spark = records.sparkSession
     checked, is_sound = _with_faults(records), F.isnull("error_message")
-    output.reset(batch)
+    output.begin(batch)
     assigned, fields = run_together(
         spark,
         partial(assign_outputs, checked, run_date, leading_formats, default_format),
@@ -65,7 +65,8 @@ def export_records(
         saved_as = F.when(is_sound, F.col("output_format"))
         return dict(output.manifest([batch]).groupBy(saved_as).count().collect())
 
-    formats = sorted({default_format, *leading_formats})
+    earlier_formats = (name for name in FLAT_FORMATS if output.has(name, batch))
+    formats = sorted({default_format, *leading_formats, *earlier_formats})
     counts, *names = run_together(spark, list_records, *(partial(write, f) for f in formats))
     export = Export(
         fields=fields,

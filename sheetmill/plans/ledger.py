@@ -66,11 +66,11 @@ def upsert_status(warehouse: Warehouse, ledger_rows: DataFrame, entries: DataFra
     keeps its row, so the timestamp tells since when the outcome holds.
     """
     status = warehouse.table(LEDGER_STATUS)
-    with warehouse.update() as update:
+    with warehouse.update(LEDGER_STATUS) as update:
         if not status.exists():
             update.insert(LEDGER_STATUS, current_entries(ledger_rows))
 
-    with warehouse.update() as update:
+    with warehouse.update(LEDGER_STATUS) as update:
         source = validated(entries).distinct()
         compared = with_stored(source, status.read(), LEDGER_STATUS.key, OUTCOME_COLUMNS, "stored")
         differs = ~F.col("stored").eqNullSafe(F.struct(*OUTCOME_COLUMNS))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sheetmill.concurrency import run_together
 from sheetmill.operators import silver
 from sheetmill.operators.expectations import is_kept
-from sheetmill.operators.frames import union_all
+from sheetmill.operators.frames import join_lookup, sized_for_join, union_all
 from sheetmill.operators.history import line_history
 from sheetmill.plans import gold
 from sheetmill.sources.layouts import (
@@ -92,7 +92,7 @@ def _merge(
 ) -> list[str]:
     """``ignored`` tells, from a row of :func:`_matches`, if a delivery leaves a table alone."""
     with (
-        warehouse.update() as update,
+        warehouse.update(SILVER_LINES) as update,
         materialized(silver.latest_checked_lines(bronze), warehouse.spark) as lines,
     ):
         months = _stage_lines(update, lines, ignored)
@@ -133,4 +133,5 @@ def _matches(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
 
     deliveries = lines.select(*silver.DELIVERY_KEY, is_kept().alias("is_good"))
-    return deliveries.join(union_all(map(places, _ROWS_FOR)), list(LINE_KEY))
+    stored = union_all(map(places, _ROWS_FOR))
+    return join_lookup(stored, sized_for_join(deliveries, "source_file"), LINE_KEY, "inner")

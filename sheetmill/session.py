@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Timesheets compress so well that file sizes would make large tables look fit to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # One job or batch generates more classes than the default of 100, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The ledger's stream keeps a row per file name, which must not have to fit the heap.

@@ -44,8 +44,8 @@ _ROWS_DEALT_TOGETHER = 64
 def read_table(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
     """Read Parquet files with the columns of the input table ``name``.
 
-    Ask for ``spread`` before costly work on each row. A table too small to give every core a split
-    is then dealt out to the cores. A larger one is never shuffled for that.
+    Ask for ``spread`` before costly work on each row. A table with no more splits than there are
+    cores is then dealt out to them. A larger one is never shuffled for that.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return _spread_if_small(rows, path) if spread else rows
@@ -78,7 +78,7 @@ def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Dealing by position is even whatever the keys are, and the same when a task is repeated."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = islice(filesystem.file_sizes(rows.sparkSession, path), cores + 1)
-    if sum(math.ceil(size / _SMALLEST_SPLIT) for size in sizes) >= cores:
+    if sum(math.ceil(size / _SMALLEST_SPLIT) for size in sizes) > cores:
         return rows
     block = F.expr(f"int(_metadata.row_index div {_ROWS_DEALT_TOGETHER})")
     return rows.repartitionById(cores, block)

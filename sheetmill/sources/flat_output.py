@@ -25,7 +25,7 @@ from sheetmill.functions.arrays import text_array
 from sheetmill.functions.records import FILENAME_FIELD, RECORD_TYPE, entry, values_in_order
 from sheetmill.functions.xml_syntax import ROOT_TAG, legal_text
 from sheetmill.sources import filesystem
-from sheetmill.sources.tables import no_rows, write_nothing
+from sheetmill.sources.tables import no_rows
 
 MANIFEST_SCHEMA = (
     "path string, filename string, output_format string, output_file_name string, "
@@ -35,6 +35,7 @@ MANIFEST_SCHEMA = (
 _READ_SCHEMA = f"path string, source_file string, file_format string, record {RECORD_TYPE}"
 _MANIFEST = "manifest"
 _SEAL = "_export.json"
+_MARK = "_sheetmill"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -67,11 +68,22 @@ class OutputFolder:
         """Where a format's files, or the manifest, of an export are."""
         return "/".join(filter(None, [self.path, kind, batch]))
 
-    def reset(self, batch: str | None = None) -> None:
-        """Empty what earlier exports wrote, or one batch's part of it. The manifest goes first."""
-        for kind in (_MANIFEST, *_WRITERS):
-            if filesystem.exists(self.spark, self.folder(kind, batch)):
-                write_nothing(self.spark, self.folder(kind, batch))
+    def begin(self, batch: str | None = None) -> None:
+        """Start an export with an empty manifest, so that nothing counts until it is sealed.
+
+        Exports overwrite their subfolders, so ones that something else has made are refused.
+        """
+        mark = f"{self.path}/{_MARK}"
+        if not filesystem.exists(self.spark, mark):
+            if foreign := [kind for kind in (_MANIFEST, *_WRITERS) if self.has(kind)]:
+                raise FileExistsError(f"{self.path} has folders that no export made: {foreign}")
+            filesystem.create_text(self.spark, mark, "")
+        if self.has(_MANIFEST, batch):
+            self.write_manifest(no_rows(self.spark, MANIFEST_SCHEMA), batch)
+
+    def has(self, kind: str, batch: str | None = None) -> bool:
+        """Whether an export has a folder for this format, or for the manifest."""
+        return filesystem.exists(self.spark, self.folder(kind, batch))
 
     def write(
         self,
@@ -93,9 +105,13 @@ class OutputFolder:
         """Record that all of an export's files are complete."""
         filesystem.create_text(self.spark, self._seal_path(batch), json.dumps(asdict(export)))
 
+    def is_sealed(self, batch: str | None) -> bool:
+        """Whether an export is complete."""
+        return filesystem.exists(self.spark, self._seal_path(batch))
+
     def sealed_batches(self) -> list[str | None]:
         """The exports that are complete."""
-        full = [None] if filesystem.exists(self.spark, self._seal_path(None)) else []
+        full = [None] if self.is_sealed(None) else []
         return full + filesystem.folders_holding(self.spark, self.folder(_MANIFEST), _SEAL)
 
     def manifest(self, batches: Sequence[str | None] | None = None) -> DataFrame:
@@ -103,8 +119,8 @@ class OutputFolder:
         chosen = self.sealed_batches() if batches is None else batches
         if not chosen:
             return no_rows(self.spark, MANIFEST_SCHEMA)
-        files = (f"{self.folder(_MANIFEST, batch)}/*.parquet" for batch in chosen)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(*files)
+        folders = (self.folder(_MANIFEST, batch) for batch in chosen)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(*folders)
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The records in an export's files, each with its PDF's ``path`` and its ``source_file``.

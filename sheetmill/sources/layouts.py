@@ -119,19 +119,12 @@ GOLD_SHEETS = {
 
 REJECTION_RISKS = Layout("rejection_risks", "source_file string, rejected boolean, risk double")
 
-_UPDATED_IN_PLACE = (
-    LEDGER_STATUS,
-    LEDGER_STATE,
-    CONVERSION_SUCCESSES,
-    CONVERSION_LATENCY,
-    SILVER_LINES,
-    SILVER_ERRORS,
-    GOLD_WEEKLY,
-    GOLD_MONTHLY,
-    GOLD_YEARLY,
-)
-
-
-def named(name: str) -> Layout:
-    """The layout of a table that staged updates may change."""
-    return {layout.name: layout for layout in _UPDATED_IN_PLACE}[name]
+_UPDATED_TOGETHER = (
+    (SILVER_LINES, SILVER_ERRORS, GOLD_WEEKLY, GOLD_MONTHLY, GOLD_YEARLY),
+    (CONVERSION_LATENCY, CONVERSION_SUCCESSES),
+)
+
+
+def family_of(layout: Layout) -> tuple[Layout, ...]:
+    """A table and those that an update may change along with it."""
+    return next((family for family in _UPDATED_TOGETHER if layout in family), (layout,))

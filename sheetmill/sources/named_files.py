@@ -1,9 +1,11 @@
 """Writing one file per record under its real name, for consumers that can't take packed files.
 
 Spark's writers choose file names themselves, so tasks write these through Arrow's file systems.
+The folder must be on one that Arrow knows too, such as a shared mount or HDFS.
 """
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,8 +37,11 @@ def write_named_files(payloads: DataFrame, folder: str) -> int:
             for file in batch.to_pylist():
                 parent = f"{root}/{file['subfolder']}"
                 system.create_dir(parent)
-                with system.open_output_stream(f"{parent}/{file['output_file_name']}") as stream:
+                # Readers skip hidden files, so they never see one that is half written.
+                draft = f"{parent}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as stream:
                     stream.write(file["payload"].encode())
+                system.move(draft, f"{parent}/{file['output_file_name']}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     return files.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0

@@ -94,8 +94,14 @@ class Table:
         self._writer(self.conform(rows)).mode("append").parquet(self.path)
 
     def append_once(self, rows: DataFrame, batch: str) -> None:
-        """Add a named batch to an unpartitioned table. A replay replaces the first try."""
-        self._writer(self.conform(rows)).mode("overwrite").parquet(f"{self.path}/{batch}")
+        """Add a named batch to an unpartitioned table.
+
+        A replay replaces an unfinished try and leaves a finished one alone, so that a stream which
+        follows the table doesn't see its rows again under new file names.
+        """
+        folder = f"{self.path}/{batch}"
+        if not filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+            self._writer(self.conform(rows)).mode("overwrite").parquet(folder)
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows the table's whole content."""
@@ -115,7 +121,8 @@ class Table:
             writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         # A dynamic overwrite doesn't reach a partition whose new content is empty.
         for value in set(replaced) - filled:
-            write_nothing(self.spark, self._folder_of(value))
+            content = self.no_rows().drop(self.layout.partitioning.column)
+            content.write.mode("overwrite").parquet(self._folder_of(value))
 
     def _folder_of(self, value: str) -> str:
         return f"{self.path}/{self.layout.partitioning.column}={value}"
@@ -168,12 +175,6 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
-def write_nothing(spark: SparkSession, folder: str) -> None:
-    """Overwrite the output that an earlier write left in a folder with no rows and no data file."""
-    writer = no_rows(spark, "value int, part int").write.partitionBy("part")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
-
-
 def among(value: Column, partitions: Sequence[str]) -> Column:
     """Whether a value, written as in a folder name, is one of these. Scans prune folders by it."""
     if not partitions:

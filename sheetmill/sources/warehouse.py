@@ -5,7 +5,8 @@ rows to a staging folder, then notes there that it is complete, and only then pu
 a stop before the note, the tables are untouched. After a stop behind it, the next job publishes
 what is left.
 
-One job at a time may write to a warehouse.
+One job at a time may write to a table or to its family, such as silver and the gold built on it.
+Jobs that write to different families can share a warehouse.
 """
 
 import json
@@ -17,7 +18,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.concurrency import run_together
-from sheetmill.sources import filesystem, layouts
+from sheetmill.sources import filesystem
+from sheetmill.sources.layouts import family_of
 from sheetmill.sources.scratch import OwnFolder
 from sheetmill.sources.tables import Layout, Table
 
@@ -31,7 +33,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._staging = f"{self.location}/staging"
         self._recovering = threading.Lock()
 
     def table(self, layout: Layout) -> Table:
@@ -40,7 +41,7 @@ class Warehouse:
 
     def replace(self, layout: Layout, rows: DataFrame) -> Table:
         """Make rows a table's whole content. After a stop, run this again."""
-        self.finish_interrupted_update()
+        self.finish_interrupted_update(layout)
         table = self.table(layout)
         table.replace(rows)
         return table
@@ -50,11 +51,14 @@ class Warehouse:
         return f"{self.location}/checkpoints/{stream_name}"
 
     @contextmanager
-    def update(self) -> Iterator["Update"]:
-        """Stage changes within the block and publish them at its end. Read tables inside it."""
-        self.finish_interrupted_update()
-        folder = OwnFolder(self.spark, self._staging, "update")
-        notes = OwnFolder(self.spark, self._staging, "notes")
+    def update(self, layout: Layout) -> Iterator["Update"]:
+        """Stage changes to a table's family in the block, and publish them at its end.
+
+        Read the tables inside the block, after any interrupted update has been finished.
+        """
+        self.finish_interrupted_update(layout)
+        folder = OwnFolder(self.spark, self._staging(layout), "update")
+        notes = OwnFolder(self.spark, self._staging(layout), "notes")
         update = Update(self, folder.path)
         try:
             yield update
@@ -64,27 +68,31 @@ class Warehouse:
         if update.replaced:
             note = {"rows": folder.path.rpartition("/")[2], "replaced": update.replaced}
             filesystem.create_text(self.spark, f"{notes.path}/{_COMPLETE}", json.dumps(note))
-            self._publish(folder.path, update.replaced)
+            self._publish(layout, folder.path, update.replaced)
         # The note goes first, so that it never points at rows that are partly gone.
         notes.remove()
         folder.remove()
 
-    def finish_interrupted_update(self) -> None:
+    def finish_interrupted_update(self, layout: Layout) -> None:
         """Publish what a stopped job had staged completely. Its folders are left where they are."""
+        staging = self._staging(layout)
         with self._recovering:
-            for name in filesystem.folders_holding(self.spark, self._staging, _COMPLETE):
-                notes = f"{self._staging}/{name}"
+            for name in filesystem.folders_holding(self.spark, staging, _COMPLETE):
+                notes = f"{staging}/{name}"
                 if not filesystem.exists(self.spark, f"{notes}/{_PUBLISHED}"):
                     note = json.loads(filesystem.read_text(self.spark, f"{notes}/{_COMPLETE}"))
-                    self._publish(f"{self._staging}/{note['rows']}", note["replaced"])
+                    self._publish(layout, f"{staging}/{note['rows']}", note["replaced"])
                     filesystem.create_text(self.spark, f"{notes}/{_PUBLISHED}", "")
 
-    def _publish(self, folder: str, replaced: Mapping[str, Sequence[str]]) -> None:
-        def publish(name: str) -> None:
-            layout = layouts.named(name)
-            self.table(layout).take_over(Table(self.spark, folder, layout), replaced[name])
+    def _staging(self, layout: Layout) -> str:
+        return f"{self.location}/staging/{family_of(layout)[0].name}"
 
-        run_together(self.spark, *(partial(publish, name) for name in replaced))
+    def _publish(self, layout: Layout, folder: str, replaced: Mapping[str, Sequence[str]]) -> None:
+        def publish(member: Layout) -> None:
+            self.table(member).take_over(Table(self.spark, folder, member), replaced[member.name])
+
+        members = {member.name: member for member in family_of(layout)}
+        run_together(self.spark, *(partial(publish, members[name]) for name in replaced))
 
 
 class Update:

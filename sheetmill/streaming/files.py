@@ -51,14 +51,15 @@ def convert_arriving_documents(
     def convert(rows: DataFrame, batch: str) -> None:
         now = run_time or datetime.now(UTC)
         with materialized(rows, warehouse.spark) as extracted:
-            export_records(
-                records_among(extracted),
-                output,
-                run_date_of(now),
-                batch,
-                leading_formats=(),
-                default_format=output_format,
-            )
+            if not output.is_sealed(batch):
+                export_records(
+                    records_among(extracted),
+                    output,
+                    run_date_of(now),
+                    batch,
+                    leading_formats=(),
+                    default_format=output_format,
+                )
             entries = conversion_entries(extracted, output.manifest([batch]), now, "n_values")
             detailed = entries.withColumn("n_fields", F.coalesce("n_values", F.lit(0)))
             run_together(

@@ -33,7 +33,10 @@ def keep_ledger_state(
     """
 
     def upsert(rows: DataFrame, _batch: str) -> None:
-        with materialized(rows, warehouse.spark) as changed, warehouse.update() as update:
+        with (
+            materialized(rows, warehouse.spark) as changed,
+            warehouse.update(LEDGER_STATE) as update,
+        ):
             update.upsert(LEDGER_STATE, changed)
 
     return runner.start(current_entries(ledger), upsert, warehouse, "ledger", interval, "update")
@@ -53,7 +56,10 @@ def track_conversion_latency(
     """
 
     def match(rows: DataFrame, _batch: str) -> None:
-        with materialized(rows, warehouse.spark) as arrivals, warehouse.update() as update:
+        with (
+            materialized(rows, warehouse.spark) as arrivals,
+            warehouse.update(CONVERSION_LATENCY) as update,
+        ):
             # A replay stores its successes a second time, which changes no result.
             successes = arrivals.where(F.isnotnull("succeeded_at"))
             run_together(

@@ -4,11 +4,13 @@ Spark hands a batch over again if it stopped before the batch was committed, so
 gives the same tables when it is repeated. No stream has a watermark: late rows always count.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetmill.sources import filesystem
 from sheetmill.sources.warehouse import Warehouse
 
 
@@ -23,13 +25,19 @@ def start(
     """Call ``handle_batch(rows, batch_name)`` for each batch, resuming where the stream stopped.
 
     With an ``interval`` such as ``"5 minutes"`` the stream keeps running. Without one it ends once
-    it has handled what is there.
+    it has handled what is there. Batch names hold the stream's id, so no other stream has the same.
     """
+    checkpoint = warehouse.checkpoint(name)
+
+    def handle(rows: DataFrame, number: int) -> None:
+        metadata = json.loads(filesystem.read_text(warehouse.spark, f"{checkpoint}/metadata"))
+        handle_batch(rows, f"{name}-{metadata['id'][:8]}-{number:08d}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: handle_batch(rows, f"{name}-{number:08d}"))
-        .option("checkpointLocation", warehouse.checkpoint(name))
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

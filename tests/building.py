@@ -3,6 +3,7 @@
 import json
 import zlib
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -91,6 +92,20 @@ def line(source_file, line_no, delivery=0, **changes):
     } | changes
 
 
+def posted(source_file, line_no, employee, day, hours, rate="10", submitted=None):
+    """A day line in silver, with null wherever that is allowed."""
+    return {
+        "source_file": source_file,
+        "line_no": line_no,
+        "loaded_at": at(5),
+        "employee_id": employee,
+        "submitted_at": submitted,
+        "work_date": day,
+        "hours": Decimal(hours),
+        "rate": Decimal(rate),
+    }
+
+
 def pdf(*pages, compress=False):
     """The bytes of a PDF with the given content streams, one per page."""
     numbers = range(3, 3 + 2 * len(pages), 2)

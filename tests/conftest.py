@@ -6,6 +6,8 @@ import pytest
 from sheetmill.session import build_session
 from sheetmill.sources.flat_output import OutputFolder
 from sheetmill.sources.warehouse import Warehouse
+from tests.building import add_file
+from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,19 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in ODD_ROWS.items():
+        add_file(folder / f"{name}.parquet", rows, name)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

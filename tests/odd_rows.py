@@ -2,9 +2,8 @@
 
 import random
 from datetime import date
-from decimal import Decimal
 
-from tests.building import at, entry, file, line, parsed, sheet
+from tests.building import at, entry, file, line, parsed, posted, sheet
 
 WEEK = "March17th_March23rd_2031"
 
@@ -25,19 +24,6 @@ def _tag_soup(count):
     return [file(f"/soup/{n}_{WEEK}.pdf", parsed(table(), table()), n * 30) for n in range(count)]
 
 
-def _posted(source_file, line_no, employee, day, hours, rate="10", submitted=None):
-    return {
-        "source_file": source_file,
-        "line_no": line_no,
-        "loaded_at": at(5),
-        "employee_id": employee,
-        "submitted_at": submitted,
-        "work_date": day,
-        "hours": Decimal(hours),
-        "rate": Decimal(rate),
-    }
-
-
 ODD_ROWS = {
     "pdf_files": [
         file("no_folder.pdf", b"%PDF-1.4 %%EOF"),
@@ -104,10 +90,10 @@ ODD_ROWS = {
         {"source_file": "", "line_no": -1, "loaded_at": at(0)},
     ],
     "posted_hours": [
-        _posted("/odd/a", 1, 1, date(2019, 12, 31), "8"),
-        _posted("/odd/a", 2, 1, date(2020, 1, 1), "-1", submitted=at(0)),
-        _posted("/odd/a", 3, 1, date(2021, 1, 3), "0", rate="-1"),
-        _posted("/odd/b", 1, 2, date(2021, 2, 1), "-1"),
+        posted("/odd/a", 1, 1, date(2019, 12, 31), "8"),
+        posted("/odd/a", 2, 1, date(2020, 1, 1), "-1", submitted=at(0)),
+        posted("/odd/a", 3, 1, date(2021, 1, 3), "0", rate="-1"),
+        posted("/odd/b", 1, 2, date(2021, 2, 1), "-1"),
     ],
     "quality_rules": [
         ("no_bounds", "rate", "between", None, None, None, "warn"),

@@ -1,6 +1,7 @@
 """The command line, from a folder of made-up PDFs to reports."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -53,6 +54,19 @@ def test_pdfs_reach_gold_through_files_of_their_own(run, uploads, warehouse, out
     assert bag(status, "is_processed") == {("Y",): 5, ("N",): 1}
 
 
+def test_stored_documents_are_pivoted_converted_and_resumed(spark, run, uploads, warehouse, output):
+    run("parse", uploads=uploads, warehouse=warehouse.location)
+    parsed = warehouse.table(layouts.PARSED_DOCUMENTS).path
+    run("pivot", parsed=parsed, warehouse=warehouse.location)
+    wide = spark.read.parquet(f"{warehouse.location}/wide_records")
+    assert bag(wide, "Total Hours") == {("20",): 5}
+
+    places = {"output": output.path, "warehouse": warehouse.location, "ledger_table": "cli_ledger"}
+    run("convert", parsed=parsed, run_time="2026-10-01", **places)
+    run("resume", parsed=parsed, **places)
+    assert bag(spark.table("cli_ledger"), "is_processed") == {("Y",): 5, ("N",): 2}
+
+
 def test_one_stream_can_follow_the_ledger_of_another(run, uploads, warehouse, output):
     run("watch-documents", uploads=uploads, output=output.path, warehouse=warehouse.location)
     entries = warehouse.table(layouts.LEDGER).path
@@ -73,6 +87,20 @@ def test_day_lines_are_refreshed_merged_and_shown(spark, run, warehouse, tmp_pat
     assert bag(spark.read.parquet(str(tmp_path / "week")), "hours") == {(9,): 1}
 
 
+def test_day_lines_of_arriving_pdfs_reach_gold_and_get_a_risk(run, warehouse, tmp_path, capsys):
+    rows = [["Employee ID", "7"], ["Date", "Task", "Hours"], ["07/14/2025", "Audit", "7.5"]]
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads" / "a.pdf").write_bytes(pdf(page(*rows)))
+    run("watch-lines", uploads=tmp_path / "uploads", warehouse=warehouse.location)
+    monthly = warehouse.table(layouts.GOLD_MONTHLY).read()
+    assert bag(monthly, "employee_id", "hours") == {(7, 7.5): 1}
+
+    run("train", warehouse=warehouse.location, cutoff="2025-01-01")
+    [model] = Path(warehouse.location, "models").iterdir()
+    run("score", warehouse=warehouse.location, model=model)
+    assert "| 0.5|" in capsys.readouterr().out
+
+
 def test_a_broken_fail_rule_gives_status_one(run, warehouse, tmp_path):
     lines, rules = tmp_path / "lines", tmp_path / "rules"
     add_file(lines, [line("a", 1)], "bronze_lines")

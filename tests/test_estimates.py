@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,36 +11,38 @@ from sheetmill.operators.rejection import fit_model, score_sheets, sheet_signals
 from sheetmill.plans.rejection import score_with_saved_model, train_rejection_model
 from sheetmill.queries import dashboards, extraction, extraction_sql
 from sheetmill.sources.datasets import load
+from tests.building import frame, posted
 from tests.comparing import bag, duckdb_over
+from tests.odd_rows import ODD_ROWS
 
 
 def about(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root):
-    return f"{data_root}/sf0.1"
+@pytest.fixture(scope="module", params=["odd_dir", "large_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def employee_weeks(large_dir):
+def employee_weeks(tables):
     sql = """
         SELECT date_trunc('week', work_date)::DATE, employee_id, sum(nullif(hours, -1)), count(*)
         FROM posted_hours GROUP BY ALL
     """
-    return duckdb_over(large_dir).sql(sql).fetchall()
+    return duckdb_over(tables).sql(sql).fetchall()
 
 
-def test_field_cardinality(spark, large_dir):
+def test_field_cardinality(spark, tables):
     pairs = extraction_sql.TABLE_PAIRS_LONG
     sql = f"SELECT field, count(*), count(DISTINCT value) FROM ({pairs}) GROUP BY field"
-    exact = sorted(duckdb_over(large_dir).sql(sql).fetchall())
-    found = sorted(extraction.approx_field_cardinality(spark, large_dir).collect())
+    exact = sorted(duckdb_over(tables).sql(sql).fetchall())
+    found = sorted(extraction.approx_field_cardinality(spark, tables).collect())
     assert found == [(field, n_values, about(n_distinct)) for field, n_values, n_distinct in exact]
 
 
-def test_active_employees(spark, large_dir, employee_weeks):
+def test_active_employees(spark, tables, employee_weeks):
     staff, n_lines = defaultdict(set), defaultdict(int)
     for week, employee, _, count in employee_weeks:
         staff[week].add(employee)
@@ -49,18 +51,18 @@ def test_active_employees(spark, large_dir, employee_weeks):
     def head_count(week, n_weeks):
         return about(len(set().union(*(staff[week - timedelta(weeks=n)] for n in range(n_weeks)))))
 
-    assert sorted(dashboards.approx_active_employees(spark, large_dir).collect()) == [
+    assert sorted(dashboards.approx_active_employees(spark, tables).collect()) == [
         (week, n_lines[week], head_count(week, 1), head_count(week, 13)) for week in sorted(n_lines)
     ]
 
 
-def test_percentiles_are_within_one_percent_in_rank(spark, large_dir, employee_weeks):
+def test_percentiles_are_within_one_percent_in_rank(spark, tables, employee_weeks):
     by_month = defaultdict(list)
     for week, _, hours, _ in employee_weeks:
         if hours is not None:
             by_month[week.replace(day=1)].append(float(hours))
 
-    found = dashboards.approx_weekly_hours_percentiles(spark, large_dir).collect()
+    found = dashboards.approx_weekly_hours_percentiles(spark, tables).collect()
     assert {row.month_start: row.n_weeks for row in found} == {
         month: len(values) for month, values in by_month.items()
     }
@@ -93,6 +95,25 @@ def test_rejection_model_ranks_held_out_sheets_without_their_status(spark, large
     assert bag(retrained.risks, "source_file", "risk") == risks
 
 
+def test_a_planted_reason_for_rejection_is_learnt_despite_odd_sheets(spark, warehouse):
+    def one_line_sheet(number):
+        is_long = number % 4 == 0
+        day = date(2024 + number // 100, 3, 4)
+        row = posted(f"/planted/{number}", 1, number, day, "14" if is_long else "8")
+        return row | {"status": "rejected" if is_long else "approved"}
+
+    unknown = posted("/unknown", 1, -5, date(2025, 1, 1), "-1", rate="-1")
+    rows = [*map(one_line_sheet, range(200)), unknown, *ODD_ROWS["posted_hours"]]
+    lines = frame(spark, rows, "posted_hours")
+    training = train_rejection_model(lines, warehouse, dashboards.TRAINING_CUTOFF)
+    assert training.area_under_roc == 1
+    assert bag(training.risks.where("risk BETWEEN 0 AND 1"), "rejected") == {
+        (True,): 25,
+        (False,): 75,
+        (None,): 1,
+    }
+
+
 @pytest.mark.parametrize("status", [None, "approved"])
 def test_risks_are_defined_without_rejections_to_learn_from(spark, tiny_dir, status):
     lines = load(spark, tiny_dir, "posted_hours").withColumn("status", F.lit(status).cast("string"))

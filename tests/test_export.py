@@ -78,6 +78,15 @@ def test_records_that_share_a_name_all_survive_and_replace_earlier_ones(spark, o
     assert not any(b"/in/" in path.read_bytes() for path in files)
 
 
+def test_an_export_refuses_folders_that_it_did_not_make(spark, output):
+    theirs = Path(output.folder("csv"), "budget.csv")
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("1")
+    with pytest.raises(FileExistsError, match="csv"):
+        export_records(records_frame(spark, RECORDS), output, RUN_DATE)
+    assert theirs.read_text() == "1"
+
+
 def test_a_bad_record_is_reported_and_stops_no_other(spark, output):
     records = {"bad.pdf": {"x" * 600: None}, "empty.pdf": {}, "good.pdf": {"a": "1"}}
     export = export_records(records_frame(spark, records), output, RUN_DATE)

@@ -13,7 +13,7 @@ from sheetmill.operators import bronze
 from sheetmill.queries.bronze import bronze_rescue_malformed
 from sheetmill.sources.datasets import load
 from sheetmill.sources.folders import as_text
-from tests.building import file, frame
+from tests.building import add_file, file, frame
 from tests.comparing import bag
 
 SOUND = {
@@ -121,7 +121,20 @@ def salvage(path, text):
     return []
 
 
-def test_rescue_recovers_every_unescaped_file(spark, data_dir):
+@pytest.fixture
+def damaged_dir(spark, tmp_path):
+    files = [
+        file(f"{number}.{file_format}", text)
+        for file_format in SOUND
+        for number, text in enumerate(["", '"\n', '""\n""\n', *damaged_texts(file_format, 500)])
+    ]
+    add_file(tmp_path / "flat_files.parquet", files, "flat_files")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("tables", ["damaged_dir", "data_dir"])
+def test_rescue_recovers_every_unescaped_file(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     expected = {
         (path, position, *pair): 1
         for path, text in load(spark, data_dir, "flat_files").select("path", "content").collect()

@@ -4,7 +4,7 @@ import random
 
 from sheetmill.operators.components import connected_components
 from sheetmill.operators.labels import field_label_mapping
-from tests.building import frame, sheet
+from tests.building import file, frame, sheet
 
 # Three made-up templates, with their words for the same six fields.
 TEMPLATES = [
@@ -35,6 +35,7 @@ def test_mapping_learns_wordings_and_keeps_lookalikes_apart(spark):
         if number < 3:
             fields["Ernployee ID" if number else "Employee lD"] = fields.pop("Employee ID")
         sheets.append(sheet(f"{number}.pdf", fields))
+    sheets += [file("null.pdf", None), file("cut off.pdf", '{"doc'), sheet("blank.pdf", {"": ""})]
 
     mapping = field_label_mapping(frame(spark, sheets, "parsed_documents")).collect()
     expected = {label: usual for labels in TEMPLATES for label, usual in zip(labels, TEMPLATES[0])}

@@ -10,7 +10,8 @@ from sheetmill.plans import medallion
 from sheetmill.plans.bronze import enforce_rules, rescue_files
 from sheetmill.plans.gold import build_monthly, read_week
 from sheetmill.plans.silver import build_silver, merge_corrections
-from sheetmill.sources import filesystem, layouts, tables
+from sheetmill.sources import filesystem, layouts
+from sheetmill.sources.tables import Table
 from tests.building import RUN_TIME, Stopped, at, file, frame, line, sheet, stop
 from tests.comparing import assert_same_rows, bag
 
@@ -89,16 +90,26 @@ def test_a_merge_equals_a_rebuild_and_leaves_other_months_alone(posted, correcti
 
     assert merge_corrections(corrections, posted) == []
     assert data_files(posted) == after
-    assert list(Path(posted.location, "staging").iterdir()) == []
+    assert list(Path(posted.location).glob("staging/*/*")) == []
+
+
+def publish_and_stop(table, *arguments, take_over=Table.take_over):
+    take_over(table, *arguments)
+    raise Stopped
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"),
-    [(filesystem, "create_text"), (filesystem, "move_files"), (tables, "write_nothing")],
+    "crash",
+    [
+        (filesystem, "create_text", stop),
+        (filesystem, "move_files", stop),
+        (Table, "take_over", publish_and_stop),
+    ],
+    ids=["before publishing", "while publishing", "after publishing"],
 )
-def test_a_restart_completes_a_stopped_merge(posted, corrections, monkeypatch, owner, step):
+def test_a_restart_completes_a_stopped_merge(posted, corrections, monkeypatch, crash):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(owner, step, stop)
+        patch.setattr(*crash)
         merge_corrections(corrections, posted)
     assert len(bag(posted.table(layouts.SILVER_LINES).read(), *layouts.LINE_KEY)) >= 6
     merge_corrections(corrections, posted)

@@ -6,9 +6,7 @@ from importlib import import_module
 import pytest
 
 from sheetmill.commands import QUERIES
-from tests.building import add_file
 from tests.comparing import assert_matches_sql
-from tests.odd_rows import ODD_ROWS
 
 STATEMENTS = {
     name: sql
@@ -18,11 +16,10 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def with_odd_rows(spark, data_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("tables")
-    for name, rows in ODD_ROWS.items():
-        add_file(folder / f"{name}.parquet", rows, name)
-        shutil.copyfile(f"{data_dir}/{name}.parquet", folder / f"{name}.parquet" / "given.parquet")
+def with_odd_rows(data_dir, odd_dir, tmp_path_factory):
+    folder = shutil.copytree(odd_dir, tmp_path_factory.mktemp("both") / "tables")
+    for table in folder.iterdir():
+        shutil.copyfile(f"{data_dir}/{table.name}", table / "given.parquet")
     return str(folder)
 
 

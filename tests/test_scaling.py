@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,8 +18,10 @@ from sheetmill.operators import (
     silver,
     wide,
 )
-from sheetmill.operators.frames import join_lookup
+from sheetmill.operators.frames import join_lookup, sized_for_join
 from sheetmill.operators.history import line_history
+from sheetmill.operators.naming import assign_outputs
+from sheetmill.plans.gold import build_weekly, read_week
 from sheetmill.sources import scratch
 from sheetmill.sources.datasets import load
 from tests.building import RUN_TIME, frame, line
@@ -68,10 +71,12 @@ def test_lines_are_reduced_before_their_only_shuffle(spark, tiny_dir):
     assert "partial_sum" in before_shuffle
 
 
-def test_generated_methods_stay_small_enough_to_be_compiled(spark, tiny_dir):
+@pytest.mark.parametrize("spread", [False, True])
+def test_generated_methods_stay_small_enough_to_be_compiled(spark, tiny_dir, spread):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    lines, rules = (load(session, tiny_dir, name) for name in ("bronze_lines", "quality_rules"))
+    lines = load(session, tiny_dir, "bronze_lines", spread)
+    rules = load(session, tiny_dir, "quality_rules")
     declared = expectations.declared_expectations(rules, lines.columns)
     checked = expectations.with_failed_rules(lines, declared)
     for rows in (
@@ -85,6 +90,22 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, tiny_dir):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_one_week_is_read_from_its_own_part_of_the_table(spark, tiny_dir, warehouse):
+    build_weekly(load(spark, tiny_dir, "posted_hours"), warehouse)
+    plan = plan_of(read_week(warehouse, date(2024, 12, 31)))
+    assert re.search(r"PartitionFilters: \[[^\]]*array_contains\(\[2025\]", plan)
+    assert "EqualTo(week_start,2024-12-30)" in plan
+
+
+def test_formats_and_first_values_do_not_depend_on_partitioning(spark, tiny_dir):
+    documents = load(spark, tiny_dir, "parsed_documents")
+    in_one, in_many = (
+        assign_outputs(extraction.wide_records(documents.repartition(count)), RUN_TIME.date())
+        for count in (1, 17)
+    )
+    assert_same_rows(in_many, in_one)
+
+
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -96,6 +117,13 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark):
     assert len(totals.collect()) == 9000 and "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHash"), (100, "SortMerge")])
+def test_keys_are_broadcast_only_up_to_a_measured_size(spark, tiny_dir, max_bytes, join):
+    files = load(spark, tiny_dir, "pdf_files")
+    keys = sized_for_join(files.select("path"), "path", max_bytes)
+    assert f"{join}Join" in plan_of(join_lookup(files, keys, ["path"], "inner"))
+
+
 def test_hot_lines_get_the_same_history_slot_by_slot(spark):
     chance = random.Random(4)
     deliveries = [

@@ -123,9 +123,11 @@ def test_files_are_loaded_once_however_old(spark, warehouse, tmp_path):
     os.utime(folder / "old.csv", (1e9, 1e9))
     (folder / "cut off.xml").write_text("<timesheet>")
     run()
+    stored_files = set(Path(warehouse.location).rglob("*.parquet"))
     forget_last_commit(warehouse)
     run()
     run()
+    assert set(Path(warehouse.location).rglob("*.parquet")) == stored_files
     loaded = bronze.field_values(warehouse.table(layouts.BRONZE_FILES).read())
     assert bag(loaded, "path", "value") == {
         (f"file:{folder}/new 100%.json", "North"): 1,
