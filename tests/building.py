@@ -40,9 +40,11 @@ def frame(spark, rows, schema):
 
 
 def add_file(folder, rows, schema):
-    """Add one Parquet file to the table in a folder."""
+    """Add one Parquet file to the table in a folder. Streams see it only once it is complete."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, schema), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def apply(spark, function, texts):

@@ -7,7 +7,7 @@ import pytest
 
 from sheetmill import cli
 from sheetmill.sources import layouts
-from tests.building import add_file, line, page, pdf
+from tests.building import add_file, file, line, page, pdf
 from tests.comparing import bag
 
 
@@ -78,6 +78,13 @@ def test_one_stream_can_follow_the_ledger_of_another(run, uploads, warehouse, ou
     assert bag(latency, "on_time") == {(True,): 5, (False,): 1}
 
 
+def test_a_table_of_flat_files_is_watched_like_a_folder(run, warehouse, tmp_path):
+    files = tmp_path / "files.parquet"
+    add_file(files, [file("a.json", '{"Site": "North"}'), file("notes.txt", "")], "flat_files")
+    run("watch-files", flat_files=files, warehouse=warehouse.location)
+    assert bag(warehouse.table(layouts.BRONZE_FILES).read(), "path") == {("a.json",): 1}
+
+
 def test_day_lines_are_refreshed_merged_and_shown(spark, run, warehouse, tmp_path):
     add_file(tmp_path / "first", [line("a", 1), line("a", 2)], "bronze_lines")
     add_file(tmp_path / "second", [line("a", 2, 1, hours="1")], "bronze_lines")

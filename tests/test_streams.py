@@ -13,7 +13,7 @@ from sheetmill.sources.datasets import load, load_stream
 from sheetmill.streaming.files import convert_arriving_documents, load_arriving_files
 from sheetmill.streaming.ledger import keep_ledger_state, track_conversion_latency
 from sheetmill.streaming.lines import keep_silver_current
-from tests.building import add_file, frame, line
+from tests.building import add_file, at, entry, file, frame, line
 from tests.comparing import assert_same_rows, bag
 
 
@@ -96,6 +96,50 @@ def test_uploads_and_successes_meet_whichever_comes_first(spark, warehouse, tiny
     assert_same_rows(warehouse.table(layouts.CONVERSION_LATENCY).read(), expected)
 
 
+def test_the_deadline_reaches_across_the_end_of_a_month(spark, warehouse, tmp_path):
+    def start():
+        names = ("pdf_files", "processing_ledger")
+        streams = (load_stream(spark, str(tmp_path), name) for name in names)
+        return track_conversion_latency(*streams, warehouse)
+
+    july_31 = 17 * 24
+    uploads = [file(f"{name}.pdf", b"", july_31) for name in "abc"]
+    waits = [("b", 48), ("a", 48), ("c", 48.001), ("b", 49)]
+    entries = [entry(f"{name}.pdf", "Y", july_31 + hours) for name, hours in waits]
+    run_in_two_deliveries(start, warehouse, tmp_path, pdf_files=uploads, processing_ledger=entries)
+    assert bag(warehouse.table(layouts.CONVERSION_LATENCY).read(), "path", "converted_at") == {
+        ("a.pdf", at(july_31 + 48)): 1,
+        ("b.pdf", at(july_31 + 48)): 1,
+        ("c.pdf", None): 1,
+    }
+
+
+def test_running_streams_of_different_tables_share_a_warehouse(spark, warehouse, tmp_path):
+    def deliver(number):
+        lines = [line("corrected", 1, number, hours=str(number)), line("growing", number)]
+        add_file(tmp_path / "bronze_lines.parquet", lines, "bronze_lines")
+        entries = [entry("a.pdf", "NY"[number], number * 1000)]
+        add_file(tmp_path / "processing_ledger.parquet", entries, "processing_ledger")
+
+    deliver(0)
+    arrivals = partial(load_stream, spark, str(tmp_path))
+    streams = [
+        keep_silver_current(arrivals("bronze_lines"), warehouse, True, "1 second"),
+        keep_ledger_state(arrivals("processing_ledger"), warehouse, "1 second"),
+    ]
+    try:
+        streams[1].processAllAvailable()
+        deliver(1)
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert bag(warehouse.table(layouts.GOLD_YEARLY).read(), "hours", "n_lines") == {(17, 3): 1}
+    state = warehouse.table(layouts.LEDGER_STATE).read()
+    assert bag(state, "is_processed", "n_rows") == {("Y", 2): 1}
+
+
 def test_documents_are_converted_and_logged_once(spark, warehouse, output, tiny_dir, tmp_path):
     def start():
         arrivals = load_stream(spark, str(tmp_path), "parsed_documents")
