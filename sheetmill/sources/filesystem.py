@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark's listings show it: absolute and with a scheme, but not URL-encoded."""
+    system, target = resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and working folder that Spark would supply."""
     system, target = resolve(spark, path)
