@@ -3,15 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.llm.corpus import load
+from sheetmill.llm.corpus import Holdout, load
+from sheetmill.llm.embedding_dedup import embedding_groups
 from sheetmill.llm.exact_dedup import DigestIndex
+from sheetmill.llm.language_model import LanguageModel
 from sheetmill.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from sheetmill.llm.merge_dropout import PieceCodec
+from sheetmill.llm.packing import place_pieces, token_pieces
+from sheetmill.llm.quality import QualityModel, fit_quality
 from sheetmill.llm.simhash import simhash_groups
+from sheetmill.llm.tokenizing import vocabulary_file
+from sheetmill.llm.toxicity import ToxicityModel, fit_toxicity
 from sheetmill.sources.scratch import materialize, new_folder
 
+MIN_COSINE = 0.93
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 BOILERPLATE_DOCUMENTS = 10
+MIN_QUALITY = 0.3
+TOXIC_FROM = 0.7
+MERGE_DROPOUT = 0.1
+WINDOW = 4096
+END_ID = 2
+
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
+QUALITY_HOLDOUT = Holdout(folds=5, remainder=0)
+TOXICITY_HOLDOUT = Holdout(folds=3, remainder=1)
+LANGUAGE_HOLDOUT = Holdout(folds=5, remainder=1)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates under its label, and which of them is kept."""
+    return embedding_groups(load(spark, data_dir, "embeddings"), MIN_COSINE)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +52,27 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, by the votes of labelled neighbours."""
+    score = quality_model(spark, data_dir).score(spark).alias("score")
+    scored = load(spark, data_dir, "documents").select("doc_id", QUALITY_HOLDOUT.held_out, score)
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, with the terms and examples that say so."""
+    verdict = toxicity_model(spark, data_dir).verdict(spark).alias("verdict")
+    judged = load(spark, data_dir, "documents").select("doc_id", verdict)
+    return judged.select(
+        "doc_id",
+        TOXICITY_HOLDOUT.held_out,
+        "verdict.score",
+        (F.col("verdict.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "verdict.terms",
+        "verdict.neighbours",
+    )
+
+
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text").fillna({"text": ""})
@@ -37,3 +83,59 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests.join(bitmaps.select("doc_id", "n_dropped"), "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"), "kept_sha256"
     )
+
+
+def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids under merge dropout, and whether they decode to its text."""
+    codec = PieceCodec(spark, vocabulary_file(PIECE_MODEL))
+    documents = load(spark, data_dir, "documents")
+    encoded = documents.select(
+        "doc_id", "text", codec.encode("text", "doc_id", MERGE_DROPOUT).alias("ids")
+    )
+    return encoded.withColumn("decoded", codec.decode("ids")).select(
+        "doc_id",
+        F.array_size("ids").cast("bigint").alias("n_tokens"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of the corpus, and under its counts alone."""
+    documents = load(spark, data_dir, "documents")
+    model = LanguageModel.fit(LANGUAGE_HOLDOUT.training(documents))
+    return model.score(documents).select(
+        "doc_id",
+        LANGUAGE_HOLDOUT.held_out,
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = checksummed_pieces(load(spark, data_dir, "documents"))
+    return place_pieces(pieces.drop("ids"), WINDOW)
+
+
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token pieces under the production tokenizer, with ``ids_crc32``."""
+    pieces = token_pieces(documents, vocabulary_file(PACKING_TOKENIZER), END_ID, WINDOW)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of a data folder's labels that aren't held out."""
+    labels = QUALITY_HOLDOUT.training(load(spark, data_dir, "labels"))
+    return fit_quality(load(spark, data_dir, "documents"), labels)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a data folder's labels that aren't held out."""
+    labels = TOXICITY_HOLDOUT.training(load(spark, data_dir, "labels"))
+    return fit_toxicity(load(spark, data_dir, "documents"), labels)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from sheetmill.llm.ragged import offsets_of
+from sheetmill.llm.ragged import as_lists, offsets_of
 
 # With this seed a string has the same hash here as under Spark's xxhash64.
 HASH_SEED = 42
@@ -31,6 +31,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(values.filter(filled), np.diff(offsets_of(filled)[offsets_of(sizes)]))
 
 
+def utf8_bytes(strings: pa.Array) -> np.ndarray:
+    """The bytes of all strings one after the other. None of them may be null."""
+    joined = pc.binary_join(as_lists(strings.cast(pa.binary()), [len(strings)]), pa.scalar(b""))
+    return np.frombuffer(joined[0].as_buffer(), np.uint8)
+
+
 def factorize(strings: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each string's position among the distinct strings, and those, to work on each only once."""
     encoded = pc.dictionary_encode(strings)
