@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.bin_slack import Pattern, plan_windows
 from sheetmill.llm.ragged import owners_of, spans
-from sheetmill.llm.tasks import share, sliced
+from sheetmill.llm.tasks import SLICE_SIZE, share, sliced
 from sheetmill.llm.tokenizing import ID_TYPE, IdEncoder
 from sheetmill.operators.frames import collect_bounded
 from sheetmill.sources.scratch import materialize
@@ -94,7 +94,8 @@ def _pieces(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int, window: int
 ) -> Iterator[pa.RecordBatch]:
     end, step = np.array(end_id, ID_TYPE).tobytes(), window * ID_TYPE.itemsize
-    for batch in sliced(batches):
+    # A larger slice has fewer distinct words for its size.
+    for batch in sliced(batches, 4 * SLICE_SIZE):
         encoded = [ids + end for ids in encoder.value.encode(batch["text"])]
         tokens = np.array([len(ids) // ID_TYPE.itemsize for ids in encoded])
         counts = -(-tokens // window)

@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import struct
 from functools import cached_property
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from sheetmill.llm.ragged import as_lists
 from sheetmill.llm.words import factorize, split_words
@@ -17,7 +20,6 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_LENGTH = 32
-_WORDS_PER_CALL = 4096
 # Steps that treat a word alike wherever it stands in a text.
 _CONTEXT_FREE_STEPS = {"NFC", "NFD", "Lowercase", "StripAccents", "Digits", "Punctuation"}
 _WHITE_SPACE_SPLITTERS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
@@ -29,6 +31,8 @@ _KEEP_WORD_PARTS = {
     "behavior": "Removed",
     "invert": True,
 }
+# That splitter takes Latin-1 letters as one part, and a sentence mark after them as another.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -41,7 +45,9 @@ class IdEncoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self.by_word = _ignores_white_space(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self.by_word = _ignores_white_space(definition)
+        self._knows_plain_words = self.by_word and _keeps_plain_words_whole(definition)
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -55,20 +61,39 @@ class IdEncoder:
 
     def _encode_words(self, words: np.ndarray) -> list[bytes]:
         encoded = list(map(self._remembered.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[first : first + _WORDS_PER_CALL]
-            fresh = words[indexes].tolist()
-            for index, word, ids in zip(indexes, fresh, self._encode_whole(fresh)):
-                encoded[index] = ids
-                # Frequent words come early, so a memory that fills up once holds most of them.
-                if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
-                    self._remembered[word] = ids
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            encoded[index] = self._encode_word(words[index])
         return encoded
 
+    def _encode_word(self, word: str) -> bytes:
+        if (ids := self._remembered.get(word)) is not None:
+            return ids
+        if not (plain := self._knows_plain_words and _PLAIN_WORD.fullmatch(word)):
+            ids = self._encode_whole([word])[0]
+        elif (letters := plain[1].lower()) != word:
+            return self._encode_word(letters) + self._encode_word(plain[2])
+        else:
+            # Going straight to the model spares the steps that take most of a word's time.
+            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        # Frequent words come early, so a memory that fills up once holds most of them.
+        if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+            self._remembered[word] = ids
+        return ids
+
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [_packed(encoding.ids) for encoding in encodings]
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the model spells each letter of a plain word."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        return {ord(letter): split(letter)[0][0] for letter in letters}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -80,18 +105,35 @@ class IdEncoder:
         return tokenizer
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _steps(part: dict | None, members: str) -> list[dict]:
+    return part.get(members, [part]) if part else []
+
+
+def _keeps_plain_words_whole(definition: dict) -> bool:
+    """Whether a plain word's letters reach the model as one part, in lower case."""
+    splitter, *later = _steps(definition["pre_tokenizer"], "pretokenizers")
+    normalizers = {step["type"] for step in _steps(definition["normalizer"], "normalizers")}
+    return (
+        normalizers - {"NFC", "Replace"} == {"Lowercase"}
+        and splitter == _KEEP_WORD_PARTS
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
+        and all(added["content"][0] in "<[" for added in definition["added_tokens"])
+    )
+
+
 def _ignores_white_space(definition: dict) -> bool:
     """Whether the definition shows that a text's ids are those of its words one after the other."""
 
-    def steps(part: dict | None, members: str) -> list[dict]:
-        return part.get(members, [part]) if part else []
-
     def context_free(step: dict) -> bool:
         return step["type"] in _CONTEXT_FREE_STEPS or step == _COLLAPSE_WHITE_SPACE
 
-    splitter, *later = steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    splitter, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
     return (
-        all(map(context_free, steps(definition["normalizer"], "normalizers")))
+        all(map(context_free, _steps(definition["normalizer"], "normalizers")))
         and (splitter["type"] in _WHITE_SPACE_SPLITTERS or splitter == _KEEP_WORD_PARTS)
         and all(context_free(step) or step["type"] == "ByteLevel" for step in later)
         and all(added["content"].split() == [added["content"]] for added in definition["added_tokens"])

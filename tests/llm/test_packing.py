@@ -44,6 +44,12 @@ def test_encoding_word_by_word_changes_nothing(encoders, texts):
     assert list(map(unpack, encoded)) == plain_ids(tokenizer, [*texts, *ODD_TEXTS])
 
 
+def test_words_of_every_latin_letter_and_sentence_mark(encoders):
+    encoder, tokenizer = encoders
+    texts = [f"{c} a{c}, {c}B. {c}{c}? word{c} word{c}." for c in map(chr, range(0x180))]
+    assert list(map(unpack, encoder.encode(pa.array(texts)))) == plain_ids(tokenizer, texts)
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(0, 6), max_size=5), st.integers(0, 80))
 def test_the_fill_is_the_best_subset_and_the_plan_uses_every_piece(counts, room):
