@@ -59,7 +59,7 @@ def keep_bitmaps(documents: DataFrame, min_documents: int = 2, keep_first: bool
     # Repeated rows give a place several times, and only one of these is marked as the first.
     places = frequent.groupBy(*_PLACE).agg(F.bool_or("first").alias("first"))
     dropped = places.where(~F.col("first")) if keep_first else frequent
-    return (
+    return materialize(
         dropped.groupBy("doc_id", "text_hash")
         .agg(F.collect_set("position").alias("positions"))
         .select(

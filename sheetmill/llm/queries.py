@@ -14,7 +14,7 @@ from sheetmill.llm.quality import QualityModel, fit_quality
 from sheetmill.llm.simhash import simhash_groups
 from sheetmill.llm.tokenizing import vocabulary_file
 from sheetmill.llm.toxicity import ToxicityModel, fit_toxicity
-from sheetmill.sources.scratch import materialize, new_folder
+from sheetmill.sources.scratch import new_folder
 
 MIN_COSINE = 0.93
 SHINGLE_WORDS = 3
@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text").fillna({"text": ""})
-    bitmaps = materialize(keep_bitmaps(documents, BOILERPLATE_DOCUMENTS, keep_first=False))
+    bitmaps = keep_bitmaps(documents, BOILERPLATE_DOCUMENTS, keep_first=False)
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     cleaned = apply_bitmaps(documents.withColumn("n_lines", (breaks + 1).cast("bigint")), bitmaps)
     digests = cleaned.select("doc_id", "n_lines", F.sha2("text", 256).alias("kept_sha256"))
