@@ -3,22 +3,26 @@
 All expectations are judged in one pass over the rows, however many there are.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sheetmill.functions.arrays import names_where, text_array
-from sheetmill.functions.text import is_filled, trimmed
+from sheetmill.functions.arrays import bind, names_where
+from sheetmill.functions.text import trimmed_or_null
 from sheetmill.functions.values import read_number
-from sheetmill.operators.frames import collect_bounded
+from sheetmill.operators.frames import computed_once
 from sheetmill.sources.layouts import SILVER_RULE_METRICS
 
 WARN, DROP, FAIL = "warn", "drop", "fail"
 
-# Each rule becomes part of the query plan, so a rules table can't be of any size.
-MAX_RULES = 1000
+_RULES_TYPE = (
+    "array<struct<rule_name:string,on_failure:string,min_value:double,max_value:double,"
+    "allowed:array<string>>>"
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,16 +34,21 @@ class Expectation:
     on_failure: str = DROP
 
 
-def broken_rules(expectations: Iterable[Expectation], on_failure: str) -> Column:
-    """The sorted names of the expectations with this consequence that a row breaks."""
-    return names_where(
-        {e.name: _is_broken(e.condition) for e in expectations if e.on_failure == on_failure}
-    )
+def broken_rules(expectations: Iterable[Expectation]) -> Column:
+    """The sorted names of the expectations that a row breaks."""
+    return names_where({e.name: ~e.condition.eqNullSafe(True) for e in expectations})
 
 
 def with_failed_rules(rows: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
     """Add ``failed_rules``, the reasons for which a row must be dropped."""
-    return rows.withColumn("failed_rules", broken_rules(expectations, DROP))
+    dropping = (e for e in expectations if e.on_failure == DROP)
+    return rows.withColumn("failed_rules", broken_rules(dropping))
+
+
+def with_warnings(rows: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
+    """Add ``warnings``, the broken expectations for which a row isn't dropped."""
+    others = (e for e in expectations if e.on_failure != DROP)
+    return rows.withColumn("warnings", broken_rules(others))
 
 
 def is_kept() -> Column:
@@ -47,90 +56,89 @@ def is_kept() -> Column:
     return F.size("failed_rules") == 0
 
 
-def failure_counts(checked: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
-    """Per expectation, how many rows of :func:`with_failed_rules` break it, and how many of those
-    are kept all the same."""
-    broken = (_is_broken(e.condition).alias(f"broken_{n}") for n, e in enumerate(expectations))
-    verdicts = checked.select(is_kept().alias("kept"), *broken)
-    counts = (
-        F.struct(
-            F.lit(expectation.name).alias("rule_name"),
-            F.lit(expectation.on_failure).alias("on_failure"),
-            F.expr("count(*) AS n_checked"),
-            F.expr(f"count_if(broken_{n}) AS n_failed"),
-            F.expr(f"count_if(broken_{n} AND kept) AS n_failed_kept"),
-        )
-        for n, expectation in enumerate(expectations)
-    )
-    per_rule = F.array(*counts).cast(f"array<struct<{SILVER_RULE_METRICS.columns}>>")
-    return verdicts.agg(per_rule.alias("counts")).select(F.inline("counts"))
+def failure_counts(judged: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+    """Per expectation, how many rows break it and how many of those are kept all the same.
+
+    It reads nothing but the rows' ``failed_rules`` and ``warnings``.
+    """
+
+    def counts(expectation: Expectation) -> Column:
+        listed_in = "failed_rules" if expectation.on_failure == DROP else "warnings"
+        is_broken = F.array_contains(listed_in, expectation.name)
+        tallies = F.count("*"), F.count_if(is_broken), F.count_if(is_broken & is_kept())
+        return F.struct(F.lit(expectation.name), F.lit(expectation.on_failure), *tallies)
+
+    per_rule = F.array(*map(counts, expectations))
+    typed = per_rule.cast(f"array<struct<{SILVER_RULE_METRICS.columns}>>")
+    return judged.agg(typed.alias("counts")).select(F.inline("counts"))
 
 
-def declared_expectations(rules: DataFrame, columns: Sequence[str]) -> list[Expectation]:
-    """Turn a rules table into expectations on the given text columns.
+def judge_by_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``failed_rules`` and ``warnings`` under a table of rules on the given text columns.
 
-    A rule of an unknown kind, or on another column, is invalid and gives none.
+    The rules of one kind on one column are judged together, as data and not as code. So the plan
+    has the same size for any number of rules, and each group prepares its value only once.
     """
-    expectations = []
-    for rule in collect_bounded(rules, MAX_RULES, "quality rules"):
-        if rule.column_name in columns and rule.check_kind in _CHECKS:
-            condition = _compiled_apart(_CHECKS[rule.check_kind](F.col(rule.column_name), rule))
-            expectations.append(Expectation(rule.rule_name, condition, rule.on_failure))
-    return expectations
-
-
-def rule_outcomes(
-    rules: DataFrame, checked: DataFrame, expectations: Sequence[Expectation]
-) -> DataFrame:
-    """Each declared rule's failures and outcome: ``passed``, its consequence, or ``invalid``."""
-    names = rules.select("rule_name")
-    counts = names.join(failure_counts(checked, expectations), "rule_name", "left")
-    outcome = (
-        F.when(F.isnull("n_failed"), "invalid")
-        .when(F.col("n_failed") == 0, "passed")
-        .otherwise(F.col("on_failure"))
-    )
-    return counts.select("rule_name", "n_failed", outcome.alias("outcome"))
+    groups = defaultdict(list)
+    for rule in rules.where(_is_valid(columns)).collect():
+        groups[rule.column_name, rule.check_kind].append(rule)
+    broken = (_broken_among(members, *group) for group, members in groups.items())
+    none = F.array().cast(_RULES_TYPE)
+    judged = computed_once(rows, [F.struct("*").alias("row")], broken=F.concat(none, *broken))
 
+    def names(dropping: bool) -> Column:
+        chosen = F.filter("broken", lambda rule: rule["on_failure"].eqNullSafe(DROP) == dropping)
+        return F.sort_array(chosen["rule_name"])
 
-def _is_broken(condition: Column) -> Column:
-    return ~condition.eqNullSafe(True)
+    return judged.select("row.*", names(True).alias("failed_rules"), names(False).alias("warnings"))
 
 
-def _compiled_apart(condition: Column) -> Column:
-    """The same condition, with a lambda beside it that keeps it out of whole-stage code.
+def rule_outcomes(rules: DataFrame, judged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each rule's failures among the rows of :func:`judge_by_rules`, and its outcome.
 
-    There all rules would share one method, which the JVM doesn't compile beyond 8,000 bytes.
-    Outside it Spark generates many small methods, which is several times faster for a dozen rules.
+    That is ``passed``, the rule's consequence, or ``invalid`` for an unknown kind or column.
     """
-    return condition & F.forall(F.array(), F.isnull)
-
+    broken = F.explode(F.concat("failed_rules", "warnings")).alias("rule_name")
+    counts = judged.select(broken).groupBy("rule_name").count()
+    n_failed = F.when(_is_valid(columns), F.coalesce("count", F.lit(0)))
+    outcome = (
+        F.when(n_failed.isNull(), "invalid")
+        .when(n_failed == 0, "passed")
+        .otherwise(F.col("on_failure"))
+    )
+    return rules.join(counts, "rule_name", "left").select(
+        "rule_name", n_failed.alias("n_failed"), outcome.alias("outcome")
+    )
 
-def _within(number: Column, low: float | None, high: float | None) -> Column:
-    value = number.cast("double")
-    if low is None:
-        return value.isNotNull() if high is None else value <= high
-    return value >= low if high is None else value.between(low, high)
 
+def _is_valid(columns: Sequence[str]) -> Column:
+    return F.col("column_name").isin(list(columns)) & F.col("check_kind").isin(list(_CHECKS))
 
-def _present(text: Column, _rule: Row) -> Column:
-    return is_filled(text)
 
+def _broken_among(rules: Sequence[Row], column: str, kind: str) -> Column:
+    """A blank value breaks every rule that asks for presence, and no other."""
+    listed = F.from_json(F.lit(json.dumps([rule.asDict() for rule in rules])), _RULES_TYPE)
+    measure, passes = _CHECKS[kind]
 
-def _between(text: Column, rule: Row) -> Column:
-    return ~is_filled(text) | _within(read_number(text), rule.min_value, rule.max_value)
+    def broken_by(value: Column) -> Column:
+        return F.filter(listed, lambda rule: ~passes(value, rule).eqNullSafe(True))
 
+    def broken(text: Column) -> Column:
+        if_blank = listed if kind == "present" else F.array()
+        return F.when(text.isNull(), if_blank).otherwise(bind(measure(text), broken_by))
 
-def _one_of(text: Column, rule: Row) -> Column:
-    allowed = text_array(value for value in rule.allowed or () if value is not None)
-    return ~is_filled(text) | F.array_contains(allowed, trimmed(text))
+    return bind(trimmed_or_null(F.col(column)), broken)
 
 
-def _max_length(text: Column, rule: Row) -> Column:
-    # Bytes are counted at no cost, and a text never has more characters than bytes.
-    short_as_it_is = _within(F.octet_length(text), None, rule.max_value)
-    short_if_trimmed = _within(F.length(trimmed(text)), None, rule.max_value)
-    return short_as_it_is | ~is_filled(text) | short_if_trimmed
+def _is_between(number: Column, rule: Column) -> Column:
+    low, high = (F.coalesce(rule[bound], number) for bound in ("min_value", "max_value"))
+    return number.between(low, high)
 
 
-_CHECKS = {"present": _present, "between": _between, "one_of": _one_of, "max_length": _max_length}
+# For each kind of rule: what it measures of a trimmed text, and whether that passes a rule.
+_CHECKS = {
+    "present": (F.isnotnull, lambda is_there, _: is_there),
+    "between": (lambda text: read_number(text).cast("double"), _is_between),
+    "one_of": (lambda text: text, lambda text, rule: F.array_contains(rule["allowed"], text)),
+    "max_length": (F.length, lambda length, rule: length <= F.coalesce(rule["max_value"], length)),
+}

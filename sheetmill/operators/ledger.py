@@ -71,12 +71,17 @@ def validated(entries: DataFrame) -> DataFrame:
 
 
 def current_entries(ledger: DataFrame) -> DataFrame:
-    """Each name's latest entry, and its number of entries as ``n_rows``. Works on streams too.
+    """Each name's latest entry, and its number of entries as ``n_rows``.
 
     At the same instant a success beats a failure; the other columns settle what ties remain.
     """
+    return combined_entries(ledger.withColumn("n_rows", F.lit(1)))
+
+
+def combined_entries(parts: DataFrame) -> DataFrame:
+    """The :func:`current_entries` of a ledger, from those of its parts."""
     latest = F.max(F.struct(TIME, *OUTCOME_COLUMNS))
-    per_name = ledger.groupBy(NAME).agg(latest.alias("latest"), F.count("*").alias("n_rows"))
+    per_name = parts.groupBy(NAME).agg(latest.alias("latest"), F.sum("n_rows").alias("n_rows"))
     return per_name.select(NAME, "latest.*", "n_rows").select(*COLUMNS, "n_rows")
 
 

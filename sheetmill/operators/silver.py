@@ -17,6 +17,7 @@ from sheetmill.operators.expectations import (
     failure_counts,
     is_kept,
     with_failed_rules,
+    with_warnings,
 )
 from sheetmill.operators.frames import as_doubles, join_lookup
 from sheetmill.sources.layouts import LINE_KEY
@@ -103,10 +104,15 @@ def latest_checked_lines(bronze: DataFrame) -> DataFrame:
     return ranked.where(F.col("recency") == 1).drop("recency")
 
 
+def judged_lines(checked: DataFrame) -> DataFrame:
+    """Checked lines as silver stores them, and their ``raw``, ``failed_rules`` and ``warnings``."""
+    judged = with_warnings(checked, line_expectations()).drop("unparsed")
+    return judged.withColumns({name: or_unknown(F.col(name)) for name in ("hours", "rate")})
+
+
 def clean_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that pass, with unknown hours and rates set to -1."""
-    passed = checked.where(is_kept()).select(*DELIVERY_KEY, *VALUE_COLUMNS)
-    return passed.withColumns({name: or_unknown(F.col(name)) for name in ("hours", "rate")})
+    return judged_lines(checked).where(is_kept()).select(*DELIVERY_KEY, *VALUE_COLUMNS)
 
 
 def error_lines(checked: DataFrame) -> DataFrame:
@@ -114,9 +120,9 @@ def error_lines(checked: DataFrame) -> DataFrame:
     return checked.where(~is_kept()).select(*DELIVERY_KEY, "raw.*", "failed_rules")
 
 
-def rule_metrics(checked: DataFrame) -> DataFrame:
-    """The failures per expectation among checked lines."""
-    return failure_counts(checked, line_expectations())
+def rule_metrics(judged: DataFrame) -> DataFrame:
+    """The failures per expectation among :func:`judged_lines`."""
+    return failure_counts(judged, line_expectations())
 
 
 def line_destinations(silver: DataFrame, errors: DataFrame) -> DataFrame:

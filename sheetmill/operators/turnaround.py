@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.calendar import time_slot, utc_date
+from sheetmill.functions.calendar import utc_date
 from sheetmill.functions.filenames import file_name
 from sheetmill.operators.extraction import pdfs_only
 from sheetmill.operators.frames import join_lookup, union_all
@@ -13,7 +13,8 @@ from sheetmill.operators.ledger import NAME, TIME, succeeded
 
 DEADLINE = timedelta(hours=48)
 
-_SLOT_SECONDS = 3600
+# Nested stretches of time in microseconds. None has more than 100,000 of the next smaller one.
+_SLOTS = {"hour": 3_600_000_000, "tick": 100_000}
 
 
 def pdf_uploads(files: DataFrame) -> DataFrame:
@@ -34,30 +35,35 @@ def next_successes(uploads: DataFrame, successes: DataFrame) -> DataFrame:
 
     This is an as-of join. A name such as ``timesheet.pdf`` can have very many uploads and very many
     successes, so they are neither paired up nor put into one window. Rows of one instant are summed
-    up first, and each name's time is cut into hours. One window over its hours tells each hour the
-    first success after it, and one window inside each hour finds the nearest.
+    up first, and each name's time is cut into hours and those into ticks. A window over its hours
+    tells each hour the first success after it, a window over an hour's ticks does so for each tick,
+    and a window inside each tick finds the nearest. The clock thus bounds every window.
     """
     instant = F.coalesce("uploaded_at", "succeeded_at").alias("instant")
+    slots = {slot: F.expr(f"unix_micros(instant) div {length}") for slot, length in _SLOTS.items()}
     points = (
         union_all([uploads, successes])
         .groupBy("name", instant)
         .agg(F.count("uploaded_at").alias("n_uploads"), F.min("succeeded_at").alias("success"))
-        .withColumn("slot", time_slot("instant", _SLOT_SECONDS))
+        .withColumns(slots)
     )
-    slots = Window.partitionBy("name").orderBy(F.desc("slot"))
-    later_slots = slots.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        points.groupBy("name", "slot")
-        .agg(F.min("success").alias("first_success"), F.sum("n_uploads").alias("waiting"))
-        .withColumn("success", F.min("first_success").over(later_slots))
-        .where((F.col("waiting") > 0) & F.isnotnull("success"))
-        .select("name", "slot", F.col("success").alias("instant"), "success")
-    )
-    instants = Window.partitionBy("name", "slot").orderBy(F.desc("instant"))
+    # What a slot is told of later ones is a row without finer times, which sorts as its latest.
+    rows, within = points, ["name"]
+    for slot in _SLOTS:
+        latest_first = Window.partitionBy(*within).orderBy(F.desc_nulls_first(slot))
+        later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+        within = [*within, slot]
+        carried = (
+            rows.groupBy(*within)
+            .agg(F.min("success").alias("first_success"), F.sum("n_uploads").alias("waiting"))
+            .withColumn("success", F.min("first_success").over(later))
+            .where((F.col("waiting") > 0) & F.isnotnull("success"))
+        )
+        rows = union_all([points, carried.select(*within, "success")])
+    instants = Window.partitionBy(*within).orderBy(F.desc_nulls_first("instant"))
     from_then_on = instants.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        union_all([points, carried])
-        .withColumn("converted_at", F.min("success").over(from_then_on))
+        rows.withColumn("converted_at", F.min("success").over(from_then_on))
         .where(F.col("n_uploads") > 0)
         .select("name", F.col("instant").alias("uploaded_at"), "n_uploads", "converted_at")
     )

@@ -16,6 +16,7 @@ from sheetmill.operators.frames import sized_for_join, union_all
 from sheetmill.sources import layouts
 from sheetmill.sources.scratch import cached, materialized
 from sheetmill.sources.tables import Table, layout_of
+from sheetmill.sources.triage import triaged
 from sheetmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,23 +72,20 @@ class Enforcement:
 def enforce_rules(rows: DataFrame, rules: DataFrame, warehouse: Warehouse) -> Enforcement:
     """Check rows against a rules table, isolate those to drop and publish the others.
 
-    If a ``fail`` rule is broken, the last publication stays as it is.
+    The rows are read and judged once. If a ``fail`` rule is broken, the last publication stays.
     """
-    declared = expectations.declared_expectations(rules, bronze.text_columns(rows))
-    checked = expectations.with_failed_rules(rows, declared)
-    outcomes = warehouse.table(layouts.RULE_OUTCOMES)
-    errors = warehouse.table(layout_of("rule_errors", checked))
-    published = warehouse.table(layout_of("published_lines", rows))
-
-    def publish_unless_stopped() -> Table | None:
-        outcomes.replace(expectations.rule_outcomes(rules, checked, declared))
-        stoppers = outcomes.read().where(F.col("outcome") == expectations.FAIL).collect()
-        if stoppers:
+    columns, layout = bronze.text_columns(rows), layout_of("published_lines", rows)
+    judged = expectations.judge_by_rules(rows, rules, columns)
+    outcomes, published = warehouse.table(layouts.RULE_OUTCOMES), warehouse.table(layout)
+    errors = warehouse.table(layout_of("rule_errors", judged.drop("warnings")))
+    with triaged(judged, ~expectations.is_kept(), warehouse, layout) as stored:
+        run_together(
+            warehouse.spark,
+            partial(outcomes.replace, expectations.rule_outcomes(rules, stored.judged, columns)),
+            partial(errors.replace, stored.rejected),
+        )
+        if stoppers := outcomes.read().where(F.col("outcome") == expectations.FAIL).collect():
             log.error("publication stopped by %s", [rule.rule_name for rule in stoppers])
-            return None
-        published.replace(checked.where(expectations.is_kept()))
-        return published
-
-    write_errors = partial(errors.replace, checked.where(~expectations.is_kept()))
-    result, _ = run_together(warehouse.spark, publish_unless_stopped, write_errors)
-    return Enforcement(outcomes.read(), errors, result)
+            return Enforcement(outcomes.read(), errors, None)
+        published.replace_with(stored.accepted)
+    return Enforcement(outcomes.read(), errors, published)

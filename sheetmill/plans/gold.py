@@ -1,6 +1,7 @@
 """Jobs of the gold layer for day lines: full builds, and refreshes of the months that changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
@@ -15,6 +16,17 @@ from sheetmill.sources.tables import Layout, Table, among
 from sheetmill.sources.warehouse import Update, Warehouse
 
 
+@dataclass(frozen=True, eq=False)
+class Touched:
+    """The months that a change to silver touches, and a condition that all its employees meet.
+
+    Silver's files are sorted by employee, so a range of them lets the scan skip most row groups.
+    """
+
+    months: list[str]
+    employees: Column
+
+
 def build_weekly(lines: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the weekly table."""
     return warehouse.replace(GOLD_WEEKLY, weekly_totals(lines))
@@ -32,53 +44,61 @@ def build_yearly(monthly: DataFrame, warehouse: Warehouse) -> Table:
 
 def build_months_and_years(lines: DataFrame, warehouse: Warehouse) -> None:
     """Replace the monthly table, and then the yearly table from it."""
-    build_yearly(build_monthly(lines, warehouse).read(), warehouse)
+    with warehouse.rebuilding(GOLD_MONTHLY, GOLD_YEARLY):
+        build_yearly(build_monthly(lines, warehouse).read(), warehouse)
 
 
 def build_gold(lines: DataFrame, warehouse: Warehouse) -> None:
     """Replace the weekly, monthly and yearly tables."""
     builds = (build_weekly, build_months_and_years)
-    run_together(warehouse.spark, *(partial(build, lines, warehouse) for build in builds))
+    with warehouse.rebuilding(GOLD_WEEKLY, GOLD_MONTHLY, GOLD_YEARLY):
+        run_together(warehouse.spark, *(partial(build, lines, warehouse) for build in builds))
 
 
 def read_week(warehouse: Warehouse, day: date) -> DataFrame:
     """Every employee's hours in the week of ``day``, reading only that week's part of the table."""
-    year = warehouse.table(GOLD_WEEKLY).read([str(day.isocalendar().year)])
+    warehouse.require_whole(GOLD_WEEKLY)
+    table = warehouse.table(GOLD_WEEKLY)
+    year = table.read(table.is_in([str(day.isocalendar().year)]))
     return year.where(F.col("week_start") == F.lit(day - timedelta(days=day.weekday())))
 
 
-def refresh_gold(update: Update, months: Sequence[str], start: bool = False) -> None:
-    """Bring the gold tables that exist in line with the months that an update touches in silver.
+def refresh_gold(update: Update, touched: Touched, start: bool = False) -> None:
+    """Bring the gold tables that exist in line with what an update touches in silver.
 
     The monthly and yearly tables are kept together, and with ``start`` even if neither exists yet.
     """
     table, steps = update.warehouse.table, []
     if start or table(GOLD_MONTHLY).exists() or table(GOLD_YEARLY).exists():
-        steps.append(partial(_refresh_months_and_years, update, months))
-    if months and table(GOLD_WEEKLY).exists():
-        steps.append(partial(_refresh_weeks, update, months))
+        steps.append(partial(_refresh_months_and_years, update, touched))
+    if touched.months and table(GOLD_WEEKLY).exists():
+        steps.append(partial(_refresh_weeks, update, touched))
     run_together(update.warehouse.spark, *steps)
 
 
-def _refresh_months_and_years(update: Update, months: Sequence[str]) -> None:
-    def is_due(layout: Layout, period: Column, touched: Sequence[str]) -> Column:
-        return among(period, touched) if update.warehouse.table(layout).exists() else F.lit(True)
+def _refresh_months_and_years(update: Update, touched: Touched) -> None:
+    def refresh(
+        layout: Layout, totals: Callable, source: Layout, period: Column, periods: Sequence[str]
+    ) -> None:
+        rows = update.read(source)
+        if update.warehouse.table(layout).exists():
+            rows = rows.where(among(period, periods) & touched.employees)
+        update.replace_where(layout, totals(rows), periods, touched.employees)
 
-    lines = update.read(SILVER_LINES).where(is_due(GOLD_MONTHLY, F.col("work_month"), months))
-    update.replace(GOLD_MONTHLY, monthly_totals(lines), months)
-    years = sorted({str(date.fromisoformat(month).year) for month in months})
-    monthly = update.read(GOLD_MONTHLY).where(is_due(GOLD_YEARLY, F.year("month_start"), years))
-    update.replace(GOLD_YEARLY, yearly_totals(monthly), years)
+    years = sorted({str(date.fromisoformat(month).year) for month in touched.months})
+    refresh(GOLD_MONTHLY, monthly_totals, SILVER_LINES, F.col("work_month"), touched.months)
+    refresh(GOLD_YEARLY, yearly_totals, GOLD_MONTHLY, F.year("month_start"), years)
 
 
-def _refresh_weeks(update: Update, months: Sequence[str]) -> None:
+def _refresh_weeks(update: Update, touched: Touched) -> None:
     """A week that reaches into a touched month may also have days in the month beside it."""
 
     def is_touched(day: Column) -> Column:
-        return among(start_of("month", day), months)
+        return among(start_of("month", day), touched.months)
 
     before, own, after = (is_touched(F.add_months("work_month", step)) for step in (-1, 0, 1))
     lines = update.read(SILVER_LINES).where(before | own | after)
     reaches_in = is_touched(F.col("week_start")) | is_touched(F.date_add("week_start", 6))
-    stale = update.warehouse.table(GOLD_WEEKLY).read().where(reaches_in)
-    update.merge(GOLD_WEEKLY, weekly_totals(lines).where(reaches_in), stale)
+    is_due = reaches_in & touched.employees
+    stale = update.warehouse.table(GOLD_WEEKLY).read().where(is_due)
+    update.merge(GOLD_WEEKLY, weekly_totals(lines).where(is_due), stale)

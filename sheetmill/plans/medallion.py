@@ -21,7 +21,8 @@ from sheetmill.sources.warehouse import Warehouse
 
 def refresh_medallion(bronze_lines: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild silver, its error table, its rule metrics and all gold tables from raw day lines."""
-    build_gold(build_silver(bronze_lines, warehouse).read(), warehouse)
+    with warehouse.rebuilding(*layouts.family_of(layouts.SILVER_LINES)):
+        build_gold(build_silver(bronze_lines, warehouse).read(), warehouse)
 
 
 def flat_files_to_gold(flat_files: DataFrame, warehouse: Warehouse, load_time: datetime) -> None:

@@ -1,7 +1,7 @@
 """Jobs of the silver layer for day lines: the full build, merges of new deliveries, the history.
 
-A merge reads only the key columns of the stored tables to see what changes, and a small batch meets
-them without their being shuffled. Then it rewrites just the months that lose a line. The gold
+A merge reads the key columns of just the buckets that its lines belong to, and a small batch meets
+them without their being shuffled. Then it rewrites the parts of a month that lose a line. The gold
 tables that the warehouse has are refreshed in the same update, so they never disagree with silver.
 """
 
@@ -26,6 +26,7 @@ from sheetmill.sources.layouts import (
 )
 from sheetmill.sources.scratch import materialized
 from sheetmill.sources.tables import Layout, Table
+from sheetmill.sources.triage import triaged
 from sheetmill.sources.warehouse import Update, Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,13 +37,17 @@ _ROWS_FOR = {SILVER_LINES: silver.clean_lines, SILVER_ERRORS: silver.error_lines
 
 def build_silver(bronze: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the silver table, which is returned, its error table and the failures per rule."""
-    builders = _ROWS_FOR | {SILVER_RULE_METRICS: silver.rule_metrics}
-    with materialized(silver.latest_checked_lines(bronze)) as checked:
-
-        def build(layout: Layout) -> None:
-            warehouse.replace(layout, builders[layout](checked))
-
-        run_together(warehouse.spark, *(partial(build, layout) for layout in builders))
+    judged = silver.judged_lines(silver.latest_checked_lines(bronze))
+    with (
+        triaged(judged, ~is_kept(), warehouse, SILVER_LINES) as lines,
+        warehouse.rebuilding(SILVER_LINES, SILVER_ERRORS),
+    ):
+        run_together(
+            warehouse.spark,
+            partial(warehouse.table(SILVER_ERRORS).replace, silver.error_lines(lines.rejected)),
+            partial(warehouse.table(SILVER_RULE_METRICS).replace, silver.rule_metrics(lines.judged)),
+        )
+        warehouse.table(SILVER_LINES).replace_with(lines.accepted)
     return warehouse.table(SILVER_LINES)
 
 
@@ -95,18 +100,18 @@ def _merge(
         warehouse.update(SILVER_LINES) as update,
         materialized(silver.latest_checked_lines(bronze), warehouse.spark) as lines,
     ):
-        months = _stage_lines(update, lines, ignored)
-        gold.refresh_gold(update, months, start_gold)
-    log.info("merged deliveries into %d months of silver", len(months))
-    return months
+        touched = _stage_lines(update, lines, ignored)
+        gold.refresh_gold(update, touched, start_gold)
+    log.info("merged deliveries into %d months of silver", len(touched.months))
+    return touched.months
 
 
-def _stage_lines(update: Update, lines: DataFrame, ignored: dict[Layout, Column]) -> list[str]:
+def _stage_lines(update: Update, lines: DataFrame, ignored: dict[Layout, Column]) -> gold.Touched:
     """Unless a table ignores it, a delivery takes its line's row out and goes in if it belongs."""
     warehouse, key = update.warehouse, list(LINE_KEY)
     if not any(warehouse.table(layout).exists() for layout in _ROWS_FOR):
         loads = (partial(update.insert, layout, rows(lines)) for layout, rows in _ROWS_FOR.items())
-        return run_together(warehouse.spark, *loads)[0]
+        return gold.Touched(_months_of(run_together(warehouse.spark, *loads)[0]), F.lit(True))
 
     with materialized(_matches(lines, warehouse)) as matches:
 
@@ -117,16 +122,30 @@ def _stage_lines(update: Update, lines: DataFrame, ignored: dict[Layout, Column]
             outgoing = stored.withColumnRenamed("month", layout.partitioning.column)
             return update.merge(layout, incoming, outgoing)
 
-        return run_together(warehouse.spark, *(partial(stage, layout) for layout in _ROWS_FOR))[0]
+        ids = lines.select("employee_id").union(matches.select("former_employee"))
+        (lowest, highest), partitions, _ = run_together(
+            warehouse.spark,
+            ids.agg(F.min("employee_id"), F.max("employee_id")).first,
+            *(partial(stage, layout) for layout in _ROWS_FOR),
+        )
+    return gold.Touched(_months_of(partitions), F.col("employee_id").between(lowest, highest))
+
+
+def _months_of(partitions: list[str]) -> list[str]:
+    return sorted({partition.partition("/")[0] for partition in partitions})
 
 
 def _matches(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One row for each delivered line and each table that holds that line already."""
+    # Both tables have the same buckets.
+    buckets = warehouse.table(SILVER_LINES).may_hold(lines)
 
     def places(layout: Layout) -> DataFrame:
-        rows = warehouse.table(layout).read()
+        employee = F.col("employee_id") if layout == SILVER_LINES else F.lit(None)
+        rows = warehouse.table(layout).read(buckets)
         return rows.select(
             *LINE_KEY,
+            employee.alias("former_employee"),
             F.lit(layout.name).alias("stored_in"),
             F.col("loaded_at").alias("stored_at"),
             F.col(layout.partitioning.column).alias("month"),

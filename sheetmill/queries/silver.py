@@ -38,7 +38,8 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures per expectation, for rules that drop lines and rules that only warn."""
-    return silver.rule_metrics(silver.latest_checked_lines(lines_to_parse(spark, data_dir)))
+    latest = silver.latest_checked_lines(lines_to_parse(spark, data_dir))
+    return silver.rule_metrics(silver.judged_lines(latest))
 
 
 def silver_error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

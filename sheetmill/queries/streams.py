@@ -54,7 +54,7 @@ def stream_ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the ledger, and give each PDF's current status."""
     warehouse, ledger = new_warehouse(spark), load_stream(spark, data_dir, "processing_ledger")
     keep_ledger_state(ledger, warehouse).awaitTermination()
-    return warehouse.table(layouts.LEDGER_STATE).read().drop("entry_month")
+    return warehouse.table(layouts.LEDGER_STATE).read().drop("entry_month", "last_batch")
 
 
 def stream_conversion_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,6 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # One job or batch generates more classes than the default of 100, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The ledger's stream keeps a row per file name, which must not have to fit the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,8 @@
 """Every stored table of the warehouse.
 
-Tables that are merged into are partitioned by a month, because changes cluster in recent months and
-a merge rewrites only the partitions it touches.
+Tables that are merged into are partitioned by a month, because changes cluster in recent months, and
+then by a hash bucket of their key. A merge searches only the buckets of its keys and rewrites only
+the partitions that lose a row.
 """
 
 from sheetmill.functions.records import RECORD_TYPE
@@ -24,24 +25,28 @@ LEDGER_STATUS = Layout(
     LEDGER.columns,
     key=("pdf_source_file_name",),
     partitioning=_by_utc_month("entry_month", "processing_timestamp"),
+    bucketed_by="pdf_source_file_name",
 )
 LEDGER_STATE = Layout(
     "ledger_state",
-    f"{LEDGER.columns}, n_rows bigint",
+    f"{LEDGER.columns}, n_rows bigint, last_batch string",
     key=LEDGER_STATUS.key,
     partitioning=LEDGER_STATUS.partitioning,
+    bucketed_by=LEDGER_STATUS.bucketed_by,
 )
 CONVERSION_LOG = Layout("conversion_log", f"path string, {LEDGER.columns}, n_fields bigint")
 CONVERSION_SUCCESSES = Layout(
     "conversion_successes",
     "name string, succeeded_at timestamp",
     partitioning=_by_utc_month("success_month", "succeeded_at"),
+    bucketed_by="name",
 )
 CONVERSION_LATENCY = Layout(
     "conversion_latency",
     "path string, name string, uploaded_at timestamp, converted_at timestamp, on_time boolean",
     key=("path",),
     partitioning=_by_utc_month("upload_month", "uploaded_at"),
+    bucketed_by="name",
 )
 
 _LOADED_FILE = "path string, file_format string, modification_time timestamp, loaded_at timestamp"
@@ -64,12 +69,15 @@ SILVER_LINES = Layout(
     SCHEMAS["posted_hours"],
     key=LINE_KEY,
     partitioning=Partitioning("work_month", "date", "trunc(work_date, 'month')"),
+    sorted_by=("employee_id",),
+    bucketed_by="source_file",
 )
 SILVER_ERRORS = Layout(
     "silver_errors",
     f"{SCHEMAS['bronze_lines']}, failed_rules array<string>",
     key=LINE_KEY,
     partitioning=_by_utc_month("load_month", "loaded_at"),
+    bucketed_by="source_file",
 )
 SILVER_RULE_METRICS = Layout(
     "silver_rule_metrics",

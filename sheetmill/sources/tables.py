@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from sheetmill.functions.arrays import text_array
 from sheetmill.sources import filesystem
 
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -25,7 +27,8 @@ class Layout:
     """How a table is stored.
 
     ``columns`` is the schema without the partition column. ``key`` names a row in merges. Files are
-    sorted by ``sorted_by``, so that filters on it skip row groups.
+    sorted by ``sorted_by``, so that filters on it skip row groups. With ``bucketed_by``, each
+    partition is divided by a hash of that column, which tells a merge where a key can be.
     """
 
     name: str
@@ -33,6 +36,7 @@ class Layout:
     key: Sequence[str] = ()
     partitioning: Partitioning | None = None
     sorted_by: Sequence[str] = ()
+    bucketed_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -41,33 +45,45 @@ class Layout:
         return f"{self.columns}, {part.column} {part.data_type}" if part else self.columns
 
     @property
-    def order(self) -> list[str]:
-        """The columns by which a partitioned table's rows are arranged."""
-        return [self.partitioning.column, *self.sorted_by]
+    def folder_columns(self) -> list[str]:
+        """The columns whose values name the folder that a row lies in."""
+        if not self.partitioning:
+            return []
+        return [self.partitioning.column, *([BUCKET] if self.bucketed_by else [])]
 
 
 class Table:
-    """A Parquet folder, named after its layout, inside a location that may hold other things."""
+    """A Parquet folder, named after its layout, inside a location that may hold other things.
+
+    A partition goes by the end of its folder's name: ``2025-07-01``, or ``2025-07-01/bucket=3``.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout, buckets: int = 1):
         self.spark = spark
         self.layout = layout
+        self.buckets = buckets
         self.path = f"{location.rstrip('/')}/{layout.name}"
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
         return filesystem.exists(self.spark, self.path)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or only those of the given partitions. A missing table is empty."""
-        part = self.layout.partitioning
-        reader = self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", not part)
-        rows = reader.parquet(self.path) if self.exists() else self.no_rows()
-        return rows if partitions is None else rows.where(self.is_in(partitions))
+    def read(self, folders: Column | None = None) -> DataFrame:
+        """All rows, or those of the folders that a condition selects. A missing table is empty."""
+        schema = self.layout.schema + (f", {BUCKET} int" if self.layout.bucketed_by else "")
+        reader = self.spark.read.option("recursiveFileLookup", not self.layout.partitioning)
+        rows = reader.schema(schema).parquet(self.path) if self.exists() else no_rows(self.spark, schema)
+        rows = rows if folders is None else rows.where(folders)
+        return rows.drop(BUCKET) if self.layout.bucketed_by else rows
 
     def is_in(self, partitions: Sequence[str]) -> Column:
-        """Whether a row lies in one of the given partitions."""
-        return among(F.col(self.layout.partitioning.column), partitions)
+        """Selects the folders of these partitions."""
+        return among(self._partition(), partitions)
+
+    def may_hold(self, rows: DataFrame) -> Column:
+        """Selects the folders of the buckets that rows belong to."""
+        buckets = rows.select(self._bucket()).distinct().collect()
+        return F.col(BUCKET).isin([bucket for (bucket,) in buckets])
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's schema."""
@@ -79,14 +95,21 @@ class Table:
             rows = rows.withColumn(part.column, F.expr(part.expression))
         return rows.to(StructType.fromDDL(self.layout.schema))
 
+    def folder_values(self) -> dict[str, Column]:
+        """The values of the layout's folder columns for a row."""
+        part = self.layout.partitioning
+        values = {part.column: F.expr(part.expression)} if part else {}
+        return values | ({BUCKET: self._bucket()} if self.layout.bucketed_by else {})
+
     def partitions(self) -> list[str]:
-        """The values of the partition column that have a folder, as text."""
-        folders = filesystem.matching(self.spark, self._folder_of("*"))
-        return [folder.rpartition("=")[2] for folder in folders]
+        """The partitions that have a folder."""
+        pattern = "/".join(f"{column}=*" for column in self.layout.folder_columns)
+        folders = filesystem.matching(self.spark, f"{self.path}/{pattern}")
+        return [folder.rpartition(f"/{self.layout.partitioning.column}=")[2] for folder in folders]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partition column's values in rows, as text. The calendar bounds their number."""
-        values = rows.select(F.col(self.layout.partitioning.column).cast("string")).distinct()
+        """The partitions of rows that have the partition column. Months and buckets bound them."""
+        values = self._bucketed(rows).select(self._partition()).distinct()
         return sorted(value for (value,) in values.collect())
 
     def append(self, rows: DataFrame) -> None:
@@ -99,14 +122,23 @@ class Table:
         A replay replaces an unfinished try and leaves a finished one alone, so that a stream which
         follows the table doesn't see its rows again under new file names.
         """
-        folder = f"{self.path}/{batch}"
-        if not filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
-            self._writer(self.conform(rows)).mode("overwrite").parquet(folder)
+        if not self.has_batch(batch):
+            self._writer(self.conform(rows)).mode("overwrite").parquet(f"{self.path}/{batch}")
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a named batch has been added completely."""
+        return filesystem.exists(self.spark, f"{self.path}/{batch}/_SUCCESS")
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows the table's whole content."""
-        writer = self._writer(self.conform(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._overwrite(self._writer(self.conform(rows)), "static")
+
+    def replace_with(self, staged: "Table") -> None:
+        """Make a staged table's rows the whole content. A new table just receives its files."""
+        if staged.exists() and not self.exists():
+            filesystem.move_files(self.spark, staged.path, self.path)
+        else:
+            self._overwrite(self._in_order(self._bucketed(staged.read())), "static")
 
     def take_over(self, staged: "Table", replaced: Sequence[str]) -> None:
         """Add a staged table's rows in place of all that the ``replaced`` partitions hold.
@@ -117,8 +149,8 @@ class Table:
         for value in filled.difference(replaced):
             filesystem.move_files(self.spark, staged._folder_of(value), self._folder_of(value))
         if rewritten := sorted(filled.intersection(replaced)):
-            writer = self._partitioned(staged.read(rewritten))
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+            rows = self._bucketed(staged.read(staged.is_in(rewritten)))
+            self._overwrite(self._in_order(rows), "dynamic")
         # A dynamic overwrite doesn't reach a partition whose new content is empty.
         for value in set(replaced) - filled:
             content = self.no_rows().drop(self.layout.partitioning.column)
@@ -127,15 +159,29 @@ class Table:
     def _folder_of(self, value: str) -> str:
         return f"{self.path}/{self.layout.partitioning.column}={value}"
 
+    def _partition(self) -> Column:
+        value = F.col(self.layout.partitioning.column).cast("string")
+        return F.concat_ws(f"/{BUCKET}=", value, BUCKET) if self.layout.bucketed_by else value
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.layout.bucketed_by), F.lit(self.buckets)).cast("int")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, self._bucket()) if self.layout.bucketed_by else rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing joins small partitions into one task and splits large ones over many."""
-        if not self.layout.partitioning:
+        if self.layout.partitioning:
+            rows = self._bucketed(rows).hint("rebalance", *self.layout.folder_columns)
+        return self._in_order(rows)
+
+    def _in_order(self, rows: DataFrame) -> DataFrameWriter:
+        if not (folders := self.layout.folder_columns):
             return rows.write
-        return self._partitioned(rows.hint("rebalance", *self.layout.order))
+        return rows.sortWithinPartitions(*folders, *self.layout.sorted_by).write.partitionBy(folders)
 
-    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
-        in_order = rows.sortWithinPartitions(*self.layout.order)
-        return in_order.write.partitionBy(self.layout.partitioning.column)
+    def _overwrite(self, writer: DataFrameWriter, partitions: str) -> None:
+        writer.option("partitionOverwriteMode", partitions).mode("overwrite").parquet(self.path)
 
 
 class CatalogTable:

@@ -3,7 +3,8 @@
 Parquet has no MERGE, and Spark can't overwrite what it is reading. So an update first writes its
 rows to a staging folder, then notes there that it is complete, and only then publishes them. After
 a stop before the note, the tables are untouched. After a stop behind it, the next job publishes
-what is left.
+what is left. A full rebuild can't be completed that way, so it leaves a note while it runs, and
+updates refuse its tables until a rebuild has come to its end.
 
 One job at a time may write to a table or to its family, such as silver and the gold built on it.
 Jobs that write to different families can share a warehouse.
@@ -15,7 +16,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sheetmill.concurrency import run_together
 from sheetmill.sources import filesystem
@@ -23,29 +24,68 @@ from sheetmill.sources.layouts import family_of
 from sheetmill.sources.scratch import OwnFolder
 from sheetmill.sources.tables import Layout, Table
 
+DEFAULT_BUCKETS = 4
+
 _COMPLETE = "complete.json"
 _PUBLISHED = "published"
 
 
+class UnfinishedRebuild(RuntimeError):
+    """A table may be partial or out of date, because a job that rebuilt it was stopped."""
+
+
 class Warehouse:
-    """The tables below one location."""
+    """The tables below one location.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``buckets`` is the number of parts into which merged tables divide each month. It is stored at
+    first use and holds from then on. Choose it so that a part has a few gigabytes at most.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._recovering = threading.Lock()
+        self._wanted_buckets = buckets
+        self._buckets: int | None = None
+        self._choosing, self._recovering = threading.Lock(), threading.Lock()
 
-    def table(self, layout: Layout) -> Table:
-        """The table with this layout, which need not exist yet."""
-        return Table(self.spark, self.location, layout)
+    def table(self, layout: Layout, location: str | None = None) -> Table:
+        """The table with this layout, which need not exist yet, or its like at another location."""
+        buckets = self._stored_buckets() if layout.bucketed_by else 1
+        return Table(self.spark, location or self.location, layout, buckets)
 
     def replace(self, layout: Layout, rows: DataFrame) -> Table:
         """Make rows a table's whole content. After a stop, run this again."""
-        self.finish_interrupted_update(layout)
         table = self.table(layout)
-        table.replace(rows)
+        with self.rebuilding(layout):
+            table.replace(rows)
         return table
 
+    @contextmanager
+    def rebuilding(self, *layouts: Layout) -> Iterator[None]:
+        """Count tables of one family as unfinished from now until a rebuild of each has ended."""
+        # Only partitioned tables are ever updated; the others are always written whole.
+        if not (updated := [layout for layout in layouts if layout.partitioning]):
+            yield
+            return
+        self.finish_interrupted_update(updated[0])
+        note = self.staging_folder(updated[0], "rebuild")
+        for layout in updated:
+            filesystem.create_text(self.spark, f"{note.path}/{layout.name}.begun", "")
+        yield
+        note.remove()
+        for layout in updated:
+            for earlier in self._open_rebuilds(layout):
+                filesystem.create_text(self.spark, f"{earlier}.ended", "")
+
+    def require_whole(self, *layouts: Layout) -> None:
+        """Raise :class:`UnfinishedRebuild` if the last rebuild of any of the tables didn't end."""
+        if unfinished := [layout.name for layout in layouts if self._open_rebuilds(layout)]:
+            raise UnfinishedRebuild(f"the rebuild of {unfinished} was stopped; run it again first")
+
+    def staging_folder(self, layout: Layout, purpose: str) -> OwnFolder:
+        """A new folder on the tables' file system, from which files can be moved into them."""
+        return OwnFolder(self.spark, self._staging(layout), purpose)
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its progress: beside its tables, since each needs the other."""
         return f"{self.location}/checkpoints/{stream_name}"
@@ -56,9 +96,9 @@ class Warehouse:
 
         Read the tables inside the block, after any interrupted update has been finished.
         """
+        self.require_whole(*family_of(layout))
         self.finish_interrupted_update(layout)
-        folder = OwnFolder(self.spark, self._staging(layout), "update")
-        notes = OwnFolder(self.spark, self._staging(layout), "notes")
+        folder, notes = (self.staging_folder(layout, purpose) for purpose in ("update", "notes"))
         update = Update(self, folder.path)
         try:
             yield update
@@ -84,12 +124,29 @@ class Warehouse:
                     self._publish(layout, f"{staging}/{note['rows']}", note["replaced"])
                     filesystem.create_text(self.spark, f"{notes}/{_PUBLISHED}", "")
 
+    def _stored_buckets(self) -> int:
+        path = f"{self.location}/_buckets"
+        with self._choosing:
+            if self._buckets is None:
+                if not filesystem.exists(self.spark, path):
+                    chosen = self._wanted_buckets or DEFAULT_BUCKETS
+                    filesystem.create_text(self.spark, path, str(chosen))
+                self._buckets = int(filesystem.read_text(self.spark, path))
+        if self._wanted_buckets not in (None, self._buckets):
+            raise ValueError(f"{self.location} was created with {self._buckets} buckets")
+        return self._buckets
+
+    def _open_rebuilds(self, layout: Layout) -> list[str]:
+        begun = filesystem.matching(self.spark, f"{self._staging(layout)}/*/{layout.name}.begun")
+        notes = (path.removesuffix(".begun") for path in begun)
+        return [note for note in notes if not filesystem.exists(self.spark, f"{note}.ended")]
+
     def _staging(self, layout: Layout) -> str:
         return f"{self.location}/staging/{family_of(layout)[0].name}"
 
     def _publish(self, layout: Layout, folder: str, replaced: Mapping[str, Sequence[str]]) -> None:
         def publish(member: Layout) -> None:
-            self.table(member).take_over(Table(self.spark, folder, member), replaced[member.name])
+            self.table(member).take_over(self.table(member, folder), replaced[member.name])
 
         members = {member.name: member for member in family_of(layout)}
         run_together(self.spark, *(partial(publish, members[name]) for name in replaced))
@@ -118,19 +175,28 @@ class Update:
         self.replaced[layout.name] = sorted(replaced)
         return sorted(replaced.union(staged.partitions()))
 
+    def replace_where(
+        self, layout: Layout, rows: DataFrame, partitions: Sequence[str], condition: Column
+    ) -> list[str]:
+        """Add rows in place of those in the given partitions that meet a condition."""
+        table = self.warehouse.table(layout)
+        kept = table.read(table.is_in(partitions)).where(~condition)
+        return self.replace(layout, kept.unionByName(table.conform(rows)), partitions)
+
     def merge(self, layout: Layout, incoming: DataFrame, outgoing: DataFrame) -> list[str]:
         """Add rows in place of those that ``outgoing`` names by key and partition column."""
         return self._exchange(layout, incoming, outgoing, outgoing)
 
     def upsert(self, layout: Layout, rows: DataFrame) -> list[str]:
-        """Add rows, one per key, in place of any stored under the same keys."""
-        stored = self.warehouse.table(layout).read()
+        """Add rows, one per key, to a bucketed table in place of any with the same keys."""
+        table = self.warehouse.table(layout)
+        stored = table.read(table.may_hold(rows))
         return self._exchange(layout, rows, stored.join(rows, list(layout.key), "left_semi"), rows)
 
     def read(self, layout: Layout) -> DataFrame:
         """A table that this update changes, as it will be afterwards."""
         table = self.warehouse.table(layout)
-        untouched = table.read().where(~table.is_in(self.replaced[layout.name]))
+        untouched = table.read(~table.is_in(self.replaced[layout.name]))
         return untouched.union(self._staged(layout).read())
 
     def _exchange(
@@ -138,8 +204,8 @@ class Update:
     ) -> list[str]:
         table = self.warehouse.table(layout)
         partitions = table.partitions_of(outgoing) if table.exists() else []
-        kept = table.read(partitions).join(keys, list(layout.key), "left_anti")
+        kept = table.read(table.is_in(partitions)).join(keys, list(layout.key), "left_anti")
         return self.replace(layout, kept.unionByName(table.conform(incoming)), partitions)
 
     def _staged(self, layout: Layout) -> Table:
-        return Table(self.warehouse.spark, self._folder, layout)
+        return self.warehouse.table(layout, self._folder)

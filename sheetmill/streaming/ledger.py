@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetmill.concurrency import run_together
 from sheetmill.functions.calendar import start_of, utc_date
 from sheetmill.operators.frames import join_lookup, union_all
-from sheetmill.operators.ledger import current_entries
+from sheetmill.operators.ledger import NAME, combined_entries, current_entries
 from sheetmill.operators.turnaround import (
     DEADLINE,
     conversion_latency,
@@ -19,6 +19,7 @@ from sheetmill.operators.turnaround import (
 )
 from sheetmill.sources.layouts import CONVERSION_LATENCY, CONVERSION_SUCCESSES, LEDGER_STATE
 from sheetmill.sources.scratch import materialized
+from sheetmill.sources.tables import among
 from sheetmill.sources.warehouse import Update, Warehouse
 from sheetmill.streaming import runner
 
@@ -28,18 +29,25 @@ def keep_ledger_state(
 ) -> StreamingQuery:
     """Keep a table of each name's latest entry and number of entries.
 
-    Spark's checkpointed aggregation state does the counting. It emits totals and not increments,
-    so upserting a batch twice counts nothing twice.
+    The table is the only state, so nothing grows in the executors' memory. Each row notes the last
+    batch that was added to it, and a batch that is replayed skips such rows.
     """
 
-    def upsert(rows: DataFrame, _batch: str) -> None:
+    def add(rows: DataFrame, batch: str) -> None:
         with (
-            materialized(rows, warehouse.spark) as changed,
+            materialized(current_entries(rows), warehouse.spark) as arrivals,
             warehouse.update(LEDGER_STATE) as update,
         ):
-            update.upsert(LEDGER_STATE, changed)
+            table = warehouse.table(LEDGER_STATE)
+            known = table.read(table.may_hold(arrivals)).join(arrivals, NAME, "left_semi")
+            with materialized(known) as stored:
+                is_added = F.col("last_batch") == batch
+                new = arrivals.join(stored.where(is_added), NAME, "left_anti")
+                totals = combined_entries(union_all([new, stored.where(~is_added)]))
+                changed = totals.withColumn("last_batch", F.lit(batch))
+                update.merge(LEDGER_STATE, changed, stored.where(~is_added))
 
-    return runner.start(current_entries(ledger), upsert, warehouse, "ledger", interval, "update")
+    return runner.start(ledger, add, warehouse, "ledger", interval)
 
 
 def track_conversion_latency(
@@ -52,7 +60,7 @@ def track_conversion_latency(
     """Keep a table of each upload's first success within the deadline.
 
     A stream-stream outer join needs a watermark and would drop late rows. So both sides are stored
-    by month, and a batch reads only the months within the deadline of its own rows.
+    by month and name, and a batch reads only its names' buckets in the months near its own rows.
     """
 
     def match(rows: DataFrame, _batch: str) -> None:
@@ -77,11 +85,15 @@ def _stage_latency(update: Update, arrivals: DataFrame, deadline: timedelta) ->
     uploads = arrivals.select("path", "name", "uploaded_at").dropna()
     successes = arrivals.select("name", "succeeded_at").dropna()
     latency = update.warehouse.table(CONVERSION_LATENCY)
-    months = latency.partitions_of(arrivals.select(_months_near(deadline).alias("upload_month")))
-    stored = latency.read(months)
+    nearby = arrivals.select(_months_near(deadline)).distinct().collect()
+    months, buckets = [month.isoformat() for (month,) in nearby], latency.may_hold(arrivals)
+    stored, earlier = (
+        table.read(among(F.col(table.layout.partitioning.column), months) & buckets)
+        for table in (latency, update.warehouse.table(CONVERSION_SUCCESSES))
+    )
 
     reopened = _named_in(stored, successes).join(uploads, "path", "left_anti")
-    earlier = _named_in(update.warehouse.table(CONVERSION_SUCCESSES).read(months), uploads)
+    earlier = _named_in(earlier, uploads)
     best_so_far = reopened.select("name", F.col("converted_at").alias("succeeded_at")).dropna()
     results = conversion_latency(
         uploads.union(reopened.select(*uploads.columns)),

@@ -20,7 +20,6 @@ def start(
     warehouse: Warehouse,
     name: str,
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle_batch(rows, batch_name)`` for each batch, resuming where the stream stopped.
 
@@ -35,8 +34,7 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

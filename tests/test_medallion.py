@@ -54,7 +54,7 @@ def corrections(spark):
 
 
 def data_files(warehouse):
-    return set(Path(warehouse.location).glob("*/*=*/*.parquet"))
+    return set(Path(warehouse.location).glob("*/*=*/**/*.parquet"))
 
 
 def assert_merged(warehouse):
@@ -77,7 +77,7 @@ def test_a_merge_equals_a_rebuild_and_leaves_other_months_alone(posted, correcti
     assert months == ["2024-12-01", "2025-02-01", "2025-05-01", "2025-07-01"]
     assert_merged(posted)
     after = data_files(posted)
-    assert {path.parent.name for path in before & after} == {
+    assert {path.relative_to(posted.location).parts[1] for path in before & after} == {
         "work_month=2025-01-01",
         "work_month=2025-03-01",
         "work_month=2025-07-01",

@@ -16,6 +16,7 @@ from sheetmill.operators import (
     reconciliation,
     sheet_checks,
     silver,
+    turnaround,
     wide,
 )
 from sheetmill.operators.frames import join_lookup, sized_for_join
@@ -24,7 +25,7 @@ from sheetmill.operators.naming import assign_outputs
 from sheetmill.plans.gold import build_weekly, read_week
 from sheetmill.sources import scratch
 from sheetmill.sources.datasets import load
-from tests.building import RUN_TIME, frame, line
+from tests.building import RUN_TIME, at, frame, line
 from tests.comparing import assert_same_rows
 
 
@@ -77,14 +78,11 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, tiny_dir, spr
     session.conf.set("spark.sql.adaptive.enabled", False)
     lines = load(session, tiny_dir, "bronze_lines", spread)
     rules = load(session, tiny_dir, "quality_rules")
-    declared = expectations.declared_expectations(rules, lines.columns)
-    checked = expectations.with_failed_rules(lines, declared)
     for rows in (
         silver.typed_deliveries(lines),
         silver.latest_checked_lines(lines),
         silver.lineage_audit(lines),
-        checked.where(expectations.is_kept()),
-        expectations.rule_outcomes(rules, checked, declared),
+        expectations.judge_by_rules(lines, rules, bronze.text_columns(lines)),
     ):
         code = session._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
@@ -135,6 +133,22 @@ def test_hot_lines_get_the_same_history_slot_by_slot(spark):
     assert_same_rows(line_history(lines, hot_line_rows=50), line_history(lines))
 
 
+def test_a_burst_under_one_name_finds_its_successes_across_ticks_and_hours(spark):
+    chance = random.Random(6)
+    instants = [at(chance.randrange(9) + chance.randrange(-40, 40) / 360_000) for _ in range(700)]
+    uploaded, succeeded = instants[:680], instants[675:]
+    found = turnaround.next_successes(
+        frame(spark, [("a", moment) for moment in uploaded], "name string, uploaded_at timestamp"),
+        frame(
+            spark, [("a", moment) for moment in succeeded], "name string, succeeded_at timestamp"
+        ),
+    )
+    expected = {
+        up: min((done for done in succeeded if done >= up), default=None) for up in uploaded
+    }
+    assert dict(found.select("uploaded_at", "converted_at").collect()) == expected
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

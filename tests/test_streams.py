@@ -39,7 +39,7 @@ def run_in_two_deliveries(start, warehouse, folder, **tables):
     forget_last_commit(warehouse)
     replay = start()
     replay.awaitTermination()
-    assert replay.recentProgress[0].numInputRows > 0
+    assert replay.recentProgress[0].numInputRows > 0 and not replay.recentProgress[0].stateOperators
 
 
 def test_lines_move_between_tables_and_months(spark, warehouse, tmp_path):
