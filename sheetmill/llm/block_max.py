@@ -37,7 +37,8 @@ class SparseRows(NamedTuple):
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """The first row of each kind of equal rows, and every row's kind."""
-        entries, offsets, kinds = np.column_stack((self.terms, self.values)), offsets_of(self.sizes), {}
+        entries = np.column_stack((self.terms, self.values))
+        offsets, kinds = offsets_of(self.sizes), {}
         rows = (entries[start:stop].tobytes() for start, stop in zip(offsets, offsets[1:]))
         kind_of = np.array([kinds.setdefault(row, len(kinds)) for row in rows], np.int64)
         return np.unique(kind_of, return_index=True)[1], kind_of
@@ -59,7 +60,9 @@ class BlockMaxIndex:
         _, self._starts, self._sizes = np.unique(cells, return_index=True, return_counts=True)
         self._block_of = self._rows[self._starts] // block_size
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
-        self._segments_per_term = np.bincount(vectors.terms[by_term][self._starts], minlength=n_terms)
+        self._segments_per_term = np.bincount(
+            vectors.terms[by_term][self._starts], minlength=n_terms
+        )
 
     def search(self, queries: SparseRows, k: int) -> "Neighbours":
         """The ``k`` rows with the greatest positive cosine; of equal ones, the first rows."""

@@ -36,7 +36,9 @@ class Turn:
 
     def read(self, record: Column) -> Column:
         """The record's turns under this rule."""
-        text = F.concat_ws("\n\n", *(F.nullif(_text(record, path), F.lit("")) for path in self.paths))
+        text = F.concat_ws(
+            "\n\n", *(F.nullif(_text(record, path), F.lit("")) for path in self.paths)
+        )
         turns = F.array(_turn(F.lit(self.role), text))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -92,7 +94,9 @@ class Layout:
         """The fingerprints of its required paths with every choice of the others."""
         required = set().union(*(rule.required_paths() for rule in self.rules))
         others = sorted(self.paths - required)
-        choices = (chosen for size in range(len(others) + 1) for chosen in combinations(others, size))
+        choices = (
+            chosen for size in range(len(others) + 1) for chosen in combinations(others, size)
+        )
         return [_hash_paths(required.union(chosen)) for chosen in choices]
 
 
@@ -102,7 +106,10 @@ LAYOUTS = (
     Layout("messages", [_SYSTEM, Messages("messages", "role", "content")]),
     Layout(
         "speakers",
-        [_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})],
+        [
+            _SYSTEM,
+            Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
+        ],
     ),
     Layout("dialogue", [Messages("dialogue.turns", "author.role", "body.text")]),
     Layout("single_turn", [Messages(None, "role", "text")]),
@@ -182,4 +189,6 @@ def _text(value: Column, path: str) -> Column:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    return F.struct(
+        F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text")
+    )

@@ -69,8 +69,8 @@ def linked_nodes(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of nodes all of whose points are linked. Each linked pair of points is in exactly one.
 
-    A pair of nodes is pruned if even its nearest points must be too far apart, and accepted whole if
-    even its farthest must be near enough. Only the others are opened.
+    A pair of nodes is pruned if even its nearest points must be too far apart, and accepted whole
+    if even its farthest must be near enough. Only the others are opened.
     """
     reach, root = distance(threshold), np.zeros(1, np.int64)
     pending = [(root, root)]

@@ -33,6 +33,7 @@ from sheetmill.sources.scratch import materialize
 _MAX_CHILDREN = 64
 _SAMPLE_SIZE = 1024
 _ROWS_ASSIGNED_AT_ONCE = 16_384
+_TIE = 1e-12
 _POINT = "node bigint, vec_id bigint, copies bigint, unit array<double>"
 
 
@@ -42,20 +43,22 @@ def embedding_groups(
     """Each vector's ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors are linked if they have the same non-null value in ``within``, the same dimension and a
-    cosine of at least ``threshold`` in double precision. ``n_links`` counts the other vectors linked
-    directly, and ``component_id`` is the smallest id that links lead to, which is the one kept. A
-    vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
-    A repeated row is one more copy of its vector, and rows without an id are left out.
+    cosine of at least ``threshold`` in double precision. ``n_links`` counts the other vectors
+    linked directly, and ``component_id`` is the smallest id that links lead to, which is the one
+    kept. A vector that is null, empty or zero, or has a null or non-finite component, links with
+    nothing. A repeated row is one more copy of its vector, and rows without an id are left out.
     """
     members, classes = _copy_classes(embeddings, within)
     tallies = materialize(
         _cell_pairs(classes, threshold, cell_size).applyInArrow(
-            lambda cells: _tally_links(cells, threshold), "class_id bigint, links bigint, hub bigint"
+            lambda cells: _tally_links(cells, threshold),
+            "class_id bigint, links bigint, hub bigint",
         )
     )
     links = tallies.groupBy("class_id").agg(F.sum("links").alias("links"))
     edges = tallies.where("hub != class_id").selectExpr("hub AS a", "class_id AS b")
-    linked = join_lookup(members, with_smallest_reachable(links, "class_id", edges), ["class_id"], "left")
+    components = with_smallest_reachable(links, "class_id", edges)
+    linked = join_lookup(members, components, ["class_id"], "left")
     component = F.coalesce("component_id", "class_id")
     return linked.select(
         "vec_id",
@@ -139,12 +142,15 @@ def _cell_pairs(classes: DataFrame, threshold: float, cell_size: int) -> Grouped
         if large.isEmpty():
             break
         cells.append(join_lookup(points, large, ["node"], "left_anti"))
-        points = materialize(_split(join_lookup(points, large, ["node"], "inner"), level, cell_size))
+        crowded = join_lookup(points, large, ["node"], "inner")
+        points = materialize(_split(crowded, level, cell_size))
         unchanged = nodes.where(~is_large).withColumn("parent", F.col("node"))
         nodes = materialize(unchanged.unionByName(_nodes_of(points)))
 
     in_cells = union_all([*cells, points]).drop("parent", "distance")
-    trees = in_cells.groupBy("node").applyInArrow(_cell_tree, f"{_POINT}, place bigint, nodes binary")
+    trees = in_cells.groupBy("node").applyInArrow(
+        _cell_tree, f"{_POINT}, place bigint, nodes binary"
+    )
     needs = pairs.withColumn("node", F.explode(F.array_distinct(F.array("a", "b"))))
     return join_lookup(trees, needs, ["node"], "inner").groupBy("a", "b")
 
@@ -170,7 +176,7 @@ def _child_pairs(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFr
 
 
 def _split(points: DataFrame, level: int, cell_size: int) -> DataFrame:
-    """Move each point of the large nodes to a child. A node is handled in shards of bounded size."""
+    """Move each point of the large nodes to a child. A node is handled in bounded shards."""
 
     def part(rows_each: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", F.lit(level)), F.ceil(F.col("size") / rows_each))
@@ -183,7 +189,9 @@ def _split(points: DataFrame, level: int, cell_size: int) -> DataFrame:
     shards = F.sequence(F.lit(0), F.ceil(F.col("size") / _ROWS_ASSIGNED_AT_ONCE) - 1)
     offered = materialize(centres).withColumn("shard", F.explode(shards))
     return (
-        points.select("node", "vec_id", "copies", "unit", part(_ROWS_ASSIGNED_AT_ONCE).alias("shard"))
+        points.select(
+            "node", "vec_id", "copies", "unit", part(_ROWS_ASSIGNED_AT_ONCE).alias("shard")
+        )
         .groupBy("node", "shard")
         .cogroup(offered.groupBy("node", "shard"))
         .applyInArrow(_assigned, f"{_POINT}, parent bigint, distance double")
@@ -205,9 +213,9 @@ def _assigned(points: pa.Table, centres: pa.Table) -> pa.Table:
     centres = centres.sort_by("vec_id")
     ids, centre_ids = points["vec_id"].to_numpy(), centres["vec_id"].to_numpy()
     cosines = _matrix(points) @ _matrix(centres).T
-    by_hash = (mix(ids.view(np.uint64) ^ mix(centre_ids.view(np.uint64)).sum()) % len(centres))[:, None]
-    preference = cosines + 1e-12 * (by_hash == np.arange(len(centres))) + (ids[:, None] == centre_ids)
-    nearest = preference.argmax(axis=1)
+    draws = mix(ids.view(np.uint64) ^ mix(centre_ids.view(np.uint64)).sum()) % len(centres)
+    is_drawn, is_itself = draws[:, None] == np.arange(len(centres)), ids[:, None] == centre_ids
+    nearest = (cosines + _TIE * is_drawn + is_itself).argmax(axis=1)
     return pa.table(
         {
             "node": centre_ids[nearest],

@@ -30,6 +30,7 @@ from sheetmill.llm.tasks import share, sliced
 from sheetmill.operators.frames import join_lookup
 from sheetmill.sources.scratch import materialize
 
+_PARTIAL = "doc_id bigint, n_tokens bigint, log_counts double, log_slots double, rare array<string>"
 _UPDATE = "first_row bigint, shard bigint, change binary, evidence binary"
 _ROWS_PER_UPDATE = 4096
 _UPDATES_AVERAGED_AT_ONCE = 64
@@ -64,7 +65,8 @@ class LanguageModel:
         shards = max(1, math.ceil(lexicon.total / (phases * shard_tokens)))
         texts = documents.select(F.xxhash64("doc_id", "text").alias("order"), "text")
         for phase in range(phases):
-            _train_phase(maxent, lexicon, texts.where(F.pmod("order", F.lit(phases)) == phase), shards)
+            part = texts.where(F.pmod("order", F.lit(phases)) == phase)
+            _train_phase(maxent, lexicon, part, shards)
         return cls(counts, lexicon, maxent)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -75,10 +77,8 @@ class LanguageModel:
         empty text is just the end token. Repeated rows and rows without an id are scored as well.
         """
         model = share(documents.sparkSession, (self.lexicon, self.maxent))
-        partial = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-            lambda batches: _partial_scores(batches, model),
-            "doc_id bigint, n_tokens bigint, log_counts double, log_slots double, rare array<string>",
-        )
+        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+        partial = texts.mapInArrow(lambda batches: _partial_scores(batches, model), _PARTIAL)
         # The number is stored with its row before anything uses it, so it can't change later.
         rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
         rare = rows.select("row", F.explode("rare").alias("token"))
@@ -119,7 +119,8 @@ def _train_phase(maxent: MaxEnt, lexicon: Lexicon, texts: DataFrame, shards: int
         )
     for update in updates.toArrow().to_pylist():
         rows = slice(update["first_row"], update["first_row"] + _ROWS_PER_UPDATE)
-        maxent.weights[rows] += np.frombuffer(update["change"], np.float16).reshape(-1, maxent.width)
+        change = np.frombuffer(update["change"], np.float16)
+        maxent.weights[rows] += change.reshape(-1, maxent.width)
         maxent.evidence[rows] += np.frombuffer(update["evidence"], np.float32) / shards
     model.destroy()
 
@@ -154,7 +155,9 @@ def _update(first_row: int, shard: int, change: np.ndarray, evidence: np.ndarray
     return pa.RecordBatch.from_pylist([{"first_row": first_row, "shard": shard, **packed}])
 
 
-def _partial_scores(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _partial_scores(
+    batches: Iterator[pa.RecordBatch], model: Broadcast
+) -> Iterator[pa.RecordBatch]:
     lexicon, maxent = model.value
     log_masses = np.log10(lexicon.slot_masses)
     for batch in sliced(batches):

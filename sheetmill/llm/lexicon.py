@@ -40,7 +40,9 @@ def tokenize(texts: pa.Array) -> Tokens:
     words = split_words(pc.ascii_lower(texts))
     codes, distinct = factorize(words.values)
     codes = np.insert(codes, offsets_of(words.sizes)[1:], len(distinct))
-    return Tokens(codes, pa.concat_arrays([distinct, pa.array([END], distinct.type)]), words.sizes + 1)
+    return Tokens(
+        codes, pa.concat_arrays([distinct, pa.array([END], distinct.type)]), words.sizes + 1
+    )
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
@@ -56,7 +58,9 @@ class Lexicon:
         self._own_slots = slots // 2
         self._shared_slots = slots - self._own_slots
         band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
-        shared = F.pmod(F.xxhash64(F.substring("token", 1, _PREFIX_LENGTH)), F.lit(self._shared_slots))
+        shared = F.pmod(
+            F.xxhash64(F.substring("token", 1, _PREFIX_LENGTH)), F.lit(self._shared_slots)
+        )
         summary = counts.groupBy(band.alias("band"), shared.alias("slot")).agg(
             F.count("*").alias("distinct"), F.sum("count").alias("total")
         )

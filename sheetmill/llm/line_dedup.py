@@ -2,9 +2,9 @@
 
 Lines are reduced to 128-bit hashes, which are range-partitioned and sorted by hash, document and
 position. The ranges cover all three, so a very common line is spread over many tasks. Each task
-streams over its runs of equal hashes and decides them on the spot. Only a run at the edge of a batch
-may go on elsewhere; the few rows that this leaves open are settled by a small aggregation. The
-outcome is a compressed bitmap per document, which can be stored and applied later.
+streams over its runs of equal hashes and decides them on the spot. Only a run at the edge of a
+batch may go on elsewhere; the few rows that this leaves open are settled by a small aggregation.
+The outcome is a compressed bitmap per document, which can be stored and applied later.
 """
 
 import zlib
@@ -28,7 +28,9 @@ _OCCURRENCE = "line_hash binary, doc_id bigint, text_hash bigint, position bigin
 _PLACE = ("doc_id", "text_hash", "position")
 
 
-def keep_bitmaps(documents: DataFrame, min_documents: int = 2, keep_first: bool = True) -> DataFrame:
+def keep_bitmaps(
+    documents: DataFrame, min_documents: int = 2, keep_first: bool = True
+) -> DataFrame:
     """Decide which lines stay: ``doc_id``, ``text_hash``, ``n_dropped`` and ``keep_bitmap``.
 
     Texts are split at line feeds. Lines are equal if they are after trimming ASCII white space and

@@ -2,8 +2,9 @@
 
 Slots form a square. One softmax picks the class, a row of the square, and a second the slot within
 that class, so a token costs twice the width and not its square. The logits are sums of weights that
-n-gram and skip features hash to (Mikolov et al., "Strategies for training large scale neural network
-language models", ASRU 2011). With all weights zero, it gives each slot its share of the corpus.
+n-gram and skip features hash to (Mikolov et al., "Strategies for training large scale neural
+network language models", ASRU 2011). With all weights zero, it gives each slot its share of the
+corpus.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,7 +27,10 @@ class MaxEnt:
     """The weights, a table of ``2 ** hash_bits`` rows, and the ``evidence`` each row has seen."""
 
     def __init__(
-        self, slot_masses: np.ndarray, hash_bits: int, templates: Sequence[Sequence[int]] = TEMPLATES
+        self,
+        slot_masses: np.ndarray,
+        hash_bits: int,
+        templates: Sequence[Sequence[int]] = TEMPLATES,
     ):
         self.width = len(slot_masses)
         self.weights = np.zeros((1 << hash_bits, self.width), np.float32)
@@ -56,7 +60,7 @@ class MaxEnt:
         return result
 
     def learn(self, features: np.ndarray, slots: np.ndarray) -> None:
-        """Take AdaGrad steps on the log loss, touching only the rows that a batch's features hit."""
+        """Take AdaGrad steps on the log loss, touching only the rows that features hit."""
         flat, columns = self.weights.reshape(-1), np.arange(self.width)
         for _, rows, outcomes, gradients in self._predictions(features, slots):
             gradients[np.arange(len(outcomes)), outcomes] -= 1
@@ -67,7 +71,7 @@ class MaxEnt:
                 np.add.at(flat, (hit[:, None] * self.width + columns).ravel(), steps.ravel())
 
     def _predictions(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """For each batch and each of the two softmaxes: the rows used, outcomes and probabilities."""
+        """For each batch and each of the two softmaxes: rows, outcomes and probabilities."""
         ones = np.ones(self.width, np.float32)
         for first in range(0, len(slots), _BATCH):
             batch = slice(first, first + _BATCH)

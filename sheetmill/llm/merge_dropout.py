@@ -1,9 +1,10 @@
 """SentencePiece encoding with seeded merge dropout, and lossless decoding.
 
 Encoding keeps an agenda of the adjacent symbols that could merge, best first. Each merge that comes
-up is skipped if a hash of the seed, the row's key, its position and the merged piece falls below the
-dropout rate (Provilkov, Emelianenko and Voita, "BPE-dropout", ACL 2020). So every occurrence of a
-word may be cut differently, while a rerun or a repeated task gives the same ids. Nothing is shuffled.
+up is skipped if a hash of the seed, the row's key, its position and the merged piece falls below
+the dropout rate (Provilkov, Emelianenko and Voita, "BPE-dropout", ACL 2020). So every occurrence of
+a word may be cut differently, while a rerun or a repeated task gives the same ids. Nothing is
+shuffled.
 """
 
 import heapq
@@ -22,7 +23,7 @@ from sheetmill.llm.ragged import as_lists, offsets_of, spans
 from sheetmill.llm.tasks import array_column, share
 from sheetmill.llm.words import mix
 
-SPACE_MARK = "▁"
+SPACE_MARK = "\u2581"
 
 # What a position holds instead of a piece: a character without one, or nothing since a merge.
 _UNKNOWN, _ABSORBED = -1, -2
@@ -61,13 +62,13 @@ class PieceCodec:
         )
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of ids. Control ids give nothing; null or unknown ids and broken bytes, U+FFFD."""
+        """The text of ids. Control ids give nothing, and bad ids or broken bytes give U+FFFD."""
         model = self._model
         return array_column(lambda lists: model.value.decode(lists), "string", ids)
 
 
 def merge_draws(places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-    """A number in [0, 1) for each merge into a piece at a place: its row's key plus its position."""
+    """A number in [0, 1) for each merge into a piece at a place: a key plus a position."""
     return (mix(places * np.uint64(0x9E3779B97F4A7C15) + pieces.astype(np.uint64)) >> 11) / 2.0**53
 
 
@@ -80,8 +81,7 @@ class PieceModel:
         self._byte_ids = np.array([i for i in every_id if processor.is_byte(i)], np.int32)
         if len(self._byte_ids) != 256:
             raise ValueError("the model has no byte fallback")
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
-        ids = {processor.id_to_piece(i): i for i in every_id if not any(test(i) for test in special)}
+        ids = {processor.id_to_piece(i): i for i in every_id if _is_ordinary(processor, i)}
 
         # The last entry of the ranks and the surfaces stands for an id of -1.
         ranks = np.unique(-np.array(processor.get_score(every_id)), return_inverse=True)[1]
@@ -99,7 +99,8 @@ class PieceModel:
         self._neighbours = pd.Index(
             list({ids[a] << 32 | ids[b] for piece in ids for a, b in pairwise(piece)})
         )
-        if self.encode(pa.array([_PROBE]), np.uint64([0]), 0)[0].as_py() != processor.encode(_PROBE):
+        probed = self.encode(pa.array([_PROBE]), np.uint64([0]), dropout=0)
+        if probed.to_pylist() != [processor.encode(_PROBE)]:
             raise ValueError("the model isn't BPE, or it normalises text")
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
@@ -123,7 +124,8 @@ class PieceModel:
             self._merge_rows(matrix, width, places[runs], dropout)
             symbols[sources] = matrix[cells]
         for run in np.flatnonzero(lengths >= _WIDTHS[-1]):
-            self._merge_run(symbols[starts[run] : starts[run] + lengths[run]], places[[run]], dropout)
+            own = slice(starts[run], starts[run] + lengths[run])
+            self._merge_run(symbols[own], places[[run]], dropout)
 
         unknown = code_points[symbols == _UNKNOWN]
         counts = (symbols != _ABSORBED).astype(np.int64)
@@ -163,7 +165,8 @@ class PieceModel:
             rows, columns = rows[waiting], columns[waiting]
             left = rows * width + columns
             agenda[left] = _NEVER
-            left = left[merge_draws(places[rows] + columns.view(np.uint64), products[left]) >= dropout]
+            draws = merge_draws(places[rows] + columns.view(np.uint64), products[left])
+            left = left[draws >= dropout]
             right = after[left]
             symbols[left], symbols[right], agenda[right] = products[left], _ABSORBED, _NEVER
             following = after[right]
@@ -173,7 +176,7 @@ class PieceModel:
                 agenda[first] = self._ranks[offered]
 
     def _merge_run(self, symbols: np.ndarray, place: np.ndarray, dropout: float) -> None:
-        """Work off one long run's agenda as a heap; searching a row each time would be quadratic."""
+        """Work off one long run's agenda as a heap; searching it each time is quadratic."""
         size, agenda = len(symbols), []
         after, before = list(range(1, size + 2)), list(range(-1, size))
 
@@ -188,20 +191,26 @@ class PieceModel:
             offer(left, left + 1)
         while agenda:
             _, left, right, pair, product = heapq.heappop(agenda)
-            if (symbols[left], symbols[right]) == pair and merge_draws(place + left, product) >= dropout:
+            still_stands = (symbols[left], symbols[right]) == pair
+            if still_stands and merge_draws(place + left, product) >= dropout:
                 symbols[left], symbols[right] = product, _ABSORBED
                 after[left], before[after[right]] = after[right], left
                 offer(before[left], left)
                 offer(left, after[left])
 
 
+def _is_ordinary(processor: SentencePieceProcessor, piece: int) -> bool:
+    special = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
+    return not any(is_special(piece) for is_special in special)
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
 def _surfaces(processor: SentencePieceProcessor, byte_ids: list[int]) -> pa.Array:
     """The bytes that each id stands for, and last those of an unknown id."""
-    replacement, byte_of = "�".encode(), {i: bytes([b]) for b, i in enumerate(byte_ids)}
+    replacement, byte_of = "\ufffd".encode(), {i: bytes([b]) for b, i in enumerate(byte_ids)}
 
     def surface(i: int) -> bytes:
         if processor.is_unknown(i):

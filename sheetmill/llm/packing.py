@@ -59,7 +59,8 @@ def place_pieces(pieces: DataFrame, window: int = 4096) -> DataFrame:
     """
     pieces = materialize(pieces)
     histogram = collect_bounded(pieces.groupBy("length").count(), window, "lengths of pieces")
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_windows(dict(histogram), window), window))
+    patterns = plan_windows(dict(histogram), window)
+    slots = pieces.sparkSession.createDataFrame(_slots(patterns, window))
 
     rank, length = F.col("rank"), F.col("length")
     in_slot = (length == F.col("size")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))

@@ -93,7 +93,9 @@ def fit_quality(
     # The right singular vectors, from the Gram matrix, whose size the sample doesn't affect.
     strengths, directions = np.linalg.eigh(weighted.T @ weighted)
     basis = directions[:, -dimensions:][:, strengths[-dimensions:] > _TIE]
-    return QualityModel(idf, basis, _unit(weighted @ basis), table["label"].to_numpy() * 1.0, neighbours)
+    return QualityModel(
+        idf, basis, _unit(weighted @ basis), table["label"].to_numpy() * 1.0, neighbours
+    )
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:

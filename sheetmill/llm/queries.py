@@ -86,7 +86,7 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids under merge dropout, and whether they decode to its text."""
+    """Each document's SentencePiece ids under merge dropout, and whether they decode to it."""
     codec = PieceCodec(spark, vocabulary_file(PIECE_MODEL))
     documents = load(spark, data_dir, "documents")
     encoded = documents.select(
@@ -117,7 +117,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each document's pieces lie in the training sequences, with checksums of their ids."""
     pieces = checksummed_pieces(load(spark, data_dir, "documents"))
     return place_pieces(pieces.drop("ids"), WINDOW)
 

@@ -74,7 +74,8 @@ class IdEncoder:
             return self._encode_word(letters) + self._encode_word(plain[2])
         else:
             # Going straight to the model spares the steps that take most of a word's time.
-            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+            tokens = self._model.tokenize(word.translate(self._spelling))
+            ids = _packed([token.id for token in tokens])
         # Frequent words come early, so a memory that fills up once holds most of them.
         if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
             self._remembered[word] = ids
@@ -136,6 +137,8 @@ def _ignores_white_space(definition: dict) -> bool:
         all(map(context_free, _steps(definition["normalizer"], "normalizers")))
         and (splitter["type"] in _WHITE_SPACE_SPLITTERS or splitter == _KEEP_WORD_PARTS)
         and all(context_free(step) or step["type"] == "ByteLevel" for step in later)
-        and all(added["content"].split() == [added["content"]] for added in definition["added_tokens"])
+        and all(
+            added["content"].split() == [added["content"]] for added in definition["added_tokens"]
+        )
         and not definition["model"].get("dropout")
     )

@@ -80,7 +80,7 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def verdict(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """A struct of the ``score`` from 0 to 1, the telling ``terms`` found and top ``neighbours``.
+        """A struct of the ``score`` from 0 to 1, the telling ``terms`` and top ``neighbours``.
 
         A null or empty text is scored like any other without telling terms. Of equally near
         examples, the smaller ids vote. A model without examples gives 0.5. A verdict depends on
@@ -175,7 +175,8 @@ def _candidate_terms(examples: DataFrame, limit: int, min_precision: float) -> p
     counts = examples.mapInArrow(_term_frequencies, "term string, toxic bigint, total bigint")
     precision = _precision_at_least(F.sum("toxic"), F.sum("total")).alias("precision")
     terms = counts.groupBy("term").agg(precision).where(F.col("precision") >= min_precision)
-    return terms.orderBy(F.desc("precision"), "term").limit(limit).toArrow()["term"].combine_chunks()
+    best = terms.orderBy(F.desc("precision"), "term").limit(limit)
+    return best.toArrow()["term"].combine_chunks()
 
 
 def _term_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

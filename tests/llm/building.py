@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "one",
     "One  TWO",
     "\n\nthree little words\n",
-    "no break and wide\x1cspaces",
-    "ÉCOLE école İstanbul ΟΔΟΣ é ́x",
+    "no\u00a0break and\u2003wide\x1cspaces",
+    "ÉCOLE école İstanbul ΟΔΟΣ e\u0301 \u0301x",
     "emoji \U0001f600\U0001f9ea and 日本語のテキスト \x00 nul",
     "it's <|endoftext|> 12,5% done!!",
 ]

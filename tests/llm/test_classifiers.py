@@ -31,7 +31,9 @@ def labelled(spark, name, values):
 
 def held_out_outcomes(rows, data_dir, label, folds, remainder, threshold):
     """Check a query's columns, and return the held-out labels, scores and predictions."""
-    assert sorted(row["doc_id"] for row in rows) == sorted(column_by_id(data_dir, "documents", "lang"))
+    assert sorted(row["doc_id"] for row in rows) == sorted(
+        column_by_id(data_dir, "documents", "lang")
+    )
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % folds == remainder)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= threshold)
@@ -56,14 +58,21 @@ def test_toxicity_on_held_out_documents(spark, large_dir):
 
 @pytest.mark.parametrize(
     "query, holdout",
-    [(queries.quality_scores, queries.QUALITY_HOLDOUT), (queries.toxicity_scores, queries.TOXICITY_HOLDOUT)],
+    [
+        (queries.quality_scores, queries.QUALITY_HOLDOUT),
+        (queries.toxicity_scores, queries.TOXICITY_HOLDOUT),
+    ],
 )
 def test_held_out_labels_and_metadata_have_no_effect(spark, tiny_dir, tmp_path, query, holdout):
-    flipped = {name: F.abs(F.col(name) - holdout.held_out.cast("int")) for name in ("quality", "toxic")}
+    flipped = {
+        name: F.abs(F.col(name) - holdout.held_out.cast("int")) for name in ("quality", "toxic")
+    }
     load(spark, tiny_dir, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = load(spark, tiny_dir, "documents").select("doc_id", "text").repartition(3)
     texts.write.parquet(f"{tmp_path}/documents.parquet")
-    given, changed = (dict(query(spark, str(d)).select("doc_id", "score").collect()) for d in (tiny_dir, tmp_path))
+    given, changed = (
+        dict(query(spark, str(d)).select("doc_id", "score").collect()) for d in (tiny_dir, tmp_path)
+    )
     assert changed == pytest.approx(given)
 
 
@@ -71,8 +80,11 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     texts = documents(spark, ["a", "z", "b", None, "d", "e", "f"], [0, 0, 1, 2, 3, 4, None])
     rows = [(0, 0), (0, 1), (1, 0), (2, 1), (3, None), (4, 7), (9, 1), (None, 1)]
     labels = spark.createDataFrame(rows, "doc_id bigint, toxic int")
-    assert sorted(sample_examples(texts, labels, "toxic", 9).collect()) == [(0, 1, "a"), (1, 0, "b")]
-    many = sample_examples(documents(spark, ["text"] * 50), labelled(spark, "toxic", [1] * 50), "toxic", 7)
+    few = sample_examples(texts, labels, "toxic", 9)
+    assert sorted(few.collect()) == [(0, 1, "a"), (1, 0, "b")]
+    many = sample_examples(
+        documents(spark, ["text"] * 50), labelled(spark, "toxic", [1] * 50), "toxic", 7
+    )
     assert many.count() == 7
 
 
@@ -120,14 +132,18 @@ def test_models_without_examples_or_with_one_class(spark, values, low, high):
     rows = documents(spark, ["some text", "", "more text"])
     quality = fit_quality(rows, labelled(spark, "quality", values)).score(spark)
     toxicity = fit_toxicity(rows, labelled(spark, "toxic", values)).verdict(spark)["score"]
-    assert all(low <= score <= high for row in rows.select(quality, toxicity).collect() for score in row)
+    assert all(
+        low <= score <= high for row in rows.select(quality, toxicity).collect() for score in row
+    )
     assert documents(spark, []).select(quality, toxicity).collect() == []
 
 
 @pytest.mark.parametrize("k", [1, 5, 700])
 def test_the_block_max_search_equals_brute_force(k):
     def sparse(matrix):
-        return SparseRows(np.count_nonzero(matrix, axis=1), np.nonzero(matrix)[1], matrix[matrix != 0])
+        return SparseRows(
+            np.count_nonzero(matrix, axis=1), np.nonzero(matrix)[1], matrix[matrix != 0]
+        )
 
     chance = np.random.default_rng(k)
     dense = chance.integers(1, 4, (650, 40)) * (chance.random((650, 40)) < 0.06)

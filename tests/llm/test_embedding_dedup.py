@@ -33,7 +33,8 @@ def test_levels_are_nested_separated_and_halve_their_radius():
     tree, _ = build_tree(unit(clustered(0, 400, 8)))
     for node in tree.nodes[tree.nodes["radius"] > MARGIN]:
         children = tree.nodes[node["child"] : node["child"] + node["children"]]
-        half, centres = 2.0 ** (math.ceil(math.log2(node["radius"])) - 1), tree.points[children["start"]]
+        half = 2.0 ** (math.ceil(math.log2(node["radius"])) - 1)
+        centres = tree.points[children["start"]]
         apart = np.linalg.norm(centres[:, None] - centres, axis=2) + 2 * np.eye(len(centres))
         assert children["start"][0] == node["start"] and children["stop"][-1] == node["stop"]
         assert children["radius"].max() <= half + MARGIN and apart.min() >= half - MARGIN
@@ -56,11 +57,15 @@ def test_groups_and_pairs_over_many_cells_equal_brute_force(spark):
     vectors, labels = clustered(3, 700, 6), np.arange(700) % 5 // 4
     ids = np.random.default_rng(0).permutation(700) - 100
     rows = spark.createDataFrame(list(zip(ids.tolist(), vectors.tolist(), labels.tolist())), SCHEMA)
-    near = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels) & ~np.eye(700, dtype=bool)
+    near = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(near, False)
     links = [(ids[a], ids[b]) for a, b in zip(*np.nonzero(near))]
     smallest = smallest_reachable(ids, links)
-    expected = [(i, count, smallest[i], smallest[i] == i) for i, count in zip(ids, near.sum(axis=1))]
-    assert sorted(map(tuple, embedding_groups(rows, 0.93, cell_size=60).collect())) == sorted(expected)
+    expected = [
+        (i, count, smallest[i], smallest[i] == i) for i, count in zip(ids, near.sum(axis=1))
+    ]
+    groups = embedding_groups(rows, 0.93, cell_size=60)
+    assert sorted(map(tuple, groups.collect())) == sorted(expected)
 
     pairs, members = near_pairs(rows, 0.93, cell_size=150)
     class_of = dict(members.collect())
@@ -76,7 +81,10 @@ def test_odd_vectors_link_with_nothing(spark):
 
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [
-        (1, [1e-200, 0.0], 0), (2, [1e200, 0.0], 0), (3, turned(0.9300001), 0), (3, turned(0.9300001), 0),
+        (1, [1e-200, 0.0], 0),
+        (2, [1e200, 0.0], 0),
+        (3, turned(0.9300001), 0),
+        (3, turned(0.9300001), 0),
         (4, [1.0, 0.0], 1), (5, turned(0.9299999), 1), (6, [1.0, 0.0, 0.0], 1),
         (7, [1.0, 0.0], None), (8, [1.0, 0.0], None), (None, [1.0, 0.0], 0),
         *((10 + n, vector, 0) for n, vector in enumerate(odd * 2)),

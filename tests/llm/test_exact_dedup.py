@@ -17,12 +17,14 @@ def decisions(judged):
 
 
 def test_the_query_equals_its_sql(spark, data_dir):
-    assert_equals_sql(queries.exact_duplicates(spark, data_dir), queries_sql.EXACT_DUPLICATES, data_dir)
+    assert_equals_sql(
+        queries.exact_duplicates(spark, data_dir), queries_sql.EXACT_DUPLICATES, data_dir
+    )
 
 
 def test_the_longest_copy_stays_and_odd_rows_are_defined(spark, tmp_path):
     rows = [
-        (1, "ab"), (2, "a\tb\n"), (3, " a b"), (4, "a b"), (5, "AB"),
+        (1, "ab"), (2, "a\tb\n"), (3, " a b"), (4, "a\u00a0b"), (5, "AB"),
         (6, None), (7, ""), (8, "\r\n"),
         (9, LONG_TEXT), (9, LONG_TEXT), (10, LONG_TEXT + "."), (None, "a      b"),
     ]
@@ -49,7 +51,8 @@ def test_a_reopened_index_remembers_and_a_repeated_batch_adds_nothing(spark, tmp
         assert decisions(index.deduplicate(later)) == [
             (10, 0, 1, False), (11, 11, 2, True), (12, 11, 2, False),
         ]
-    assert sorted(row["keep_id"] for row in spark.read.parquet(str(tmp_path)).collect()) == [0, 1, 11]
+    stored = spark.read.parquet(str(tmp_path)).collect()
+    assert sorted(row["keep_id"] for row in stored) == [0, 1, 11]
 
     with index.as_table() as table:
         plan = physical_plan(index.unseen(later.select(text_digest("text").alias("digest")), table))

@@ -28,7 +28,9 @@ def echoing(seed, skip=True):
     chance = random.Random(seed)
     firsts = [chance.randrange(8) for _ in range(60)]
     lasts = firsts if skip else [(n + 1) % 8 for n in firsts]
-    return " ".join(f"open{a} noise{chance.randrange(3000)} close{b}" for a, b in zip(firsts, lasts))
+    return " ".join(
+        f"open{a} noise{chance.randrange(3000)} close{b}" for a, b in zip(firsts, lasts)
+    )
 
 
 TRAINING = [*map(echoing, range(200)), *(prose(n, 50) for n in range(20)), *ODD_TEXTS, *ODD_TEXTS]
@@ -77,7 +79,8 @@ def test_probabilities_add_up_to_one(model):
     slots = np.arange(64)
     context = model.lexicon.describe(pa.array(["open1", "noise5", "close1"]))[0]
     features = model.maxent.features(context, np.array([3]))[:, [2] * len(slots)]
-    assert (10 ** model.maxent.log10_probabilities(features, slots)).sum() == pytest.approx(1, abs=1e-5)
+    probabilities = 10 ** model.maxent.log10_probabilities(features, slots)
+    assert probabilities.sum() == pytest.approx(1, abs=1e-5)
 
     counts = model.counts.toArrow()
     slot_of = model.lexicon.describe(counts["token"].combine_chunks())[1]

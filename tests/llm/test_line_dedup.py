@@ -28,16 +28,22 @@ def plain_dedup(rows, min_documents, keep_first):
         return doc_id is None or rare or (keep_first and min(found) == (doc_id, position))
 
     def cleaned(doc_id, text):
-        return "\n".join(line for at, line in enumerate(text.split("\n")) if stays(doc_id, at, line))
+        return "\n".join(
+            line for at, line in enumerate(text.split("\n")) if stays(doc_id, at, line)
+        )
 
     return Counter((doc_id, text and cleaned(doc_id, text)) for doc_id, text in rows)
 
 
 def test_the_query_equals_its_sql(spark, data_dir):
-    assert_equals_sql(queries.boilerplate_lines(spark, data_dir), queries_sql.BOILERPLATE_LINES, data_dir)
+    assert_equals_sql(
+        queries.boilerplate_lines(spark, data_dir), queries_sql.BOILERPLATE_LINES, data_dir
+    )
 
 
-@pytest.mark.parametrize("min_documents, keep_first", [(10, False), (3, False), (2, True), (1, True)])
+@pytest.mark.parametrize(
+    "min_documents, keep_first", [(10, False), (3, False), (2, True), (1, True)]
+)
 def test_runs_that_span_batches_and_partitions(spark, tiny_batches, min_documents, keep_first):
     chance = random.Random(min_documents)
     pool = ["Common", " common\r", "", " ", "É", "é", *(f"line {n}" for n in range(30))]

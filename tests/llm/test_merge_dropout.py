@@ -46,7 +46,9 @@ def plain_encode(library, text, dropout, key):
             break
         _, index, at, merged = min(offers)
         symbols[index : index + 2] = [(at, merged)]
-    spelt = ([s] if library.piece_to_id(s) else [f"<0x{b:02X}>" for b in s.encode()] for _, s in symbols)
+    spelt = (
+        [s] if library.piece_to_id(s) else [f"<0x{b:02X}>" for b in s.encode()] for _, s in symbols
+    )
     return [library.piece_to_id(piece) for pieces in spelt for piece in pieces]
 
 
@@ -90,7 +92,7 @@ def test_ids_vary_with_key_and_seed_but_not_with_partitioning(spark, path):
 
 def test_foreign_ids_decode_to_a_replacement(model, library):
     ids = [1, *library.encode("a"), 0, None, -5, 10**6, library.piece_to_id("<0xC3>"), 2]
-    assert model.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == ["a" + "�" * 5]
+    assert model.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == ["a" + "\ufffd" * 5]
 
 
 def test_the_query_restores_every_document(spark, library, tiny_dir):

@@ -37,7 +37,7 @@ def unpack(ids):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aAΣ's1.́ \n\x0b\x1c ")))
+@given(st.lists(st.text() | st.text("aAΣ's1.\u0301 \n\x0b\x1c\u00a0")))
 def test_encoding_word_by_word_changes_nothing(encoders, texts):
     encoder, tokenizer = encoders
     encoded = encoder.encode(pa.array([*texts, *ODD_TEXTS], pa.string()))
@@ -90,7 +90,11 @@ def test_the_query_places_every_id_once_with_little_padding(spark, path, data_di
 
 
 def test_sequences_give_back_odd_rows(spark, path):
-    rows = [*enumerate([*ODD_TEXTS, LONG_TEXT, *["same length"] * 300]), (3, ODD_TEXTS[3]), (None, "no id")]
+    rows = [
+        *enumerate([*ODD_TEXTS, LONG_TEXT, *["same length"] * 300]),
+        (3, ODD_TEXTS[3]),
+        (None, "no id"),
+    ]
     ids, texts = zip(*rows)
     given_rows = with_clashing_columns(documents(spark, texts, ids))
     restored = defaultdict(list)
@@ -105,7 +109,9 @@ def test_sequences_give_back_odd_rows(spark, path):
 
 
 def test_only_a_power_of_two_goes_unpadded(spark):
-    pieces = spark.createDataFrame([(1, 0, 13), (2, 0, 8)], "doc_id bigint, start bigint, length bigint")
+    pieces = spark.createDataFrame(
+        [(1, 0, 13), (2, 0, 8)], "doc_id bigint, start bigint, length bigint"
+    )
     placed = place_pieces(with_clashing_columns(pieces), window=16)
     assert dict(placed.select("doc_id", "padded_length").collect()) == {1: 16, 2: 8}
 

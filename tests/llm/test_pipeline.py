@@ -27,7 +27,9 @@ def stage_results(spark, docs, data_dir):
 
 def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir):
     def predicted(query, value):
-        return {row["doc_id"] for row in query(spark, data_dir).collect() if row["predicted"] == value}
+        return {
+            row["doc_id"] for row in query(spark, data_dir).collect() if row["predicted"] == value
+        }
 
     clean = predicted(queries.quality_scores, 1) & predicted(queries.toxicity_scores, 0)
     texts = load(spark, data_dir, "documents").select("doc_id", "text").collect()
@@ -56,7 +58,12 @@ def test_odd_and_empty_tables_pass_through(spark, tiny_dir, texts):
 
 
 def test_models_run_where_the_package_is_not_installed(spark, tiny_dir, tmp_path):
-    steps = queries.quality_model(spark, tiny_dir).vote, queries.toxicity_model(spark, tiny_dir).judge
-    task = cloudpickle.dumps((steps, pa.array(["some text"])))
-    program = "import pickle, sys; steps, texts = pickle.load(sys.stdin.buffer); [s(texts) for s in steps]"
+    quality = queries.quality_model(spark, tiny_dir)
+    toxicity = queries.toxicity_model(spark, tiny_dir)
+    task = cloudpickle.dumps(([quality.vote, toxicity.judge], pa.array(["some text"])))
+    program = (
+        "import pickle, sys\n"
+        "steps, texts = pickle.load(sys.stdin.buffer)\n"
+        "for step in steps: step(texts)"
+    )
     subprocess.run([sys.executable, "-I", "-c", program], input=task, cwd=tmp_path, check=True)

@@ -56,7 +56,9 @@ def test_fingerprints_of_odd_texts(spark):
 
 def test_any_three_differing_bits_leave_some_key_equal():
     masks = np.array(block_masks(3, 3)).view(np.uint64)
-    flips = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)], np.uint64)
+    flips = np.array(
+        [sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)], np.uint64
+    )
     assert ((flips[:, None] & masks) == 0).any(axis=1).all()
 
 
@@ -72,7 +74,8 @@ def test_crowded_blocks_and_chains_lose_no_link(spark, max_distance, key_blocks,
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in prints.items()]
     rows = spark.createDataFrame(signed, "doc_id bigint, fingerprint bigint")
     groups = group_fingerprints(rows, max_distance, key_blocks, tile_size)
-    assert dict(groups.select("doc_id", "component_id").collect()) == plain_groups(prints, max_distance)
+    found = dict(groups.select("doc_id", "component_id").collect())
+    assert found == plain_groups(prints, max_distance)
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
