@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, clean, deduplicate and pack.
 
-Every stage is a function of ``(spark, docs, sf_dir)``. ``sf_dir`` is the data folder, whose labelled
-documents the two classifiers learn from. All stages but the last return the columns they were given.
+Every stage is a function of ``(spark, docs, sf_dir)``. ``sf_dir`` is the data folder, whose
+labelled documents the two classifiers learn from. All stages but the last return the columns they
+were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many documents share and recount ``n_chars``. Every row stays, even empty."""
+    """Remove lines that many documents share and recount ``n_chars``. Even empty rows stay."""
     cleaned = drop_repeated_lines(docs, queries.BOILERPLATE_DOCUMENTS, keep_first=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
