@@ -16,9 +16,10 @@ _LISTING = "a folder of files, or a table of them whose path ends in .parquet"
 _OPTIONS = {
     "uploads": {"help": f"the uploaded PDFs: {_LISTING}"},
     "parsed": {"help": "a Parquet table of documents that a layout parser has read"},
-    "flat-files": {"help": f"single-record JSON, XML and CSV files: {_LISTING}"},
+    "flat-files": {"help": f"exports or single-record JSON, XML and CSV files: {_LISTING}"},
     "lines": {"help": "a Parquet table of raw day lines"},
     "rules": {"help": "a Parquet table of quality rules"},
+    "mapping": {"help": "a Parquet table of each field's silver column, in place of learning one"},
     "entries": {"help": "a Parquet table of ledger entries"},
     "data": {"help": "a folder with the input tables, each as <name>.parquet"},
     "output": {"help": "the folder for flat files"},
@@ -39,13 +40,18 @@ _COMMANDS = {
     "pivot": (commands.pivot, "uploads|parsed warehouse"),
     "convert": (commands.convert, "uploads|parsed output warehouse [ledger-table] [run-time]"),
     "resume": (commands.resume, "uploads|parsed output warehouse [ledger-table] [run-time]"),
-    "export-files": (commands.export_files, "uploads|parsed output [run-time]"),
+    "reconvert": (commands.reconvert, "uploads|parsed output warehouse [run-time]"),
+    "export-files": (
+        commands.export_files,
+        "uploads|parsed output warehouse [ledger-table] [run-time]",
+    ),
     "reconcile": (commands.reconcile, "uploads flat-files warehouse [ledger-table] [run-time]"),
     "report": (commands.report, "warehouse [ledger-table]"),
     "run": (commands.run_all, "uploads|parsed output warehouse [run-time]"),
     "load-files": (commands.load_files, "flat-files warehouse [run-time]"),
     "enforce": (commands.enforce, "lines rules warehouse"),
     "refresh": (commands.refresh, "lines|uploads|parsed warehouse"),
+    "map-labels": (commands.map_labels, "parsed warehouse [mapping]"),
     "merge": (commands.merge, "lines|uploads|parsed warehouse"),
     "week": (commands.week, "warehouse day [save-to]"),
     "train": (commands.train, "warehouse cutoff"),
@@ -63,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="sheetmill", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit supplies one")
+    parser.add_argument(
+        "--buckets", type=int, help="the parts per month of a new warehouse's tables"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, usage) in _COMMANDS.items():
         command = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)

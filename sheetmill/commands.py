@@ -3,19 +3,26 @@
 import inspect
 from argparse import Namespace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmill.functions.calendar import run_date_of
 from sheetmill.operators.day_lines import as_bronze_lines
-from sheetmill.operators.extraction import pdfs_only, wide_records
-from sheetmill.operators.ledger import failures, first_successes, status_counts
-from sheetmill.operators.pdf_layout import parse_pdfs
+from sheetmill.operators.extraction import wide_records
+from sheetmill.operators.ledger import failures, first_successes, pending_files, status_counts
+from sheetmill.operators.printed_sheets import printed_day_lines
 from sheetmill.plans import medallion
 from sheetmill.plans.bronze import enforce_rules, rescue_files
-from sheetmill.plans.conversion import convert_documents, parse_uploads, resume_conversion
-from sheetmill.plans.export import export_named_files, write_wide_table
-from sheetmill.plans.gold import read_week
+from sheetmill.plans.conversion import (
+    as_documents,
+    convert_documents,
+    convert_resent,
+    convert_to_named_files,
+    parse_uploads,
+    resume_conversion,
+)
+from sheetmill.plans.export import write_wide_table
+from sheetmill.plans.gold import build_gold, read_week
 from sheetmill.plans.ledger import Ledger, reconcile_uploads, upsert_status
 from sheetmill.plans.rejection import score_with_saved_model, train_rejection_model
 from sheetmill.plans.silver import merge_corrections
@@ -61,7 +68,7 @@ class Job:
 
     def warehouse(self) -> Warehouse:
         """Where tables are stored."""
-        return Warehouse(self.spark, self.options.warehouse)
+        return Warehouse(self.spark, self.options.warehouse, self.options.buckets)
 
     def output(self) -> OutputFolder:
         """Where records are exported."""
@@ -77,20 +84,30 @@ class Job:
         return self._files(self.options.uploads, "pdf_files", as_stream)
 
     def flat_files(self, as_stream: bool = False) -> DataFrame:
-        """The flat files with their text."""
+        """The single-record flat files with their text."""
         return folders.as_text(self._files(self.options.flat_files, "flat_files", as_stream))
 
-    def documents(self, as_stream: bool = False) -> DataFrame:
-        """An outside parser's documents, or else the uploads as the built-in parser reads them."""
+    def flat_folder(self) -> OutputFolder | None:
+        """The folder of flat files, unless they are given as a table."""
+        path = self.options.flat_files
+        return None if _is_table(path) else OutputFolder(self.spark, path)
+
+    def sources(self, as_stream: bool = False) -> DataFrame:
+        """An outside parser's documents, or else the uploads."""
         if self.options.parsed:
             return self.table(self.options.parsed, "parsed_documents", as_stream, spread=True)
-        return parse_pdfs(pdfs_only(self.uploads(as_stream)))
+        return self.uploads(as_stream)
+
+    def documents(self, as_stream: bool = False) -> DataFrame:
+        """The sources as parsed documents."""
+        return as_documents(self.sources(as_stream))
 
     def lines(self, as_stream: bool = False) -> DataFrame:
-        """A table of raw day lines, or else the day lines of the documents."""
+        """A table of raw day lines, or else the day lines of the sources."""
         if self.options.lines:
             return self.table(self.options.lines, "bronze_lines", as_stream, spread=True)
-        return as_bronze_lines(self.documents(as_stream))
+        read_lines = as_bronze_lines if self.options.parsed else printed_day_lines
+        return read_lines(self.sources(as_stream))
 
     def table(
         self, path: str, name: str, as_stream: bool = False, spread: bool = False
@@ -106,11 +123,15 @@ class Job:
             rows.show(truncate=60)
 
     def _files(self, path: str, name: str, as_stream: bool) -> DataFrame:
-        if path.rstrip("/").endswith(".parquet"):
+        if _is_table(path):
             return self.table(path, name, as_stream)
         return (folders.stream_files if as_stream else folders.read_files)(self.spark, path)
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def parse(job: Job) -> None:
     """Store every upload as a parsed document."""
     parse_uploads(job.uploads(), job.warehouse())
@@ -124,23 +145,35 @@ def pivot(job: Job) -> None:
 
 def convert(job: Job) -> None:
     """Start afresh: export every PDF's record and fill the ledger."""
-    convert_documents(job.documents(), job.output(), job.ledger(), job.run_time)
+    convert_documents(job.sources(), job.output(), job.ledger(), job.run_time)
 
 
 def resume(job: Job) -> None:
     """Convert only the PDFs that the ledger doesn't show as done."""
-    resume_conversion(job.documents(), job.output(), job.ledger(), job.run_time)
+    entries, folder = job.ledger(), job.options.uploads
+    if folder and not _is_table(folder):
+        pending = partial(pending_files, ledger=entries.read())
+        sources = folders.read_files(job.spark, folder, only=pending)
+    else:
+        sources = job.sources()
+    resume_conversion(sources, job.output(), entries, job.run_time)
+
+
+def reconvert(job: Job) -> None:
+    """Convert new and re-sent sheets, and carry them through the ledger into bronze."""
+    changes = convert_resent(job.sources(), job.output(), job.warehouse(), job.run_time)
+    changes.groupBy("change").count().orderBy("change").show()
 
 
 def export_files(job: Job) -> None:
-    """Write each PDF's record as a file of its own, named after its period."""
-    with materialized(wide_records(job.documents())) as records:
-        export_named_files(records, job.options.output, run_date_of(job.run_time))
+    """Write each PDF's record as a period-named file of its own, and fill the ledger afresh."""
+    convert_to_named_files(job.sources(), job.options.output, job.ledger(), job.run_time)
 
 
 def reconcile(job: Job) -> None:
     """Log whether each PDF's period has an output, and bring the status table in line."""
-    logged = reconcile_uploads(job.uploads(), job.flat_files(), job.ledger(), job.run_time)
+    outputs = folder.listing() if (folder := job.flat_folder()) else job.flat_files()
+    logged = reconcile_uploads(job.uploads(), outputs, job.ledger(), job.run_time)
     upsert_status(job.warehouse(), job.ledger().read(), logged.entries)
 
 
@@ -153,13 +186,17 @@ def report(job: Job) -> None:
 
 def run_all(job: Job) -> None:
     """Run the whole flow: flat files, ledger, bronze, silver and gold."""
-    medallion.documents_to_gold(job.documents(), job.output(), job.warehouse(), job.run_time)
+    flow = medallion.documents_to_gold if job.options.parsed else medallion.pdfs_to_gold
+    flow(job.sources(), job.output(), job.warehouse(), job.run_time)
 
 
 def load_files(job: Job) -> None:
     """Carry new flat files through bronze and silver to gold, and rescue damaged ones."""
     warehouse = job.warehouse()
-    medallion.flat_files_to_gold(job.flat_files(), warehouse, job.run_time)
+    if folder := job.flat_folder():
+        medallion.folder_to_gold(folder, warehouse, job.run_time)
+    else:
+        medallion.flat_files_to_gold(job.flat_files(), warehouse, job.run_time)
     rescue_files(warehouse.table(BRONZE_QUARANTINE).read(), warehouse)
 
 
@@ -176,6 +213,14 @@ def refresh(job: Job) -> None:
     medallion.refresh_medallion(job.lines(), job.warehouse())
 
 
+def map_labels(job: Job) -> None:
+    """Rebuild silver and gold from documents through a learnt or saved mapping of labels."""
+    warehouse, saved = job.warehouse(), job.options.mapping
+    mapping = job.spark.read.parquet(saved) if saved else None
+    lines = medallion.mapped_documents_to_silver(job.documents(), warehouse, mapping)
+    build_gold(lines.read(), warehouse)
+
+
 def merge(job: Job) -> None:
     """Merge new and corrected day lines into silver, and refresh the gold periods they touch."""
     merge_corrections(job.lines(), job.warehouse())
@@ -207,6 +252,8 @@ def watch_documents(job: Job) -> None:
 
 def watch_files(job: Job) -> None:
     """Load flat files into bronze as they arrive."""
+    if (folder := job.flat_folder()) and folder.is_marked():
+        raise ValueError(f"{folder.path} holds packed exports; load-files takes each new one once")
     files = job.flat_files(as_stream=True)
     load_arriving_files(files, job.warehouse(), job.options.interval).awaitTermination()
 

@@ -1,6 +1,7 @@
 """Building blocks for working on the arrays inside one row."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +20,25 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of texts, sent to the JVM in one call where ``lit`` makes one per item.
 
-    The texts travel as byte literals, which need no quoting whatever characters they hold.
+    They travel as one text, which the optimizer splits, so even very many make a small expression.
     """
-    items = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
-    return F.expr(f"cast(array({items}) as array<string>)")
+    if not (texts := list(texts)):
+        return F.array().cast("array<string>")
+    joined = "".join(texts)
+    separator = next(mark for number in count() if (mark := f"<{number}>") not in joined)
+    return F.split(F.lit(separator.join(texts)), separator)
+
+
+def position_in_sorted(texts: Sequence[str], text: Column) -> Column:
+    """Where a text is, from 0, among sorted constant texts, by binary search; or null."""
+    ordered = text_array(texts)
+    steps = ", ".join(str(1 << bit) for bit in range(len(texts).bit_length(), -1, -1))
+    return F.aggregate(
+        F.expr(f"array({steps})"),
+        F.lit(-1),
+        lambda last, step: F.when(F.get(ordered, last + step) <= text, last + step).otherwise(last),
+        lambda last: F.when(F.get(ordered, last) == text, last),
+    )
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

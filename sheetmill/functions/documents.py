@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import bind, flat_map, group_by_first_member
 from sheetmill.functions.html_tables import RowFunction, is_pair, labelled_cells, map_rows
+from sheetmill.functions.records import numbered_pairs
 
 _END_MARK = "sheetmill: end of parser output"
+_ELEMENT = "struct<type:string,content:string>"
+_STRICT_WITHOUT_LIMITS = {
+    **dict.fromkeys(["maxStringLen", "maxNestingDepth", "maxNumLen"], str(2**31 - 1)),
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+}
 
 
 def parse_document(text: Column) -> Column:
@@ -17,14 +23,30 @@ def parse_document(text: Column) -> Column:
     array and counts as valid only if the closing mark comes straight after it.
     """
 
-    def document(wrapped: Column) -> Column:
-        elements = F.try_variant_get(
-            wrapped, "$[0].document.elements", "array<struct<type:string,content:string>>"
-        )
-        is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
+    def document(parsed: Column) -> Column:
+        elements = F.try_variant_get(parsed, "$[0].document.elements", f"array<{_ELEMENT}>")
+        is_whole = F.try_variant_get(parsed, "$[1].end", "string") == _END_MARK
         return F.when(is_whole, F.struct(F.coalesce(elements, F.array()).alias("elements")))
 
-    return bind(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), document)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"end":"{_END_MARK}"}}]'))
+    return F.coalesce(bind(F.try_parse_json(wrapped), document), _oversized_document(text, wrapped))
+
+
+def _oversized_document(text: Column, wrapped: Column) -> Column:
+    """The variant parser also gives up on very long strings and deep nesting; this doesn't."""
+
+    def read(json: Column, schema: str) -> Column:
+        return F.from_json(json, schema, _STRICT_WITHOUT_LIMITS)
+
+    def items(item_type: str) -> Column:
+        document = read(text, f"document struct<elements:array<{item_type}>>")["document"]
+        return document["elements"]
+
+    # One item that is no object spoils the typed array, so the items are then read one by one.
+    one_by_one = F.transform(items("string"), lambda item: read(item, _ELEMENT))
+    is_whole = F.get(read(wrapped, "array<struct<end:string>>"), 1)["end"] == _END_MARK
+    elements = F.coalesce(items(_ELEMENT), one_by_one, F.array())
+    return F.when(is_whole, F.struct(elements.alias("elements")))
 
 
 def elements_of(document: Column) -> Column:
@@ -55,13 +77,7 @@ def pairs_of(elements: Column) -> Column:
 
 def values_by_field(pairs: Column) -> Column:
     """One struct of ``field`` and ``values`` per field, sorted, with values in reading order."""
-    numbered = F.transform(
-        pairs,
-        lambda pair, position: F.struct(
-            pair["field"].alias("field"), position.alias("position"), pair["value"].alias("value")
-        ),
-    )
     return F.transform(
-        group_by_first_member(numbered, "field"),
+        group_by_first_member(numbered_pairs(pairs), "field"),
         lambda group: F.struct(group[0]["field"].alias("field"), group["value"].alias("values")),
     )

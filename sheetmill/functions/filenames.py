@@ -12,6 +12,8 @@ from sheetmill.functions.text import ascii_lower, null_if_empty
 # The flat file formats, from the least to the most preferred when a period has several outputs.
 FLAT_FORMATS = ("json", "xml", "csv")
 
+OUTPUT_PREFIX = "timesheets_"
+
 # The English month names. A name may spell them in full or by their first three letters.
 MONTHS = (
     "january february march april may june july august september october november december"
@@ -98,4 +100,4 @@ def period_dates(label: Column) -> Column:
 def output_file_name(name: Column, output_format: Column, run_date: date) -> Column:
     """Name a PDF's output after its period, or after the run date if its name spells none."""
     period = F.coalesce(name_period(name), F.lit(f"{run_date:%Y%m%d}_to_{run_date:%Y%m%d}"))
-    return F.concat(F.lit("timesheets_"), period, F.lit("."), output_format)
+    return F.concat(F.lit(OUTPUT_PREFIX), period, F.lit("."), output_format)

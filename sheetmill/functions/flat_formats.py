@@ -38,9 +38,28 @@ _XML_QUOTED = f"""(?:"(?:[^<&"]++|{_XML_ESCAPE})*+"|'(?:[^<&']++|{_XML_ESCAPE})*
 _XML_ATTRIBUTES = f"(?:{_SPACE}++{_XML_NAME}{_XML_EQUALS}{_XML_QUOTED})*+{_SPACE}*+"
 _XML_TEXT = rf"(?:[^<&\]]++|\](?!\]>)|{_XML_ESCAPE}|{_XML_CDATA}|{_XML_REMARK})*+"
 _XML_FILLER = f"(?:{_SPACE}++|{_XML_REMARK})*+"
-_XML_OPENING = (
-    rf"\ufeff?(?:<\?xml(?={_SPACE}++version){_XML_ATTRIBUTES}\?>)?{_XML_FILLER}"
-    rf"(?:<!DOCTYPE{_SPACE}[^<>\[]++>{_XML_FILLER})?<{ROOT_TAG}{_XML_ATTRIBUTES}>"
+_XML_DECLARATION = r"<\?xml{}(?:{})?(?:{})?{space}*+\?>".format(
+    *(
+        f"""{_SPACE}++{name}{_XML_EQUALS}(?:"(?:{value})"|'(?:{value})')"""
+        for name, value in (
+            ("version", r"1\.[0-9]++"),
+            ("encoding", "[A-Za-z][A-Za-z0-9._-]*+"),
+            ("standalone", "yes|no"),
+        )
+    ),
+    space=_SPACE,
+)
+# Declarations are skipped and never applied, so a reference to a declared entity is unsound.
+_DTD_TEXT = r"""(?:[^<>\["']++|"[^"]*+"|'[^']*+')++"""
+_DTD_MARKUP = f"<!(?:ELEMENT|ATTLIST|ENTITY|NOTATION){_SPACE}{_DTD_TEXT}>"
+_DTD_SUBSET = rf"\[(?:{_SPACE}++|{_XML_REMARK}|{_DTD_MARKUP}|%{_XML_NAME};)*+\]{_SPACE}*+"
+_XML_PROLOG = (
+    rf"\ufeff?(?:{_XML_DECLARATION})?{_XML_FILLER}"
+    f"(?:<!DOCTYPE{_SPACE}{_DTD_TEXT}(?:{_DTD_SUBSET})?>{_XML_FILLER})?"
+)
+_XML_OPENING = f"{_XML_PROLOG}<{ROOT_TAG}{_XML_ATTRIBUTES}>"
+_XML_TAG_ATTRIBUTES = (
+    rf"(?s)(?:\A{_XML_PROLOG})?<{_XML_NAME}({_XML_ATTRIBUTES})|{_XML_CDATA}|{_XML_REMARK}"
 )
 _XML_CHILD = rf"{_XML_TEXT}<({_XML_NAME}){_XML_ATTRIBUTES}(?:/>|>({_XML_TEXT})</\1{_SPACE}*+>)"
 _XML_FILE = f"(?s){_XML_OPENING}(?:{_XML_CHILD})++{_XML_TEXT}</{ROOT_TAG}{_SPACE}*+>{_XML_FILLER}"
@@ -80,6 +99,12 @@ def rescued_pairs(content: Column, file_format: Column) -> Column:
     )
 
 
+def csv_cells(text: Column) -> Column:
+    """The values of all cells in CSV text in which every cell is quoted."""
+    cells = F.regexp_extract_all(text, F.lit(_CSV_CELL))
+    return F.transform(cells, lambda cell: replace_each(cell, {'""': '"'}))
+
+
 def _zipped_if_even(fields: Column, values: Column) -> Column:
     return F.when(F.size(fields) == F.size(values), F.zip_with(fields, values, entry))
 
@@ -96,17 +121,13 @@ def _json_record(content: Column) -> Column:
 
 def _csv_record(content: Column) -> Column:
     header_width = F.regexp_count(content, F.lit(rf"\G,?{_CSV_CELL}"))
-    cells = F.transform(
-        F.regexp_extract_all(content, F.lit(_CSV_CELL)),
-        lambda cell: replace_each(cell, {'""': '"'}),
-    )
 
     def halves_paired(found: Column) -> Column:
         half = F.shiftright(F.size(found), 1)
         pairs = F.zip_with(F.slice(found, 1, half), F.slice(found, half + 1, half), entry)
         return F.when(header_width * 2 == F.size(found), pairs)
 
-    return F.when(fits(content, _CSV_FILE), bind(cells, halves_paired))
+    return F.when(fits(content, _CSV_FILE), bind(csv_cells(content), halves_paired))
 
 
 def _xml_record(content: Column) -> Column:
@@ -120,7 +141,12 @@ def _xml_record(content: Column) -> Column:
         values = F.array_join(found["value"], "")
         return F.when(~(content.contains("&#") & values.rlike(forbidden)), found)
 
-    is_well_formed = fits(content, _XML_FILE) & ~content.rlike(forbidden)
+    def repeats_a_name(attributes: Column) -> Column:
+        names = F.regexp_extract_all(attributes, F.lit(f"({_XML_NAME}){_XML_EQUALS}{_XML_QUOTED}"))
+        return (attributes != "") & (F.size(F.array_distinct(names)) < F.size(names))
+
+    repeats = F.exists(F.regexp_extract_all(content, F.lit(_XML_TAG_ATTRIBUTES)), repeats_a_name)
+    is_well_formed = fits(content, _XML_FILE) & ~content.rlike(forbidden) & ~repeats
     return F.when(is_well_formed, bind(children, if_escapes_are_legal))
 
 

@@ -44,9 +44,22 @@ def xml_payload(
 
 def csv_payload(record: Column, fields: Sequence[str]) -> Column:
     """A header and one row with every cell quoted. The source's name isn't part of it."""
-    header = '","'.join(field.replace('"', '""') for field in fields)
-    values = values_in_order(record, fields, lambda value: replace_each(value, {'"': '""'}))
-    return F.concat(F.lit(f'"{header}"\n"'), F.array_join(values, '","'), F.lit('"\n'))
+    return F.concat(F.lit(f"{csv_header(fields)}\n"), csv_row(record, fields), F.lit("\n"))
+
+
+def csv_header(names: Sequence[str]) -> str:
+    """A row of names, each one quoted."""
+    return '"' + '","'.join(name.replace('"', '""') for name in names) + '"'
+
+
+def csv_row(record: Column, fields: Sequence[str], *leading: Column) -> Column:
+    """The leading cells and then the record's value for every field, each one quoted."""
+
+    def escaped(text: Column) -> Column:
+        return replace_each(text, {'"': '""'})
+
+    cells = F.concat_ws('","', *map(escaped, leading), values_in_order(record, fields, escaped))
+    return F.concat(F.lit('"'), cells, F.lit('"'))
 
 
 def _interleaved(leads: Sequence[str], values: Column, ending: str) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetmill.functions.arrays import bind, flat_map, text_array
+from sheetmill.functions.arrays import bind, flat_map, position_in_sorted
 
 RECORD_TYPE = "array<struct<field:string,value:string>>"
 
@@ -27,16 +27,27 @@ def entries(fields: Column, values: Column) -> Column:
     return F.arrays_zip(fields.alias("field"), values.alias("value"))
 
 
+def numbered_pairs(pairs: Column) -> Column:
+    """Structs of ``field``, ``position`` and ``value``, which sort by field and reading order."""
+    return F.transform(
+        pairs,
+        lambda pair, position: F.struct(
+            pair["field"].alias("field"), position.alias("position"), pair["value"].alias("value")
+        ),
+    )
+
+
 def first_values(pairs: Column) -> Column:
     """The first pair of each field in reading order, sorted by field."""
 
-    def firsts(labels: Column) -> Column:
-        def first(label: Column) -> Column:
-            return F.element_at(pairs, F.array_position(labels, label).cast("int"))
+    def firsts(ordered: Column) -> Column:
+        def is_first(pair: Column, at: Column) -> Column:
+            return (at == 0) | (pair["field"] != F.get(ordered, at - 1)["field"])
 
-        return F.transform(F.sort_array(F.array_distinct(labels)), first)
+        kept = F.filter(ordered, is_first)
+        return F.transform(kept, lambda pair: entry(pair["field"], pair["value"]))
 
-    return bind(pairs["field"], firsts)
+    return bind(F.sort_array(numbered_pairs(pairs)), firsts)
 
 
 def sheet_record(pairs: Column) -> Column:
@@ -61,14 +72,14 @@ def values_in_order(
     encode: Callable[[Column], Column] | None = None,
     absent: str | None = "",
 ) -> Column:
-    """The record's value for each of ``fields``, encoded, or ``absent`` where it has none.
+    """The record's value for each of the sorted ``fields``, encoded, or else ``absent``.
 
     A sheet fills few of a run's fields, so its own values are placed and the gaps filled in bulk.
     """
     filler = F.lit(absent).cast("string")
 
     def placed(item: Column) -> Column:
-        place = F.array_position(text_array(fields), item["field"]).cast("int")
+        place = position_in_sorted(fields, item["field"]) + 1
         value = encode(item["value"]) if encode else item["value"]
         return F.struct(place.alias("place"), value.alias("value"))
 

@@ -24,7 +24,7 @@ def read_files(flat_files: DataFrame) -> DataFrame:
     ``content`` and a null record."""
     files = computed_once(
         loadable_files(flat_files),
-        ["path", "file_format", "modification_time", "content"],
+        ["path", "file_format", "modification_time", "length", "content"],
         record=sound_record(F.col("content"), F.col("file_format")),
     )
     return files.withColumn("content", F.when(F.isnull("record"), F.col("content")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.html_tables import day_line, is_pair, labelled_cells
 from sheetmill.operators.extraction import document_rows, pdfs_only
-from sheetmill.operators.frames import computed_once
+from sheetmill.operators.frames import computed_once, join_lookup
 from sheetmill.operators.wide import first_values_by_label, with_folded_labels
 
 # The labels of a sheet's head, by the column of a raw day line that each one fills.
@@ -39,8 +39,29 @@ def pairs_and_lines(documents: DataFrame, *keep: str) -> DataFrame:
 def as_bronze_lines(documents: DataFrame) -> DataFrame:
     """Each day line with its sheet's head, untyped, as a delivery at the time of the upload."""
     sheets = with_folded_labels(pairs_and_lines(documents, "modification_time"))
-    heads = sheets.select("path", "modification_time", "lines", *first_values_by_label(HEAD_LABELS))
-    return heads.select("*", F.posexplode("lines").alias("position", "line")).select(
+    head = first_values_by_label(HEAD_LABELS)
+    return sheet_lines(sheets.select("path", "modification_time", "lines", *head))
+
+
+def mapped_bronze_lines(sheets: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Like :func:`as_bronze_lines`, with each head column filled by any ``field`` that a mapping
+    gives that ``silver_column``. ``sheets`` are stored :func:`pairs_and_lines` with their times."""
+    fills_head = F.col("silver_column").isin(*HEAD_LABELS)
+    wanted = mapping.where(fills_head).select("field", "silver_column")
+    pairs = sheets.select("path", F.posexplode("pairs").alias("position", "pair"))
+    mapped = join_lookup(pairs.select("path", "position", "pair.*"), wanted, ["field"], "inner")
+
+    def first_value(column: str) -> Column:
+        is_mine = F.col("silver_column") == column
+        return F.min_by("value", F.when(is_mine, F.col("position"))).alias(column)
+
+    heads = mapped.groupBy("path").agg(*map(first_value, HEAD_LABELS))
+    return sheet_lines(sheets.drop("pairs").join(heads, "path", "left"))
+
+
+def sheet_lines(sheets: DataFrame) -> DataFrame:
+    """Raw day lines, from sheets with a column for each head label and an array of ``lines``."""
+    return sheets.select("*", F.posexplode("lines").alias("position", "line")).select(
         F.col("path").alias("source_file"),
         (F.col("position") + 1).cast("bigint").alias("line_no"),
         F.col("modification_time").alias("loaded_at"),

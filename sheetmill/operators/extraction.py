@@ -106,9 +106,10 @@ def document_outcomes(documents: DataFrame) -> DataFrame:
     return extract_documents(documents).drop("filename", "record")
 
 
-def extract_pdfs(documents: DataFrame) -> DataFrame:
+def extract_pdfs(documents: DataFrame, *keep: str) -> DataFrame:
     """The ``path``, ``filename``, ``outcome`` and ``record`` of every document named as a PDF."""
-    return extract_documents(pdfs_only(documents)).select("path", "filename", "outcome", "record")
+    extracted = extract_documents(pdfs_only(documents), *keep)
+    return extracted.select("path", "filename", "outcome", "record", *keep)
 
 
 def records_among(extracted: DataFrame) -> DataFrame:

@@ -50,3 +50,9 @@ def yearly_totals(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("employee_id", F.year("month_start").alias("work_year")).agg(
         *(F.sum(name).alias(name) for name in TOTALS), F.count("*").alias("n_months")
     )
+
+
+def sheet_counts(lines: DataFrame, grain: str) -> DataFrame:
+    """How many sheets have lines of each employee in each week, month or year."""
+    periods = lines.groupBy("employee_id", start_of(grain, "work_date").alias("grain_start"))
+    return periods.agg(F.count_distinct("source_file").alias("n_sheets"))

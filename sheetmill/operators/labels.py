@@ -11,6 +11,7 @@ from sheetmill.functions.arrays import bind
 from sheetmill.functions.records import first_values
 from sheetmill.functions.text import fingerprint, null_if_empty
 from sheetmill.operators.components import link_by_shared_key, with_component
+from sheetmill.operators.day_lines import HEAD_LABELS
 from sheetmill.operators.extraction import document_pairs
 from sheetmill.operators.frames import join_lookup
 from sheetmill.sources.scratch import materialize
@@ -50,6 +51,7 @@ def field_label_mapping(
     Spellings are unified first. Then a label is taken as another wording of a more common one if
 
     * at least ``min_agreement`` of the traits of its values are most typical of that other label,
+      or half as many if both labels end in the same word, as a few people's names are their own,
     * and merging them would put two labels into one column in at most ``max_clash_rate`` of its
       documents. So an approver's name stays apart from the employee's, and Monday's hours from
       Tuesday's.
@@ -66,18 +68,14 @@ def field_label_mapping(
     links = synonyms.select(F.col("label").alias("a"), F.col("target").alias("b"))
     linked = with_component(usage.withColumn("node", F.col("label")), links)
     meanings = _with_leader(linked, "label")
-    mapped = join_lookup(
-        labels,
-        meanings.join(synonyms, "label", "left").select("label", "leader", "agreement"),
-        ["label"],
-        "inner",
-    )
+    leaders = meanings.join(synonyms, "label", "left").select("label", "leader", "agreement")
+    mapped = materialize(join_lookup(labels, leaders, ["label"], "inner"))
     method = (
         F.when(F.col("field") == F.col("leader"), "itself")
         .when(F.col("label") == F.col("leader"), "spelling")
         .otherwise("values")
     )
-    return join_lookup(mapped, _column_names(meanings), ["leader"], "inner").select(
+    return join_lookup(mapped, _column_names(mapped), ["leader"], "inner").select(
         "field",
         "n_documents",
         F.col("leader").alias("mapped_field"),
@@ -100,7 +98,9 @@ def _synonyms(
     layout = fingerprint(F.to_json("fields")).alias("layout")
     layouts = sheets.groupBy("fields").count().select(layout, "count", "fields")
     members = materialize(labelled(layouts.withColumn("field", F.explode("fields")).drop("fields")))
-    synonyms = materialize(_lookalikes(values).where(F.col("agreement") >= min_agreement))
+    last_words = [F.lower(F.substring_index(side, " ", -1)) for side in ("label", "target")]
+    needed = F.when(last_words[0] == last_words[1], min_agreement / 2).otherwise(min_agreement)
+    synonyms = materialize(_lookalikes(values).where(F.col("agreement") >= needed))
     # A label that stands beside its target is ruled out first, so that it is nobody's rival.
     for is_clash in (F.array_contains("labels", F.col("claimed")), F.size("labels") > 1):
         clear = _clash_rates(members, synonyms, is_clash).where(F.col("rate") <= max_clash_rate)
@@ -197,12 +197,20 @@ def _clash_rates(layouts: DataFrame, proposals: DataFrame, is_clash: Column) ->
     )
 
 
-def _column_names(meanings: DataFrame) -> DataFrame:
-    """A snake-case ``silver_column`` per ``leader``; those that would share one get a checksum."""
+def _column_names(mapped: DataFrame) -> DataFrame:
+    """A ``silver_column`` per ``leader``: silver's own for the labels it knows, else in snake case.
+
+    Leaders that would share a column with a known or an earlier one get a checksum.
+    """
+    field = F.col("field")
+    known = F.min(
+        F.coalesce(*(F.when(field == label, name) for name, label in HEAD_LABELS.items()))
+    )
     words = F.regexp_extract_all(F.lower("leader"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    plain = F.coalesce(null_if_empty(F.array_join(words, "_")), F.lit("field"))
-    leaders = meanings.where("label = leader").select("leader", plain.alias("plain"))
-    first = leaders.groupBy("plain").agg(F.min("leader").alias("first"))
+    plain = F.coalesce("known", null_if_empty(F.array_join(words, "_")), F.lit("field"))
+    leaders = mapped.groupBy("leader").agg(known.alias("known")).withColumn("plain", plain)
+    entitled = F.min(F.struct(F.isnull("known"), "leader"))["leader"]
+    first = leaders.groupBy("plain").agg(entitled.alias("first"))
     suffix = F.when(F.col("leader") != F.col("first"), F.md5("leader").substr(1, 12))
     return join_lookup(leaders, first, ["plain"], "inner").select(
         "leader", F.concat_ws("_", "plain", suffix).alias("silver_column")

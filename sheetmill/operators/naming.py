@@ -1,6 +1,6 @@
 """Formats and names for the export: of each record's output, and of each field's XML element."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,16 +30,25 @@ def assign_outputs(
     Only the few leading records need a rank, so a top-k finds them and nothing is sorted in full.
     That reads ``records`` once more, so they should be stored.
     """
-    output_format = F.lit(default_format)
-    if leading_formats:
-        leaders = records.orderBy("filename", "path").select("path").take(len(leading_formats))
-        special = (
-            F.when(F.col("path") == leader.path, name)
-            for leader, name in zip(leaders, leading_formats)
-        )
-        output_format = F.coalesce(*special, output_format)
+    return with_outputs(records, leading_paths(records, leading_formats), default_format, run_date)
+
+
+def leading_paths(records: DataFrame, leading_formats: Sequence[str]) -> dict[str, str]:
+    """The paths of the first records in name order, each with its format."""
+    if not leading_formats:
+        return {}
+    leaders = records.orderBy("filename", "path").select("path").take(len(leading_formats))
+    return {leader.path: name for leader, name in zip(leaders, leading_formats)}
+
+
+def with_outputs(
+    records: DataFrame, formats: Mapping[str, str], default_format: str, run_date: date
+) -> DataFrame:
+    """Add ``output_format``, by path or else the default, and ``output_file_name``."""
+    special = (F.when(F.col("path") == path, name) for path, name in formats.items())
+    formatted = records.withColumn("output_format", F.coalesce(*special, F.lit(default_format)))
     name = output_file_name(F.col("filename"), F.col("output_format"), run_date)
-    return records.withColumn("output_format", output_format).withColumn("output_file_name", name)
+    return formatted.withColumn("output_file_name", name)
 
 
 def output_name_collisions(records: DataFrame, run_date: date) -> DataFrame:

@@ -9,37 +9,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import bind, split_runs
-from sheetmill.functions.pdf_text import GLYPH_WIDTH, pdf_phrases
+from sheetmill.functions.pdf_text import pdf_phrases
 from sheetmill.functions.values import fits
 from sheetmill.functions.xml_syntax import escaped
 from sheetmill.operators.frames import computed_once
 from sheetmill.operators.uploads import content_fault
 
-# As shares of the font size: how far baselines of one line may differ, and the gap between cells.
+# A date as sheets print it, and a line of text that names the employee.
+DATE_CELL = "[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+EMPLOYEE_LINE = "(?:Employee|Worker) ([0-9]+)"
+
+# How far baselines of one line may differ, as a share of the font size.
 _BASELINE_TOLERANCE = 0.3
-_CELL_GAP = 0.75
+# The gap between cells in characters: two, less a margin for kerning.
+_CELL_GAP = 1.9
 
+_FILE_KEYS = ("path", "modification_time", "length")
 _PAGE_NUMBER = "(?i)(?:page )?[0-9]{1,4}(?: (?:of|/) [0-9]{1,4})?"
 
 
-def parse_pdfs(files: DataFrame) -> DataFrame:
-    """Turn every file into a parsed document, whatever its name.
+def printed_lines(files: DataFrame) -> DataFrame:
+    """Each file with its ``lines`` in reading order, or the ``error`` that prevents that.
 
-    A file that can't be read gets a null document and the reason under ``errors``. That includes
-    files that are cut off, since their readable part would pass for a sheet with fewer hours.
+    A line has a ``page``, a ``depth``, a font ``size`` and ``cells`` of ``x``, ``bold`` and
+    ``text``. A file that is cut off is an error, as its readable part would pass for a sheet with
+    fewer hours.
     """
-    keys = ["path", "modification_time", "length"]
     fault = content_fault(F.col("content"))
     pdf = pdf_phrases(F.when(fault.isNull(), F.col("content")))
     no_text = F.when(F.size("pdf.phrases") == 0, "no_text")
-    laid_out = computed_once(
-        files.select(*keys, fault.alias("fault"), pdf.alias("pdf")),
-        keys,
+    return computed_once(
+        files.select(*_FILE_KEYS, fault.alias("fault"), pdf.alias("pdf")),
+        _FILE_KEYS,
         error=F.coalesce("fault", "pdf.error", no_text),
         lines=_lines(F.col("pdf.phrases")),
     )
+
+
+def parse_pdfs(files: DataFrame) -> DataFrame:
+    """Turn every file into a parsed document, whatever its name.
+
+    A file that can't be read gets a null document and the reason under ``errors``.
+    """
+    laid_out = printed_lines(files)
     pages = F.transform(F.array_distinct("lines.page"), lambda page: F.struct(page.alias("id")))
-    elements = F.transform(split_runs(F.col("lines"), _opens_block), _element)
+    elements = F.transform(split_runs(F.transform("lines", _classified), _opens_block), _element)
     document = F.struct(pages.alias("pages"), elements.alias("elements"))
     failed = F.isnotnull("error")
     output = F.struct(
@@ -47,51 +61,52 @@ def parse_pdfs(files: DataFrame) -> DataFrame:
         F.when(failed, F.array(F.struct(F.col("error").alias("message")))).alias("errors"),
     )
     as_json = F.to_json(output, {"ignoreNullFields": "false"})
-    return laid_out.select(*keys, as_json.alias("parsed_content"))
+    return laid_out.select(*_FILE_KEYS, as_json.alias("parsed_content"))
 
 
 def _lines(phrases: Column) -> Column:
-    """Structs of ``page``, ``kind``, ``is_heading`` and ``cells``, from the top down."""
-
     def opens_line(phrase: Column, above: Column) -> Column:
         is_lower = phrase["depth"] - above["depth"] > phrase["size"] * _BASELINE_TOLERANCE
         return (phrase["page"] != above["page"]) | is_lower
 
-    def line(same_baseline: Column, position: Column) -> Column:
-        def described(cells: Column) -> Column:
-            kind = (
-                F.when(F.size(cells) > 1, "table")
-                .when(fits(cells[0]["text"], _PAGE_NUMBER), "page_number")
-                .when(position == 0, "title")
-                .otherwise("text")
-            )
-            is_heading = (F.size(cells) > 2) & F.forall(cells["text"], _is_label)
-            return F.struct(
-                same_baseline[0]["page"].alias("page"),
-                kind.alias("kind"),
-                is_heading.alias("is_heading"),
-                cells.alias("cells"),
-            )
-
-        return bind(_cells(same_baseline), described)
+    def line(same_baseline: Column) -> Column:
+        place = (same_baseline[0][name].alias(name) for name in ("page", "depth", "size"))
+        return F.struct(*place, _cells(same_baseline).alias("cells"))
 
     return F.transform(split_runs(F.sort_array(phrases), opens_line), line)
 
 
 def _cells(same_baseline: Column) -> Column:
-    """Structs of ``x`` and ``text``, from left to right."""
-
     def opens_cell(phrase: Column, left: Column) -> Column:
-        reach = (F.length(left["text"]) * GLYPH_WIDTH + _CELL_GAP) * left["size"]
-        return phrase["x"] > left["x"] + reach
+        return phrase["x"] > left["x"] + (F.length(left["text"]) + _CELL_GAP) * left["pitch"]
 
     def cell(close: Column) -> Column:
-        return F.struct(close[0]["x"].alias("x"), F.array_join(close["text"], " ").alias("text"))
+        start = (close[0][name].alias(name) for name in ("x", "bold"))
+        return F.struct(*start, F.array_join(close["text"], " ").alias("text"))
 
     in_order = F.sort_array(F.transform(same_baseline, lambda p: p.dropFields("page", "depth")))
     return F.transform(split_runs(in_order, opens_cell), cell)
 
 
+def _classified(line: Column, position: Column) -> Column:
+    """A line's ``page``, ``kind``, ``is_heading`` and ``cells``."""
+    cells, first = line["cells"], line["cells"][0]
+    names_employee = (F.size(cells) == 1) & fits(first["text"], EMPLOYEE_LINE)
+    as_pair = F.transform(F.split(first["text"], " "), lambda word: first.withField("text", word))
+    kind = (
+        F.when((F.size(cells) > 1) | names_employee, "table")
+        .when(fits(first["text"], _PAGE_NUMBER), "page_number")
+        .when(position == 0, "title")
+        .otherwise("text")
+    )
+    return F.struct(
+        line["page"].alias("page"),
+        kind.alias("kind"),
+        ((F.size(cells) > 2) & F.forall(cells["text"], _is_label)).alias("is_heading"),
+        F.when(names_employee, as_pair).otherwise(cells).alias("cells"),
+    )
+
+
 def _is_label(text: Column) -> Column:
     return ~text.rlike("[0-9]")
 
@@ -127,8 +142,13 @@ def _html_table(block: Column) -> Column:
             label_and_value = F.concat(
                 tagged(F.slice(texts, 1, 1), "th"), tagged(F.slice(texts, 2, 1), "td")
             )
+            # Without these headers, every date would be taken for a label.
+            is_bare_day = (F.size(columns) == 2) & fits(texts[0], DATE_CELL)
             return (
                 F.when((position == 0) & line["is_heading"], tagged(texts, "th"))
+                .when(
+                    is_bare_day, F.concat(F.lit("<th>Date</th><th>Hours</th>"), tagged(texts, "td"))
+                )
                 .when(F.size(texts) == F.size(columns), tagged(texts, "td"))
                 .when((F.size(texts) == 2) & _is_label(texts[0]), label_and_value)
                 .otherwise(tagged(_under_columns(line["cells"], columns), "td"))

@@ -126,10 +126,11 @@ def rule_metrics(judged: DataFrame) -> DataFrame:
 
 
 def line_destinations(silver: DataFrame, errors: DataFrame) -> DataFrame:
-    """The lines of the silver table and of its error table together, typed, with where each is."""
-    shown = ["employee_id", "work_date", "hours", "rate"]
-    good = silver.select(*DELIVERY_KEY, F.lit("silver").alias("destination"), *shown)
-    return good.union(typed_lines(errors).select(*DELIVERY_KEY, F.lit("error"), *shown))
+    """The lines of silver and its error table, typed, with ``destination`` and ``failed_rules``."""
+    typed = [*DELIVERY_KEY, *VALUE_COLUMNS]
+    bad = typed_lines(errors, "failed_rules").withColumn("destination", F.lit("error"))
+    good = silver.select(*typed, F.lit("silver"), F.array())
+    return bad.select(*typed, "destination", "failed_rules").union(good)
 
 
 def error_recovery(bronze: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 A document's fields already sit in one row, so pivoting is a projection and not an aggregation.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from sheetmill.functions.filenames import file_name
 from sheetmill.functions.records import values_in_order
 from sheetmill.functions.text import ascii_lower
 from sheetmill.operators.extraction import document_pairs, pdfs_only
-from sheetmill.operators.frames import collect_bounded, computed_once
+from sheetmill.operators.frames import computed_once
 
 # The labels of a sheet's head that later layers rely on, by the column that each one fills.
 DECLARED_LABELS = {
@@ -27,7 +27,7 @@ DECLARED_LABELS = {
     "total_hours": "Total Hours",
 }
 
-_WIDTH_SETTING = "spark.sql.pivotMaxValues"
+KEY_COLUMNS = ("path", "filename")
 
 
 def distinct_fields(records: DataFrame) -> DataFrame:
@@ -38,11 +38,9 @@ def distinct_fields(records: DataFrame) -> DataFrame:
 def run_fields(records: DataFrame) -> list[str]:
     """The fields of all records in code point order, to become columns.
 
-    Like a pivot, this fails if there are more than ``spark.sql.pivotMaxValues``.
+    Every exported record lists them all, so this list is never larger than one row of the output.
     """
-    limit = int(records.sparkSession.conf.get(_WIDTH_SETTING))
-    fields = distinct_fields(records).orderBy("field")
-    return [row.field for row in collect_bounded(fields, limit, f"fields; see {_WIDTH_SETTING}")]
+    return sorted(field for (field,) in distinct_fields(records).collect())
 
 
 def column_names(fields: Iterable[str], reserved: Iterable[str]) -> list[str]:
@@ -62,13 +60,12 @@ def column_names(fields: Iterable[str], reserved: Iterable[str]) -> list[str]:
     return names
 
 
-def wide_table(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Spread records over one text column per field, null where a record lacks it."""
-    keys = ["path", "filename"]
-    cells = values_in_order(F.col("record"), fields, absent=None)
-    by_position = (f"cells[{position}]" for position in range(len(fields)))
-    wide = computed_once(records, keys, cells=cells).selectExpr(*keys, *by_position)
-    return wide.toDF(*keys, *column_names(fields, reserved=keys))
+def wide_table(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Spread records over the named column of each sorted field, null where a record lacks it."""
+    cells = values_in_order(F.col("record"), list(columns), absent=None)
+    by_position = (f"cells[{position}]" for position in range(len(columns)))
+    wide = computed_once(records, KEY_COLUMNS, cells=cells).selectExpr(*KEY_COLUMNS, *by_position)
+    return wide.toDF(*KEY_COLUMNS, *columns.values())
 
 
 def declared_columns(

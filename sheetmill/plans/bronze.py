@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.concurrency import run_together
@@ -14,31 +14,75 @@ from sheetmill.functions.calendar import as_utc
 from sheetmill.operators import bronze, expectations
 from sheetmill.operators.frames import sized_for_join, union_all
 from sheetmill.sources import layouts
-from sheetmill.sources.scratch import cached, materialized
+from sheetmill.sources.flat_output import OutputFolder, current_versions
+from sheetmill.sources.scratch import materialized
 from sheetmill.sources.tables import Table, layout_of
 from sheetmill.sources.triage import triaged
 from sheetmill.sources.warehouse import Warehouse
 
+# A file that is written again has another time or length, and is then loaded again.
+_FILE_VERSION = ["path", "modification_time", "length"]
+_FILE_TABLES = (layouts.BRONZE_FILES, layouts.BRONZE_QUARANTINE)
+
 log = logging.getLogger(__name__)
 
 
 def load_flat_files(flat_files: DataFrame, warehouse: Warehouse, load_time: datetime) -> None:
     """Append the files that aren't loaded yet to bronze, or to quarantine if they are unsound.
 
-    Each file is one row in one of the two tables, so a rerun after a stop adds what is missing.
-    New files are found by their paths alone; while they are few, no content is shuffled.
+    Each version of a file is one row in one of the two tables, so a rerun after a stop adds what is
+    missing. New ones are found from the listing alone; while they are few, no content is shuffled.
     """
-    tables = map(warehouse.table, (layouts.BRONZE_FILES, layouts.BRONZE_QUARANTINE))
-    seen = [table.read().select("path") for table in tables if table.exists()]
-    if not seen:
+    if not any(warehouse.table(layout).exists() for layout in _FILE_TABLES):
         store_flat_files(flat_files, warehouse, load_time, Table.append)
         return
-    listed = bronze.loadable_files(flat_files).select("path")
-    with materialized(listed.join(union_all(seen), "path", "left_anti")) as paths:
+    with materialized(unloaded_files(flat_files, warehouse).select("path")) as paths:
         new_files = flat_files.join(sized_for_join(paths, "path"), "path", "left_semi")
         store_flat_files(new_files, warehouse, load_time, Table.append)
 
 
+def unloaded_files(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The flat files of a listing whose present version is neither in bronze nor in quarantine."""
+    listed = bronze.loadable_files(listing).select(_FILE_VERSION)
+    return listed.join(_file_versions(warehouse), _FILE_VERSION, "left_anti")
+
+
+def current_files(warehouse: Warehouse) -> DataFrame:
+    """Each loaded file's latest version, unless that one is in quarantine."""
+    newest_first = Window.partitionBy("path").orderBy(
+        F.desc("modification_time"), F.desc("loaded_at")
+    )
+    ranked = _file_versions(warehouse).withColumn("recency", F.row_number().over(newest_first))
+    return ranked.where(F.col("recency") == 1).where(F.isnotnull("record")).drop("recency")
+
+
+def _file_versions(warehouse: Warehouse) -> DataFrame:
+    return union_all(warehouse.table(layout).read().drop("content") for layout in _FILE_TABLES)
+
+
+def load_exports(output: OutputFolder, warehouse: Warehouse, load_time: datetime) -> None:
+    """Read into bronze, from their files, the complete exports that it doesn't have yet.
+
+    The table mirrors one output folder, so a full export takes the place of all before it.
+    """
+    table = warehouse.table(layouts.BRONZE_RECORDS)
+    for batch in output.sealed_batches():
+        export = output.export(batch)
+        if not table.has_batch(name := f"export-{export.stamp}"):
+            if batch is None and table.exists():
+                table.replace(table.no_rows())
+            details = {
+                "loaded_at": as_utc(load_time), "stamp": export.stamp, "by_name": export.by_name
+            }
+            records = output.read(batch).withColumns({k: F.lit(v) for k, v in details.items()})
+            table.append_once(records, name)
+
+
+def current_records(warehouse: Warehouse) -> DataFrame:
+    """The records of :func:`load_exports` that no later export supersedes."""
+    return current_versions(warehouse.table(layouts.BRONZE_RECORDS).read())
+
+
 def store_flat_files(
     flat_files: DataFrame,
     warehouse: Warehouse,
@@ -47,7 +91,7 @@ def store_flat_files(
 ) -> None:
     """Read each file once and ``write`` it to bronze or to quarantine."""
     stamped = bronze.read_files(flat_files).withColumn("loaded_at", F.lit(as_utc(load_time)))
-    with cached(stamped) as files:
+    with materialized(stamped) as files:
         is_sound = F.isnotnull("record")
         write(warehouse.table(layouts.BRONZE_FILES), files.where(is_sound))
         write(warehouse.table(layouts.BRONZE_QUARANTINE), files.where(~is_sound))
@@ -55,7 +99,7 @@ def store_flat_files(
 
 def rescue_files(quarantined: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild the table of rescued fields, and that of the files that must stay in quarantine."""
-    with cached(bronze.with_rescued_pairs(quarantined)) as attempts:
+    with materialized(bronze.with_rescued_pairs(quarantined)) as attempts:
         warehouse.table(layouts.BRONZE_RESCUED).replace(bronze.rescued_fields(attempts))
         warehouse.table(layouts.BRONZE_UNRECOVERABLE).replace(attempts.where(F.size("pairs") == 0))
 

@@ -1,8 +1,10 @@
-"""Converting parsed PDFs to flat files and logging them: from scratch, or after a stop.
+"""Converting PDFs to flat files and logging them: from scratch, after a stop, or when re-sent.
 
+Every job takes parsed documents, or else uploaded files, which the built-in parser then reads.
 Documents are parsed once per run. All later steps read the much smaller stored records.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import count
@@ -11,19 +13,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.calendar import as_utc, run_date_of
-from sheetmill.operators.extraction import extract_pdfs, records_among
-from sheetmill.operators.frames import MAX_BROADCAST_BYTES, fits_broadcast
-from sheetmill.operators.ledger import TIME, conversion_entries, pending_files, validated
+from sheetmill.operators.extraction import extract_pdfs, pdfs_only, records_among
+from sheetmill.operators.frames import MAX_BROADCAST_BYTES, sized_for_join
+from sheetmill.operators.ledger import (
+    TIME,
+    as_entries,
+    conversion_entries,
+    pending_files,
+    validated,
+)
+from sheetmill.operators.naming import DEFAULT_FORMAT
 from sheetmill.operators.pdf_layout import parse_pdfs
 from sheetmill.operators.reconciliation import period_winners, reconcile
-from sheetmill.plans.export import export_records
-from sheetmill.plans.ledger import Ledger, Logged, count_entries, log_entries
-from sheetmill.sources.flat_output import Export, OutputFolder
-from sheetmill.sources.layouts import PARSED_DOCUMENTS
+from sheetmill.plans.bronze import load_exports
+from sheetmill.plans.export import (
+    export_named_files,
+    export_records,
+    plan_named_files,
+    record_digest,
+)
+from sheetmill.plans.ledger import Ledger, Logged, count_entries, log_entries, reconcile_uploads
+from sheetmill.sources import folders
+from sheetmill.sources.flat_output import Export, OutputFolder, current_versions
+from sheetmill.sources.layouts import LEDGER, PARSED_DOCUMENTS
 from sheetmill.sources.scratch import materialize, materialized
 from sheetmill.sources.tables import Table
 from sheetmill.sources.warehouse import Warehouse
 
+_RESENT = "resent"
+_FAILURES_LOGGED = 20
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -33,62 +54,136 @@ class Conversion:
     logged: Logged
 
 
+@dataclass(frozen=True)
+class NamedConversion(Conversion):
+    """Also each record's ``file_path`` or ``error_message``, and the folder's ``files``."""
+
+    records: DataFrame
+    files: DataFrame
+
+
 def parse_uploads(files: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table of parsed documents with the layout of every uploaded file."""
     return warehouse.replace(PARSED_DOCUMENTS, parse_pdfs(files))
 
 
+def as_documents(sources: DataFrame) -> DataFrame:
+    """Parsed documents as they are, or the PDFs among uploaded files as the parser reads them."""
+    return sources if "parsed_content" in sources.columns else parse_pdfs(pdfs_only(sources))
+
+
 def convert_documents(
-    documents: DataFrame, output: OutputFolder, ledger: Ledger, run_time: datetime
+    sources: DataFrame, output: OutputFolder, ledger: Ledger, run_time: datetime
 ) -> Conversion:
     """Start afresh: export every PDF's record and fill the ledger by reconciling with the outputs.
 
     A PDF counts as processed if its period has any output. The entries' ``has_record`` tells
     whether the document itself was exported.
     """
+    output.check()
     ledger.replace(ledger.no_rows())
     output.begin()
-    with materialized(extract_pdfs(documents)) as extracted:
+    with materialized(extract_pdfs(as_documents(sources))) as extracted:
         export = export_records(records_among(extracted), output, run_date_of(run_time))
-        written = output.manifest().where(F.isnull("error_message"))
+        written = output.manifest([None]).where(F.isnull("error_message"))
         pdfs = extracted.select("path", (F.col("outcome") == "ok").alias("has_record"))
         with materialized(period_winners(written)) as winners:
             logged = log_entries(reconcile(pdfs, winners, run_time, "has_record"), ledger)
     return Conversion(export, logged)
 
 
+def convert_to_named_files(
+    sources: DataFrame, folder: str, ledger: Ledger, run_time: datetime
+) -> NamedConversion:
+    """Write each record as a period-named file, and fill the ledger from what the folder has."""
+    extracted = materialize(extract_pdfs(as_documents(sources)))
+    planned = plan_named_files(records_among(extracted), folder, run_date_of(run_time))
+    ledger.replace(ledger.no_rows())
+    export = export_named_files(planned, folder)
+    records = planned.select("path", "file_path", "error_message")
+    if export.failed:
+        for failure in records.where(F.isnull("file_path")).take(_FAILURES_LOGGED):
+            log.error("%s wasn't written: %s", failure.path, failure.error_message)
+    files = folders.read_files(ledger.spark, folder)
+    logged = reconcile_uploads(extracted, files, ledger, run_time)
+    return NamedConversion(export, logged, records, files)
+
+
 def resume_conversion(
-    documents: DataFrame,
+    sources: DataFrame,
     output: OutputFolder,
     ledger: Ledger,
     run_time: datetime,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> Conversion:
-    """Convert only the PDFs that the ledger doesn't show as done, keeping all earlier results.
+    """Parse and convert only the PDFs that the ledger doesn't show as done, keeping all else.
 
     Records are written, then sealed in the manifest, then logged. After a stop, an unsealed batch
-    is written again in the same place, and a sealed one is only logged, so nothing is lost or
-    doubled wherever the stop came.
+    is written again in the same place, and a record that the folder has just as it is only logged,
+    so nothing is lost or doubled wherever the stop came.
     """
-    with (
-        materialized(pending_files(documents, ledger.read()).select("path")) as pending,
-        materialized(_extract_only(documents, pending, max_broadcast_bytes)) as extracted,
-    ):
-        sealed = output.sealed_batches()
-        batch = next(name for n in count(1) if (name := f"resume-{n:05d}") not in sealed)
-        unwritten = records_among(extracted).join(output.manifest(sealed), "path", "left_anti")
-        export = export_records(unwritten, output, run_date_of(run_time), batch)
-        entries = materialize(conversion_entries(extracted, output.manifest(), run_time))
+    with materialized(pending_files(sources, ledger.read()).select("path")) as pending:
+        paths = sized_for_join(pending, "path", max_broadcast_bytes)
+        due = sources.join(paths, "path", "left_semi")
+        with materialized(extract_pdfs(as_documents(due))) as extracted:
+            records = records_among(extracted).withColumn("digest", record_digest())
+            unwritten = records.join(output.current(), ["path", "digest"], "left_anti")
+            batch = _next_batch(output, "resume")
+            export = export_records(unwritten, output, run_date_of(run_time), batch)
+            latest = current_versions(output.manifest())
+            entries = materialize(conversion_entries(extracted, latest, run_time))
 
     logged_before_stop = validated(ledger.read().where(F.col(TIME) == F.lit(as_utc(run_time))))
     ledger.append(validated(entries).exceptAll(logged_before_stop))
     return Conversion(export, count_entries(entries))
 
 
-def _extract_only(documents: DataFrame, paths: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Extract the documents with these paths without ever shuffling their content."""
-    if fits_broadcast(paths, "path", max_broadcast_bytes):
-        return extract_pdfs(documents.join(F.broadcast(paths), "path", "left_semi"))
-    extracted = extract_pdfs(documents)
-    # An inner join, since the optimizer would move a semi join down to the unextracted documents.
-    return extracted.join(paths.hint("merge"), "path")
+def convert_resent(
+    sources: DataFrame,
+    output: OutputFolder,
+    warehouse: Warehouse,
+    run_time: datetime,
+    output_format: str = DEFAULT_FORMAT,
+) -> DataFrame:
+    """Bring outputs, ledger and bronze in line with the last readable version of every sheet.
+
+    PDFs with the same name are versions of one sheet. Only a new or changed record is written, and
+    it supersedes the sheet's earlier ones. Each step takes up what a stopped run left undone.
+    Gives each sheet's ``filename``, ``n_versions`` and ``change``: inserted, updated or kept.
+    """
+    extracted = extract_pdfs(as_documents(sources), "modification_time")
+    readable = F.when(F.col("outcome") == "ok", F.struct("modification_time", "path", "record"))
+    latest = (
+        extracted.groupBy("filename")
+        .agg(F.count("*").alias("n_versions"), F.max(readable).alias("last"))
+        .where(F.isnotnull("last"))
+        .select("filename", "n_versions", "last.path", "last.record")
+    )
+    stored = output.current().groupBy("filename").agg(
+        F.count("*").alias("n"), F.min("digest").alias("digest")
+    )
+    is_same = (F.col("n") == 1) & (F.col("digest") == record_digest())
+    change = F.when(F.isnull("n"), "inserted").when(is_same, "kept").otherwise("updated")
+    sheets = materialize(latest.join(stored, "filename", "left").withColumn("change", change))
+
+    if not (changed := sheets.where(F.col("change") != "kept")).isEmpty():
+        batch = _next_batch(output, _RESENT)
+        export_records(
+            changed, output, run_date_of(run_time), batch, (), output_format, by_name=True
+        )
+    for batch in output.sealed_batches():
+        if batch and batch.startswith(_RESENT):
+            _log_once(output, batch, warehouse.table(LEDGER), run_time)
+    load_exports(output, warehouse, run_time)
+    return sheets.select("filename", "n_versions", "change")
+
+
+def _next_batch(output: OutputFolder, kind: str) -> str:
+    sealed = set(output.sealed_batches())
+    return next(name for number in count(1) if (name := f"{kind}-{number:05d}") not in sealed)
+
+
+def _log_once(output: OutputFolder, batch: str, ledger: Table, run_time: datetime) -> None:
+    if not ledger.has_batch(name := f"{batch}-{output.export(batch).stamp}"):
+        entries = as_entries(output.manifest([batch]), F.col("error_message"), run_time)
+        ledger.append_once(validated(entries), name)

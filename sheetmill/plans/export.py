@@ -7,27 +7,35 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.concurrency import run_together
-from sheetmill.functions.filenames import FLAT_FORMATS
+from sheetmill.functions.filenames import FLAT_FORMATS, file_format
 from sheetmill.functions.payloads import csv_payload, json_payload, xml_payload
 from sheetmill.functions.records import record_fault
+from sheetmill.functions.text import fingerprint
 from sheetmill.operators.ledger import MAX_MESSAGE_LENGTH
 from sheetmill.operators.naming import (
     DEFAULT_FORMAT,
     LEADING_FORMATS,
     assign_outputs,
+    leading_paths,
+    with_outputs,
     xml_names_for,
 )
-from sheetmill.operators.wide import run_fields, wide_table
+from sheetmill.operators.wide import KEY_COLUMNS, column_names, run_fields, wide_table
+from sheetmill.sources import filesystem, folders
 from sheetmill.sources.flat_output import Export, OutputFolder
-from sheetmill.sources.named_files import write_named_files
+from sheetmill.sources.named_files import relative_path, write_named_files
 from sheetmill.sources.tables import Table, layout_of
 from sheetmill.sources.warehouse import Warehouse
 
+# Planning and writing get slow with more columns than this in one table.
+FIELDS_PER_TABLE = 1000
+
 log = logging.getLogger(__name__)
 
 
@@ -38,59 +46,85 @@ def export_records(
     batch: str | None = None,
     leading_formats: Sequence[str] = LEADING_FORMATS,
     default_format: str = DEFAULT_FORMAT,
+    by_name: bool = False,
 ) -> Export:
     """Give each record a format and a name, write it, and list it in the folder's manifest.
 
-    Without ``batch`` this replaces the folder's earlier exports. A record that can't be written
+    Without ``batch`` this replaces the folder's earlier exports. A batch supersedes earlier records
+    of the same paths or, with ``by_name``, of the same file names. A record that can't be written
     stops nothing: the manifest has it with an ``error_message``.
     """
-    spark = records.sparkSession
-    checked, is_sound = _with_faults(records), F.isnull("error_message")
-    output.begin(batch)
-    assigned, fields = run_together(
+    spark, checked, stamp = records.sparkSession, _with_faults(records), output.begin(batch)
+    leaders, fields = run_together(
         spark,
-        partial(assign_outputs, checked, run_date, leading_formats, default_format),
-        partial(run_fields, checked.where(is_sound)),
+        partial(leading_paths, records, leading_formats),
+        partial(run_fields, checked.where(_is_sound())),
     )
+    assigned = with_outputs(checked, leaders, default_format, run_date)
 
     def write(output_format: str) -> list[str]:
         names = xml_names_for(spark, fields) if output_format == "xml" else fields
-        rows = assigned.where(F.col("output_format") == output_format).where(is_sound)
+        rows = assigned.where(F.col("output_format") == output_format).where(_is_sound())
+        if output_format != default_format:
+            # The scan can skip row groups by path, but not by the format computed from it.
+            rows = rows.where(F.col("path").isin(list(leaders)))
         output.write(rows, output_format, dict(zip(fields, names)), batch)
         return names
 
-    def list_records() -> dict[str | None, int]:
-        n_values = F.when(is_sound, F.size(F.array_remove("record.value", ""))).otherwise(0)
-        output.write_manifest(assigned.withColumn("n_values", n_values), batch)
-        saved_as = F.when(is_sound, F.col("output_format"))
-        return dict(output.manifest([batch]).groupBy(saved_as).count().collect())
+    def list_records() -> tuple[dict[str, int], int]:
+        n_filled = F.size(F.array_remove("record.value", ""))
+        details = {
+            "n_values": F.when(_is_sound(), n_filled).otherwise(0),
+            "digest": record_digest(),
+            "stamp": F.lit(stamp),
+            "by_name": F.lit(by_name),
+        }
+        output.write_manifest(assigned.withColumns(details), batch)
+        return _saved_and_failed(output.manifest([batch]))
 
     earlier_formats = (name for name in FLAT_FORMATS if output.has(name, batch))
     formats = sorted({default_format, *leading_formats, *earlier_formats})
     counts, *names = run_together(spark, list_records, *(partial(write, f) for f in formats))
-    export = Export(
-        fields=fields,
-        xml_names=dict(zip(formats, names)).get("xml", []),
-        saved={name: counts.get(name, 0) for name in FLAT_FORMATS},
-        failed=counts.get(None, 0),
-    )
+    xml_names = dict(zip(formats, names)).get("xml", [])
+    export = _reported(Export(fields, xml_names, *counts, stamp, by_name))
     output.seal(export, batch)
-    log.info("saved %s with %d fields, %d failed", export.saved, len(fields), export.failed)
     return export
 
 
-def export_named_files(records: DataFrame, folder: str, run_date: date) -> int:
-    """Write each record as a file of its own, named after its period, and count the files."""
-    sound = _with_faults(assign_outputs(records, run_date)).where(F.isnull("error_message"))
+def record_digest() -> Column:
+    """A fingerprint of a row's ``record``, by which the manifest tells if it has changed."""
+    return fingerprint(F.to_json("record"))
+
+
+def plan_named_files(records: DataFrame, folder: str, run_date: date) -> DataFrame:
+    """Give each record a format and a name, and either its ``file_path`` or an ``error_message``.
+
+    Nothing is ever removed from the folder. So it is refused if it holds a flat file that these
+    records wouldn't overwrite.
+    """
+    spark = records.sparkSession
+    filesystem.create_folder(spark, folder)
+    file_path = F.concat_ws("/", F.lit(filesystem.qualified(spark, folder)), relative_path())
+    assigned = _with_faults(assign_outputs(records, run_date))
+    planned = assigned.withColumn("file_path", F.when(_is_sound(), file_path))
+    present = folders.read_files(spark, folder).select(F.col("path").alias("file_path"))
+    flat_files = present.where(file_format(F.col("file_path")).isNotNull())
+    if stale := flat_files.join(planned, "file_path", "left_anti").first():
+        raise FileExistsError(f"{stale.file_path} would outlive this export; move it away first")
+    return planned
+
+
+def export_named_files(planned: DataFrame, folder: str) -> Export:
+    """Write each sound record of :func:`plan_named_files` as a file of its own."""
+    sound = planned.where(_is_sound())
     fields = run_fields(sound)
-    xml_names = xml_names_for(records.sparkSession, fields)
+    xml_names = xml_names_for(planned.sparkSession, fields)
     by_format = (
         F.when(F.col("output_format") == name, payload(name, fields, xml_names))
         for name in FLAT_FORMATS
     )
-    n_files = write_named_files(sound.withColumn("payload", F.coalesce(*by_format)), folder)
-    log.info("saved %d files with %d fields", n_files, len(fields))
-    return n_files
+    write_named_files(sound.withColumn("payload", F.coalesce(*by_format)), folder)
+    return _reported(Export(fields, xml_names, *_saved_and_failed(planned)))
 
 
 def payload(output_format: str, fields: Sequence[str], xml_names: Sequence[str]) -> Column:
@@ -103,10 +137,36 @@ def payload(output_format: str, fields: Sequence[str], xml_names: Sequence[str])
     return csv_payload(record, fields)
 
 
-def write_wide_table(records: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the table ``wide_records``, which has one column per field found."""
-    wide = wide_table(records, run_fields(records))
-    return warehouse.replace(layout_of("wide_records", wide), wide)
+def write_wide_table(
+    records: DataFrame, warehouse: Warehouse, fields_per_table: int = FIELDS_PER_TABLE
+) -> list[Table]:
+    """Replace the table ``wide_records``, which has one column per field found, and give its parts.
+
+    Columns that don't fit go on in its subfolders ``_columns_2``, ``_columns_3`` and so on, each
+    with the same rows and key columns.
+    """
+    fields = run_fields(records)
+    groups = batched(zip(fields, column_names(fields, reserved=KEY_COLUMNS)), fields_per_table)
+    tables = []
+    for number, columns in enumerate(list(groups) or [()], start=1):
+        wide = wide_table(records, dict(columns))
+        name = "wide_records" if number == 1 else f"wide_records/_columns_{number}"
+        tables.append(warehouse.replace(layout_of(name, wide), wide))
+    return tables
+
+
+def _is_sound() -> Column:
+    return F.isnull("error_message")
+
+
+def _saved_and_failed(assigned: DataFrame) -> tuple[dict[str, int], int]:
+    counts = dict(assigned.groupBy(F.when(_is_sound(), F.col("output_format"))).count().collect())
+    return {name: counts.get(name, 0) for name in FLAT_FORMATS}, counts.get(None, 0)
+
+
+def _reported(export: Export) -> Export:
+    log.info("saved %s with %d fields, %d failed", export.saved, len(export.fields), export.failed)
+    return export
 
 
 def _with_faults(records: DataFrame) -> DataFrame:

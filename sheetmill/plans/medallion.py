@@ -7,15 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.concurrency import run_together
-from sheetmill.functions.calendar import GRAINS, as_utc
+from sheetmill.functions.calendar import GRAINS, run_date_of
+from sheetmill.functions.filenames import file_name
 from sheetmill.operators import sheets
-from sheetmill.plans.bronze import load_flat_files
+from sheetmill.operators.day_lines import mapped_bronze_lines, pairs_and_lines, sheet_lines
+from sheetmill.operators.labels import field_label_mapping
+from sheetmill.operators.ledger import as_entries
+from sheetmill.operators.naming import with_outputs
+from sheetmill.operators.printed_sheets import printed_sheets
+from sheetmill.plans.bronze import (
+    current_files,
+    current_records,
+    load_exports,
+    load_flat_files,
+    unloaded_files,
+)
 from sheetmill.plans.conversion import Conversion, convert_documents
 from sheetmill.plans.gold import build_gold
+from sheetmill.plans.ledger import Logged, log_entries
 from sheetmill.plans.silver import build_silver
-from sheetmill.sources import layouts
-from sheetmill.sources.flat_output import OutputFolder
-from sheetmill.sources.scratch import cached
+from sheetmill.sources import folders, layouts
+from sheetmill.sources.flat_output import DAY_LINES, Export, OutputFolder
+from sheetmill.sources.scratch import materialized
+from sheetmill.sources.tables import Table
 from sheetmill.sources.warehouse import Warehouse
 
 
@@ -28,8 +42,14 @@ def refresh_medallion(bronze_lines: DataFrame, warehouse: Warehouse) -> None:
 def flat_files_to_gold(flat_files: DataFrame, warehouse: Warehouse, load_time: datetime) -> None:
     """Load new flat files into bronze and rebuild the sheets' silver and gold tables from it."""
     load_flat_files(flat_files, warehouse, load_time)
-    loaded = warehouse.table(layouts.BRONZE_FILES).read()
-    _build_sheet_layers(sheets.checked_sheets(loaded, F.col("file_format") == "xml"), warehouse)
+    _build_sheet_layers(warehouse)
+
+
+def folder_to_gold(output: OutputFolder, warehouse: Warehouse, load_time: datetime) -> None:
+    """Like :func:`flat_files_to_gold`, for a folder's exports and its single-record files."""
+    load_exports(output, warehouse, load_time)
+    files = output.loose_files(only=partial(unloaded_files, warehouse=warehouse))
+    flat_files_to_gold(folders.as_text(files), warehouse, load_time)
 
 
 def documents_to_gold(
@@ -37,14 +57,59 @@ def documents_to_gold(
 ) -> Conversion:
     """The whole flow: flat files, ledger, bronze from the written files, silver and gold."""
     conversion = convert_documents(documents, output, warehouse.table(layouts.LEDGER), run_time)
-    read_back = output.read().withColumn("loaded_at", F.lit(as_utc(run_time)))
-    loaded = warehouse.replace(layouts.BRONZE_RECORDS, read_back).read()
-    _build_sheet_layers(sheets.checked_sheets(loaded), warehouse)
+    load_exports(output, warehouse, run_time)
+    _build_sheet_layers(warehouse)
     return conversion
 
 
-def _build_sheet_layers(checked: DataFrame, warehouse: Warehouse) -> None:
-    with cached(checked):
+def pdfs_to_gold(
+    files: DataFrame, output: OutputFolder, warehouse: Warehouse, run_time: datetime
+) -> Logged:
+    """The whole flow for day lines, from the PDFs' own bytes and starting afresh.
+
+    The lines are written to flat files, and only then are their PDFs logged as processed. Any other
+    PDF is logged with the reason. Bronze is read from the files, and silver and gold built on it.
+    """
+    ledger = warehouse.table(layouts.LEDGER)
+    output.check(kinds=[DAY_LINES])
+    ledger.replace(ledger.no_rows())
+    stamp = output.begin(kinds=[DAY_LINES])
+    with materialized(printed_sheets(files).withColumn("filename", file_name("path"))) as read:
+        named = with_outputs(read, {}, "json", run_date_of(run_time))
+        written = named.where(F.isnull("error"))
+        details = {"n_values": F.size("lines"), "stamp": F.lit(stamp), "by_name": F.lit(False)}
+        n_written, *_ = run_together(
+            warehouse.spark,
+            written.count,
+            partial(output.write_lines, sheet_lines(written)),
+            partial(output.write_manifest, written.withColumns(details), None),
+        )
+        output.seal(Export([], [], {DAY_LINES: n_written}, failed=0, stamp=stamp), None)
+        logged = log_entries(as_entries(named, F.col("error"), run_time), ledger)
+    bronze = warehouse.replace(layouts.BRONZE_LINES, output.read_lines())
+    refresh_medallion(bronze.read(), warehouse)
+    return logged
+
+
+def mapped_documents_to_silver(
+    documents: DataFrame, warehouse: Warehouse, mapping: DataFrame | None = None
+) -> Table:
+    """Rebuild bronze and silver from documents whose labels may be reworded or misread.
+
+    Without a ``mapping`` of ``field`` to ``silver_column``, one is learnt from the documents and
+    stored as ``label_mapping``, where it can be reviewed and given to later runs.
+    """
+    if mapping is None:
+        mapping = warehouse.replace(layouts.LABEL_MAPPING, field_label_mapping(documents)).read()
+    with materialized(pairs_and_lines(documents, "modification_time")) as extracted:
+        bronze = warehouse.replace(layouts.BRONZE_LINES, mapped_bronze_lines(extracted, mapping))
+    return build_silver(bronze.read(), warehouse)
+
+
+def _build_sheet_layers(warehouse: Warehouse) -> None:
+    from_files = sheets.checked_sheets(current_files(warehouse), F.col("file_format") == "xml")
+    from_exports = sheets.checked_sheets(current_records(warehouse))
+    with materialized(from_files.union(from_exports)) as checked:
         clean = warehouse.replace(layouts.SILVER_SHEETS, sheets.clean_sheets(checked)).read()
         tables = {layouts.GOLD_SHEETS[grain]: sheets.sheet_totals(clean, grain) for grain in GRAINS}
         tables[layouts.SILVER_SHEET_ERRORS] = sheets.error_sheets(checked)

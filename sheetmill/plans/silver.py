@@ -45,7 +45,9 @@ def build_silver(bronze: DataFrame, warehouse: Warehouse) -> Table:
         run_together(
             warehouse.spark,
             partial(warehouse.table(SILVER_ERRORS).replace, silver.error_lines(lines.rejected)),
-            partial(warehouse.table(SILVER_RULE_METRICS).replace, silver.rule_metrics(lines.judged)),
+            partial(
+                warehouse.table(SILVER_RULE_METRICS).replace, silver.rule_metrics(lines.judged)
+            ),
         )
         warehouse.table(SILVER_LINES).replace_with(lines.accepted)
     return warehouse.table(SILVER_LINES)

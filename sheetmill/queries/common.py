@@ -26,6 +26,12 @@ def new_output(spark: SparkSession) -> OutputFolder:
     return OutputFolder(spark, new_folder(spark, "output").path)
 
 
+def uploads_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of both upload folders, for work on their content."""
+    plain, forms = (load(spark, data_dir, name, spread=True) for name in ("pdf_files", "pdf_forms"))
+    return plain.union(forms)
+
+
 def documents_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed documents, for work on their content."""
     return load(spark, data_dir, "parsed_documents", spread=True)

@@ -1,10 +1,14 @@
 """Queries that convert documents to flat files, and those on the names that this gives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sheetmill.functions.filenames import file_name
 from sheetmill.operators import naming, wide
 from sheetmill.operators.extraction import wide_records
+from sheetmill.operators.ledger import OUTCOME_COLUMNS
 from sheetmill.plans import conversion
+from sheetmill.plans.bronze import current_records
 from sheetmill.plans.export import export_records, payload
 from sheetmill.queries.common import (
     RUN_DATE,
@@ -40,7 +44,39 @@ def export_flat_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_output(spark)
     with materialized(_records(spark, data_dir)) as records:
         export_records(records, output, RUN_DATE)
-    return output.manifest().drop("error_message")
+    shown = ["path", "filename", "output_format", "output_file_name", "n_values"]
+    return output.manifest().select(shown)
+
+
+def export_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every record as a file of its own, and give each PDF's file and ledger entry."""
+    ledger, documents = new_warehouse(spark).table(LEDGER), documents_to_parse(spark, data_dir)
+    run = conversion.convert_to_named_files(documents, new_output(spark).path, ledger, RUN_TIME)
+    stored = run.files.select(
+        F.col("path").alias("file_path"),
+        file_name("path").alias("file_name"),
+        F.col("length").alias("file_length"),
+        F.sha2("content", 256).alias("file_sha256"),
+    )
+    own_files = run.records.drop("error_message").join(stored, "file_path").drop("file_path")
+    entries = run.logged.entries.join(own_files, "path", "left")
+    return entries.select(*own_files.columns, *OUTCOME_COLUMNS)
+
+
+def reconvert_resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert each sheet's first version, then all versions, and give what bronze then has."""
+    output, warehouse = new_output(spark), new_warehouse(spark)
+    documents = documents_to_parse(spark, data_dir)
+    first = F.min(F.struct("modification_time", "path"))["path"].alias("path")
+    firsts = load(spark, data_dir, "parsed_documents").groupBy(file_name("path")).agg(first)
+    conversion.convert_resent(
+        documents.join(firsts, "path", "left_semi"), output, warehouse, RUN_TIME
+    )
+    changes = conversion.convert_resent(documents, output, warehouse, RUN_TIME)
+    records = current_records(warehouse).withColumn("filename", file_name("path"))
+    return changes.join(records, "filename").select(
+        "filename", "path", "n_versions", "change", "record"
+    )
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,3 +119,34 @@ SELECT path,
     || string_agg('"' || replace(value, '"', '""') || '"', ',' ORDER BY field) || chr(10) AS payload
 FROM ({_CELLS}) WHERE field <> 'filename' GROUP BY path
 """
+
+EXPORT_NAMED_FILES = f"""
+WITH payloads AS (
+    SELECT 'json' AS output_format, * FROM ({EXPORT_JSON})
+    UNION ALL SELECT 'xml', * FROM ({EXPORT_XML})
+    UNION ALL SELECT 'csv', * FROM ({EXPORT_CSV})
+), files AS (
+    SELECT path, output_file_name AS file_name, strlen(payload) AS file_length,
+        sha256(payload) AS file_sha256
+    FROM ({FORMAT_ASSIGNMENT}) JOIN payloads USING (path, output_format)
+)
+SELECT path, file_name, file_length, file_sha256,
+    is_processed, output_file_name, output_file_format, error_message
+FROM ({CONVERT_DOCUMENTS}) LEFT JOIN files USING (path)
+"""
+
+RECONVERT_RESENT_DOCUMENTS = f"""
+WITH versions AS MATERIALIZED (
+    SELECT {NAME} AS sheet, path, record, count(*) OVER (PARTITION BY sheet) AS n_versions,
+        row_number() OVER (PARTITION BY sheet ORDER BY modification_time, path) AS number
+    FROM parsed_documents LEFT JOIN ({WIDE_RECORDS}) USING (path) WHERE {IS_PDF}
+), taken AS (
+    SELECT DISTINCT ON (sheet) * FROM versions WHERE record IS NOT NULL ORDER BY sheet, number DESC
+)
+SELECT sheet AS filename, if(earliest.record = taken.record, earliest.path, taken.path) AS path,
+    taken.n_versions,
+    CASE WHEN earliest.record IS NULL THEN 'inserted'
+        WHEN earliest.record = taken.record THEN 'kept' ELSE 'updated' END AS change,
+    taken.record
+FROM taken JOIN (FROM versions WHERE number = 1) earliest USING (sheet)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.concurrency import run_together
 from sheetmill.operators.frames import as_doubles, union_all
-from sheetmill.operators.gold import TOTALS, monthly_totals
+from sheetmill.operators.gold import TOTALS, monthly_totals, sheet_counts
 from sheetmill.plans import gold, medallion
 from sheetmill.plans.silver import merge_corrections
 from sheetmill.queries.common import (
@@ -19,6 +19,7 @@ from sheetmill.queries.common import (
     monthly_report,
     new_output,
     new_warehouse,
+    uploads_to_parse,
 )
 from sheetmill.sources.datasets import load
 from sheetmill.sources.layouts import (
@@ -29,6 +30,7 @@ from sheetmill.sources.layouts import (
     SILVER_LINES,
 )
 from sheetmill.sources.tables import among
+from sheetmill.sources.warehouse import Warehouse
 
 
 def gold_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,16 +71,19 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold from the raw day lines, and give the totals at all three grains."""
     warehouse = new_warehouse(spark)
     medallion.refresh_medallion(lines_to_parse(spark, data_dir), warehouse)
-    starts = {
-        "week": (GOLD_WEEKLY, "week_start"),
-        "month": (GOLD_MONTHLY, "month_start"),
-        "year": (GOLD_YEARLY, "make_date(work_year, 1, 1)"),
-    }
+    return as_doubles(_stack_grains(_gold_by_grain(warehouse)), "hours", "amount")
+
+
+def pdfs_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole flow from the PDFs' own bytes, and give the totals at all three grains."""
+    warehouse = new_warehouse(spark)
+    medallion.pdfs_to_gold(
+        uploads_to_parse(spark, data_dir), new_output(spark), warehouse, RUN_TIME
+    )
+    lines = warehouse.table(SILVER_LINES).read()
     tables = {
-        grain: warehouse.table(layout)
-        .read()
-        .selectExpr("employee_id", f"{start} AS grain_start", *TOTALS)
-        for grain, (layout, start) in starts.items()
+        grain: totals.join(sheet_counts(lines, grain), ["employee_id", "grain_start"])
+        for grain, totals in _gold_by_grain(warehouse).items()
     }
     return as_doubles(_stack_grains(tables), "hours", "amount")
 
@@ -99,6 +104,20 @@ def documents_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(_stack_grains(tables), "hours")
 
 
+def _gold_by_grain(warehouse: Warehouse) -> dict[str, DataFrame]:
+    starts = {
+        "week": (GOLD_WEEKLY, "week_start"),
+        "month": (GOLD_MONTHLY, "month_start"),
+        "year": (GOLD_YEARLY, "make_date(work_year, 1, 1)"),
+    }
+    return {
+        grain: warehouse.table(layout)
+        .read()
+        .selectExpr("employee_id", f"{start} AS grain_start", *TOTALS)
+        for grain, (layout, start) in starts.items()
+    }
+
+
 def _stack_grains(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in tables.items()

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.operators import silver
 from sheetmill.operators.changes import describe_changes
+from sheetmill.plans import medallion
 from sheetmill.plans.silver import build_errors, build_history, build_silver, merge_corrections
-from sheetmill.queries.common import lines_to_parse, new_warehouse
+from sheetmill.queries.common import documents_to_parse, lines_to_parse, new_warehouse
 from sheetmill.sources.datasets import load
-from sheetmill.sources.layouts import LINE_KEY, SILVER_LINES
+from sheetmill.sources.layouts import BRONZE_LINES, LINE_KEY, SILVER_ERRORS, SILVER_LINES
 
 
 def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,16 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_changes(posted, table.read().drop("work_month"), LINE_KEY, ["loaded_at"])
 
 
+def mapped_documents_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill silver from documents through learnt labels, and give each line and where it went."""
+    warehouse = new_warehouse(spark)
+    table = medallion.mapped_documents_to_silver(documents_to_parse(spark, data_dir), warehouse)
+    lines = silver.line_destinations(table.read(), warehouse.table(SILVER_ERRORS).read())
+    names = warehouse.table(BRONZE_LINES).read().select(*LINE_KEY, "employee_name")
+    leading = [*silver.DELIVERY_KEY, "employee_id", "employee_name"]
+    return lines.join(names, list(LINE_KEY)).select(*leading, *lines.drop(*leading).columns)
+
+
 def silver_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures per expectation, for rules that drop lines and rules that only warn."""
     latest = silver.latest_checked_lines(lines_to_parse(spark, data_dir))

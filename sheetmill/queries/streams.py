@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators.frames import union_all
 from sheetmill.operators.ledger import NAME
-from sheetmill.operators.silver import line_destinations
+from sheetmill.operators.silver import DELIVERY_KEY, line_destinations
 from sheetmill.queries.common import RUN_TIME, monthly_report, new_output, new_warehouse
 from sheetmill.sources import layouts
 from sheetmill.sources.datasets import load_stream
@@ -38,9 +38,10 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver and its error table current, and give every line with the table it is in."""
     warehouse = new_warehouse(spark)
     keep_silver_current(_bronze_lines(spark, data_dir), warehouse).awaitTermination()
-    return line_destinations(
+    lines = line_destinations(
         warehouse.table(layouts.SILVER_LINES).read(), warehouse.table(layouts.SILVER_ERRORS).read()
     )
+    return lines.select(*DELIVERY_KEY, "destination", "employee_id", "work_date", "hours", "rate")
 
 
 def stream_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetmill.operators import uploads
 from sheetmill.operators.extraction import table_pairs
 from sheetmill.operators.pdf_layout import parse_pdfs
+from sheetmill.operators.printed_sheets import printed_day_lines
+from sheetmill.queries.common import uploads_to_parse
 from sheetmill.sources.datasets import load
 
 
@@ -36,3 +38,8 @@ def pdf_parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pdf_table_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and value in the uploads' tables, read from the PDFs' own bytes."""
     return table_pairs(pdf_parse_documents(spark, data_dir))
+
+
+def pdf_day_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day line with its sheet's head, read from the PDFs' own bytes as a raw day line."""
+    return printed_day_lines(uploads_to_parse(spark, data_dir))

@@ -13,6 +13,7 @@ _FILE_COLUMNS = "path string, modification_time timestamp, length bigint"
 
 SCHEMAS = {
     "pdf_files": f"{_FILE_COLUMNS}, content binary",
+    "pdf_forms": f"{_FILE_COLUMNS}, content binary",
     "parsed_documents": f"{_FILE_COLUMNS}, parsed_content string",
     "flat_files": f"{_FILE_COLUMNS}, content string",
     "processing_ledger": (

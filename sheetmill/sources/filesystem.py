@@ -1,6 +1,6 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    system, target = resolve(spark, path)
+    system.mkdirs(target)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark's listings show it: absolute and with a scheme, but not URL-encoded."""
     system, target = resolve(spark, path)
@@ -37,6 +43,17 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
         yield files.next().getLen()
 
 
+def files_outside(spark: SparkSession, folder: str, subfolders: Collection[str]) -> Iterator[str]:
+    """The files below a folder but not in the named subfolders, listed only as far as needed."""
+    system, target = resolve(spark, folder)
+    entries = system.listStatusIterator(target) if system.exists(target) else None
+    while entries and entries.hasNext():
+        if (path := entries.next().getPath()).getName() not in subfolders:
+            files = system.listFiles(path, True)
+            while files.hasNext():
+                yield files.next().getPath().toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     system, glob = resolve(spark, pattern)
@@ -62,6 +79,14 @@ def move_files(spark: SparkSession, source: str, folder: str) -> None:
             _rename(system, file.getPath(), moved)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files in a folder that end in one suffix another."""
+    system, target = resolve(spark, folder)
+    for file in system.listStatus(target):
+        if (name := file.getPath().getName()).endswith(old):
+            _rename(system, file.getPath(), target.suffix(f"/{name.removesuffix(old)}{new}"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = resolve(spark, path)

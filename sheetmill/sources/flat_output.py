@@ -1,50 +1,48 @@
 """The output folder: records as JSON, XML and CSV files, and a manifest of what was written.
 
 Many PDFs share one output name, and a file per sheet would mean billions of tiny files. So each
-task packs its records into one file of the format, and every record carries its ``source_path``
-and ``output_file_name``::
+task packs its records into one file of the format::
 
     json/      JSON Lines, with each sheet's fields under "timesheet"
     xml/       <sheet> elements, each around one <timesheet>
     csv/       a header, then one fully quoted row per sheet
+    lines/     in place of these three, JSON Lines with one day line each
     manifest/  a Parquet row per record, and _export.json, which is written last
 
-A full export takes the place of everything in these four folders. A named batch goes into a
-subfolder of each and leaves the rest alone.
+A full export takes the place of everything in its folders. A named batch goes into a subfolder of
+each and leaves the rest alone; its records supersede earlier ones of the same PDFs.
 """
 
 import json
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetmill.functions.arrays import text_array
-from sheetmill.functions.records import FILENAME_FIELD, RECORD_TYPE, entry, values_in_order
-from sheetmill.functions.xml_syntax import ROOT_TAG, legal_text
-from sheetmill.sources import filesystem
+from sheetmill.functions.filenames import FLAT_FORMATS, file_name
+from sheetmill.functions.records import RECORD_TYPE
+from sheetmill.operators.frames import join_lookup, union_all
+from sheetmill.sources import filesystem, folders
+from sheetmill.sources.datasets import SCHEMAS
+from sheetmill.sources.packed_files import packed_writer, read_packed
 from sheetmill.sources.tables import no_rows
 
+# When a record's export began, in microseconds, and whether it supersedes by name as well as path.
+VERSION_COLUMNS = "stamp bigint, by_name boolean"
 MANIFEST_SCHEMA = (
     "path string, filename string, output_format string, output_file_name string, "
-    "n_values bigint, error_message string"
+    f"n_values bigint, error_message string, digest binary, {VERSION_COLUMNS}"
 )
+DAY_LINES = "lines"
 
 _READ_SCHEMA = f"path string, source_file string, file_format string, record {RECORD_TYPE}"
 _MANIFEST = "manifest"
 _SEAL = "_export.json"
 _MARK = "_sheetmill"
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# No element name can start with these two marks, unlike with Spark's default underscore.
-_XML_OPTIONS = {"rowTag": "sheet", "attributePrefix": "@", "valueTag": "#text"}
+_LINE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -55,6 +53,12 @@ class Export:
     xml_names: list[str]
     saved: dict[str, int]
     failed: int
+    stamp: int = 0
+    by_name: bool = False
+
+    def names_in(self, file_format: str) -> dict[str, str]:
+        """Each field with its name in the files of a format."""
+        return dict(zip(self.fields, self.xml_names if file_format == "xml" else self.fields))
 
 
 class OutputFolder:
@@ -68,33 +72,53 @@ class OutputFolder:
         """Where a format's files, or the manifest, of an export are."""
         return "/".join(filter(None, [self.path, kind, batch]))
 
-    def begin(self, batch: str | None = None) -> None:
-        """Start an export with an empty manifest, so that nothing counts until it is sealed.
+    def is_marked(self) -> bool:
+        """Whether an export has ever begun here."""
+        return filesystem.exists(self.spark, f"{self.path}/{_MARK}")
+
+    def check(self, batch: str | None = None, kinds: Sequence[str] = FLAT_FORMATS) -> None:
+        """Raise ``FileExistsError`` unless an export into the subfolders ``kinds`` may begin.
 
-        Exports overwrite their subfolders, so ones that something else has made are refused.
+        Exports overwrite their subfolders, so ones that something else has made are refused. A full
+        export also refuses flat files that it wouldn't replace, as they would pass for its own.
         """
-        mark = f"{self.path}/{_MARK}"
-        if not filesystem.exists(self.spark, mark):
-            if foreign := [kind for kind in (_MANIFEST, *_WRITERS) if self.has(kind)]:
-                raise FileExistsError(f"{self.path} has folders that no export made: {foreign}")
-            filesystem.create_text(self.spark, mark, "")
+        own = (_MANIFEST, *kinds)
+        if not self.is_marked() and (foreign := [kind for kind in own if self.has(kind)]):
+            raise FileExistsError(f"{self.path} has folders that no export made: {foreign}")
+        for path in () if batch else filesystem.files_outside(self.spark, self.path, own):
+            if path.rpartition(".")[2] in FLAT_FORMATS:
+                raise FileExistsError(f"{path} would outlive this export; move it away first")
+
+    def begin(self, batch: str | None = None, kinds: Sequence[str] = FLAT_FORMATS) -> int:
+        """Start an export and give its stamp. Its manifest is empty until it is sealed."""
+        self.check(batch, kinds)
+        if not self.is_marked():
+            filesystem.create_text(self.spark, f"{self.path}/{_MARK}", "")
         if self.has(_MANIFEST, batch):
             self.write_manifest(no_rows(self.spark, MANIFEST_SCHEMA), batch)
+        return time.time_ns() // 1000
 
     def has(self, kind: str, batch: str | None = None) -> bool:
         """Whether an export has a folder for this format, or for the manifest."""
         return filesystem.exists(self.spark, self.folder(kind, batch))
 
     def write(
-        self,
-        records: DataFrame,
-        output_format: str,
-        names: Mapping[str, str],
-        batch: str | None,
+        self, records: DataFrame, file_format: str, names: Mapping[str, str], batch: str | None
     ) -> None:
         """Write records in one format. ``names`` has every field with its name in the files."""
-        writer = _WRITERS[output_format](records, names)
-        writer.mode("overwrite").save(self.folder(output_format, batch))
+        folder = self.folder(file_format, batch)
+        packed_writer(records, file_format, names).mode("overwrite").save(folder)
+        # Rows that were written as lines of text get their format's suffix.
+        filesystem.change_suffix(self.spark, folder, ".txt", f".{file_format}")
+
+    def write_lines(self, lines: DataFrame) -> None:
+        """Write raw day lines in place of the earlier ones."""
+        lines.write.options(**_LINE_OPTIONS).mode("overwrite").json(self.folder(DAY_LINES))
+
+    def read_lines(self) -> DataFrame:
+        """The raw day lines in the files."""
+        reader = self.spark.read.schema(SCHEMAS["bronze_lines"]).option("mode", "FAILFAST")
+        return reader.options(**_LINE_OPTIONS).json(self.folder(DAY_LINES))
 
     def write_manifest(self, manifest: DataFrame, batch: str | None) -> None:
         """List an export's records. They count as written only once the export is sealed."""
@@ -110,99 +134,56 @@ class OutputFolder:
         return filesystem.exists(self.spark, self._seal_path(batch))
 
     def sealed_batches(self) -> list[str | None]:
-        """The exports that are complete."""
+        """The exports that are complete, the full one first."""
         full = [None] if self.is_sealed(None) else []
         return full + filesystem.folders_holding(self.spark, self.folder(_MANIFEST), _SEAL)
 
+    def export(self, batch: str | None = None) -> Export:
+        """What a complete export wrote."""
+        return Export(**json.loads(filesystem.read_text(self.spark, self._seal_path(batch))))
+
     def manifest(self, batches: Sequence[str | None] | None = None) -> DataFrame:
         """One row per record of the given exports, or of all complete ones."""
         chosen = self.sealed_batches() if batches is None else batches
         if not chosen:
             return no_rows(self.spark, MANIFEST_SCHEMA)
-        folders = (self.folder(_MANIFEST, batch) for batch in chosen)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(*folders)
+        paths = (self.folder(_MANIFEST, batch) for batch in chosen)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(*paths)
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """The records in an export's files, each with its PDF's ``path`` and its ``source_file``.
+    def current(self) -> DataFrame:
+        """The manifest's rows for the records that were written and aren't superseded."""
+        return current_versions(self.manifest().where(F.isnull("error_message")))
 
-        An empty cell stands for a field that the sheet lacks and is left out again.
-        """
-        export = Export(**json.loads(filesystem.read_text(self.spark, self._seal_path(batch))))
-        entries = F.zip_with(text_array(export.fields), "values", entry)
-        records = no_rows(self.spark, _READ_SCHEMA)
-        for name in (name for name, count in export.saved.items() if count):
-            rows = _READERS[name](self.spark, self.folder(name, batch), export)
-            record = F.filter(entries, lambda item: item["value"] != "")
-            records = records.union(rows.select("source_path", "source_file", F.lit(name), record))
-        return records
+    def read(self, batch: str | None = None) -> DataFrame:
+        """The records in an export's files, with their PDF's ``path`` and their ``source_file``."""
+        export, parts = self.export(batch), [no_rows(self.spark, _READ_SCHEMA)]
+        for name in (name for name in FLAT_FORMATS if export.saved.get(name)):
+            rows = read_packed(self.spark, self.folder(name, batch), name, export.names_in(name))
+            parts.append(rows.withColumn("file_format", F.lit(name)))
+        return union_all(parts)
+
+    def loose_files(self, only: folders.Selection | None = None) -> DataFrame:
+        """The files that aren't part of an export, like :func:`folders.read_files`."""
+        files = folders.read_files(self.spark, self.path, only)
+        if self.is_marked():
+            root = filesystem.qualified(self.spark, self.path)
+            for kind in (_MANIFEST, DAY_LINES, *FLAT_FORMATS):
+                files = files.where(~F.col("path").startswith(f"{root}/{kind}/"))
+        return files
+
+    def listing(self) -> DataFrame:
+        """The ``path`` of every output, with packed records listed as the files they stand for."""
+        return self.loose_files().select("path").union(self.current().select("output_file_name"))
 
     def _seal_path(self, batch: str | None) -> str:
         return f"{self.folder(_MANIFEST, batch)}/{_SEAL}"
 
 
-def _members(names: Mapping[str, str], filename: Column, values: Column) -> Column:
-    """A map and not a struct, because Spark's column names can't differ by case alone."""
-    keys = text_array([FILENAME_FIELD, *names.values()])
-    return F.map_from_arrays(keys, F.concat(F.array(filename), values)).alias(ROOT_TAG)
-
-
-def _json_writer(records: DataFrame, names: Mapping[str, str]) -> DataFrameWriter:
-    sheet = _members(names, F.col("filename"), values_in_order(F.col("record"), list(names)))
-    rows = records.select(F.col("path").alias("source_path"), "output_file_name", sheet)
-    return rows.write.format("json")
-
-
-def _xml_writer(records: DataFrame, names: Mapping[str, str]) -> DataFrameWriter:
-    values = values_in_order(F.col("record"), list(names), legal_text)
-    rows = records.select(
-        legal_text(F.col("path")).alias("source_path"),
-        "output_file_name",
-        _members(names, legal_text(F.col("filename")), values),
-    )
-    # Spark's own check follows an older edition of XML that knows fewer letters.
-    return rows.write.format("xml").options(rootTag="sheets", validateName=False, **_XML_OPTIONS)
-
-
-def _csv_writer(records: DataFrame, names: Mapping[str, str]) -> DataFrameWriter:
-    cells = F.explode(F.array(values_in_order(F.col("record"), list(names)))).alias("cells")
-    by_position = (f"cells[{position}]" for position in range(len(names)))
-    rows = (
-        records.select("path", "output_file_name", cells)
-        .selectExpr("path", "output_file_name", *by_position)
-        .toDF("source_path", "output_file_name", *names.values())
-    )
-    return rows.write.format("csv").options(quoteAll=True, emptyValue="", **_CSV_OPTIONS)
-
-
-def _with_source_file(rows: DataFrame, values: Column) -> DataFrame:
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    return rows.select("source_path", source_file, values.alias("values"))
-
-
-def _read_members(spark: SparkSession, folder: str, name: str, **options: object) -> DataFrame:
-    reader = spark.read.format(name).schema(f"source_path string, {ROOT_TAG} map<string,string>")
-    return reader.options(mode="FAILFAST", pathGlobFilter=f"*.{name}", **options).load(folder)
-
-
-def _member_values(names: Sequence[str]) -> Column:
-    return F.transform(text_array(names), lambda name: F.col(ROOT_TAG)[name])
-
-
-def _json_reader(spark: SparkSession, folder: str, export: Export) -> DataFrame:
-    return _with_source_file(_read_members(spark, folder, "json"), _member_values(export.fields))
-
-
-def _xml_reader(spark: SparkSession, folder: str, export: Export) -> DataFrame:
-    rows = _read_members(spark, folder, "xml", ignoreSurroundingSpaces=False, **_XML_OPTIONS)
-    return _with_source_file(rows, _member_values(export.xml_names))
-
-
-def _csv_reader(spark: SparkSession, folder: str, export: Export) -> DataFrame:
-    cells = [f"cell_{position}" for position in range(len(export.fields))]
-    schema = ", ".join(f"{name} string" for name in ["source_path", "output_file_name", *cells])
-    reader = spark.read.schema(schema).options(mode="FAILFAST", multiLine=True, **_CSV_OPTIONS)
-    return _with_source_file(reader.csv(folder), F.expr(f"array({', '.join(cells)})"))
-
-
-_WRITERS = {"json": _json_writer, "xml": _xml_writer, "csv": _csv_writer}
-_READERS = {"json": _json_reader, "xml": _xml_reader, "csv": _csv_reader}
+def current_versions(records: DataFrame) -> DataFrame:
+    """Of rows with a ``path`` and the version columns, those that no later export supersedes."""
+    recency = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("stamp")))
+    named = records.withColumn("name", file_name("path"))
+    latest = named.withColumn("recency", recency).where(F.col("recency") == 1)
+    resent = named.where("by_name").groupBy("name").agg(F.max("stamp").alias("resent"))
+    is_current = F.isnull("resent") | (F.col("stamp") >= F.col("resent"))
+    return join_lookup(latest, resent, ["name"], "left").where(is_current).select(*records.columns)

@@ -1,26 +1,84 @@
 """Folders of real files, read with the same four columns as the tables that list them.
 
-Spark opens a file only if a query uses its content, so a listing costs no reading. As everywhere
-in Spark, empty files and names that start with a dot or an underscore aren't seen.
+Spark's own file source doesn't see empty files or names that start with a dot or an underscore, yet
+a failed upload is just what the ledger has to show. So tasks list a folder through Arrow's file
+systems. A file is opened only if a query uses its content, so a listing costs no reading.
 """
 
+import logging
+import math
+import re
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill.sources import filesystem
+from sheetmill.sources.scratch import materialize
+
 # A file stream skips files more than a week older than its newest unless it is given a longer age.
 ANY_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_SCHEMA = "relative string, is_folder boolean, millis bigint, length bigint"
+_HADOOP_CHECKSUM = re.compile(r"\..*\.crc", re.DOTALL)
+_LEVELS_DEALT_OUT = 2
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_BYTES_PER_BATCH = 16 * 1024 * 1024
+_OPENING_COST_BYTES = 16 * 1024
 
+# Takes a listing without contents and gives the rows of the files that are wanted.
+Selection = Callable[[DataFrame], DataFrame]
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as ``path``, ``modification_time``, ``length`` and ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _with_table_names(files)
+log = logging.getLogger(__name__)
+
+# Executors receive this module with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def read_files(spark: SparkSession, folder: str, only: Selection | None = None) -> DataFrame:
+    """Every file below a folder as ``path``, ``modification_time``, ``length`` and ``content``.
+
+    ``only`` spares opening files that the caller has no use for. A glob pattern, or a store that
+    only Spark can reach, is left to Spark's own file source, which gives all the files it sees.
+    """
+    uri = filesystem.as_uri(spark, folder)
+    if not _is_folder_for_arrow(uri):
+        log.warning("Spark lists %s, so empty and hidden files aren't seen", folder)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        return _with_table_names(files)
+
+    cores = spark.sparkContext.defaultParallelism
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS relative", "true AS is_folder")
+    for _ in range(_LEVELS_DEALT_OUT):
+        entries = entries.mapInArrow(partial(_opened, uri=uri, deep=False), _ENTRY_SCHEMA)
+        entries = entries.repartition(cores, "relative")
+    listing = materialize(entries.mapInArrow(partial(_opened, uri=uri, deep=True), _ENTRY_SCHEMA))
+    listing = listing.select(
+        F.concat(F.lit(filesystem.qualified(spark, folder).rstrip("/")), "relative").alias("path"),
+        F.timestamp_millis("millis").alias("modification_time"),
+        "length",
+        "relative",
+    )
+    if only:
+        listing = materialize(listing.join(only(listing).select("path"), "path", "left_semi"))
+
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _contents(batches, uri)
+
+    cost = listing.agg(F.sum(F.col("length") + _OPENING_COST_BYTES)).first()[0] or 0
+    dealt = listing.repartition(max(cores, math.ceil(cost / _BYTES_PER_TASK)), "relative")
+    return dealt.withColumn("content", F.arrow_udf(contents, "binary")("relative")).drop("relative")
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files below a folder as a stream of arrivals. No file is too old to be picked up."""
+    """The files that Spark sees below a folder as a stream of arrivals, however old they are."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
@@ -37,3 +95,47 @@ def as_text(files: DataFrame) -> DataFrame:
 
 def _with_table_names(files: DataFrame) -> DataFrame:
     return files.withColumnRenamed("modificationTime", "modification_time")
+
+
+def _is_folder_for_arrow(uri: str) -> bool:
+    try:
+        system, root = FileSystem.from_uri(uri)
+        return system.get_file_info(root).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _opened(batches: Iterator[pa.RecordBatch], uri: str, deep: bool) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by its entries or, if ``deep``, by all files below."""
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        if len(files := batch.filter(pc.invert(batch["is_folder"]))):
+            yield files
+        folders = batch["relative"].filter(batch["is_folder"]).to_pylist()
+        while folders:
+            parent, entries = folders.pop(), []
+            for found in system.get_file_info(FileSelector(root + parent)):
+                relative = f"{parent}/{found.base_name}"
+                is_folder = found.type == FileType.Directory
+                if is_folder and deep:
+                    folders.append(relative)
+                elif is_folder or found.is_file and not _HADOOP_CHECKSUM.fullmatch(found.base_name):
+                    entries.append(
+                        (relative, is_folder, (found.mtime_ns or 0) // 10**6, found.size or 0)
+                    )
+            if entries:
+                columns = map(pa.array, zip(*entries))
+                yield pa.record_batch(list(columns), ["relative", "is_folder", "millis", "length"])
+
+
+def _contents(batches: Iterator[pa.Array], uri: str) -> Iterator[pa.Array]:
+    system, root = FileSystem.from_uri(uri)
+    for paths in batches:
+        contents, size = [], 0
+        for number, relative in enumerate(paths.to_pylist(), start=1):
+            with system.open_input_stream(root + relative, compression=None) as stream:
+                contents.append(stream.readall())
+            size += len(contents[-1])
+            if size >= _BYTES_PER_BATCH or number == len(paths):
+                yield pa.array(contents, pa.binary())
+                contents, size = [], 0

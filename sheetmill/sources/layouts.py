@@ -1,12 +1,13 @@
 """Every stored table of the warehouse.
 
-Tables that are merged into are partitioned by a month, because changes cluster in recent months, and
-then by a hash bucket of their key. A merge searches only the buckets of its keys and rewrites only
-the partitions that lose a row.
+Tables that are merged into are partitioned by a month, because changes cluster in recent months,
+and then by a hash bucket of their key. A merge searches only the buckets of its keys and rewrites
+only the partitions that lose a row.
 """
 
 from sheetmill.functions.records import RECORD_TYPE
 from sheetmill.sources.datasets import SCHEMAS
+from sheetmill.sources.flat_output import VERSION_COLUMNS
 from sheetmill.sources.tables import Layout, Partitioning
 
 LINE_KEY = ("source_file", "line_no")
@@ -49,7 +50,10 @@ CONVERSION_LATENCY = Layout(
     bucketed_by="name",
 )
 
-_LOADED_FILE = "path string, file_format string, modification_time timestamp, loaded_at timestamp"
+_LOADED_FILE = (
+    "path string, file_format string, modification_time timestamp, length bigint, "
+    "loaded_at timestamp"
+)
 BRONZE_FILES = Layout("bronze_files", f"{_LOADED_FILE}, record {RECORD_TYPE}")
 BRONZE_QUARANTINE = Layout("bronze_quarantine", f"{_LOADED_FILE}, content string")
 BRONZE_RESCUED = Layout("bronze_rescued", "path string, field_pos int, field string, value string")
@@ -59,7 +63,13 @@ BRONZE_UNRECOVERABLE = Layout(
 BRONZE_RECORDS = Layout(
     "bronze_records",
     "path string, source_file string, file_format string, loaded_at timestamp, "
-    f"record {RECORD_TYPE}",
+    f"record {RECORD_TYPE}, {VERSION_COLUMNS}",
+)
+BRONZE_LINES = Layout("bronze_lines", SCHEMAS["bronze_lines"])
+LABEL_MAPPING = Layout(
+    "label_mapping",
+    "field string, n_documents bigint, mapped_field string, silver_column string, "
+    "method string, agreement double",
 )
 
 RULE_OUTCOMES = Layout("rule_outcomes", "rule_name string, n_failed bigint, outcome string")

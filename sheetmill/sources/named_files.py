@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.sources import filesystem
@@ -20,28 +20,31 @@ from sheetmill.sources import filesystem
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def write_named_files(payloads: DataFrame, folder: str) -> int:
-    """Write each ``payload`` to ``folder/<hash of path>/<output_file_name>`` and count them.
+def relative_path() -> Column:
+    """Where in its folder a record's file lies: ``<hash of path>/<output_file_name>``.
 
-    Each PDF has its own subfolder, so equal output names overwrite nothing, and a task that is run
-    again writes the same files again.
+    Each PDF has its own subfolder, so equal output names overwrite nothing.
     """
-    uri = filesystem.as_uri(payloads.sparkSession, folder)
     digest = F.sha2("path", 256)
-    subfolder = F.concat_ws("/", digest.substr(1, 2), digest.substr(3, 30))
-    files = payloads.select(subfolder.alias("subfolder"), "output_file_name", "payload")
+    return F.concat_ws("/", digest.substr(1, 2), digest.substr(3, 30), "output_file_name")
+
+
+def write_named_files(payloads: DataFrame, folder: str) -> None:
+    """Write each ``payload`` to its :func:`relative_path`. A repeated task writes the same."""
+    uri = filesystem.as_uri(payloads.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file in batch.to_pylist():
-                parent = f"{root}/{file['subfolder']}"
+                parent, _, name = f"{root}/{file['relative']}".rpartition("/")
                 system.create_dir(parent)
                 # Readers skip hidden files, so they never see one that is half written.
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(file["payload"].encode())
-                system.move(draft, f"{parent}/{file['output_file_name']}")
+                system.move(draft, f"{parent}/{name}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    return files.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+    files = payloads.select(relative_path().alias("relative"), "payload")
+    files.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()

@@ -71,8 +71,9 @@ class Table:
     def read(self, folders: Column | None = None) -> DataFrame:
         """All rows, or those of the folders that a condition selects. A missing table is empty."""
         schema = self.layout.schema + (f", {BUCKET} int" if self.layout.bucketed_by else "")
-        reader = self.spark.read.option("recursiveFileLookup", not self.layout.partitioning)
-        rows = reader.schema(schema).parquet(self.path) if self.exists() else no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        reader = reader.option("recursiveFileLookup", not self.layout.partitioning)
+        rows = reader.parquet(self.path) if self.exists() else no_rows(self.spark, schema)
         rows = rows if folders is None else rows.where(folders)
         return rows.drop(BUCKET) if self.layout.bucketed_by else rows
 
@@ -178,7 +179,8 @@ class Table:
     def _in_order(self, rows: DataFrame) -> DataFrameWriter:
         if not (folders := self.layout.folder_columns):
             return rows.write
-        return rows.sortWithinPartitions(*folders, *self.layout.sorted_by).write.partitionBy(folders)
+        in_order = rows.sortWithinPartitions(*folders, *self.layout.sorted_by)
+        return in_order.write.partitionBy(folders)
 
     def _overwrite(self, writer: DataFrameWriter, partitions: str) -> None:
         writer.option("partitionOverwriteMode", partitions).mode("overwrite").parquet(self.path)

@@ -108,28 +108,37 @@ def posted(source_file, line_no, employee, day, hours, rate="10", submitted=None
     }
 
 
-def pdf(*pages, compress=False):
-    """The bytes of a PDF with the given content streams, one per page."""
-    numbers = range(3, 3 + 2 * len(pages), 2)
+_ENCODERS = {"Flate": zlib.compress, "ASCIIHex": lambda data: data.hex("\n", 40).encode() + b">"}
+
+
+def pdf(*pages, filters=()):
+    """The bytes of a PDF with one content stream per page, the first few under the given filters.
+
+    Its objects come in reverse order.
+    """
+    numbers = range(5, 5 + 2 * len(pages), 2)
     kids = " ".join(f"{number} 0 R" for number in numbers)
     objects = [
         b"<</Type/Catalog/Pages 2 0 R>>",
-        f"<</Type/Pages/Kids[{kids}]/Count {len(pages)}>>".encode(),
+        f"<</Type/Pages/Kids[{kids}]/Resources<</Font<</F1 3 0 R/F2 4 0 R>>>>>>".encode(),
+        b"<</Type/Font/BaseFont/Courier>>",
+        b"<</Type/Font/BaseFont/Courier-Bold>>",
     ]
-    for number, page in zip(numbers, pages):
-        data = zlib.compress(page.encode("cp1252")) if compress else page.encode("cp1252")
-        header = f"<</Length {len(data)}{'/Filter/FlateDecode' if compress else ''}>>"
+    for number, page, name in zip(numbers, pages, [*filters, *[None] * len(pages)]):
+        data = _ENCODERS.get(name, bytes)(page.encode("cp1252"))
+        header = f"<</Length {len(data)}{f'/Filter/{name}Decode' if name else ''}>>"
         objects.append(f"<</Type/Page/Parent 2 0 R/Contents {number + 1} 0 R>>".encode())
         objects.append(header.encode() + b"\nstream\n" + data + b"\nendstream")
-    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % item for item in enumerate(objects, start=1))
+    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % item for item in [*enumerate(objects, 1)][::-1])
     return b"%PDF-1.4\n" + body + b"trailer\n<</Root 1 0 R>>\n%%EOF\n"
 
 
 def page(*rows):
-    """A content stream that shows each row's cells in columns 130 points apart."""
+    """A content stream that shows each row's cells in columns 130 points apart, ``*bold``."""
     shown = []
     for number, cells in enumerate(rows):
         for column, cell in enumerate(cells):
             text = cell.replace("\\", "\\\\").replace("(", "\\(").replace(")", "\\)")
-            shown.append(f"1 0 0 1 {50 + 130 * column} {740 - 14 * number} Tm ({text}) Tj")
-    return "BT /F1 10 Tf\n" + "\n".join(shown) + "\nET"
+            place = f"1 0 0 1 {50 + 130 * column} {740 - 14 * number} Tm"
+            shown.append(f"/F{1 + text.startswith('*')} 10 Tf {place} ({text.lstrip('*')}) Tj")
+    return "BT\n" + "\n".join(shown) + "\nET"

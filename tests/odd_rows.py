@@ -38,6 +38,7 @@ ODD_ROWS = {
         *(file(f"/odd/{n}/{WEEK}.pdf", b"same", n // 2) for n in range(6)),
         *(file(f"/chain/{n}/link{n // 2}.pdf", b"link%d" % ((n + 1) // 2)) for n in range(40)),
     ],
+    "pdf_forms": [file("/odd/forms/empty.pdf", b"")],
     "parsed_documents": [
         *_tag_soup(150),
         file("/odd/blank.pdf", "  "),

@@ -25,7 +25,8 @@ def uploads(tmp_path):
     folder = tmp_path / "uploads"
     folder.mkdir()
     for employee in range(5):
-        content = pdf(page(["Employee ID", str(employee % 2)], ["Total Hours", "20"]))
+        rows = [["Employee ID", str(employee % 2)], ["07/15/2025", "20"], ["Total Hours", "20"]]
+        content = pdf(page(*rows))
         (folder / f"#{employee} July14th_July20th_2025.pdf").write_bytes(content)
     (folder / "scan.pdf").write_bytes(b"not a PDF")
     return folder
@@ -40,15 +41,25 @@ WEEKLY_HOURS = [(0, date(2025, 7, 14), 60, 3, 0), (1, date(2025, 7, 14), 40, 2,
 
 def test_pdfs_reach_gold_in_one_command(run, uploads, warehouse, output, capsys):
     assert run("run", uploads=uploads, output=output.path, warehouse=warehouse.location) == 0
-    assert weekly_hours(warehouse) == WEEKLY_HOURS
+    weekly = warehouse.table(layouts.GOLD_WEEKLY).read()
+    shown = ["employee_id", "week_start", "hours", "n_lines", "n_missing"]
+    assert sorted(bag(weekly, *shown)) == WEEKLY_HOURS
+    run("reconcile", uploads=uploads, flat_files=output.path, warehouse=warehouse.location)
+    assert bag(warehouse.table(layouts.LEDGER).read(), "is_processed") == {("Y",): 10, ("N",): 2}
     run("report", warehouse=warehouse.location)
-    assert "No matching output file found (PDF date: unknown)" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "bad_header" in shown and "No matching output file found (PDF date: unknown)" in shown
 
 
-def test_pdfs_reach_gold_through_files_of_their_own(run, uploads, warehouse, output):
-    run("export-files", uploads=uploads, output=output.path)
+@pytest.mark.parametrize(
+    "command", ["convert", "resume", "reconvert", "watch-documents", "export-files"]
+)
+def test_every_export_can_be_reconciled_and_loaded(run, uploads, warehouse, output, command):
+    run(command, uploads=uploads, output=output.path, warehouse=warehouse.location)
     run("reconcile", uploads=uploads, flat_files=output.path, warehouse=warehouse.location)
-    run("load-files", flat_files=output.path, warehouse=warehouse.location)
+    for _ in range(2):
+        run("load-files", flat_files=output.path, warehouse=warehouse.location)
+    assert warehouse.table(layouts.BRONZE_QUARANTINE).read().isEmpty()
     assert weekly_hours(warehouse) == WEEKLY_HOURS
     status = warehouse.table(layouts.LEDGER_STATUS).read()
     assert bag(status, "is_processed") == {("Y",): 5, ("N",): 1}

@@ -1,15 +1,22 @@
 """The conversion and its ledger, through reruns and stops."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from sheetmill.operators.ledger import NAME, validated
-from sheetmill.plans.conversion import convert_documents, resume_conversion
+from sheetmill.operators.uploads import file_inventory
+from sheetmill.plans import conversion
+from sheetmill.plans.bronze import current_records
+from sheetmill.plans.conversion import convert_documents, convert_resent, resume_conversion
 from sheetmill.plans.ledger import reconcile_uploads, upsert_status
 from sheetmill.sources.flat_output import OutputFolder
-from sheetmill.sources.layouts import LEDGER, LEDGER_STATUS
+from sheetmill.sources.folders import read_files
+from sheetmill.sources.layouts import BRONZE_RECORDS, LEDGER, LEDGER_STATUS
 from sheetmill.sources.tables import CatalogTable, Table
-from tests.building import RUN_TIME, Stopped, at, entry, file, frame, sheet, stop
+from tests.building import RUN_TIME, Stopped, at, entry, file, frame, page, pdf, sheet, stop
 from tests.comparing import bag
 
 WEEK = "May5_May11_2025"
@@ -77,6 +84,95 @@ def test_resuming_keeps_earlier_outputs_and_entries(spark, documents, output, wa
     }
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_resuming_never_parses_what_is_done(
+    spark, output, warehouse, monkeypatch, max_broadcast_bytes
+):
+    def guarded(files, parse=conversion.parse_pdfs):
+        trap = F.when(F.col("path") == "a.pdf", F.raise_error("parsed")).otherwise(F.col("content"))
+        return parse(files.withColumn("content", trap))
+
+    monkeypatch.setattr(conversion, "parse_pdfs", guarded)
+    uploads = frame(
+        spark, [file(f"{n}.pdf", pdf(page(["Site", "North"]))) for n in "ab"], "pdf_files"
+    )
+    ledger = warehouse.replace(LEDGER, frame(spark, [entry("a.pdf", "Y", 0)], LEDGER.schema))
+    resume_conversion(uploads, output, ledger, RUN_TIME, max_broadcast_bytes)
+    assert exported_paths(output) == ["b.pdf"]
+
+
+def test_resuming_exports_a_pdf_again_that_came_back_changed(spark, output, warehouse):
+    ledger = warehouse.table(LEDGER)
+    for run, hours in enumerate(["1", "40", "1"]):
+        ledger.append(frame(spark, [entry("a.pdf", "N", 2 * run)], LEDGER.schema))
+        sent = frame(spark, [sheet("a.pdf", {"Hours": hours})], "parsed_documents")
+        assert resume_conversion(sent, output, ledger, at(2 * run + 1)).logged.matched == 1
+        assert output.read(output.sealed_batches()[-1]).first().record == [("Hours", hours)]
+    assert output.current().count() == 1
+
+
+@pytest.mark.parametrize(
+    "crash", [(OutputFolder, "seal"), (Table, "append_once"), (conversion, "load_exports")]
+)
+def test_resent_sheets_replace_their_records_once(spark, output, warehouse, monkeypatch, crash):
+    first = [
+        sheet("1/same.pdf", {"A": 1}),
+        sheet("1/new.pdf", {"A": 1, "B": 2}),
+        file("1/late.pdf", None),
+    ]
+    later = [
+        sheet("2/same.pdf", {"A": 1}), sheet("2/new.pdf", {"A": 3}), sheet("2/late.pdf", {"C": 4})
+    ]
+    everything = frame(spark, [*first, *later, file("3/new.pdf", "{")], "parsed_documents")
+    convert_resent(frame(spark, first, "parsed_documents"), output, warehouse, at(1))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(*crash, stop)
+        convert_resent(everything, output, warehouse, at(2))
+    convert_resent(everything, output, warehouse, at(3))
+
+    assert bag(current_records(warehouse), "path", "record") == {
+        ("1/same.pdf", (("A", "1"),)): 1,
+        ("2/new.pdf", (("A", "3"),)): 1,
+        ("2/late.pdf", (("C", "4"),)): 1,
+    }
+    assert warehouse.table(BRONZE_RECORDS).read().count() == 4
+    logged = bag(warehouse.table(LEDGER).read(), NAME, "is_processed")
+    assert logged == {("same.pdf", "Y"): 1, ("new.pdf", "Y"): 2, ("late.pdf", "Y"): 1}
+
+
+def test_a_stale_flat_file_stops_a_conversion_before_it_resets_anything(
+    documents, output, warehouse
+):
+    ledger = warehouse.table(LEDGER)
+    convert_documents(documents, output, ledger, RUN_TIME)
+    stale = Path(output.path, "old", "timesheets_20200106_to_20200112.csv")
+    stale.parent.mkdir()
+    stale.touch()
+    with pytest.raises(FileExistsError, match=stale.name):
+        convert_documents(documents, output, ledger, RUN_TIME)
+    assert stale.exists() and ledger.read().count() == 3 and output.is_sealed(None)
+
+
+def test_a_folder_is_listed_with_its_empty_and_hidden_files(spark, tmp_path):
+    whole = pdf(page(["x"]))
+    contents = {
+        "empty.pdf": b"", "_a.pdf": whole, "a/.b 100%#/c/d/é.pdf": whole, "a/e.pdf.gz": b"x"
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    files = read_files(spark, str(tmp_path))
+    assert bag(files, "path", "content") == {
+        (f"file:{tmp_path}/{n}", c): 1 for n, c in contents.items()
+    }
+    assert bag(file_inventory(files), "verdict") == {("empty",): 1, ("ok",): 2, ("not_pdf",): 1}
+    assert bag(read_files(spark, f"{tmp_path}/a/*.gz")) <= bag(files)
+
+    few = read_files(spark, str(tmp_path), only=lambda listing: listing.where("length = 1"))
+    (tmp_path / "_a.pdf").unlink()
+    assert bag(few, "content") == {(b"x",): 1}
+
+
 def test_reconciliations_add_up_in_the_ledger_but_not_in_the_status_table(spark, warehouse):
     uploads = frame(spark, [file(f"{folder}/{WEEK}.pdf", b"") for folder in "ab"], "pdf_files")
     outputs = frame(spark, [file(f"{OUTPUT}.{kind}", "") for kind in ("csv", "xml")], "flat_files")

@@ -9,7 +9,7 @@ import pytest
 
 from sheetmill.functions.records import RECORD_TYPE
 from sheetmill.operators.bronze import sound_files
-from sheetmill.plans.export import export_named_files, export_records
+from sheetmill.plans.export import export_named_files, export_records, plan_named_files
 from sheetmill.sources import folders
 from tests.building import RUN_TIME, frame
 from tests.comparing import bag
@@ -17,7 +17,7 @@ from tests.comparing import bag
 RUN_DATE = RUN_TIME.date()
 NAME = "July14th_July20th_2025.pdf"
 VALUES = ['a"b', "p,q", "x\ny", "x\r\ny", "x\ry", "<t>&amp;", " z "]
-VALUES += ["é😀", "\\", "null", "#1", "]]>"]
+VALUES += ["é😀", "\\", "null", "#1", "]]>", '"\n"timesheets_1","', "line\n"]
 LABELS = ["Site", "SITE", "A B", "A/B", "1st (x)", 'say "hi", or\nnot', "source_path", "Größe"]
 RECORDS = {
     f"/in/{number} %#/{NAME}": dict(zip(LABELS[number % 3 :], VALUES[number:] + VALUES))
@@ -48,7 +48,7 @@ def values_in_xml(path):
 def values_in_csv(path):
     with path.open(newline="") as lines:
         _header, *rows = csv.reader(lines)
-    return [(row[0], row[2:]) for row in rows]
+    return [(row[1], row[2:]) for row in rows]
 
 
 @pytest.mark.parametrize(
@@ -69,7 +69,7 @@ def test_packed_files_read_back_exactly(spark, output, output_format, values_in)
 
 def test_records_that_share_a_name_all_survive_and_replace_earlier_ones(spark, output):
     export = export_records(records_frame(spark, RECORDS), output, RUN_DATE)
-    assert export.saved == {"json": 2, "xml": 2, "csv": 8}
+    assert export.saved == {"json": 2, "xml": 2, "csv": 10}
     assert read_back(output) == RECORDS
 
     export_records(records_frame(spark, {"new.pdf": {"a": "1"}}), output, RUN_DATE)
@@ -98,10 +98,17 @@ def test_a_bad_record_is_reported_and_stops_no_other(spark, output):
 
 def test_named_files_are_sound_for_bronze(spark, tmp_path):
     folder = str(tmp_path / "named files")
-    assert export_named_files(records_frame(spark, RECORDS), folder, RUN_DATE) == len(RECORDS)
+    records = records_frame(spark, RECORDS | {"bad.pdf": {"x": None}})
+    for _ in range(2):
+        planned = plan_named_files(records, folder, RUN_DATE)
+        assert export_named_files(planned, folder).failed == 1
+    assert "a null" in planned.where("file_path IS NULL").first().error_message
     loaded = sound_files(folders.as_text(folders.read_files(spark, folder)))
-    assert bag(loaded, "file_format") == {("json",): 2, ("xml",): 2, ("csv",): 8}
+    assert bag(loaded, "file_format") == {("json",): 2, ("xml",): 2, ("csv",): 10}
     files = loaded.collect()
     assert {Path(file.path).stem for file in files} == {"timesheets_20250714_to_20250720"}
     found = (sorted(value for _, value in file.record if value not in ("", NAME)) for file in files)
     assert sorted(found) == sorted(sorted(record.values()) for record in RECORDS.values())
+
+    with pytest.raises(FileExistsError, match="would outlive"):
+        plan_named_files(records_frame(spark, {"other.pdf": {"a": "1"}}), folder, RUN_DATE)

@@ -1,8 +1,10 @@
 """Tables to pairs and records, on made-up markup whose answers were worked out by hand."""
 
+import json
+
 import pytest
 
-from sheetmill.operators import extraction, wide
+from sheetmill.operators import extraction
 from sheetmill.plans.export import write_wide_table
 from tests.building import file, frame, parsed, sheet
 from tests.comparing import bag
@@ -94,7 +96,7 @@ def test_wide_table_tells_clashing_columns_apart(spark, warehouse):
         sheet("x/a.pdf", {"Site": "1", "SITE": "2", "Path": "3"}),
         sheet("y/a.pdf", {"filename": "4", "a.b `c`": "5"}),
     )
-    stored = write_wide_table(extraction.wide_records(sheets), warehouse).read()
+    stored = write_wide_table(extraction.wide_records(sheets), warehouse)[0].read()
     assert stored.columns[2:] == ["Path_2", "SITE", "Site_2", "a.b `c`", "filename_field"]
     assert sorted(stored.collect()) == [
         ("x/a.pdf", "a.pdf", "3", "2", "1", None, None),
@@ -102,9 +104,22 @@ def test_wide_table_tells_clashing_columns_apart(spark, warehouse):
     ]
 
 
-def test_too_many_fields_are_refused_and_not_cut(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.pivotMaxValues", 2)
-    records = extraction.wide_records(documents(session, sheet("a.pdf", dict.fromkeys("abc", 1))))
-    with pytest.raises(ValueError, match="more than 2 fields"):
-        wide.run_fields(records)
+def test_documents_beyond_the_variant_parsers_limits_are_read(spark):
+    good = json.dumps({"type": "table", "content": table(td("Site", "North"))})
+    long_text = json.dumps({"type": "text", "content": "x" * 21_000_000})
+    deep = "[" * 1500 + "]" * 1500
+    contents = {
+        "long.pdf": f'{{"document": {{"elements": [{long_text}, 7, {good}]}}}}',
+        "deep.pdf": f'{{"extra": {deep}, "document": {{"elements": [{good}]}}}}',
+    }
+    # These two are malformed on purpose.
+    contents |= {"cut.pdf": contents["deep.pdf"][:-1], "trailing.pdf": contents["deep.pdf"] + ",1"}
+    outcomes = extraction.document_outcomes(
+        documents(spark, *(file(*item) for item in contents.items()))
+    )
+    assert bag(outcomes, "path", "outcome", "n_elements", "n_pairs") == {
+        ("long.pdf", "ok", 3, 1): 1,
+        ("deep.pdf", "ok", 1, 1): 1,
+        ("cut.pdf", "unparsed", 0, 0): 1,
+        ("trailing.pdf", "unparsed", 0, 0): 1,
+    }

@@ -107,6 +107,27 @@ def test_long_values_with_many_escapes_are_read_whole(spark, file_format, escape
     assert record[-1].value.strip() == 'z"' * 100_000 + "\n2"
 
 
+def test_xml_prologs_and_attributes_are_judged_as_by_python(spark):
+    # Made-up files; those after the first five are malformed on purpose.
+    cases = [
+        ("<?xml version='1.0' encoding=\"UTF-8\" standalone='no' ?>", ""),
+        ('<!DOCTYPE timesheet SYSTEM "a>b.dtd">', ""),
+        (
+            "<!DOCTYPE timesheet [<!ELEMENT a (#PCDATA)> <!-- ] --> <!ENTITY e '<i x=\"1\"/>]'>]>",
+            "",
+        ),
+        ("", """ x="1" y=' x="2"'"""),
+        ('<!-- <b x="1" x="2"> -->', ' x="1" xx="2"'),
+        ("", """ x="1" y="" x = '2'"""),
+        ('<?xml version="banana" foo="1"?>', ""),
+        ('<?xml version="1.0" standalone="yes" encoding="UTF-8"?>', ""),
+        ("<!DOCTYPE timesheet [nonsense]>", ""),
+    ]
+    texts = [f"{prolog}<timesheet><a{attributes}>1</a></timesheet>" for prolog, attributes in cases]
+    expected = [expected_record(text, "xml") for text in texts]
+    assert records_of(spark, texts, "xml") == expected == [[("a", "1")]] * 5 + [None] * 4
+
+
 def test_a_file_in_another_encoding_is_unsound(spark):
     files = frame(spark, [file("a.csv", '"Site"\n"Köln"\n'.encode("latin-1"))], "pdf_files")
     assert bronze.unsound_files(as_text(files)).count() == 1

@@ -2,9 +2,17 @@
 
 import random
 
+import pytest
+
 from sheetmill.operators.components import connected_components
+from sheetmill.operators.extraction import day_lines, pdfs_only, table_pairs
 from sheetmill.operators.labels import field_label_mapping
-from tests.building import file, frame, sheet
+from sheetmill.plans import medallion
+from sheetmill.queries.silver import mapped_documents_to_silver
+from sheetmill.sources.datasets import load
+from sheetmill.sources.layouts import SILVER_ERRORS
+from tests.building import file, frame, html_table, parsed, sheet
+from tests.comparing import bag
 
 # Three made-up templates, with their words for the same six fields.
 TEMPLATES = [
@@ -49,6 +57,37 @@ def test_mapping_learns_wordings_and_keeps_lookalikes_apart(spark):
     assert by_field["Approved By"] == ("approved_by", "itself")
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "large_dir"])
+def test_given_sheets_that_say_worker_keep_their_employee(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    documents = pdfs_only(load(spark, data_dir, "parsed_documents", spread=True))
+    lines = mapped_documents_to_silver(spark, data_dir)
+    assert bag(lines, "source_file") == bag(day_lines(documents), "path")
+    heads = {row.source_file: row for row in lines.where("line_no = 1").collect()}
+    pairs = table_pairs(documents).where("field IN ('Worker ID', 'Worker Name')").collect()
+    reworded = [pair for pair in pairs if pair.path in heads]
+    assert {pair.field for pair in reworded} == {"Worker ID", "Worker Name"}
+    for pair in reworded:
+        if pair.field == "Worker Name":
+            assert heads[pair.path].employee_name == pair.value
+        elif pair.value.isdigit():
+            assert heads[pair.path].employee_id == int(pair.value)
+    assert sum(head.rate not in (None, -1) for head in heads.values()) > len(heads) / 2
+
+
+def test_a_saved_mapping_takes_the_first_value_under_any_of_its_labels(spark, warehouse):
+    grid = "<table><tr><th>Date</th><th>Task</th><th>Hours</th></tr>{}</table>".format(
+        "".join(f"<tr><td>07/14/2025</td><td>x</td><td>{hours}</td></tr>" for hours in ("", "25"))
+    )
+    head = html_table({"Staff No.": "5", "Badge": "6", "Site": "North"})
+    documents = frame(spark, [file("a.pdf", parsed(head, grid))], "parsed_documents")
+    mapping = [("Badge", "employee_id"), ("Staff No.", "employee_id")]
+    saved = frame(spark, mapping, "field string, silver_column string")
+    silver = medallion.mapped_documents_to_silver(documents, warehouse, saved)
+    assert bag(silver.read(), "line_no", "employee_id", "site", "hours") == {(1, 5, None, -1): 1}
+    assert bag(warehouse.table(SILVER_ERRORS).read(), "line_no", "hours") == {(2, "25"): 1}
+
+
 def test_components_of_long_chains_and_a_hub_spread_over_many_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 64)

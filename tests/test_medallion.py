@@ -1,9 +1,12 @@
 """Bronze, silver and gold as stored tables: reruns, merges and stops."""
 
 from datetime import date
+from operator import attrgetter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from sheetmill.operators.gold import monthly_totals, weekly_totals, yearly_totals
 from sheetmill.plans import medallion
@@ -12,6 +15,7 @@ from sheetmill.plans.gold import build_monthly, read_week
 from sheetmill.plans.silver import build_silver, merge_corrections
 from sheetmill.sources import filesystem, layouts
 from sheetmill.sources.tables import Table
+from sheetmill.sources.warehouse import UnfinishedRebuild, Warehouse
 from tests.building import RUN_TIME, Stopped, at, file, frame, line, sheet, stop
 from tests.comparing import assert_same_rows, bag
 
@@ -116,6 +120,77 @@ def test_a_restart_completes_a_stopped_merge(posted, corrections, monkeypatch, c
     assert_merged(posted)
 
 
+@pytest.mark.parametrize("layout", layouts.family_of(layouts.SILVER_LINES), ids=attrgetter("name"))
+def test_a_merge_refuses_a_table_whose_rebuild_failed_midway(spark, posted, corrections, layout):
+    rows = frame(spark, posted.table(layout).read().collect(), layout.schema).repartition(2)
+    failing = rows.where(F.assert_true(F.monotonically_increasing_id() < 0, "stopped").isNull())
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        posted.replace(layout, failing)
+    with pytest.raises(UnfinishedRebuild, match=layout.name):
+        merge_corrections(corrections, posted)
+    posted.replace(layout, rows)
+    merge_corrections(corrections, posted)
+    assert_merged(posted)
+
+
+def test_gold_counts_as_unfinished_after_a_stop_behind_silver(
+    spark, posted, corrections, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(medallion, "build_gold", stop)
+        medallion.refresh_medallion(corrections, posted)
+    with pytest.raises(UnfinishedRebuild, match="gold_weekly"):
+        read_week(posted, date(2025, 1, 5))
+    medallion.refresh_medallion(frame(spark, POSTED, "bronze_lines"), posted)
+    merge_corrections(corrections, posted)
+    assert_merged(posted)
+
+
+def test_one_correction_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=16)
+    lines = [line(f"sheet {n}", 1, work_date=f"2025-0{1 + n % 2}-01") for n in range(400)]
+    table = build_silver(frame(spark, lines, "bronze_lines"), warehouse)
+    own = table.read().where("source_file = 'sheet 7'").select(F.input_file_name()).first()[0]
+    others = {
+        path: path.read_bytes() for path in data_files(warehouse) if not own.endswith(str(path))
+    }
+    # Files of other buckets are spoilt on purpose, so that reading any of them fails the merge.
+    for path in (path for path in others if f"/{path.parent.name}/" not in own):
+        path.write_bytes(b"spoilt")
+
+    reopened = Warehouse(spark, str(tmp_path))
+    correction = line("sheet 7", 1, 1, work_date="2025-02-01", hours="1")
+    merge_corrections(frame(spark, [correction], "bronze_lines"), reopened)
+    assert len(others) == 31 and len(data_files(warehouse) ^ others.keys()) == 1
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert bag(table.read(), "hours") == {(8,): 399, (1,): 1}
+
+
+def test_a_line_that_changes_hands_leaves_its_former_employee(spark, warehouse):
+    lines = [line("a", n, employee_id=str(n)) for n in (1, 5, 7, 9)]
+    medallion.refresh_medallion(frame(spark, lines, "bronze_lines"), warehouse)
+    merge_corrections(frame(spark, [line("a", 5, 1, employee_id="7")], "bronze_lines"), warehouse)
+    for layout in (layouts.GOLD_WEEKLY, layouts.GOLD_MONTHLY, layouts.GOLD_YEARLY):
+        totals = bag(warehouse.table(layout).read(), "employee_id", "hours")
+        assert totals == {(1, 8): 1, (7, 16): 1, (9, 8): 1}
+
+
+def test_silver_and_declared_rules_read_their_input_once(spark, warehouse):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = frame(spark, POSTED, "bronze_lines")
+    rules = frame(spark, [("known", "hours", "between", 0.0, None, None, "drop")], "quality_rules")
+    enforce_rules(lines.mapInArrow(counted, lines.schema), rules, warehouse)
+    build_silver(lines.mapInArrow(counted, lines.schema), warehouse)
+    assert seen.value == 2 * len(POSTED)
+
+
 def test_a_merge_completes_a_missing_gold_table(spark, warehouse):
     lines = build_silver(frame(spark, POSTED, "bronze_lines"), warehouse)
     build_monthly(lines.read(), warehouse)
@@ -154,6 +229,16 @@ def test_flat_files_are_loaded_once_and_damaged_ones_kept(spark, warehouse):
     assert stored(layouts.BRONZE_UNRECOVERABLE, "content") == [(header + rows[3],)]
 
 
+def test_a_rewritten_flat_file_is_loaded_again_and_counts_once(spark, warehouse):
+    # The last version is cut off on purpose.
+    for hour, (cells, hours) in enumerate([('"1","1"', [1]), ('"1","4"', [4]), ('"1","5', [])]):
+        content = f'"Employee ID","Total Hours"\n{cells}'
+        files = frame(spark, [file("20250714_to_20250720.csv", content, hour)], "flat_files")
+        medallion.flat_files_to_gold(files, warehouse, at(9))
+        weekly = warehouse.table(layouts.GOLD_SHEETS["week"]).read()
+        assert [row.hours for row in weekly.collect()] == hours
+
+
 def test_the_whole_flow_survives_a_stop(spark, output, warehouse, monkeypatch):
     head = {"Employee ID": "1", "Total Hours": "10"}
     sheets = [sheet(f"{number}/Dec29_Jan4_2026.pdf", head) for number in range(5)]

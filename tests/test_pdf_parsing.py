@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from sheetmill.functions import pdf_text
 from sheetmill.operators import extraction
 from sheetmill.operators.pdf_layout import parse_pdfs
 from sheetmill.queries.uploads import pdf_parse_documents, pdf_table_pairs
@@ -29,9 +30,9 @@ def parse(spark, *contents):
     return parse_pdfs(frame(spark, files, "pdf_files"))
 
 
-@pytest.mark.parametrize("compress", [False, True])
-def test_a_sheet_over_two_pages_comes_back_as_it_was_laid_out(spark, compress):
-    parsed = parse(spark, pdf(FIRST_PAGE, SECOND_PAGE, compress=compress))
+@pytest.mark.parametrize("filters", [(), ("Flate", "Flate"), (None, "ASCIIHex")])
+def test_a_sheet_over_two_pages_comes_back_as_it_was_laid_out(spark, filters):
+    parsed = parse(spark, pdf(FIRST_PAGE, SECOND_PAGE, filters=filters))
     kinds = [row.element_type for row in extraction.document_elements(parsed).collect()]
     assert kinds == ["title", "table", "table", "page_number"]
     assert extraction.day_lines(parsed).select("work_date", "task", "hours").collect() == [
@@ -50,7 +51,7 @@ def test_text_is_ordered_by_place_and_joined_from_pieces(spark):
 
 
 def test_unreadable_files_get_a_reason_and_stop_nothing(spark):
-    whole = pdf(FIRST_PAGE, compress=True)
+    whole = pdf(FIRST_PAGE, filters=["Flate"])
     # All but the last are damaged on purpose.
     contents = {
         "empty": b"",
@@ -66,11 +67,35 @@ def test_unreadable_files_get_a_reason_and_stop_nothing(spark):
     assert not any(output["document"] for output in outputs)
 
 
+def test_a_page_that_cannot_be_read_is_an_error_and_not_skipped(spark):
+    # A filter that the parser lacks, a form object, and a last page that is damaged on purpose.
+    contents = [
+        pdf(FIRST_PAGE, SECOND_PAGE, filters=[None, "LZW"]),
+        pdf(FIRST_PAGE, "/X1 Do").replace(b"/Type/Catalog", b"/Type/Catalog/X1<</Subtype/Form>>"),
+        pdf(FIRST_PAGE, SECOND_PAGE, filters=[None, "Flate"]).replace(b"x\x9c", b"??"),
+    ]
+    outputs = [json.loads(row.parsed_content) for row in sorted(parse(spark, *contents).collect())]
+    messages = [output["errors"][0]["message"] for output in outputs]
+    assert messages[:2] == ["unsupported: LZWDecode", "unsupported: Form"]
+    assert messages[2].startswith("damaged")
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 100])
+def test_a_page_is_inflated_in_pieces_that_may_end_anywhere(monkeypatch, piece_bytes):
+    stream = FIRST_PAGE + " BT -12.5 -.5 Td [<4e6f> -300 (a(b)\\))] TJ ET % remark\nBI ID (x) EI "
+    whole = pdf_text._read_file(pdf(stream))
+    monkeypatch.setattr(pdf_text, "_PIECE_BYTES", piece_bytes)
+    assert pdf_text._read_file(pdf(stream, filters=["Flate"])) == whole
+    assert whole[0][-1][-1] == "No a(b))"
+
+
 def test_random_damage_never_fails_the_job(spark):
     chance, contents = random.Random(9), []
     junk = [b"(", b")", b"<", b"\\", b"9" * 400, b" Q ", b" cm ", b"stream\n", b"\xff"]
     for _ in range(1000):
-        content = bytearray(pdf(FIRST_PAGE, SECOND_PAGE, compress=chance.random() < 0.2))
+        content = bytearray(
+            pdf(FIRST_PAGE, SECOND_PAGE, filters=["Flate"] * (chance.random() < 0.2))
+        )
         for _ in range(5):
             place = chance.randrange(9, len(content) - 20)
             content[place : place + chance.randrange(4)] = chance.choice(junk)
@@ -82,11 +107,17 @@ def test_random_damage_never_fails_the_job(spark):
 
 def test_every_day_line_of_the_whole_uploads_is_found(spark, data_dir):
     files = load(spark, data_dir, "pdf_files").collect()
+    printed = {
+        "Employee": rb"\(Employee (\d+)\) '",
+        "Date": rb"\((\d\d/\d\d/\d{4})  +[\d.]+\) '",
+        "Hours": rb"\(\d\d/\d\d/\d{4}  +([\d.]+)\) '",
+    }
     expected = [
-        (upload.path, day.decode(), hours.decode())
+        (upload.path, field, value.decode())
         for upload in files
         if upload.content.startswith(b"%PDF-") and b"%%EOF" in upload.content[-1024:]
-        for day, hours in re.findall(rb"\((\d\d/\d\d/\d{4})  +([\d.]+)\) '", upload.content)
+        for field, pattern in printed.items()
+        for value in re.findall(pattern, upload.content)
     ]
     found = bag(pdf_table_pairs(spark, data_dir), "path", "field", "value")
     assert len(expected) > len(files) and sorted(found.elements()) == sorted(expected)

@@ -35,7 +35,10 @@ def test_only_estimates_models_and_parsers_lack_sql():
         "approx_weekly_hours_percentiles",
         "bronze_rescue_malformed",
         "field_label_mapping",
+        "mapped_documents_to_silver",
+        "pdf_day_lines",
         "pdf_parse_documents",
         "pdf_table_pairs",
+        "pdfs_to_gold",
         "sheet_rejection_model",
     }
