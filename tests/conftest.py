@@ -3,10 +3,12 @@ import time
 
 import pytest
 
+from sheetmill.commands import QUERIES
 from sheetmill.session import build_session
 from sheetmill.sources.flat_output import OutputFolder
 from sheetmill.sources.warehouse import Warehouse
 from tests.building import add_file
+from tests.comparing import bag
 from tests.odd_rows import ODD_ROWS
 
 
@@ -68,3 +70,16 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a ready-made query over the given rows, and gives its rows in order, nulls first."""
+
+    def run(query, **tables):
+        for name, rows in tables.items():
+            add_file(tmp_path / f"{name}.parquet", rows, name)
+        rows = bag(QUERIES[query](spark, str(tmp_path))).elements()
+        return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+    return run
