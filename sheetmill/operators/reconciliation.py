@@ -16,6 +16,7 @@ from sheetmill.operators.bronze import sound_files
 from sheetmill.operators.extraction import pdfs_only
 from sheetmill.operators.frames import computed_once, join_lookup, union_all
 from sheetmill.operators.ledger import NAME, as_entries
+from sheetmill.sources.scratch import materialize
 
 # The formats that a run's summary counts. Text files are counted but never matched or loaded.
 COUNTED_FORMATS = (*FLAT_FORMATS, "txt")
@@ -94,7 +95,7 @@ def reconcile_by_source(uploads: DataFrame, flat_files: DataFrame) -> DataFrame:
     """Tell PDFs that an output names as its source from those that only share its period."""
     source = value_of(F.col("record"), FILENAME_FIELD).alias(NAME)
     own_outputs = sound_files(flat_files).groupBy(source).agg(F.count("*").alias("n_own_outputs"))
-    winners = period_winners(output_names(flat_files))
+    winners = materialize(period_winners(output_names(flat_files)))
     pdfs = join_lookup(pdf_periods(uploads), winners, ["period_label"], "left")
     evidence = (
         F.when(F.isnotnull("n_own_outputs"), "confirmed")

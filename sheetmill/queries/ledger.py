@@ -8,6 +8,7 @@ from sheetmill.plans.ledger import reconcile_uploads, upsert_status
 from sheetmill.queries.common import RUN_TIME, flat_files_to_parse, new_warehouse
 from sheetmill.sources.datasets import load
 from sheetmill.sources.layouts import LEDGER, LEDGER_STATUS
+from sheetmill.sources.scratch import materialize
 
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +114,6 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconciliation.period_winners(reconciliation.output_names(_outputs(spark, data_dir)))
+    """Stored, so that the planner knows how few they are and doesn't shuffle the uploads."""
+    names = reconciliation.output_names(_outputs(spark, data_dir))
+    return materialize(reconciliation.period_winners(names))
