@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators.frames import computed_once
 
-TURNS_TYPE = "array<struct<role:string,text:string>>"
-
 
 @dataclass(frozen=True)
 class Turn:

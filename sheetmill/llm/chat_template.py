@@ -6,14 +6,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheetmill.llm.chat_layouts import TURNS_TYPE, canonical_turns, join_records
+from sheetmill.llm.chat_layouts import canonical_turns, join_records
 from sheetmill.llm.tasks import array_column
 
 _RENDERED_TYPE = "struct<text:string,loss_spans:array<struct<start:bigint,length:bigint>>>"
 _SPAN = pa.struct({"start": pa.int64(), "length": pa.int64()})
 _RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
-_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,18 @@ class ChatTemplate:
         )
 
     def parse(self, text: Column | str) -> Column:
-        """The turns of a rendered text."""
-        return array_column(
-            lambda texts: pa.array(map(self._parsed, texts.to_pylist()), _TURNS), TURNS_TYPE, text
-        )
+        """The turns of a rendered text; null for null."""
+
+        def unescaped(group: int) -> Column:
+            def restore(part: Column) -> Column:
+                for code, control in reversed(list(enumerate(self._controls))):
+                    part = F.replace(part, F.lit(f"\\{code}"), F.lit(control))
+                return part
+
+            turn = rf"(?s)\Q{self.opening}\E([^\n]*+)\n(.*?)\Q{self.closing}\E"
+            return F.transform(F.regexp_extract_all(text, F.lit(turn), group), restore)
+
+        return F.arrays_zip(unescaped(1).alias("role"), unescaped(2).alias("text"))
 
     def loss_text(self, text: Column | str, loss_spans: Column | str) -> Column:
         """All that lies under the loss mask, unescaped, with nothing between the spans."""
@@ -79,13 +87,6 @@ class ChatTemplate:
             length += len(parts[-1])
         return {"text": "".join(parts), "loss_spans": spans}
 
-    def _parsed(self, text: str | None) -> list[dict]:
-        turns = []
-        for part in (text or "").split(f"{self.closing}\n")[:-1]:
-            role, _, body = part.removeprefix(self.opening).partition("\n")
-            turns.append({"role": self._unescape(role), "text": self._unescape(body)})
-        return turns
-
     def _masked(self, text: str | None, spans: list[dict] | None) -> str:
         cut = ((text or "")[span["start"] : span["start"] + span["length"]] for span in spans or ())
         return "".join(map(self._unescape, cut))

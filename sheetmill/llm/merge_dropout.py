@@ -8,6 +8,7 @@ shuffled.
 """
 
 import heapq
+from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
 
@@ -51,21 +52,41 @@ class PieceCodec:
         literal U+2581 differs: it is spelt in bytes, so that it doesn't come back as a space. Null
         gives null, and an empty text no ids.
         """
-        if not 0 <= dropout <= 1:
-            raise ValueError("dropout must lie between 0 and 1")
-        model = self._model
-        return array_column(
-            lambda texts, keys: model.value.encode(texts, keys.to_numpy().view(np.uint64), dropout),
-            "array<int>",
-            text,
-            F.xxhash64(F.lit(seed).cast("bigint"), key),
-        )
+        return self._apply(PieceModel.encode, "array<int>", text, key, dropout, seed)
+
+    def round_trip(
+        self, text: Column | str, key: Column | str, dropout: float = 0.1, seed: int = 0
+    ) -> Column:
+        """A struct of the ``ids`` that :meth:`encode` gives and the text ``decoded`` from them.
+
+        It equals applying both, but the ids travel between the JVM and Python only once.
+        """
+        result_type = "struct<ids:array<int>,decoded:string>"
+        return self._apply(PieceModel.round_trip, result_type, text, key, dropout, seed)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids. Control ids give nothing, and bad ids or broken bytes give U+FFFD."""
         model = self._model
         return array_column(lambda lists: model.value.decode(lists), "string", ids)
 
+    def _apply(
+        self,
+        method: Callable,
+        result_type: str,
+        text: Column | str,
+        key: Column | str,
+        dropout: float,
+        seed: int,
+    ) -> Column:
+        if not 0 <= dropout <= 1:
+            raise ValueError("dropout must lie between 0 and 1")
+        model = self._model
+
+        def compute(texts: pa.Array, keys: pa.Array) -> pa.Array:
+            return method(model.value, texts, keys.to_numpy().view(np.uint64), dropout)
+
+        return array_column(compute, result_type, text, F.xxhash64(F.lit(seed).cast("bigint"), key))
+
 
 def merge_draws(places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     """A number in [0, 1) for each merge into a piece at a place: a key plus a position."""
@@ -145,6 +166,11 @@ class PieceModel:
         texts = [data.removeprefix(b" ").decode(errors="replace") for data in joined]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
+    def round_trip(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.StructArray:
+        """What :meth:`PieceCodec.round_trip` gives for these texts."""
+        ids = self.encode(texts, keys, dropout)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     @cached_property
     def _symbol_of(self) -> np.ndarray:
         table = np.full(0x110000, _UNKNOWN, np.int32)

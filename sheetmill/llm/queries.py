@@ -88,11 +88,9 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids under merge dropout, and whether they decode to it."""
     codec = PieceCodec(spark, vocabulary_file(PIECE_MODEL))
-    documents = load(spark, data_dir, "documents")
-    encoded = documents.select(
-        "doc_id", "text", codec.encode("text", "doc_id", MERGE_DROPOUT).alias("ids")
-    )
-    return encoded.withColumn("decoded", codec.decode("ids")).select(
+    both = codec.round_trip("text", "doc_id", MERGE_DROPOUT).alias("both")
+    encoded = load(spark, data_dir, "documents").select("doc_id", "text", both)
+    return encoded.select("*", "both.*").select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),

@@ -6,6 +6,7 @@ def tiny_batches(spark):
     """Many partitions and Arrow batches of a few rows, so that everything lies near an edge."""
     settings = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "200",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     for name, value in settings.items():
