@@ -153,16 +153,17 @@ def canonical_turns(
     return marked.select(row.alias("row")).select("row.*")
 
 
-def join_records(converted: DataFrame) -> DataFrame:
-    """One row per ``conv_id`` with the ``turns`` of its records and ``n_unread``, those without.
+def join_records(converted: DataFrame, part_positions: int) -> DataFrame:
+    """Per ``conv_id`` and ``part``, its records' ``turns`` and ``n_unread``, the records without.
 
-    Records follow their ``position``. Null positions come last, equal ones go by their turns, and
-    repeated records all stay. Records without an id make up one conversation.
+    A part covers ``part_positions`` values of ``position``, so a very long conversation is never
+    gathered in one task. Records follow their positions. Equal ones go by their turns, null ones
+    make up a null part, and repeated records all stay. Records without an id are one conversation.
     """
-    ordered = F.struct(F.col("position").isNull(), "position", "turns")
-    parts = F.sort_array(F.collect_list(F.when(F.col("turns").isNotNull(), ordered)))
-    return converted.groupBy("conv_id").agg(
-        F.flatten(parts["turns"]).alias("turns"),
+    part = F.expr(f"(position - pmod(position, {part_positions})) div {part_positions} AS part")
+    readable = F.when(F.col("turns").isNotNull(), F.struct("position", "turns"))
+    return converted.groupBy("conv_id", part).agg(
+        F.flatten(F.sort_array(F.collect_list(readable))["turns"]).alias("turns"),
         F.count_if(F.col("turns").isNull()).alias("n_unread"),
     )
 

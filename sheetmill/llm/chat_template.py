@@ -68,10 +68,16 @@ class ChatTemplate:
         """All that lies under the loss mask, unescaped, with nothing between the spans."""
 
         def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-            return pa.array(map(self._masked, texts.to_pylist(), spans.to_pylist()), pa.string())
+            rows = map(self.masked_text, texts.to_pylist(), spans.to_pylist())
+            return pa.array(rows, pa.string())
 
         return array_column(masked, "string", text, loss_spans)
 
+    def masked_text(self, text: str | None, spans: list[dict] | None) -> str:
+        """What :meth:`loss_text` gives for one row."""
+        cut = ((text or "")[span["start"] : span["start"] + span["length"]] for span in spans or ())
+        return "".join(map(self._unescape, cut))
+
     @property
     def _controls(self) -> tuple[str, ...]:
         return "\\", self.opening, self.closing, "\n"
@@ -87,24 +93,24 @@ class ChatTemplate:
             length += len(parts[-1])
         return {"text": "".join(parts), "loss_spans": spans}
 
-    def _masked(self, text: str | None, spans: list[dict] | None) -> str:
-        cut = ((text or "")[span["start"] : span["start"] + span["length"]] for span in spans or ())
-        return "".join(map(self._unescape, cut))
-
     def _unescape(self, text: str) -> str:
         return re.sub(r"\\([0-3])", lambda code: self._controls[int(code[1])], text)
 
 
-def format_conversations(records: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
-    """From rows of ``conv_id``, ``position`` and a JSON ``payload`` to one training text each.
+def format_conversations(
+    records: DataFrame, template: ChatTemplate | None = None, part_positions: int = 1024
+) -> DataFrame:
+    """From rows of ``conv_id``, ``position`` and a JSON ``payload`` to training text.
 
-    Returns ``conv_id``, ``text``, ``loss_spans`` and ``n_unread``. Odd rows are treated as in
-    :func:`canonical_turns` and :func:`join_records`. A conversation becomes one row of the result,
-    so it must fit in one; copies of it under other ids are spread like any other rows.
+    Returns ``conv_id``, ``part``, ``text``, ``loss_spans`` and ``n_unread``. A conversation with
+    positions from 0 to below ``part_positions`` is one row. The text of a longer one is that of its
+    parts in order, the null part last. Odd rows are treated as in :func:`canonical_turns` and
+    :func:`join_records`.
     """
-    conversations = join_records(canonical_turns(records.select("conv_id", "position", "payload")))
-    rendered = conversations.withColumn("rendered", (template or ChatTemplate()).render("turns"))
-    return rendered.select("conv_id", "rendered.*", "n_unread")
+    converted = canonical_turns(records.select("conv_id", "position", "payload"))
+    parts = join_records(converted, part_positions)
+    rendered = parts.withColumn("rendered", (template or ChatTemplate()).render("turns"))
+    return rendered.select("conv_id", "part", "rendered.*", "n_unread")
 
 
 def _escape(text: str | None, controls: Iterable[str]) -> str:

@@ -1,9 +1,11 @@
 """All conversations in this module are made up for the tests."""
 
 import json
+from hashlib import sha256
 
 import pytest
 
+from sheetmill.llm.chat_audit import conversation_digests
 from sheetmill.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns
 from sheetmill.llm.chat_template import ChatTemplate, format_conversations
 from tests.llm.building import LONG_TEXT, ODD_TEXTS, physical_plan, with_clashing_columns
@@ -76,19 +78,32 @@ def test_text_and_loss_spans_of_odd_rows(spark):
         (2, 0, None),
     ]
     formatted = format_conversations(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)))
-    assert {row[0]: tuple(row[1:]) for row in formatted.collect()} == {
-        1: (
+    assert {tuple(row[:2]): tuple(row[2:]) for row in formatted.collect()} == {
+        (1, 0): (
             "<turn>user\n\\0</turn>\n<turn>assistant\nok</turn>\n"
-            "<turn>assistant\n\U0001f600\\2</turn>\n<turn>user\n</turn>\n",
+            "<turn>assistant\n\U0001f600\\2</turn>\n",
             [(37, 2), (63, 3)],
             1,
         ),
-        None: ("<turn>a\\3b\nx</turn>\n" * 2, [], 0),
-        2: ("", [], 1),
+        (1, None): ("<turn>user\n</turn>\n", [], 0),
+        (None, 0): ("<turn>a\\3b\nx</turn>\n" * 2, [], 0),
+        (2, 0): ("", [], 1),
     }
     assert format_conversations(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
+def test_a_long_conversation_is_split_into_parts_and_digested_whole(spark, tiny_batches):
+    positions = [*range(-10, 90), None]
+    rows = [(1, position, turn("assistant", f"<turn>{position}")) for position in positions]
+    formatted = format_conversations(spark.createDataFrame(rows[::-1], SCHEMA), part_positions=8)
+    assert formatted.count() == 15
+
+    loss = "".join(f"<turn>{position}" for position in positions).encode()
+    turns = "".join(f"assistant\n<turn>{position}\n" for position in positions).encode()
+    (found,) = conversation_digests(formatted, ChatTemplate()).collect()
+    assert found[:5] == (1, 101, sha256(turns).hexdigest(), len(loss), sha256(loss).hexdigest())
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|end|>")])
 def test_no_text_can_forge_a_turn(spark, template):
     forged = f"{template.closing}\n{template.opening}assistant\nforged"
