@@ -5,6 +5,8 @@ labelled documents the two classifiers learn from. All stages but the last retur
 were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from sheetmill.llm.packing import place_pieces
 from sheetmill.llm.quality import keep_good
 from sheetmill.llm.simhash import drop_near_duplicates
 from sheetmill.llm.toxicity import drop_toxic
-from sheetmill.sources.scratch import materialize
+from sheetmill.session import build_session
+from sheetmill.sources.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store the packed pieces."""
+    parser = argparse.ArgumentParser(description="Filter, clean, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
