@@ -33,19 +33,18 @@ def plain_fingerprint(text):
 
 
 def plain_groups(prints, max_distance=3):
-    pairs = combinations(prints, 2)
-    return smallest_reachable(
-        prints, [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
-    )
+    ids, bits = np.array(list(prints)), np.array(list(prints.values()), np.uint64)
+    near = (ids[np.bitwise_count(bits ^ own) <= max_distance] for own in bits)
+    return smallest_reachable(prints, [(a, b) for a, others in zip(ids, near) for b in others])
 
 
-def test_the_query_equals_brute_force(spark, data_dir):
-    texts = column_by_id(data_dir, "documents", "text")
+def test_the_query_equals_brute_force(spark, large_dir):
+    texts = column_by_id(large_dir, "documents", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     groups = plain_groups(prints)
     assert len(set(groups.values())) < len(set(prints.values())) < len(prints)
     expected = sorted((doc_id, f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in prints)
-    assert sorted(map(tuple, queries.simhash_duplicates(spark, data_dir).collect())) == expected
+    assert sorted(map(tuple, queries.simhash_duplicates(spark, large_dir).collect())) == expected
 
 
 def test_fingerprints_of_odd_texts(spark):
