@@ -139,18 +139,15 @@ def _html_table(block: Column) -> Column:
     def rows(columns: Column) -> Column:
         def row(line: Column, position: Column) -> Column:
             texts = line["cells"]["text"]
-            label_and_value = F.concat(
-                tagged(F.slice(texts, 1, 1), "th"), tagged(F.slice(texts, 2, 1), "td")
-            )
+            pair, data_cells = (texts[0], texts[1]), tagged(texts, "td")
+            label_and_value = F.format_string("<th>%s</th><td>%s</td>", *map(escaped, pair))
             # Without these headers, every date would be taken for a label.
-            is_bare_day = (F.size(columns) == 2) & fits(texts[0], DATE_CELL)
+            is_bare_day = (F.size(columns) == 2) & fits(pair[0], DATE_CELL)
             return (
                 F.when((position == 0) & line["is_heading"], tagged(texts, "th"))
-                .when(
-                    is_bare_day, F.concat(F.lit("<th>Date</th><th>Hours</th>"), tagged(texts, "td"))
-                )
-                .when(F.size(texts) == F.size(columns), tagged(texts, "td"))
-                .when((F.size(texts) == 2) & _is_label(texts[0]), label_and_value)
+                .when(is_bare_day, F.concat(F.lit("<th>Date</th><th>Hours</th>"), data_cells))
+                .when(F.size(texts) == F.size(columns), data_cells)
+                .when((F.size(texts) == 2) & _is_label(pair[0]), label_and_value)
                 .otherwise(tagged(_under_columns(line["cells"], columns), "td"))
             )
 

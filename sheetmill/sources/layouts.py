@@ -13,9 +13,9 @@ from sheetmill.sources.tables import Layout, Partitioning
 LINE_KEY = ("source_file", "line_no")
 
 
-def _by_utc_month(column: str, instant: str) -> Partitioning:
+def _by_utc(grain: str, column: str, instant: str) -> Partitioning:
     day = f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
-    return Partitioning(column, "date", f"trunc({day}, 'month')")
+    return Partitioning(column, "date", f"trunc({day}, '{grain}')")
 
 
 PARSED_DOCUMENTS = Layout("parsed_documents", SCHEMAS["parsed_documents"])
@@ -25,7 +25,7 @@ LEDGER_STATUS = Layout(
     "ledger_status",
     LEDGER.columns,
     key=("pdf_source_file_name",),
-    partitioning=_by_utc_month("entry_month", "processing_timestamp"),
+    partitioning=_by_utc("month", "entry_month", "processing_timestamp"),
     bucketed_by="pdf_source_file_name",
 )
 LEDGER_STATE = Layout(
@@ -39,14 +39,14 @@ CONVERSION_LOG = Layout("conversion_log", f"path string, {LEDGER.columns}, n_fie
 CONVERSION_SUCCESSES = Layout(
     "conversion_successes",
     "name string, succeeded_at timestamp",
-    partitioning=_by_utc_month("success_month", "succeeded_at"),
+    partitioning=_by_utc("month", "success_month", "succeeded_at"),
     bucketed_by="name",
 )
 CONVERSION_LATENCY = Layout(
     "conversion_latency",
     "path string, name string, uploaded_at timestamp, converted_at timestamp, on_time boolean",
     key=("path",),
-    partitioning=_by_utc_month("upload_month", "uploaded_at"),
+    partitioning=_by_utc("month", "upload_month", "uploaded_at"),
     bucketed_by="name",
 )
 
@@ -86,7 +86,8 @@ SILVER_ERRORS = Layout(
     "silver_errors",
     f"{SCHEMAS['bronze_lines']}, failed_rules array<string>",
     key=LINE_KEY,
-    partitioning=_by_utc_month("load_month", "loaded_at"),
+    # Few lines fail, so months would only make many small files.
+    partitioning=_by_utc("year", "load_year", "loaded_at"),
     bucketed_by="source_file",
 )
 SILVER_RULE_METRICS = Layout(
