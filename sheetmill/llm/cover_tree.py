@@ -78,13 +78,15 @@ def linked_nodes(
         queries, candidates = pending.pop()
         theirs = right.nodes[candidates]
         centres = right.points[theirs["start"]]
+        balls = np.column_stack((centres, theirs["radius"], theirs["radius"] ** 2 / 2))
         for first in range(0, len(queries), _BLOCK_ROWS):
             block = queries[first : first + _BLOCK_ROWS]
             mine = left.nodes[block]
-            apart = distance(left.points[mine["start"]] @ centres.T)
-            slack = (mine["radius"] + MARGIN)[:, None] + theirs["radius"]
-            rows, columns = np.nonzero(apart - slack <= reach)
-            linked = apart[rows, columns] + slack[rows, columns] <= reach
+            slack = mine["radius"] + MARGIN
+            rows, columns, apart = _overlaps(left.points[mine["start"]], slack + reach, balls)
+            if not len(rows):
+                continue
+            linked = apart + slack[rows] + theirs["radius"][columns] <= reach
             leaves = (mine["children"][rows] == 1) & (theirs["children"][columns] == 1)
 
             borderline = np.flatnonzero(leaves & ~linked)
@@ -99,6 +101,21 @@ def linked_nodes(
                 pending.append((left.children(block[[row]]), right.children(partners)))
 
 
+def _overlaps(
+    centres: np.ndarray, radii: np.ndarray, balls: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of these balls overlap which others, and how far apart their centres are.
+
+    Balls with radii r and s overlap if cosine + r s + s² / 2 >= 1 - r² / 2. The others come as rows
+    of centre, s and s² / 2, so one matrix product and one comparison decide all pairs.
+    """
+    products = np.column_stack((centres, radii, np.ones(len(radii)))) @ balls.T
+    hits = np.flatnonzero(products >= (1 - radii**2 / 2)[:, None])
+    rows, columns = np.divmod(hits, len(balls))
+    cosines = products[rows, columns] - radii[rows] * balls[columns, -2] - balls[columns, -1]
+    return rows, columns, distance(cosines)
+
+
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point, the first centre within the radius; a point without one becomes a centre."""
     centres, least_cosine = np.full(len(points), -1), 1 - radius * radius / 2

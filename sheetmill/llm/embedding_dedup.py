@@ -6,25 +6,29 @@ radius over all its points. Along with that, it replaces pairs of nodes by pairs
 and prunes those that the radii show to be too far apart. A node that fits a task is a *cell* and
 gets its lower levels there. Each surviving pair of cells then goes on with the traversal in a task.
 
+A label's cells are dealt into bundles, and all surviving pairs between two bundles form one *tile*
+of work. So a cell travels, as a single row, once per bundle it meets and not once per partner.
+
 Sampling only shapes the tree and never affects which pairs are found. Vectors with the same
 direction take part once, and nodes that are linked throughout are counted without listing their
 pairs. As with any exact method, vectors that fill many dimensions evenly leave little to prune;
 the work for a label then grows with the square of its cells, spread evenly over the tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.llm.cover_tree import MARGIN, NODE, CoverTree, build_tree, distance, linked_nodes
 from sheetmill.llm.forest import Forest
 from sheetmill.llm.groups import with_smallest_reachable
-from sheetmill.llm.ragged import bounded_slices, offsets_of, owners_of, spans
+from sheetmill.llm.ragged import as_lists, bounded_slices, offsets_of, owners_of, spans
 from sheetmill.llm.tasks import array_column
 from sheetmill.llm.words import mix
 from sheetmill.operators.frames import join_lookup, union_all
@@ -33,8 +37,22 @@ from sheetmill.sources.scratch import materialize
 _MAX_CHILDREN = 64
 _SAMPLE_SIZE = 1024
 _ROWS_ASSIGNED_AT_ONCE = 16_384
+# 32 MiB of components. A task holds two bundles.
+_VALUES_PER_BUNDLE = 1 << 22
 _TIE = 1e-12
 _POINT = "node bigint, vec_id bigint, copies bigint, unit array<double>"
+_PACKED_CELL = (
+    "node bigint, ids binary, copies binary, points binary, nodes binary, "
+    "visits array<struct<root:bigint,low:bigint,high:bigint,partners:array<bigint>>>"
+)
+
+
+class _Cell(NamedTuple):
+    """A cell's tree, and the class ``ids`` and numbers of ``copies`` of its points."""
+
+    ids: np.ndarray
+    copies: np.ndarray
+    tree: CoverTree
 
 
 def embedding_groups(
@@ -49,11 +67,9 @@ def embedding_groups(
     nothing. A repeated row is one more copy of its vector, and rows without an id are left out.
     """
     members, classes = _copy_classes(embeddings, within)
+    tiles = _tiles(*_cells_and_pairs(classes, threshold, cell_size))
     tallies = materialize(
-        _cell_pairs(classes, threshold, cell_size).applyInArrow(
-            lambda cells: _tally_links(cells, threshold),
-            "class_id bigint, links bigint, hub bigint",
-        )
+        _traverse(tiles, _tally_links, threshold, "class_id bigint, links bigint, hub bigint")
     )
     links = tallies.groupBy("class_id").agg(F.sum("links").alias("links"))
     edges = tallies.where("hub != class_id").selectExpr("hub AS a", "class_id AS b")
@@ -77,12 +93,8 @@ def near_pairs(
     ``class_id``, the smallest id of the vectors with the same direction.
     """
     members, classes = _copy_classes(embeddings, within)
-
-    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _list_pairs(pa.Table.from_batches(batches), threshold)
-
-    cell_pairs = _cell_pairs(classes, threshold, cell_size)
-    pairs = cell_pairs.applyInArrow(list_pairs, "a bigint, b bigint, cosine double")
+    tiles = _tiles(*_cells_and_pairs(classes, threshold, cell_size))
+    pairs = _traverse(tiles, _list_pairs, threshold, "a bigint, b bigint, cosine double")
     return pairs, members.select("vec_id", "class_id")
 
 
@@ -122,18 +134,26 @@ def _unit_vectors(vectors: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values, mask=lacking)
 
 
-def _cell_pairs(classes: DataFrame, threshold: float, cell_size: int) -> GroupedData:
-    """The points of every pair of cells ``a`` <= ``b`` that may hold a link.
+def _cells_and_pairs(
+    classes: DataFrame, threshold: float, cell_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The points with their cell as ``node``, and the cells ``a`` <= ``b`` that may hold a link.
 
-    A node goes by the id of its centre, which it shares with its first child.
+    A node goes by the id of its centre, which it shares with its first child. A pair also has its
+    tree's ``root`` and number of ``bundles``. The square root of the number of cells leaves a tree
+    about as many tiles as cells, and there are more bundles wherever a task's memory needs that.
     """
-    roots = classes.groupBy("tree").agg(F.min("vec_id").alias("node"))
+    size, dimension = F.count("*"), F.col("tree.dimension")
+    bundles = F.ceil(F.greatest(F.sqrt(size / cell_size), size * dimension / _VALUES_PER_BUNDLE))
+    roots = materialize(
+        classes.groupBy("tree").agg(F.min("vec_id").alias("node"), bundles.alias("bundles"))
+    )
     points = materialize(
         join_lookup(classes, roots, ["tree"], "inner").selectExpr(
             "node", "vec_id", "copies", "unit", "node AS parent", "2.0D AS distance"
         )
     )
-    pairs = roots.selectExpr("node AS a", "node AS b")
+    pairs = roots.selectExpr("node AS root", "bundles", "node AS a", "node AS b")
     nodes, cells = materialize(_nodes_of(points)), []
     for level in count():
         pairs = materialize(_child_pairs(pairs, nodes, threshold))
@@ -146,13 +166,7 @@ def _cell_pairs(classes: DataFrame, threshold: float, cell_size: int) -> Grouped
         points = materialize(_split(crowded, level, cell_size))
         unchanged = nodes.where(~is_large).withColumn("parent", F.col("node"))
         nodes = materialize(unchanged.unionByName(_nodes_of(points)))
-
-    in_cells = union_all([*cells, points]).drop("parent", "distance")
-    trees = in_cells.groupBy("node").applyInArrow(
-        _cell_tree, f"{_POINT}, place bigint, nodes binary"
-    )
-    needs = pairs.withColumn("node", F.explode(F.array_distinct(F.array("a", "b"))))
-    return join_lookup(trees, needs, ["node"], "inner").groupBy("a", "b")
+    return union_all([*cells, points]).drop("parent", "distance"), pairs
 
 
 def _nodes_of(points: DataFrame) -> DataFrame:
@@ -171,7 +185,10 @@ def _child_pairs(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFr
     gap = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     near = gap - F.col("x.radius") - F.col("y.radius") <= float(distance(threshold)) + MARGIN
     return pairs.where(F.expr("a != b OR x.node <= y.node") & near).select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+        "root",
+        "bundles",
+        F.least("x.node", "y.node").alias("a"),
+        F.greatest("x.node", "y.node").alias("b"),
     )
 
 
@@ -226,30 +243,63 @@ def _assigned(points: pa.Table, centres: pa.Table) -> pa.Table:
     )
 
 
-def _cell_tree(cell: pa.Table) -> pa.Table:
-    """A cell's points with their ``place`` in its tree. The first also carries the ``nodes``."""
+def _tiles(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each packed cell, once per tile that needs it, with the ``partners`` it is to search."""
+    ends = [F.pmod(F.xxhash64(end), "bundles") for end in ("a", "b")]
+    placed = pairs.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+    visits = (
+        placed.withColumn("cell", F.explode(F.array_distinct(F.array("a", "b"))))
+        .groupBy("cell", "root", "low", "high")
+        .agg(F.collect_list(F.when(F.col("cell") == F.col("a"), F.col("b"))).alias("partners"))
+        .select("cell", F.struct("root", "low", "high", "partners").alias("visit"))
+    )
+    cells = points.groupBy("node").cogroup(visits.groupBy("cell"))
+    return cells.applyInArrow(_packed, _PACKED_CELL).select("*", F.inline("visits")).drop("visits")
+
+
+def _packed(cell: pa.Table, visits: pa.Table) -> pa.Table:
+    """Build a cell's tree, and put it into one row with its points and visits."""
     cell = cell.sort_by("vec_id")
     tree, order = build_tree(_matrix(cell))
-    nodes = pa.array([tree.nodes.tobytes(), *[None] * (len(cell) - 1)], pa.binary())
-    placed = cell.take(order).append_column("place", pa.array(np.arange(len(cell))))
-    return placed.append_column("nodes", nodes)
-
-
-def _two_trees(cells: pa.Table) -> tuple[pa.Table, CoverTree, CoverTree, int]:
-    """The points of one or two cells in order, both trees, and where the second's points start."""
-    cells = cells.sort_by([("node", "ascending"), ("place", "ascending")])
-    shift = int(np.flatnonzero(cells["place"].to_numpy() == 0)[-1])
-    left, right = (
-        CoverTree(_matrix(cell), np.frombuffer(cell["nodes"][0].as_py(), NODE))
-        for cell in (cells[: shift or len(cells)], cells[shift:])
+    ids, copies = (cell[name].to_numpy()[order] for name in ("vec_id", "copies"))
+    arrays = {"ids": ids, "copies": copies, "points": tree.points, "nodes": tree.nodes}
+    packed = {name: [array.tobytes()] for name, array in arrays.items()}
+    visit_type = pa.struct(
+        dict.fromkeys(("root", "low", "high"), pa.int64()) | {"partners": pa.list_(pa.int64())}
     )
-    return cells, left, right, shift
+    listed = as_lists(visits["visit"].combine_chunks().cast(visit_type), [len(visits)])
+    return pa.table({"node": cell["node"][:1], **packed, "visits": listed})
+
+
+def _unpacked(row: dict) -> _Cell:
+    ids, copies = (np.frombuffer(row[name], np.int64) for name in ("ids", "copies"))
+    points = np.frombuffer(row["points"]).reshape(len(ids), -1)
+    return _Cell(ids, copies, CoverTree(points, np.frombuffer(row["nodes"], NODE)))
+
+
+def _traverse(
+    tiles: DataFrame,
+    search: Callable[[_Cell, _Cell, float], Iterator[pa.RecordBatch]],
+    threshold: float,
+    schema: str,
+) -> DataFrame:
+    """What ``search`` finds in every pair of cells. A cell paired with itself is one object."""
+
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        cells = {row["node"]: _unpacked(row) for row in rows}
+        for row in rows:
+            for partner in row["partners"]:
+                yield from search(cells[row["node"]], cells[partner], threshold)
+
+    return tiles.groupBy("root", "low", "high").applyInArrow(search_tile, schema)
 
 
-def _tally_links(cells: pa.Table, threshold: float) -> pa.Table:
+def _tally_links(one: _Cell, other: _Cell, threshold: float) -> Iterator[pa.RecordBatch]:
     """Per linked class, the vectors of other classes it links to here, and a connected ``hub``."""
-    cells, left, right, shift = _two_trees(cells)
-    ids, copies = cells["vec_id"].to_numpy(), cells["copies"].to_numpy()
+    left, right = one.tree, other.tree
+    cells, shift = ([one], 0) if one is other else ([one, other], len(one.ids))
+    ids, copies = np.hstack([(cell.ids, cell.copies) for cell in cells])
     vectors_before, forest = offsets_of(copies), Forest(len(ids))
     # Both are kept as differences, so that a whole node is updated at its two ends.
     links, chained = np.zeros(len(ids) + 1, np.int64), np.zeros(len(ids) + 1, np.int64)
@@ -275,19 +325,20 @@ def _tally_links(cells: pa.Table, threshold: float) -> pa.Table:
     followers = np.flatnonzero(np.cumsum(chained))
     forest.connect(followers - 1, followers)
     totals = np.cumsum(links)[:-1]
-    return pa.table({"class_id": ids, "links": totals, "hub": ids[forest.roots]}).filter(totals > 0)
+    tallies = pa.record_batch({"class_id": ids, "links": totals, "hub": ids[forest.roots]})
+    yield tallies.filter(totals > 0)
 
 
-def _list_pairs(cells: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
-    cells, left, right, shift = _two_trees(cells)
-    ids = cells["vec_id"].to_numpy()
+def _list_pairs(one: _Cell, other: _Cell, threshold: float) -> Iterator[pa.RecordBatch]:
+    left, right = one.tree, other.tree
     for mine, theirs in linked_nodes(left, right, threshold):
         starts, sizes = left.members(mine)
         points, (others, counts) = spans(starts, sizes), right.members(np.repeat(theirs, sizes))
         for part in bounded_slices(counts, _ROWS_ASSIGNED_AT_ONCE):
             x, y = np.repeat(points[part], counts[part]), spans(others[part], counts[part])
-            x, y = x[x < y + shift], y[x < y + shift]
-            a, b = np.sort((ids[x], ids[y + shift]), axis=0)
+            if one is other:
+                x, y = x[x < y], y[x < y]
+            a, b = np.sort((one.ids[x], other.ids[y]), axis=0)
             cosines = (left.points[x] * right.points[y]).sum(axis=1)
             yield pa.record_batch({"a": a, "b": b, "cosine": cosines})
 

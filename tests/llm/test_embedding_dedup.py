@@ -5,7 +5,13 @@ import pytest
 
 from sheetmill.llm import queries, queries_sql
 from sheetmill.llm.cover_tree import MARGIN, build_tree, linked_nodes
-from sheetmill.llm.embedding_dedup import embedding_groups, near_pairs
+from sheetmill.llm.embedding_dedup import (
+    _cells_and_pairs,
+    _copy_classes,
+    _tiles,
+    embedding_groups,
+    near_pairs,
+)
 from tests.llm.building import assert_equals_sql, smallest_reachable, with_clashing_columns
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -75,6 +81,17 @@ def test_groups_and_pairs_over_many_cells_equal_brute_force(spark):
     assert min(cosine for _, _, cosine in found) >= 0.93
 
 
+def test_a_cell_travels_once_per_bundle_and_every_pair_is_searched_once(spark):
+    vectors = np.random.default_rng(1).normal(size=(900, 48))
+    rows = spark.createDataFrame([(n, row, 0) for n, row in enumerate(vectors.tolist())], SCHEMA)
+    points, pairs = _cells_and_pairs(_copy_classes(rows, "label")[1], 0.93, cell_size=100)
+    sent = _tiles(points, pairs).select("node", "partners").collect()
+    searched = sorted((node, partner) for node, partners in sent for partner in partners)
+    cells = len({node for node, _ in sent})
+    assert searched == sorted(pairs.select("a", "b").collect())
+    assert len(sent) <= 3 * cells and len(searched) > 8 * cells
+
+
 def test_odd_vectors_link_with_nothing(spark):
     def turned(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
