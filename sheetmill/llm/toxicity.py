@@ -41,7 +41,11 @@ _NEIGHBOURS_SHOWN = 3
 
 
 class Electorate:
-    """Labelled bags of terms in an index. Equal bags vote once, with their share of label 1."""
+    """Labelled bags of terms in an index.
+
+    Equal bags vote together, with their share of label 1 and the logarithm of their number. So the
+    many examples without any telling term are heard, and copies of one text don't drown the rest.
+    """
 
     def __init__(self, bags: SparseRows, labels: np.ndarray, n_terms: int, neighbours: int):
         frequencies = np.bincount(bags.terms, minlength=n_terms)
@@ -49,6 +53,7 @@ class Electorate:
         self._neighbours = neighbours
         self.examples, kinds = bags.distinct()
         self.shares = np.bincount(kinds, labels) / np.bincount(kinds)
+        self._support = 1 + np.log(np.bincount(kinds))
         self._index = BlockMaxIndex(self.vectors(bags.take(self.examples)), n_terms + 1)
 
     def vectors(self, bags: SparseRows) -> SparseRows:
@@ -67,6 +72,7 @@ class Electorate:
         if not len(self.shares):
             return np.full(len(kinds), 0.5), found
         weights = (found.rows >= 0) / (1 - found.cosines + _DISTANCE_FLOOR) ** 2
+        weights *= self._support[found.rows]
         return (weights * self.shares[found.rows]).sum(axis=1) / weights.sum(axis=1), found
 
 

@@ -52,7 +52,7 @@ def test_quality_on_held_out_documents(spark, large_dir):
 def test_toxicity_on_held_out_documents(spark, large_dir):
     rows = queries.toxicity_scores(spark, large_dir).collect()
     labels, scores, predicted = held_out_outcomes(rows, large_dir, "toxic", 3, 1, 0.7)
-    assert predicted[labels == 1].mean() > 0.85 and predicted[labels == 0].mean() < 0.01
+    assert predicted[labels == 1].mean() > 0.85 and predicted[labels == 0].mean() < 0.005
     assert abs(scores.mean() - labels.mean()) < 0.02 and np.mean((scores - labels) ** 2) < 0.02
 
 
