@@ -53,6 +53,7 @@ _COMMANDS = {
     "refresh": (commands.refresh, "lines|uploads|parsed warehouse"),
     "map-labels": (commands.map_labels, "parsed warehouse [mapping]"),
     "merge": (commands.merge, "lines|uploads|parsed warehouse"),
+    "compact": (commands.compact, "warehouse"),
     "week": (commands.week, "warehouse day [save-to]"),
     "train": (commands.train, "warehouse cutoff"),
     "score": (commands.score, "warehouse model [save-to]"),
@@ -70,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheetmill", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit supplies one")
     parser.add_argument(
-        "--buckets", type=int, help="the parts per month of a new warehouse's tables"
+        "--buckets", type=int, help="the parts per month of a new warehouse; by default, by size"
     )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, usage) in _COMMANDS.items():

@@ -40,7 +40,7 @@ from sheetmill.queries import (
 from sheetmill.sources import folders
 from sheetmill.sources.datasets import read_table, stream_table
 from sheetmill.sources.flat_output import OutputFolder
-from sheetmill.sources.layouts import BRONZE_QUARANTINE, LEDGER, SILVER_LINES
+from sheetmill.sources.layouts import BRONZE_QUARANTINE, LEDGER, MERGED_INTO, SILVER_LINES
 from sheetmill.sources.scratch import materialized
 from sheetmill.sources.tables import CatalogTable
 from sheetmill.sources.warehouse import Warehouse
@@ -48,6 +48,7 @@ from sheetmill.streaming.files import convert_arriving_documents, load_arriving_
 from sheetmill.streaming.ledger import keep_ledger_state, track_conversion_latency
 from sheetmill.streaming.lines import keep_silver_current
 
+_INPUTS = ("lines", "uploads", "parsed", "entries")
 _TOPICS = (bronze, conversion, dashboards, extraction, gold, ledger, silver, streams, uploads)
 
 QUERIES = {
@@ -67,8 +68,9 @@ class Job:
         self.run_time = getattr(options, "run_time", None) or datetime.now(UTC)
 
     def warehouse(self) -> Warehouse:
-        """Where tables are stored."""
-        return Warehouse(self.spark, self.options.warehouse, self.options.buckets)
+        """Where tables are stored. A new one is laid out for the size of the job's inputs."""
+        inputs = [path for name in _INPUTS if (path := getattr(self.options, name, None))]
+        return Warehouse(self.spark, self.options.warehouse, self.options.buckets, inputs)
 
     def output(self) -> OutputFolder:
         """Where records are exported."""
@@ -226,6 +228,13 @@ def merge(job: Job) -> None:
     merge_corrections(job.lines(), job.warehouse())
 
 
+def compact(job: Job) -> None:
+    """Join the small files that merges and streams have left. Stop those jobs first."""
+    warehouse = job.warehouse()
+    for layout in MERGED_INTO:
+        print(f"{layout.name}: {len(warehouse.compact(layout))} partitions rewritten")
+
+
 def week(job: Job) -> None:
     """Give every employee's hours in one week."""
     job.present(read_week(job.warehouse(), job.options.day))

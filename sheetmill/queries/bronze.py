@@ -11,14 +11,14 @@ from sheetmill.sources.layouts import BRONZE_FILES, BRONZE_RESCUED
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flat files into bronze and give every stored field and value."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     load_flat_files(flat_files_to_parse(spark, data_dir), warehouse, RUN_TIME)
     return bronze.field_values(warehouse.table(BRONZE_FILES).read())
 
 
 def bronze_rescue_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the fields of XML and CSV files that were written without escaping."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     rescue_files(bronze.unsound_files(flat_files_to_parse(spark, data_dir)), warehouse)
     return warehouse.table(BRONZE_RESCUED).read()
 
@@ -37,4 +37,5 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce the declared quality rules on the raw day lines and give each rule's outcome."""
     rules = load(spark, data_dir, "quality_rules")
-    return enforce_rules(lines_to_parse(spark, data_dir), rules, new_warehouse(spark)).outcomes
+    warehouse = new_warehouse(spark, data_dir)
+    return enforce_rules(lines_to_parse(spark, data_dir), rules, warehouse).outcomes

@@ -16,9 +16,9 @@ RUN_TIME = datetime(2026, 10, 1, tzinfo=UTC)
 RUN_DATE = RUN_TIME.date()
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared scratch space."""
-    return Warehouse(spark, new_folder(spark, "warehouse").path)
+def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """An empty warehouse in the shared scratch space, laid out for just this data folder."""
+    return Warehouse(spark, new_folder(spark, "warehouse").path, inputs=[data_dir], min_buckets=1)
 
 
 def new_output(spark: SparkSession) -> OutputFolder:

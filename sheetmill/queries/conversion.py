@@ -24,7 +24,7 @@ from sheetmill.sources.scratch import materialize, materialized
 
 def convert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole conversion and give its ledger entries."""
-    ledger = new_warehouse(spark).table(LEDGER)
+    ledger = new_warehouse(spark, data_dir).table(LEDGER)
     documents = documents_to_parse(spark, data_dir)
     run = conversion.convert_documents(documents, new_output(spark), ledger, RUN_TIME)
     return run.logged.entries
@@ -32,7 +32,7 @@ def convert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert what a copy of the ledger doesn't show as done, and give the new entries."""
-    ledger = new_warehouse(spark).table(LEDGER)
+    ledger = new_warehouse(spark, data_dir).table(LEDGER)
     ledger.append(load(spark, data_dir, "processing_ledger"))
     documents = documents_to_parse(spark, data_dir)
     run = conversion.resume_conversion(documents, new_output(spark), ledger, RUN_TIME)
@@ -50,7 +50,8 @@ def export_flat_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every record as a file of its own, and give each PDF's file and ledger entry."""
-    ledger, documents = new_warehouse(spark).table(LEDGER), documents_to_parse(spark, data_dir)
+    warehouse = new_warehouse(spark, data_dir)
+    ledger, documents = warehouse.table(LEDGER), documents_to_parse(spark, data_dir)
     run = conversion.convert_to_named_files(documents, new_output(spark).path, ledger, RUN_TIME)
     stored = run.files.select(
         F.col("path").alias("file_path"),
@@ -65,7 +66,7 @@ def export_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconvert_resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each sheet's first version, then all versions, and give what bronze then has."""
-    output, warehouse = new_output(spark), new_warehouse(spark)
+    output, warehouse = new_output(spark), new_warehouse(spark, data_dir)
     documents = documents_to_parse(spark, data_dir)
     first = F.min(F.struct("modification_time", "path"))["path"].alias("path")
     firsts = load(spark, data_dir, "parsed_documents").groupBy(file_name("path")).agg(first)

@@ -76,7 +76,7 @@ def weekly_hours_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the rejection model, and give the risk of every recent sheet."""
     lines = _posted(spark, data_dir)
-    return train_rejection_model(lines, new_warehouse(spark), TRAINING_CUTOFF).risks
+    return train_rejection_model(lines, new_warehouse(spark, data_dir), TRAINING_CUTOFF).risks
 
 
 def _posted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def document_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per PDF. The same records are also written as a table with a column per field."""
     records = materialize(extraction.wide_records(documents_to_parse(spark, data_dir)))
-    write_wide_table(records, new_warehouse(spark))
+    write_wide_table(records, new_warehouse(spark, data_dir))
     return records
 
 

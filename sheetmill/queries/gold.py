@@ -35,7 +35,8 @@ from sheetmill.sources.warehouse import Warehouse
 
 def gold_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and give the dashboard's table of hours per employee and week."""
-    weekly = gold.build_weekly(load(spark, data_dir, "posted_hours"), new_warehouse(spark))
+    warehouse = new_warehouse(spark, data_dir)
+    weekly = gold.build_weekly(load(spark, data_dir, "posted_hours"), warehouse)
     week = ["week_start", "iso_year", "iso_week"]
     figures = ["hours", "n_days", "n_lines", "n_missing"]
     return as_doubles(weekly.read(), "hours").select("employee_id", *week, *figures)
@@ -43,20 +44,22 @@ def gold_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and give the table of hours and billed amount per employee and month."""
-    monthly = gold.build_monthly(load(spark, data_dir, "posted_hours"), new_warehouse(spark))
+    warehouse = new_warehouse(spark, data_dir)
+    monthly = gold.build_monthly(load(spark, data_dir, "posted_hours"), warehouse)
     return monthly_report(monthly.read())
 
 
 def gold_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and give the table of hours and billed amount per employee and year."""
     monthly = monthly_totals(load(spark, data_dir, "posted_hours"))
-    yearly = as_doubles(gold.build_yearly(monthly, new_warehouse(spark)).read(), "hours", "amount")
+    warehouse = new_warehouse(spark, data_dir)
+    yearly = as_doubles(gold.build_yearly(monthly, warehouse).read(), "hours", "amount")
     return yearly.select("employee_id", "work_year", *TOTALS, "n_months")
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new deliveries into the posted hours, refresh the months they touch, and give all."""
-    warehouse, posted = new_warehouse(spark), load(spark, data_dir, "posted_hours")
+    warehouse, posted = new_warehouse(spark, data_dir), load(spark, data_dir, "posted_hours")
     run_together(
         spark,
         partial(warehouse.replace, SILVER_LINES, posted),
@@ -69,14 +72,14 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold from the raw day lines, and give the totals at all three grains."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     medallion.refresh_medallion(lines_to_parse(spark, data_dir), warehouse)
     return as_doubles(_stack_grains(_gold_by_grain(warehouse)), "hours", "amount")
 
 
 def pdfs_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from the PDFs' own bytes, and give the totals at all three grains."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     medallion.pdfs_to_gold(
         uploads_to_parse(spark, data_dir), new_output(spark), warehouse, RUN_TIME
     )
@@ -90,7 +93,7 @@ def pdfs_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the flat files through bronze and silver, and give the weekly hours."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     medallion.flat_files_to_gold(flat_files_to_parse(spark, data_dir), warehouse, RUN_TIME)
     weekly = warehouse.table(GOLD_SHEETS["week"]).read()
     return as_doubles(weekly.withColumnRenamed("grain_start", "week_start"), "hours")
@@ -98,7 +101,7 @@ def flat_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from parsed PDFs, and give the weekly, monthly and yearly hours."""
-    warehouse, documents = new_warehouse(spark), documents_to_parse(spark, data_dir)
+    warehouse, documents = new_warehouse(spark, data_dir), documents_to_parse(spark, data_dir)
     medallion.documents_to_gold(documents, new_output(spark), warehouse, RUN_TIME)
     tables = {grain: warehouse.table(layout).read() for grain, layout in GOLD_SHEETS.items()}
     return as_doubles(_stack_grains(tables), "hours")

@@ -13,14 +13,14 @@ from sheetmill.sources.scratch import materialize
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each PDF with an output of its period, log the result and give the new entries."""
-    table = new_warehouse(spark).table(LEDGER)
+    table = new_warehouse(spark, data_dir).table(LEDGER)
     uploads, outputs = _uploads(spark, data_dir), _outputs(spark, data_dir)
     return reconcile_uploads(uploads, outputs, table, RUN_TIME).entries
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a new reconciliation into the status table, and give it with each row's change."""
-    warehouse, earlier = new_warehouse(spark), _ledger(spark, data_dir)
+    warehouse, earlier = new_warehouse(spark, data_dir), _ledger(spark, data_dir)
     uploads, winners = _uploads(spark, data_dir), _winners(spark, data_dir)
     upsert_status(warehouse, earlier, reconciliation.reconcile(uploads, winners, RUN_TIME))
     before, after = ledger.current_entries(earlier), warehouse.table(LEDGER_STATUS).read()

@@ -18,20 +18,20 @@ def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table and its error table, and give the first."""
-    table = build_silver(lines_to_parse(spark, data_dir), new_warehouse(spark))
+    table = build_silver(lines_to_parse(spark, data_dir), new_warehouse(spark, data_dir))
     return table.read().drop("work_month")
 
 
 def silver_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the error table, and give its lines with the raw values that the rules look at."""
-    errors = build_errors(lines_to_parse(spark, data_dir), new_warehouse(spark)).read()
+    errors = build_errors(lines_to_parse(spark, data_dir), new_warehouse(spark, data_dir)).read()
     judged = ["employee_id", "submit_date", "work_date", "hours", "rate"]
     return errors.select(*silver.DELIVERY_KEY, *judged, "failed_rules")
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new deliveries into a copy of the posted hours, and give it with each line's change."""
-    warehouse, posted = new_warehouse(spark), load(spark, data_dir, "posted_hours")
+    warehouse, posted = new_warehouse(spark, data_dir), load(spark, data_dir, "posted_hours")
     table = warehouse.replace(SILVER_LINES, posted)
     merge_corrections(lines_to_parse(spark, data_dir), warehouse)
     return describe_changes(posted, table.read().drop("work_month"), LINE_KEY, ["loaded_at"])
@@ -39,7 +39,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapped_documents_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill silver from documents through learnt labels, and give each line and where it went."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     table = medallion.mapped_documents_to_silver(documents_to_parse(spark, data_dir), warehouse)
     lines = silver.line_destinations(table.read(), warehouse.table(SILVER_ERRORS).read())
     names = warehouse.table(BRONZE_LINES).read().select(*LINE_KEY, "employee_name")
@@ -60,7 +60,7 @@ def silver_error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and give the table of every version of every line."""
-    return build_history(lines_to_parse(spark, data_dir), new_warehouse(spark)).read()
+    return build_history(lines_to_parse(spark, data_dir), new_warehouse(spark, data_dir)).read()
 
 
 def layer_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

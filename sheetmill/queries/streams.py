@@ -16,7 +16,8 @@ from sheetmill.streaming.lines import keep_silver_current
 
 def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load flat files as they arrive, and give each with its record or as not loaded."""
-    warehouse, files = new_warehouse(spark), load_stream(spark, data_dir, "flat_files", spread=True)
+    warehouse = new_warehouse(spark, data_dir)
+    files = load_stream(spark, data_dir, "flat_files", spread=True)
     load_arriving_files(files, warehouse).awaitTermination()
     tables = map(warehouse.table, (layouts.BRONZE_FILES, layouts.BRONZE_QUARANTINE))
     stored = union_all(table.read() for table in tables)
@@ -26,7 +27,7 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_convert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert PDFs to CSV as they arrive, and give what was logged for each."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     documents = load_stream(spark, data_dir, "parsed_documents", spread=True)
     convert_arriving_documents(documents, new_output(spark), warehouse, RUN_TIME).awaitTermination()
     logged = warehouse.table(layouts.CONVERSION_LOG).read()
@@ -36,7 +37,7 @@ def stream_convert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver and its error table current, and give every line with the table it is in."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     keep_silver_current(_bronze_lines(spark, data_dir), warehouse).awaitTermination()
     lines = line_destinations(
         warehouse.table(layouts.SILVER_LINES).read(), warehouse.table(layouts.SILVER_ERRORS).read()
@@ -46,21 +47,22 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry arriving day lines through silver into gold, and give the monthly table."""
-    warehouse, lines = new_warehouse(spark), _bronze_lines(spark, data_dir)
+    warehouse, lines = new_warehouse(spark, data_dir), _bronze_lines(spark, data_dir)
     keep_silver_current(lines, warehouse, with_gold=True).awaitTermination()
     return monthly_report(warehouse.table(layouts.GOLD_MONTHLY).read())
 
 
 def stream_ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the ledger, and give each PDF's current status."""
-    warehouse, ledger = new_warehouse(spark), load_stream(spark, data_dir, "processing_ledger")
+    warehouse = new_warehouse(spark, data_dir)
+    ledger = load_stream(spark, data_dir, "processing_ledger")
     keep_ledger_state(ledger, warehouse).awaitTermination()
     return warehouse.table(layouts.LEDGER_STATE).read().drop("entry_month", "last_batch")
 
 
 def stream_conversion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow uploads and the ledger, and give whether each PDF was converted within two days."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     files = load_stream(spark, data_dir, "pdf_files")
     ledger = load_stream(spark, data_dir, "processing_ledger")
     track_conversion_latency(files, ledger, warehouse).awaitTermination()

@@ -43,6 +43,13 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
         yield files.next().getLen()
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in and below all paths that match a glob pattern."""
+    system, glob = resolve(spark, pattern)
+    found = system.globStatus(glob) or ()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def files_outside(spark: SparkSession, folder: str, subfolders: Collection[str]) -> Iterator[str]:
     """The files below a folder but not in the named subfolders, listed only as far as needed."""
     system, target = resolve(spark, folder)

@@ -138,6 +138,16 @@ GOLD_SHEETS = {
 
 REJECTION_RISKS = Layout("rejection_risks", "source_file string, rejected boolean, risk double")
 
+# The tables to which every merge or batch adds files.
+MERGED_INTO = (
+    SILVER_LINES,
+    SILVER_ERRORS,
+    LEDGER_STATUS,
+    LEDGER_STATE,
+    CONVERSION_LATENCY,
+    CONVERSION_SUCCESSES,
+)
+
 _UPDATED_TOGETHER = (
     (SILVER_LINES, SILVER_ERRORS, GOLD_WEEKLY, GOLD_MONTHLY, GOLD_YEARLY),
     (CONVERSION_LATENCY, CONVERSION_SUCCESSES),

@@ -12,6 +12,8 @@ from sheetmill.sources import filesystem
 
 BUCKET = "bucket"
 
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -113,6 +115,13 @@ class Table:
         values = self._bucketed(rows).select(self._partition()).distinct()
         return sorted(value for (value,) in values.collect())
 
+    def fragmented_partitions(self, min_files: int) -> list[str]:
+        """The partitions with at least that many small files. Larger files aren't opened."""
+        small = self.read(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        files = F.count_distinct("_metadata.file_path").alias("files")
+        counts = self._bucketed(small).groupBy(self._partition()).agg(files)
+        return sorted(value for value, _ in counts.where(F.col("files") >= min_files).collect())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in one commit, creating the table if it is missing."""
         self._writer(self.conform(rows)).mode("append").parquet(self.path)

@@ -11,6 +11,7 @@ Jobs that write to different families can share a warehouse.
 """
 
 import json
+import math
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,7 +25,9 @@ from sheetmill.sources.layouts import family_of
 from sheetmill.sources.scratch import OwnFolder
 from sheetmill.sources.tables import Layout, Table
 
-DEFAULT_BUCKETS = 4
+MIN_BUCKETS = 4
+# Spread over a few years, this leaves about two gigabytes in a bucket's month.
+INPUT_BYTES_PER_BUCKET = 64 << 30
 
 _COMPLETE = "complete.json"
 _PUBLISHED = "published"
@@ -38,13 +41,21 @@ class Warehouse:
     """The tables below one location.
 
     ``buckets`` is the number of parts into which merged tables divide each month. It is stored at
-    first use and holds from then on. Choose it so that a part has a few gigabytes at most.
+    first use and holds from then on. Unless it is given, it follows from the size of the files at
+    the paths ``inputs``, and ``min_buckets`` leaves room for growth.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        buckets: int | None = None,
+        inputs: Sequence[str] = (),
+        min_buckets: int = MIN_BUCKETS,
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._wanted_buckets = buckets
+        self._wanted_buckets, self._inputs, self._min_buckets = buckets, inputs, min_buckets
         self._buckets: int | None = None
         self._choosing, self._recovering = threading.Lock(), threading.Lock()
 
@@ -113,6 +124,16 @@ class Warehouse:
         notes.remove()
         folder.remove()
 
+    def compact(self, layout: Layout, min_files: int = 8) -> list[str]:
+        """Rewrite the partitions in which inserts have left many small files, and give them."""
+        table = self.table(layout)
+        if not table.exists():
+            return []
+        with self.update(layout) as update:
+            if fragmented := table.fragmented_partitions(min_files):
+                update.replace(layout, table.read(table.is_in(fragmented)), fragmented)
+        return fragmented
+
     def finish_interrupted_update(self, layout: Layout) -> None:
         """Publish what a stopped job had staged completely. Its folders are left where they are."""
         staging = self._staging(layout)
@@ -129,13 +150,17 @@ class Warehouse:
         with self._choosing:
             if self._buckets is None:
                 if not filesystem.exists(self.spark, path):
-                    chosen = self._wanted_buckets or DEFAULT_BUCKETS
+                    chosen = self._wanted_buckets or self._buckets_for_inputs()
                     filesystem.create_text(self.spark, path, str(chosen))
                 self._buckets = int(filesystem.read_text(self.spark, path))
         if self._wanted_buckets not in (None, self._buckets):
             raise ValueError(f"{self.location} was created with {self._buckets} buckets")
         return self._buckets
 
+    def _buckets_for_inputs(self) -> int:
+        size = sum(filesystem.total_size(self.spark, path) for path in self._inputs)
+        return max(self._min_buckets, math.ceil(size / INPUT_BYTES_PER_BUCKET))
+
     def _open_rebuilds(self, layout: Layout) -> list[str]:
         begun = filesystem.matching(self.spark, f"{self._staging(layout)}/*/{layout.name}.begun")
         notes = (path.removesuffix(".begun") for path in begun)
