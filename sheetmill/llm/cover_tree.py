@@ -70,12 +70,13 @@ def linked_nodes(
     """Pairs of nodes all of whose points are linked. Each linked pair of points is in exactly one.
 
     A pair of nodes is pruned if even its nearest points must be too far apart, and accepted whole
-    if even its farthest must be near enough. Only the others are opened.
+    if even its farthest must be near enough. Only the others are opened. Those of a block of nodes
+    are opened together, with a mask of the pairs of children that are ``wanted``.
     """
     reach, root = distance(threshold), np.zeros(1, np.int64)
-    pending = [(root, root)]
+    pending = [(root, root, np.ones((1, 1), bool))]
     while pending:
-        queries, candidates = pending.pop()
+        queries, candidates, wanted = pending.pop()
         theirs = right.nodes[candidates]
         centres = right.points[theirs["start"]]
         balls = np.column_stack((centres, theirs["radius"], theirs["radius"] ** 2 / 2))
@@ -83,9 +84,9 @@ def linked_nodes(
             block = queries[first : first + _BLOCK_ROWS]
             mine = left.nodes[block]
             slack = mine["radius"] + MARGIN
-            rows, columns, apart = _overlaps(left.points[mine["start"]], slack + reach, balls)
-            if not len(rows):
-                continue
+            overlaps = _overlaps(left.points[mine["start"]], slack + reach, balls)
+            is_wanted = wanted[first:][overlaps[:2]]
+            rows, columns, apart = (values[is_wanted] for values in overlaps)
             linked = apart + slack[rows] + theirs["radius"][columns] <= reach
             leaves = (mine["children"][rows] == 1) & (theirs["children"][columns] == 1)
 
@@ -95,10 +96,21 @@ def linked_nodes(
             if linked.any():
                 yield block[rows[linked]], candidates[columns[linked]]
 
-            rows, columns = rows[~(linked | leaves)], columns[~(linked | leaves)]
-            opened, starts = np.unique(rows, return_index=True)
-            for row, partners in zip(opened, np.split(candidates[columns], starts[1:])):
-                pending.append((left.children(block[[row]]), right.children(partners)))
+            if (undecided := ~(linked | leaves)).any():
+                pairs = block[rows[undecided]], candidates[columns[undecided]]
+                pending.append(_opened(left, right, *pairs))
+
+
+def _opened(
+    left: CoverTree, right: CoverTree, mine: np.ndarray, theirs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The children on each side of these pairs of nodes, and which have a pair as their parents."""
+    (mine, rows), (theirs, columns) = np.unique_inverse(mine), np.unique_inverse(theirs)
+    paired = np.zeros((len(mine), len(theirs)), bool)
+    paired[rows, columns] = True
+    wanted = paired.repeat(right.nodes["children"][theirs], axis=1)
+    wanted = wanted.repeat(left.nodes["children"][mine], axis=0)
+    return left.children(mine), right.children(theirs), wanted
 
 
 def _overlaps(
