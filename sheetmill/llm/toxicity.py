@@ -5,6 +5,9 @@ TF-IDF vectors therefore span only the terms that the labels show to be telling,
 component for the rest of the text. Neighbours are found exactly in a broadcast block-max index, so
 scoring needs no shuffle. Their votes, weighted by inverse distance, are calibrated on examples that
 had no part in the vote.
+
+A text's terms are its words and the stems that recur in it, such as ``insult*``. Through a stem,
+the forms of one word pool their examples, and a form that no example holds is still recognised.
 """
 
 import string
@@ -31,6 +34,9 @@ VERDICT_TYPE = (
 )
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_STEM_LENGTHS = (4, 5, 6, 7)
+# A word or two may begin like an abusive one by chance, so a stem counts only from this many on.
+_STEM_OCCURRENCES = 3
 # A term is chosen only while some toxic example of it has fewer chosen terms than this.
 _TERMS_PER_EXAMPLE = 2
 _CONFIDENCE_Z = 2.0
@@ -153,20 +159,40 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 
 def term_bags(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     """How often each text has each term of the vocabulary."""
-    words = _terms(texts)
-    positions = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy()
-    cells = (owners_of(words.sizes) << 32 | positions)[positions >= 0]
-    cells, counts = np.unique(cells, return_counts=True)
-    return SparseRows(np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, counts)
-
-
-def _terms(texts: pa.Array) -> Words:
+    words = _words(texts)
+    codes, distinct = factorize(words.values)
+    owners, found = owners_of(words.sizes), []
+    for terms, occurrences in _terms_of(distinct):
+        positions = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
+        hits = np.flatnonzero((positions >= 0)[codes])
+        cells, counts = np.unique_counts(owners[hits] << 32 | positions[codes[hits]])
+        found.append(np.stack((cells, counts))[:, counts >= occurrences])
+    cells, counts = np.hstack(found)
+    order = np.argsort(cells)
+    sizes = np.bincount(cells >> 32, minlength=len(texts))
+    return SparseRows(sizes, cells[order] & 0xFFFFFFFF, counts[order])
+
+
+def _words(texts: pa.Array) -> Words:
     """Lower-case words, split at ASCII punctuation as well as at white space."""
     lowered = pc.utf8_lower(texts.fill_null("")).cast(pa.binary()).to_pylist()
     spaced = pa.array([text.translate(_PUNCTUATION_TO_SPACE) for text in lowered], pa.binary())
     return split_words(spaced.view(pa.string()))
 
 
+def _terms_of(words: pa.Array) -> Iterator[tuple[pa.Array, int]]:
+    """The words and their stems of each length, with how often a text must hold such a term.
+
+    A word that is too short has null for a stem. No word holds the asterisk that ends a stem.
+    """
+    yield words, 1
+    lengths = pc.utf8_length(words)
+    for length in _STEM_LENGTHS:
+        mark = pc.if_else(pc.greater_equal(lengths, length), "*", None)
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), mark, "")
+        yield stems, _STEM_OCCURRENCES
+
+
 def _bag_lists(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
     bags = term_bags(texts, vocabulary)
     return as_lists(np.column_stack((bags.terms, bags.values)).ravel(), 2 * bags.sizes)
@@ -187,18 +213,16 @@ def _candidate_terms(examples: DataFrame, limit: int, min_precision: float) -> p
 
 def _term_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        words = _terms(batch["text"])
-        codes, distinct = factorize(words.values)
-        cells = np.sort(owners_of(words.sizes) << 32 | codes)
-        cells = cells[np.diff(cells, prepend=-1) > 0]
-        terms, toxic = cells & 0xFFFFFFFF, batch["label"].to_numpy()[cells >> 32] == 1
-        yield pa.record_batch(
-            {
-                "term": distinct,
-                "toxic": np.bincount(terms[toxic], minlength=len(distinct)),
-                "total": np.bincount(terms, minlength=len(distinct)),
-            }
-        )
+        kinds = _terms_of(_words(batch["text"]).values.unique())
+        terms = pa.concat_arrays([terms for terms, _ in kinds]).drop_null().unique()
+        bags = term_bags(batch["text"], terms)
+        toxic = bags.take(batch["label"].to_numpy() == 1)
+        frequencies = {
+            "term": terms,
+            "toxic": np.bincount(toxic.terms, minlength=len(terms)),
+            "total": np.bincount(bags.terms, minlength=len(terms)),
+        }
+        yield pa.record_batch(frequencies).filter(frequencies["total"] > 0)
 
 
 def _precision_at_least(toxic, total):

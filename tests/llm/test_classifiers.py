@@ -10,7 +10,7 @@ from sheetmill.llm.block_max import BlockMaxIndex, SparseRows
 from sheetmill.llm.corpus import load
 from sheetmill.llm.examples import sample_examples
 from sheetmill.llm.quality import fit_quality, keep_good
-from sheetmill.llm.toxicity import drop_toxic, fit_toxicity
+from sheetmill.llm.toxicity import drop_toxic, fit_toxicity, term_bags
 from tests.llm.building import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -127,6 +127,26 @@ def test_toxicity_gives_evidence_and_reads_to_the_end(spark):
     assert kept.columns == rows.columns and kept.count() == len(texts) - 2
 
 
+def test_a_stem_counts_only_where_it_recurs():
+    texts = pa.array(["Émeute, ÉMEUTES émeu!", None, "émeute émeutes", "", "éme éme éme émeu*"])
+    bags = term_bags(texts, pa.array(["émeute", "émeu*", "émeut*", "éme"]))
+    assert bags.sizes.tolist() == [2, 0, 1, 0, 1]
+    assert list(zip(bags.terms, bags.values)) == [(0, 1), (1, 3), (0, 1), (3, 3)]
+
+
+def test_toxicity_recognises_forms_that_no_example_holds(spark):
+    def forms(n, count):
+        return "".join(f" {INSULTS[0]}{ending}{n}" for ending in "xyz"[:count])
+
+    texts = [prose(n, 80) + forms(n, 3 if n % 3 == 0 else n % 2) for n in range(150)]
+    labels = labelled(spark, "toxic", [int(n % 3 == 0) for n in range(150)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = [prose(200, 80) + ending for ending in (" grokked, groks, Grokking", " grokked")]
+    abusive, harmless = model.judge(pa.array(unseen)).to_pylist()
+    assert abusive["score"] > 0.9 and abusive["terms"] == ["grok*"]
+    assert harmless["score"] < 0.1 and harmless["terms"] == []
+
+
 @pytest.mark.parametrize("values, low, high", [([], 0.5, 0.5), ([0, 0, 0], 0, 0.3), ([1], 0.6, 1)])
 def test_models_without_examples_or_with_one_class(spark, values, low, high):
     rows = documents(spark, ["some text", "", "more text"])
