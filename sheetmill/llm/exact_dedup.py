@@ -28,8 +28,8 @@ class DigestIndex:
     """The ``digest`` of every text seen so far and the ``keep_id`` of the document that holds it.
 
     ``buckets`` counts only when the folder is new, and defaults to the session's number of shuffle
-    partitions. It is the parallelism of every later look-up, so choose it for the final size. One
-    job at a time may add to an index.
+    partitions. It is the parallelism of every later look-up, until the index is :meth:`compacted`.
+    One job at a time may add to an index.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -64,8 +64,7 @@ class DigestIndex:
             digests.groupBy("digest").agg(best.alias("best_id"), F.count("*").alias("group_size"))
         )
         with self.as_table() as table:
-            writer = self.unseen(groups, table).select("digest", "best_id")
-            writer.repartition(self.buckets, "digest").write.insertInto(table)
+            self._append(groups.select("digest", "best_id"), table)
             keepers = materialize(groups.join(self._spark.table(table).hint("merge"), "digest"))
         kept = F.col("doc_id") == F.col("keep_id")
         return join_lookup(digests, keepers, ["digest"], "inner").select(
@@ -76,6 +75,17 @@ class DigestIndex:
         """The documents that :meth:`deduplicate` keeps, with all their columns."""
         return keep_documents(documents, self.deduplicate(documents).where("kept"))
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in another folder with one sorted file per bucket. This index stays as it is.
+
+        Every batch adds a file to each bucket that it touches, so compact after many batches, or to
+        get more ``buckets`` for an index that has outgrown them. It can be repeated after a stop.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        with self.as_table() as source, copy.as_table() as target:
+            copy._append(self._spark.table(source), target)
+        return copy
+
     def unseen(self, rows: DataFrame, table: str) -> DataFrame:
         """The rows whose ``digest`` isn't in the index, which :meth:`as_table` named ``table``."""
         return rows.join(self._spark.table(table).hint("merge"), "digest", "left_anti")
@@ -97,3 +107,7 @@ class DigestIndex:
             yield table
         finally:
             self._spark.sql(f"DROP TABLE {table}")
+
+    def _append(self, entries: DataFrame, table: str) -> None:
+        """Add those rows of a ``digest`` and an id that the index doesn't have yet."""
+        self.unseen(entries, table).repartition(self.buckets, "digest").write.insertInto(table)

@@ -1,5 +1,8 @@
 from hashlib import sha256
 
+import pyarrow.parquet as pq
+import pytest
+
 from sheetmill.llm import queries, queries_sql
 from sheetmill.llm.exact_dedup import DigestIndex, text_digest
 from tests.comparing import bag
@@ -60,5 +63,23 @@ def test_a_reopened_index_remembers_and_a_repeated_batch_adds_nothing(spark, tmp
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_per_bucket(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for ids in (range(60), range(60, 120)):
+        index.deduplicate(documents(spark, [f"text {n}" for n in ids], ids))
+    for _ in range(2):
+        compact = index.compacted(str(tmp_path / "compact"), buckets)
+    files = [pq.read_table(f)["digest"].to_pylist() for f in tmp_path.glob("compact/*.parquet")]
+    filled = [digests for digests in files if digests]
+    assert len(filled) == (buckets or 2) and sum(map(len, filled)) == 120
+    assert all(digests == sorted(digests) for digests in filled)
+    assert spark.read.parquet(str(tmp_path / "grown")).count() == 120
+    later = documents(spark, ["text 7", "text 77", "new"], [200, 201, 202])
+    assert decisions(compact.deduplicate(later)) == [
+        (200, 7, 1, False), (201, 77, 1, False), (202, 202, 1, True),
+    ]
+
+
 def test_an_empty_batch_gives_no_rows(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).deduplicate(documents(spark, [])).isEmpty()
