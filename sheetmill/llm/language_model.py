@@ -13,6 +13,7 @@ of all other tokens stay in a table and reach the texts through a join.
 """
 
 import copy
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,11 +21,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.llm.lexicon import SMOOTHING, Lexicon, count_tokens, tokenize
 from sheetmill.llm.maxent import TEMPLATES, MaxEnt
+from sheetmill.llm.model_files import read_arrays, write_arrays
 from sheetmill.llm.ragged import as_lists, offsets_of
 from sheetmill.llm.tasks import share, sliced
 from sheetmill.operators.frames import join_lookup
@@ -69,6 +71,31 @@ class LanguageModel:
             _train_phase(maxent, lexicon, part, shards)
         return cls(counts, lexicon, maxent)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder: the table ``counts`` and then the ``weights``."""
+        self.counts.write.parquet(f"{path}/counts")
+        write_arrays(
+            spark,
+            f"{path}/weights",
+            "language",
+            weights=self.maxent.weights,
+            evidence=self.maxent.evidence,
+            templates=json.dumps(self.maxent.templates),
+            broadcast_tokens=self.lexicon.max_tokens,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` stored. Scoring goes on reading the folder's counts."""
+        arrays = read_arrays(spark, f"{path}/weights", "language")
+        rows, classes = arrays["weights"].shape
+        counts = spark.read.parquet(f"{path}/counts")
+        lexicon = Lexicon(counts, classes * classes, int(arrays["broadcast_tokens"]))
+        templates = json.loads(arrays["templates"].item())
+        maxent = MaxEnt(lexicon.slot_masses.reshape(classes, -1), rows.bit_length() - 1, templates)
+        maxent.weights, maxent.evidence = arrays["weights"], arrays["evidence"]
+        return cls(counts, lexicon, maxent)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """For every row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 

@@ -55,6 +55,7 @@ class Lexicon:
     """The totals of stored token counts, their sums by slot, and the most frequent tokens."""
 
     def __init__(self, counts: DataFrame, slots: int, max_tokens: int):
+        self.max_tokens = max_tokens
         self._own_slots = slots // 2
         self._shared_slots = slots - self._own_slots
         band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)

@@ -35,7 +35,7 @@ class MaxEnt:
         self.width = len(slot_masses)
         self.weights = np.zeros((1 << hash_bits, self.width), np.float32)
         self.evidence = np.full(1 << hash_bits, _INITIAL_EVIDENCE, np.float32)
-        self._templates = templates
+        self.templates = templates
         # A row of biases for the slots of each class, and a last one for the classes.
         masses = np.vstack((slot_masses, slot_masses.sum(axis=1)))
         self._biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -44,8 +44,8 @@ class MaxEnt:
     def features(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A row of feature hashes per template, for the token hashes of texts with these sizes."""
         positions = spans(0, sizes)
-        features = np.empty((len(self._templates), len(tokens)), np.uint64)
-        for number, distances in enumerate(self._templates):
+        features = np.empty((len(self.templates), len(tokens)), np.uint64)
+        for number, distances in enumerate(self.templates):
             features[number] = number + 1
             for distance in distances:
                 earlier = np.where(positions >= distance, np.roll(tokens, distance), 0)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.llm.examples import sample_examples
+from sheetmill.llm.model_files import read_arrays, write_arrays
 from sheetmill.llm.ragged import offsets_of, owners_of
 from sheetmill.llm.tasks import array_column, share
 from sheetmill.llm.words import factorize, hash_strings, split_words, utf8_bytes
@@ -55,6 +56,17 @@ class QualityModel:
         model = share(spark, self)
         return array_column(lambda texts: pa.array(model.value.vote(texts)), "double", text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        write_arrays(spark, path, "quality", **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that :meth:`save` stored."""
+        arrays = read_arrays(spark, path, "quality")
+        neighbours = int(arrays.pop("neighbours"))
+        return cls(**arrays, neighbours=neighbours)
+
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The texts' unit vectors in the latent space; zero for a text without words."""
         return _unit(_tf_idf(_term_counts(texts), self.idf) @ self.basis)

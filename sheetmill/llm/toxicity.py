@@ -10,6 +10,7 @@ A text's terms are its words and the stems that recur in it, such as ``insult*``
 the forms of one word pool their examples, and a form that no example holds is still recognised.
 """
 
+import json
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from sheetmill.llm.examples import sample_examples
+from sheetmill.llm.model_files import read_arrays, write_arrays
 from sheetmill.llm.ragged import as_lists, offsets_of, owners_of
 from sheetmill.llm.tasks import array_column, share, sliced
 from sheetmill.llm.words import Words, factorize, split_words
@@ -56,7 +58,7 @@ class Electorate:
     def __init__(self, bags: SparseRows, labels: np.ndarray, n_terms: int, neighbours: int):
         frequencies = np.bincount(bags.terms, minlength=n_terms)
         self._idf = np.log((1 + len(labels)) / (1 + frequencies)) + 1
-        self._neighbours = neighbours
+        self.bags, self.labels, self.neighbours = bags, labels, neighbours
         self.examples, kinds = bags.distinct()
         self.shares = np.bincount(kinds, labels) / np.bincount(kinds)
         self._support = 1 + np.log(np.bincount(kinds))
@@ -73,7 +75,7 @@ class Electorate:
     def vote(self, bags: SparseRows) -> tuple[np.ndarray, Neighbours]:
         """The weighted share of label 1 among each bag's neighbours, and those neighbours."""
         firsts, kinds = bags.distinct()
-        found = self._index.search(self.vectors(bags.take(firsts)), self._neighbours)
+        found = self._index.search(self.vectors(bags.take(firsts)), self.neighbours)
         found = found._replace(rows=found.rows[kinds], cosines=found.cosines[kinds])
         if not len(self.shares):
             return np.full(len(kinds), 0.5), found
@@ -101,6 +103,29 @@ class ToxicityModel:
         model = share(spark, self)
         return array_column(lambda texts: model.value.judge(texts), VERDICT_TYPE, text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. Of the examples, only their telling terms are stored."""
+        write_arrays(
+            spark,
+            path,
+            "toxicity",
+            vocabulary=json.dumps(self.vocabulary.to_pylist()),
+            labels=self.electorate.labels,
+            neighbours=self.electorate.neighbours,
+            example_ids=self.example_ids,
+            calibration=self.calibration,
+            **self.electorate.bags._asdict(),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that :meth:`save` stored, with its index built anew."""
+        arrays = read_arrays(spark, path, "toxicity")
+        vocabulary = pa.array(json.loads(arrays["vocabulary"].item()), pa.string())
+        bags = SparseRows(*(arrays[name] for name in SparseRows._fields))
+        electorate = Electorate(bags, arrays["labels"], len(vocabulary), int(arrays["neighbours"]))
+        return cls(vocabulary, electorate, arrays["example_ids"], arrays["calibration"])
+
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """What :meth:`verdict` gives for these texts."""
         bags = term_bags(texts, self.vocabulary)
