@@ -128,7 +128,8 @@ def canonical_turns(
 
     Every row stays, and columns of these three names are replaced. A field whose value is null
     still counts for the fingerprint, and a null role or text becomes empty. A payload that is null,
-    isn't JSON or matches no layout gets a null layout and null turns.
+    isn't JSON or matches no layout gets a null layout and null turns. So does one that Spark's
+    variant parser refuses, as it does a string of over 20 million characters.
     """
     selectors = [layout.fingerprints() for layout in layouts]
     if len(set().union(*selectors)) < sum(map(len, selectors)):
