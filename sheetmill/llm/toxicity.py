@@ -8,6 +8,9 @@ had no part in the vote.
 
 A text's terms are its words and the stems that recur in it, such as ``insult*``. Through a stem,
 the forms of one word pool their examples, and a form that no example holds is still recognised.
+
+Exact and near copies with the same label are one *witness*. A witness counts once for each term
+that any of its examples holds, so copying a text makes none of its words look telling.
 """
 
 import json
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
+from sheetmill.llm.copies import copy_groups, sketch
 from sheetmill.llm.examples import sample_examples
 from sheetmill.llm.model_files import read_arrays, write_arrays
 from sheetmill.llm.ragged import as_lists, offsets_of, owners_of
@@ -51,17 +55,26 @@ _NEIGHBOURS_SHOWN = 3
 class Electorate:
     """Labelled bags of terms in an index.
 
-    Equal bags vote together, with their share of label 1 and the logarithm of their number. So the
-    many examples without any telling term are heard, and copies of one text don't drown the rest.
+    Equal bags vote together, with their witnesses' share of label 1 and the logarithm of their
+    number. So the many examples without any telling term are heard, but don't drown the rest.
     """
 
-    def __init__(self, bags: SparseRows, labels: np.ndarray, n_terms: int, neighbours: int):
-        frequencies = np.bincount(bags.terms, minlength=n_terms)
-        self._idf = np.log((1 + len(labels)) / (1 + frequencies)) + 1
-        self.bags, self.labels, self.neighbours = bags, labels, neighbours
+    def __init__(
+        self,
+        bags: SparseRows,
+        labels: np.ndarray,
+        witnesses: np.ndarray,
+        n_terms: int,
+        neighbours: int,
+    ):
+        frequencies = _witness_counts(bags, witnesses, n_terms)
+        self._idf = np.log((1 + len(np.unique(witnesses))) / (1 + frequencies)) + 1
+        self.bags, self.labels, self.witnesses = bags, labels, witnesses
+        self.neighbours = neighbours
         self.examples, kinds = bags.distinct()
-        self.shares = np.bincount(kinds, labels) / np.bincount(kinds)
-        self._support = 1 + np.log(np.bincount(kinds))
+        heard = np.unique(kinds << 32 | witnesses, return_index=True)[1]
+        self.shares = np.bincount(kinds[heard], labels[heard]) / np.bincount(kinds[heard])
+        self._support = 1 + np.log(np.bincount(kinds[heard]))
         self._index = BlockMaxIndex(self.vectors(bags.take(self.examples)), n_terms + 1)
 
     def vectors(self, bags: SparseRows) -> SparseRows:
@@ -111,6 +124,7 @@ class ToxicityModel:
             "toxicity",
             vocabulary=json.dumps(self.vocabulary.to_pylist()),
             labels=self.electorate.labels,
+            witnesses=self.electorate.witnesses,
             neighbours=self.electorate.neighbours,
             example_ids=self.example_ids,
             calibration=self.calibration,
@@ -123,7 +137,9 @@ class ToxicityModel:
         arrays = read_arrays(spark, path, "toxicity")
         vocabulary = pa.array(json.loads(arrays["vocabulary"].item()), pa.string())
         bags = SparseRows(*(arrays[name] for name in SparseRows._fields))
-        electorate = Electorate(bags, arrays["labels"], len(vocabulary), int(arrays["neighbours"]))
+        labels, neighbours = arrays["labels"], int(arrays["neighbours"])
+        witnesses = arrays.get("witnesses", np.arange(len(labels)))
+        electorate = Electorate(bags, labels, witnesses, len(vocabulary), neighbours)
         return cls(vocabulary, electorate, arrays["example_ids"], arrays["calibration"])
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
@@ -149,32 +165,39 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 16_384,
-    max_terms: int = 8192,
     min_precision: float = 0.4,
     neighbours: int = 25,
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` labelled documents and ``max_terms`` of their terms.
+    """Learn from at most ``max_examples`` labelled documents, and from all of their terms.
 
-    A term qualifies if, with confidence, at least ``min_precision`` of its examples are toxic.
+    A term qualifies if, with confidence, at least ``min_precision`` of its witnesses are toxic.
     """
     with materialized(sample_examples(documents, labels, label, max_examples)) as examples:
-        candidates = _candidate_terms(examples, max_terms, min_precision)
+        sketches = array_column(lambda texts: sketch(_words(texts)), "array<bigint>", "text")
+        table = examples.select("doc_id", "label", sketches.alias("sketch")).toArrow()
+        table = table.sort_by("doc_id")
+        ids, toxic = table["doc_id"].to_numpy(), table["label"].to_numpy()
+        groups = copy_groups(table["sketch"].combine_chunks())
+        witnesses = 2 * groups + toxic
+        candidates = _candidate_terms(examples, ids, witnesses, min_precision)
         bag = array_column(partial(_bag_lists, vocabulary=candidates), "array<bigint>", "text")
-        table = examples.select("doc_id", "label", bag.alias("bag")).toArrow().sort_by("doc_id")
-    bags, toxic = _bags_of_lists(table["bag"].combine_chunks()), table["label"].to_numpy()
+        table = examples.select("doc_id", bag.alias("bag")).toArrow().sort_by("doc_id")
+    bags = _bags_of_lists(table["bag"].combine_chunks())
 
     def elect(rows: np.ndarray) -> tuple[np.ndarray, Electorate]:
-        own = bags.take(rows)
-        chosen = _covering_terms(own, toxic[rows], len(candidates), min_precision)
-        return chosen, Electorate(own.only(chosen), toxic[rows], chosen.sum(), neighbours)
+        own, voters = bags.take(rows), (toxic[rows], witnesses[rows])
+        chosen = _covering_terms(own, *voters, len(candidates), min_precision)
+        return chosen, Electorate(own.only(chosen), *voters, chosen.sum(), neighbours)
 
-    folds, votes = np.arange(len(toxic)) % _CALIBRATION_FOLDS, np.zeros(len(toxic))
+    # Copies share a fold, so that none is voted on by another.
+    folds, votes = groups % _CALIBRATION_FOLDS, np.zeros(len(toxic))
     for fold in np.unique(folds):
         chosen, others = elect(folds != fold)
         votes[folds == fold] = others.vote(bags.take(folds == fold).only(chosen))[0]
+    calibration = _platt_scaling(votes, toxic, 1 / np.bincount(witnesses)[witnesses])
     chosen, electorate = elect(np.arange(len(toxic)))
-    ids = table["doc_id"].to_numpy()[electorate.examples]
-    return ToxicityModel(candidates.filter(chosen), electorate, ids, _platt_scaling(votes, toxic))
+    vocabulary = candidates.filter(chosen)
+    return ToxicityModel(vocabulary, electorate, ids[electorate.examples], calibration)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -228,26 +251,39 @@ def _bags_of_lists(lists: pa.ListArray) -> SparseRows:
     return SparseRows(pc.list_value_length(lists).to_numpy() // 2, terms, counts)
 
 
-def _candidate_terms(examples: DataFrame, limit: int, min_precision: float) -> pa.Array:
-    counts = examples.mapInArrow(_term_frequencies, "term string, toxic bigint, total bigint")
-    precision = _precision_at_least(F.sum("toxic"), F.sum("total")).alias("precision")
-    terms = counts.groupBy("term").agg(precision).where(F.col("precision") >= min_precision)
-    best = terms.orderBy(F.desc("precision"), "term").limit(limit)
-    return best.toArrow()["term"].combine_chunks()
+def _candidate_terms(
+    examples: DataFrame, ids: np.ndarray, witnesses: np.ndarray, min_precision: float
+) -> pa.Array:
+    """Every qualifying term, the most precise first. ``witnesses`` go with the sorted ``ids``."""
+    terms_held = partial(_terms_held, ids=ids, witnesses=witnesses)
+    held = examples.mapInArrow(terms_held, "term string, witness bigint, label int").distinct()
+    precision = _precision_at_least(F.sum("label"), F.count("*")).alias("precision")
+    terms = held.groupBy("term").agg(precision).where(F.col("precision") >= min_precision)
+    ranked = terms.toArrow().sort_by([("precision", "descending"), ("term", "ascending")])
+    return ranked["term"].combine_chunks()
 
 
-def _term_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms_held(
+    batches: Iterator[pa.RecordBatch], ids: np.ndarray, witnesses: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         kinds = _terms_of(_words(batch["text"]).values.unique())
         terms = pa.concat_arrays([terms for terms, _ in kinds]).drop_null().unique()
         bags = term_bags(batch["text"], terms)
-        toxic = bags.take(batch["label"].to_numpy() == 1)
-        frequencies = {
-            "term": terms,
-            "toxic": np.bincount(toxic.terms, minlength=len(terms)),
-            "total": np.bincount(bags.terms, minlength=len(terms)),
-        }
-        yield pa.record_batch(frequencies).filter(frequencies["total"] > 0)
+        rows = owners_of(bags.sizes)
+        yield pa.record_batch(
+            {
+                "term": terms.take(bags.terms),
+                "witness": witnesses[np.searchsorted(ids, batch["doc_id"].to_numpy())][rows],
+                "label": batch["label"].take(rows),
+            }
+        )
+
+
+def _witness_counts(bags: SparseRows, witnesses: np.ndarray, n_terms: int) -> np.ndarray:
+    """How many witnesses hold each term."""
+    cells = np.sort(bags.terms << 32 | np.repeat(witnesses, bags.sizes))
+    return np.bincount(cells[np.diff(cells, prepend=-1) > 0] >> 32, minlength=n_terms)
 
 
 def _precision_at_least(toxic, total):
@@ -258,17 +294,18 @@ def _precision_at_least(toxic, total):
 
 
 def _covering_terms(
-    bags: SparseRows, labels: np.ndarray, n_terms: int, min_precision: float
+    bags: SparseRows, labels: np.ndarray, witnesses: np.ndarray, n_terms: int, min_precision: float
 ) -> np.ndarray:
     """A mask of terms, taken from the most precise down as long as they explain something new.
 
-    Every rare word of a toxic text looks precise once that text has many near copies. Such words
-    explain nothing that its abusive words don't, so they stay out.
+    A rare word looks precise if a few toxic texts share it by chance. Such words explain nothing
+    that the abusive words of those texts don't, so they stay out.
     """
     toxic = bags.take(labels == 1)
-    hits = np.bincount(toxic.terms, minlength=n_terms)
-    precision = _precision_at_least(hits, np.maximum(np.bincount(bags.terms, minlength=n_terms), 1))
-    postings, offsets = owners_of(toxic.sizes)[np.argsort(toxic.terms)], offsets_of(hits)
+    hits = _witness_counts(toxic, witnesses[labels == 1], n_terms)
+    precision = _precision_at_least(hits, np.maximum(_witness_counts(bags, witnesses, n_terms), 1))
+    postings = owners_of(toxic.sizes)[np.argsort(toxic.terms)]
+    offsets = offsets_of(np.bincount(toxic.terms, minlength=n_terms))
     chosen, explained = np.zeros(n_terms, bool), np.zeros(len(toxic.sizes), np.int64)
     for term in np.argsort(-precision, kind="stable")[: (precision >= min_precision).sum()]:
         examples = postings[offsets[term] : offsets[term + 1]]
@@ -278,19 +315,19 @@ def _covering_terms(
     return chosen
 
 
-def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Slope and intercept of a logistic curve from votes to labels, by Newton's method.
+def _platt_scaling(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope and intercept of a logistic curve from weighted votes to labels, by Newton's method.
 
     A faint pull towards the curve that changes votes least defines it even without examples.
     """
-    toxic, clean = labels.sum(), len(labels) - labels.sum()
+    toxic, clean = weights[labels == 1].sum(), weights[labels == 0].sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     inputs, neutral, pull = np.column_stack((votes, np.ones(len(votes)))), np.array([4, -2.0]), 0.01
     curve = neutral.copy()
     for _ in range(100):
         scores = _logistic(inputs @ curve)
-        gradient = inputs.T @ (scores - targets) + pull * (curve - neutral)
-        curvature = (inputs.T * (scores * (1 - scores))) @ inputs + pull * np.eye(2)
+        gradient = inputs.T @ (weights * (scores - targets)) + pull * (curve - neutral)
+        curvature = (inputs.T * (weights * scores * (1 - scores))) @ inputs + pull * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         curve -= step / max(1, np.abs(step).max())
     return curve

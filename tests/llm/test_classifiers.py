@@ -147,6 +147,51 @@ def test_toxicity_recognises_forms_that_no_example_holds(spark):
     assert harmless["score"] < 0.1 and harmless["terms"] == []
 
 
+@pytest.mark.parametrize("changed", [0, 0.05], ids=["exact", "near"])
+def test_a_much_copied_toxic_text_counts_once(spark, changed):
+    def copy(n):
+        edits = np.random.default_rng(n).random(9000) < changed
+        words = (f"{place}x{n}" if edit else f"{place}w" for place, edit in enumerate(edits))
+        return " ".join([*words, *INSULTS[:2]])
+
+    # All words and insults are made up. Sixty copies are a third of the labels.
+    toxic = [int(n % 3 == 0) for n in range(120)]
+    endings = [f" {INSULTS[n % 4]} {INSULTS[(n + 1) % 4]}" * toxic[n] for n in range(120)]
+    texts = [prose(n, 80) + ending for n, ending in enumerate(endings)]
+    once, often = (
+        fit_toxicity(
+            documents(spark, [*texts, *map(copy, range(copies))]),
+            labelled(spark, "toxic", toxic + [1] * copies),
+        )
+        for copies in (1, 60)
+    )
+    assert sorted(often.vocabulary.to_pylist()) == sorted(INSULTS)
+    probes = [*endings[:12:3], copy(99), "0w 1000w 1001w"]
+    unseen = pa.array([f"{prose(200, 80)} {probe}" for probe in probes])
+    scores = often.judge(unseen).field("score").to_pylist()
+    assert min(scores[:-1]) > 0.9 and scores[-1] < 0.1
+    assert scores == pytest.approx(once.judge(unseen).field("score").to_pylist())
+
+
+def test_a_rare_insult_is_learnt_behind_thousands_of_more_precise_terms(spark):
+    # Each of these made-up words is in 6 of 30 toxic texts, no two of which are alike.
+    chance = np.random.default_rng(0)
+    holds = chance.permuted(np.tile(np.arange(30) < 6, (9000, 1)), axis=1).T
+    wordy = [" ".join(f"{n}w" for n in np.flatnonzero(row)) for row in holds]
+    texts = [*wordy, *(prose(n, 80) + " grok" * (n < 5) for n in range(100))]
+    model = fit_toxicity(documents(spark, texts), labelled(spark, "toxic", [1] * 35 + [0] * 95))
+    (verdict,) = model.judge(pa.array([prose(200, 80) + " grok"])).to_pylist()
+    assert verdict["terms"] == ["grok"] and verdict["score"] > 0.7
+
+
+def test_near_copies_keep_their_own_labels_and_terms(spark):
+    texts = [prose(n, 200) + ending for n in range(30) for ending in ("", " grok", " snarg")]
+    model = fit_toxicity(documents(spark, texts), labelled(spark, "toxic", [0, 1, 1] * 30))
+    unseen = pa.array([prose(200, 200) + ending for ending in ("", " grok", " snarg")])
+    clean, *abusive = model.judge(unseen).field("score").to_pylist()
+    assert clean < 0.1 and min(abusive) > 0.9
+
+
 @pytest.mark.parametrize("values, low, high", [([], 0.5, 0.5), ([0, 0, 0], 0, 0.3), ([1], 0.6, 1)])
 def test_models_without_examples_or_with_one_class(spark, values, low, high):
     rows = documents(spark, ["some text", "", "more text"])
