@@ -1,16 +1,17 @@
 """Storing judged rows once, with those for a table apart from those that were rejected."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.sources.tables import Layout, Table
 from sheetmill.sources.warehouse import Warehouse
 
 _REJECTED = "is_rejected"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ def triaged(
         rows = rows.sortWithinPartitions(_REJECTED, *places, *layout.sorted_by)
     folder = warehouse.staging_folder(layout, "triage")
     try:
-        rows.write.partitionBy(_REJECTED, *places).parquet(folder.path)
+        with nullcontext() if places else _both_files_open(rows.sparkSession):
+            rows.write.partitionBy(_REJECTED, *places).parquet(folder.path)
         stored = warehouse.spark.read.schema(rows.schema).parquet(folder.path)
         yield Triage(
             judged=stored.drop(_REJECTED, *places),
@@ -49,3 +51,17 @@ def triaged(
         )
     finally:
         folder.remove()
+
+
+@contextmanager
+def _both_files_open(spark: SparkSession) -> Iterator[None]:
+    """Let a task write accepted and rejected rows as they come, without holding them for a sort.
+
+    Spark goes back to sorting as soon as the limit is reached, so that is one more than two.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, max(int(before), 3))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)

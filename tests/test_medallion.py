@@ -14,10 +14,12 @@ from sheetmill.plans.bronze import enforce_rules, rescue_files
 from sheetmill.plans.gold import build_monthly, read_week
 from sheetmill.plans.silver import build_silver, merge_corrections
 from sheetmill.sources import filesystem, layouts
-from sheetmill.sources.tables import Table
+from sheetmill.sources.tables import Table, layout_of
+from sheetmill.sources.triage import triaged
 from sheetmill.sources.warehouse import UnfinishedRebuild, Warehouse
 from tests.building import RUN_TIME, Stopped, at, file, frame, line, sheet, stop
 from tests.comparing import assert_same_rows, bag
+from tests.measuring import measured
 
 POSTED = [
     line("a", 1, work_date="2024-12-31"),
@@ -271,3 +273,13 @@ def test_a_broken_fail_rule_leaves_the_last_publication(spark, warehouse):
     assert second.published is None
     assert bag(second.outcomes, "outcome") == {("passed",): 2, ("fail",): 1}
     assert bag(first.published.read(), "line_no") == {(1,): 1, (2,): 1}
+
+
+def test_rejected_rows_are_set_apart_without_holding_rows_in_memory(spark, warehouse):
+    rows = spark.range(1000, numPartitions=2)
+    layout, is_rejected = layout_of("numbers", rows), F.col("id") % 10 == 0
+    with measured(spark) as tasks, triaged(rows, is_rejected, warehouse, layout) as stored:
+        assert bag(stored.rejected) == {(n,): 1 for n in range(0, 1000, 10)}
+        assert bag(stored.accepted.read()) == {(n,): 1 for n in range(1000) if n % 10}
+    assert max(task.memory for task in tasks) == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
