@@ -1,23 +1,45 @@
 """Comparing rows with what a table holds under the same keys, before and after a merge."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.operators.frames import dealt_by
+
 
 def with_stored(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], columns: Sequence[str], name: str
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    name: str,
+    block: Callable[..., Column] | None = None,
 ) -> DataFrame:
     """Add the struct ``name`` with the stored row's ``columns``; it is null for a new key.
 
-    Both sides have one row per key, so the join has no hot keys.
+    Both sides have one row per key, so the join has no hot keys. ``block`` is a function of the key
+    columns that a few similar rows share. They then stay together in the shuffle, and compress.
     """
-    return rows.join(table.select(*key, F.struct(*columns).alias(name)), list(key), "left")
+    stored = table.select(*key, F.struct(*columns).alias(name))
+    if block is None:
+        return rows.join(stored, list(key), "left")
+    renamed = {column: f"{name}_{column}" for column in key}
+    own, other = list(map(F.col, key)), list(map(F.col, renamed.values()))
+    # Spark would shuffle by these columns too if they were compared for equality.
+    same_key = [mine.between(theirs, theirs) for mine, theirs in zip(own, other)]
+    n_rows = rows.count() + table.count()
+    left = dealt_by(rows, block(*own), n_rows)
+    right = dealt_by(stored.withColumnsRenamed(renamed), block(*other), n_rows).hint("merge")
+    return left.join(right, [block(*own) == block(*other), *same_key], "left").drop(*other)
 
 
 def describe_changes(
-    before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]
+    before: DataFrame,
+    after: DataFrame,
+    key: Sequence[str],
+    compared: Sequence[str],
+    block: Callable[..., Column] | None = None,
 ) -> DataFrame:
     """The rows of ``after`` with a ``change``: inserted, updated in a compared column, or kept."""
     change = (
@@ -25,6 +47,6 @@ def describe_changes(
         .when(F.col("former") == F.struct(*compared), "kept")
         .otherwise("updated")
     )
-    return with_stored(after, before, key, compared, "former").select(
+    return with_stored(after, before, key, compared, "former", block).select(
         *after.columns, change.alias("change")
     )

@@ -1,5 +1,6 @@
 """Small DataFrame helpers that keep plans cheap and safe at scale."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+ROWS_PER_TASK = 400_000
 
 _BYTES_PER_ROW = 64
+_SAMPLED_ROWS_PER_TASK = 100
 
 
 def computed_once(rows: DataFrame, keep: Sequence[Column | str], /, **columns: Column) -> DataFrame:
@@ -48,6 +51,26 @@ def sized_for_join(keys: DataFrame, text: str, max_bytes: int = MAX_BROADCAST_BY
     return F.broadcast(keys) if fits_broadcast(keys, text, max_bytes) else keys.hint("merge")
 
 
+def dealt_by(rows: DataFrame, key: Column | str, n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by a key, to more tasks the more rows there are.
+
+    Adaptive execution sizes tasks by compressed bytes, which say little of the memory rows take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), key)
+
+
+def is_frequent(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key has more rows than are meant for a task, as far as a sample shows.
+
+    It is for choosing between ways of spreading the work that give the same result.
+    """
+    fraction, digest = min(1.0, _SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK), F.xxhash64(key)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(digest).count()
+    frequent = counts.where(F.col("count") > ROWS_PER_TASK * fraction).collect()
+    return digest.isin([value for value, _ in frequent]) if frequent else F.lit(False)
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row in a single task, to select constants from."""
     return spark.range(1, numPartitions=1)

@@ -4,7 +4,7 @@ Lines are typed and judged before the one shuffle that finds the latest delivery
 lines take their raw text along, so long comments of good lines are never shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.arrays import names_where
@@ -19,7 +19,7 @@ from sheetmill.operators.expectations import (
     with_failed_rules,
     with_warnings,
 )
-from sheetmill.operators.frames import as_doubles, join_lookup
+from sheetmill.operators.frames import as_doubles, dealt_by, join_lookup, union_all
 from sheetmill.sources.layouts import LINE_KEY
 from sheetmill.sources.scratch import materialize
 
@@ -38,6 +38,7 @@ VALUE_COLUMNS = (
 )
 
 _TEXT_COLUMNS = ("site", "buyer", "supplier", "status", "task")
+_LINES_PER_BLOCK = 16
 
 # Each typed column with the bronze column that it is read from, and its reader.
 _READERS = {
@@ -104,6 +105,39 @@ def latest_checked_lines(bronze: DataFrame) -> DataFrame:
     return ranked.where(F.col("recency") == 1).drop("recency")
 
 
+def line_block(source_file: Column, line_no: Column) -> Column:
+    """A number that a few neighbouring lines of a sheet share.
+
+    They have most values in common, so a shuffle that keeps them together compresses far better.
+    """
+    return F.xxhash64(source_file, F.call_function("div", line_no, F.lit(_LINES_PER_BLOCK)))
+
+
+def latest_with_stored(
+    bronze: DataFrame, stored: DataFrame, in_large_file: Column, n_rows: int
+) -> DataFrame:
+    """:func:`latest_checked_lines`, each with a list of what its line has in the column ``stored``.
+
+    The ``n_rows`` of both sides meet in one shuffle by :func:`line_block`. Large files are cut down
+    to their latest deliveries first, so that a line delivered very often fills no task.
+    """
+    usual = checked_lines(bronze.where(~in_large_file))
+    rows = union_all([usual, latest_checked_lines(bronze.where(in_large_file)), stored])
+    rows = rows.withColumns(
+        {"block": line_block(*map(F.col, LINE_KEY)), "is_delivery": F.isnull("stored")}
+    )
+    by_line = Window.partitionBy("block", *LINE_KEY)
+    newest_first = by_line.orderBy(F.desc("is_delivery"), F.desc("loaded_at"))
+    whole_line = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = dealt_by(rows, "block", n_rows).withColumns(
+        {
+            "recency": F.row_number().over(newest_first),
+            "stored": F.collect_list("stored").over(whole_line),
+        }
+    )
+    return ranked.where("is_delivery AND recency = 1").drop("block", "is_delivery", "recency")
+
+
 def judged_lines(checked: DataFrame) -> DataFrame:
     """Checked lines as silver stores them, and their ``raw``, ``failed_rules`` and ``warnings``."""
     judged = with_warnings(checked, line_expectations()).drop("unparsed")

@@ -1,11 +1,13 @@
 """Jobs of the silver layer for day lines: the full build, merges of new deliveries, the history.
 
 A merge reads the key columns of just the buckets that its lines belong to, and a small batch meets
-them without their being shuffled. Then it rewrites the parts of a month that lose a line. The gold
+shuffles only those that it matches. Each delivery learns where its line is stored in the shuffle
+that finds the latest ones. Then the parts of a month that lose a line are rewritten. The gold
 tables that the warehouse has are refreshed in the same update, so they never disagree with silver.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from sheetmill.concurrency import run_together
 from sheetmill.operators import silver
 from sheetmill.operators.expectations import is_kept
-from sheetmill.operators.frames import join_lookup, sized_for_join, union_all
+from sheetmill.operators.frames import fits_broadcast, is_frequent, union_all
 from sheetmill.operators.history import line_history
 from sheetmill.plans import gold
 from sheetmill.sources.layouts import (
@@ -34,6 +36,9 @@ log = logging.getLogger(__name__)
 # The two tables, each with the operator that picks its rows from checked lines.
 _ROWS_FOR = {SILVER_LINES: silver.clean_lines, SILVER_ERRORS: silver.error_lines}
 
+# For each table: whether a delivery leaves it alone, in view of a place where its line is stored.
+_Ignored = dict[Layout, Callable[[Column], Column]]
+
 
 def build_silver(bronze: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the silver table, which is returned, its error table and the failures per rule."""
@@ -69,8 +74,8 @@ def merge_corrections(bronze: DataFrame, warehouse: Warehouse) -> list[str]:
     Nothing leaves silver: a bad delivery goes to the error table and the posted line stays.
     """
     ignored = {
-        SILVER_LINES: _is_stored_in(SILVER_LINES) & (_is_outdated() | ~F.col("is_good")),
-        SILVER_ERRORS: _is_stored_in(SILVER_ERRORS) & _is_outdated(),
+        SILVER_LINES: lambda at: _is_in(SILVER_LINES, at) & (_is_outdated(at) | ~is_kept()),
+        SILVER_ERRORS: lambda at: _is_in(SILVER_ERRORS, at) & _is_outdated(at),
     }
     return _merge(bronze, warehouse, ignored)
 
@@ -83,24 +88,24 @@ def apply_deliveries(
     The tables end up as a full build from all deliveries would leave them, in whatever batches and
     order these come. ``start_gold`` keeps monthly and yearly gold even if they don't exist yet.
     """
-    return _merge(bronze, warehouse, dict.fromkeys(_ROWS_FOR, _is_outdated()), start_gold)
+    return _merge(bronze, warehouse, dict.fromkeys(_ROWS_FOR, _is_outdated), start_gold)
 
 
-def _is_stored_in(layout: Layout) -> Column:
-    return F.col("stored_in") == layout.name
+def _is_in(layout: Layout, place: Column) -> Column:
+    return place["stored_in"] == layout.name
 
 
-def _is_outdated() -> Column:
-    return F.col("loaded_at") <= F.col("stored_at")
+def _is_outdated(place: Column) -> Column:
+    return F.col("loaded_at") <= place["stored_at"]
 
 
 def _merge(
-    bronze: DataFrame, warehouse: Warehouse, ignored: dict[Layout, Column], start_gold: bool = False
+    bronze: DataFrame, warehouse: Warehouse, ignored: _Ignored, start_gold: bool = False
 ) -> list[str]:
-    """``ignored`` tells, from a row of :func:`_matches`, if a delivery leaves a table alone."""
     with (
         warehouse.update(SILVER_LINES) as update,
-        materialized(silver.latest_checked_lines(bronze), warehouse.spark) as lines,
+        materialized(bronze.select(*LINE_KEY), warehouse.spark) as keys,
+        materialized(_matched_lines(bronze, keys, warehouse), warehouse.spark) as lines,
     ):
         touched = _stage_lines(update, lines, ignored)
         gold.refresh_gold(update, touched, start_gold)
@@ -108,23 +113,28 @@ def _merge(
     return touched.months
 
 
-def _stage_lines(update: Update, lines: DataFrame, ignored: dict[Layout, Column]) -> gold.Touched:
+def _stage_lines(update: Update, lines: DataFrame, ignored: _Ignored) -> gold.Touched:
     """Unless a table ignores it, a delivery takes its line's row out and goes in if it belongs."""
-    warehouse, key = update.warehouse, list(LINE_KEY)
+    warehouse = update.warehouse
     if not any(warehouse.table(layout).exists() for layout in _ROWS_FOR):
         loads = (partial(update.insert, layout, rows(lines)) for layout, rows in _ROWS_FOR.items())
         return gold.Touched(_months_of(run_together(warehouse.spark, *loads)[0]), F.lit(True))
 
-    with materialized(_matches(lines, warehouse)) as matches:
+    verdicts = {
+        f"changes_{layout.name}": ~F.exists("stored", ignores).eqNullSafe(True)
+        for layout, ignores in ignored.items()
+    }
+    lines = lines.withColumns(verdicts)
+    places = lines.select(*LINE_KEY, *verdicts, F.explode("stored").alias("place"))
+    with materialized(places) as matches:
 
         def stage(layout: Layout) -> list[str]:
-            skipped = matches.where(ignored[layout])
-            stored = matches.where(_is_stored_in(layout)).join(skipped, key, "left_anti")
-            incoming = _ROWS_FOR[layout](lines).join(skipped, key, "left_anti")
-            outgoing = stored.withColumnRenamed("month", layout.partitioning.column)
-            return update.merge(layout, incoming, outgoing)
+            changes, place = F.col(f"changes_{layout.name}"), F.col("place")
+            stored = matches.where(changes & _is_in(layout, place))
+            outgoing = stored.withColumn(layout.partitioning.column, place["month"])
+            return update.merge(layout, _ROWS_FOR[layout](lines.where(changes)), outgoing)
 
-        ids = lines.select("employee_id").union(matches.select("former_employee"))
+        ids = lines.select("employee_id").union(matches.select("place.former_employee"))
         (lowest, highest), partitions, _ = run_together(
             warehouse.spark,
             ids.agg(F.min("employee_id"), F.max("employee_id")).first,
@@ -137,22 +147,31 @@ def _months_of(partitions: list[str]) -> list[str]:
     return sorted({partition.partition("/")[0] for partition in partitions})
 
 
-def _matches(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One row for each delivered line and each table that holds that line already."""
-    # Both tables have the same buckets.
-    buckets = warehouse.table(SILVER_LINES).may_hold(lines)
+def _matched_lines(bronze: DataFrame, keys: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each line's latest delivery, and the places where the line is ``stored`` already."""
+    buckets, is_small, in_large_file, n_rows = run_together(
+        warehouse.spark,
+        # Both tables have the same buckets.
+        partial(warehouse.table(SILVER_LINES).may_hold, keys),
+        partial(fits_broadcast, keys, "source_file"),
+        partial(is_frequent, keys, "source_file"),
+        keys.count,
+    )
 
     def places(layout: Layout) -> DataFrame:
-        employee = F.col("employee_id") if layout == SILVER_LINES else F.lit(None)
-        rows = warehouse.table(layout).read(buckets)
-        return rows.select(
-            *LINE_KEY,
+        employee = F.col("employee_id") if layout == SILVER_LINES else F.lit(None).cast("bigint")
+        place = F.struct(
             employee.alias("former_employee"),
             F.lit(layout.name).alias("stored_in"),
             F.col("loaded_at").alias("stored_at"),
             F.col(layout.partitioning.column).alias("month"),
         )
+        return warehouse.table(layout).read(buckets).select(*LINE_KEY, place.alias("stored"))
 
-    deliveries = lines.select(*silver.DELIVERY_KEY, is_kept().alias("is_good"))
     stored = union_all(map(places, _ROWS_FOR))
-    return join_lookup(stored, sized_for_join(deliveries, "source_file"), LINE_KEY, "inner")
+    if is_small:
+        stored = stored.join(F.broadcast(keys), list(LINE_KEY), "left_semi")
+    else:
+        n_rows += stored.count()
+        stored = stored.dropna(subset=list(LINE_KEY))
+    return silver.latest_with_stored(bronze, stored, in_large_file, n_rows)

@@ -34,7 +34,8 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, posted = new_warehouse(spark, data_dir), load(spark, data_dir, "posted_hours")
     table = warehouse.replace(SILVER_LINES, posted)
     merge_corrections(lines_to_parse(spark, data_dir), warehouse)
-    return describe_changes(posted, table.read().drop("work_month"), LINE_KEY, ["loaded_at"])
+    merged = table.read().drop("work_month")
+    return describe_changes(posted, merged, LINE_KEY, ["loaded_at"], silver.line_block)
 
 
 def mapped_documents_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
