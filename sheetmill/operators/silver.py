@@ -19,7 +19,7 @@ from sheetmill.operators.expectations import (
     with_failed_rules,
     with_warnings,
 )
-from sheetmill.operators.frames import as_doubles, dealt_by, join_lookup, union_all
+from sheetmill.operators.frames import as_doubles, dealt_by, is_frequent, join_lookup, union_all
 from sheetmill.sources.layouts import LINE_KEY
 from sheetmill.sources.scratch import materialize
 
@@ -190,23 +190,52 @@ def error_recovery(bronze: DataFrame) -> DataFrame:
 
 
 def lineage_audit(bronze: DataFrame) -> DataFrame:
-    """Account for each source file's bronze rows: repeated, superseded, quarantined or clean."""
-    lines = (
-        checked_lines(bronze)
-        .select(*DELIVERY_KEY, "hours", is_kept().alias("is_good"))
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("loaded_at").alias("n_deliveries"),
-            F.max_by("is_good", "loaded_at").alias("is_good"),
-            F.max_by("hours", "loaded_at").alias("hours"),
-        )
+    """Account for each source file's bronze rows: repeated, superseded, quarantined or clean.
+
+    Nearly all files are small. They take one shuffle to tasks of a set size, where each is settled
+    whole. A file that would overfill a task is added up line by line in many tasks.
+    """
+    in_large_file = is_frequent(bronze, "source_file")
+    small = dealt_by(_verdicts(bronze.where(~in_large_file)), "source_file", bronze.count())
+    large = _verdicts(bronze.where(in_large_file))
+    return _file_accounts(_tallies_by_row(small)).union(_file_accounts(_tallies_by_line(large)))
+
+
+def _verdicts(bronze: DataFrame) -> DataFrame:
+    return checked_lines(bronze).select(*DELIVERY_KEY, "hours", is_kept().alias("is_good"))
+
+
+def _tallies_by_line(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy(*LINE_KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("loaded_at").alias("n_deliveries"),
+        F.lit(1).alias("n_lines"),
+        F.max_by("is_good", "loaded_at").alias("is_good"),
+        F.max_by("hours", "loaded_at").alias("hours"),
     )
+
+
+def _tallies_by_row(verdicts: DataFrame) -> DataFrame:
+    """Each row's share of :func:`_tallies_by_line`. Only a line's latest row keeps its verdict."""
+    newest_first = Window.partitionBy(*LINE_KEY).orderBy(F.desc("loaded_at"))
+    loaded_at, is_latest = F.col("loaded_at"), F.row_number().over(newest_first) == 1
+    repeats = loaded_at.eqNullSafe(F.lag(loaded_at).over(newest_first))
+    return verdicts.withColumns(
+        {
+            "n_rows": F.lit(1),
+            "n_deliveries": (loaded_at.isNotNull() & ~repeats).cast("int"),
+            "n_lines": is_latest.cast("int"),
+            "is_good": F.when(loaded_at.isNotNull() & is_latest, F.col("is_good")),
+        }
+    )
+
+
+def _file_accounts(tallies: DataFrame) -> DataFrame:
     is_good = F.col("is_good")
-    files = lines.groupBy("source_file").agg(
+    files = tallies.groupBy("source_file").agg(
         F.sum("n_rows").alias("n_bronze"),
         F.sum(F.col("n_rows") - F.col("n_deliveries")).alias("n_repeats"),
-        F.sum(F.col("n_deliveries") - 1).alias("n_superseded"),
+        F.sum(F.col("n_deliveries") - F.col("n_lines")).alias("n_superseded"),
         F.count_if(is_good).alias("n_clean"),
         F.count_if(~is_good).alias("n_errors"),
         F.sum(F.when(is_good, F.col("hours"))).alias("clean_hours"),

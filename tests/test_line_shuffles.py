@@ -73,3 +73,24 @@ def test_lines_of_one_block_are_told_apart_when_changes_are_described(spark):
     after = frame(spark, [(name, n, (n or 0) % 3) for name in "ab" for n in numbers], schema)
     by_block = describe_changes(before, after, LINE_KEY, ["hours"], silver.line_block)
     assert_same_rows(by_block, describe_changes(before, after, LINE_KEY, ["hours"]))
+
+
+def test_the_audit_takes_more_tasks_and_not_larger_ones_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 300)
+    audit = silver.lineage_audit(frame(spark, week_lines(range(2000)), "bronze_lines"))
+    with measured(spark) as tasks:
+        accounts = bag(audit.drop("source_file"))
+    assert accounts == {(7, 0, 0, 7, 0, 56): 2000}
+    assert max(task.rows_received for task in tasks) < 600
+
+
+def test_the_audit_spreads_a_large_file_and_accounts_for_it_alike(spark, monkeypatch):
+    rows = [line("large", 0, number % 3, hours=str(number % 3)) for number in range(3000)]
+    rows += [line("large", 1), line("large", 1, 1, hours="x"), line("small", 1)]
+    lines = frame(spark, rows, "bronze_lines")
+    expected = {("large", 3002, 2997, 3, 1, 1, 2): 1, ("small", 1, 0, 0, 1, 0, 8): 1}
+    assert bag(silver.lineage_audit(lines)) == expected
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 300)
+    with measured(spark) as tasks:
+        assert bag(silver.lineage_audit(lines)) == expected
+    assert max(task.rows_received for task in tasks) < 300
