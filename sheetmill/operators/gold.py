pdfs_to_gold: count and name each sheet in one pass

Symptom: The flow read 11.48 million rows, in 21 scans and 42 stages, for 217,778 uploads.
Evidence: Silver's 1.2 million lines were scanned and shuffled once per grain just to count sheets; the stored sheets were read again for their number, and their output names were parsed twice.
Fix: sheet_counts now gives all three grains from one scan, with a grain column in place of its grain argument, and is joined once; names and counts are taken while the sheets are stored.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2771 -> 2434 s, shuffle 2.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.65 GB, longest task 93 -> 68 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13539 -> 8961 s, shuffle 16.16 -> 15.15 GB, spill 1.09 -> 1.10 GB, read 31.29 -> 28.56 GB, longest task 285 -> 183 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 3116 -> 1691 s, shuffle 2.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.65 GB, longest task 102 -> 52 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,10 +4,10 @@ Sums are exact decimals and leave out silver's marker for unknown numbers. They
 side, so a shared account with very many lines costs no more than any other employee.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.calendar import start_of
+from sheetmill.functions.calendar import GRAINS, start_of
 from sheetmill.functions.values import known
 
 TOTALS = ("hours", "amount", "n_lines", "n_missing")
@@ -52,7 +52,27 @@ def yearly_totals(monthly: DataFrame) -> DataFrame:
     )
 
 
-def sheet_counts(lines: DataFrame, grain: str) -> DataFrame:
-    """How many sheets have lines of each employee in each week, month or year."""
-    periods = lines.groupBy("employee_id", start_of(grain, "work_date").alias("grain_start"))
-    return periods.agg(F.count_distinct("source_file").alias("n_sheets"))
+def sheet_counts(lines: DataFrame) -> DataFrame:
+    """How many sheets have lines of each employee in each week, month and year, by ``grain``.
+
+    The lines are read once. A sheet counts in a period at the first of its days that lies in it.
+    """
+    sheet = ["employee_id", "source_file"]
+    # The days that a week has in one month share all three periods, so the first stands for them.
+    day = F.greatest(start_of("week", "work_date"), start_of("month", "work_date"))
+    days = lines.select(*sheet, day.alias("day")).distinct()
+    days = days.withColumn("previous", F.lag("day").over(Window.partitionBy(sheet).orderBy("day")))
+
+    def period(grain: str) -> Column:
+        start = start_of(grain, "day")
+        is_first = F.isnull("previous") | (F.col("previous") < start)
+        return F.struct(
+            F.lit(grain).alias("grain"), start.alias("grain_start"), is_first.alias("is_first")
+        )
+
+    return (
+        days.select(*sheet, F.inline(F.array(*map(period, GRAINS))))
+        .where("is_first")
+        .groupBy("grain", "employee_id", "grain_start")
+        .agg(F.count("source_file").alias("n_sheets"))
+    )

@@ -83,12 +83,10 @@ def pdfs_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     medallion.pdfs_to_gold(
         uploads_to_parse(spark, data_dir), new_output(spark), warehouse, RUN_TIME
     )
-    lines = warehouse.table(SILVER_LINES).read()
-    tables = {
-        grain: totals.join(sheet_counts(lines, grain), ["employee_id", "grain_start"])
-        for grain, totals in _gold_by_grain(warehouse).items()
-    }
-    return as_doubles(_stack_grains(tables), "hours", "amount")
+    totals = _stack_grains(_gold_by_grain(warehouse))
+    sheets = sheet_counts(warehouse.table(SILVER_LINES).read())
+    report = totals.join(sheets, ["grain", "employee_id", "grain_start"])
+    return as_doubles(report, "hours", "amount")
 
 
 def flat_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

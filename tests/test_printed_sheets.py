@@ -3,19 +3,22 @@
 import re
 import zlib
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from sheetmill.functions.calendar import GRAINS, start_of
+from sheetmill.operators.gold import sheet_counts
 from sheetmill.operators.printed_sheets import printed_day_lines
 from sheetmill.plans import medallion
 from sheetmill.queries.gold import pdfs_to_gold
 from sheetmill.queries.uploads import pdf_day_lines
 from sheetmill.sources import layouts
 from sheetmill.sources.flat_output import OutputFolder
-from tests.building import RUN_TIME, Stopped, at, file, frame, page, pdf, stop
+from tests.building import RUN_TIME, Stopped, add_file, at, file, frame, page, pdf, stop
 from tests.comparing import bag
 
 HEADERS = ["*Date", "*Task", "*Hours", "*Comments"]
@@ -101,6 +104,49 @@ def test_the_flow_logs_every_pdf_only_after_writing_and_survives_a_stop(
     assert bag(warehouse.table(layouts.GOLD_YEARLY).read(), "employee_id", "hours") == {(17, 8): 1}
 
 
+@pytest.mark.parametrize("n_readable, n_empty", [(0, 0), (0, 1), (2, 1)])
+def test_the_seal_counts_the_pdfs_that_were_written(spark, output, warehouse, n_readable, n_empty):
+    readable = file("a.pdf", pdf(page(["Employee ID", "17"], HEADERS, DAY)))
+    files = frame(spark, [readable] * n_readable + [file("b.pdf", b"")] * n_empty, "pdf_files")
+    logged = medallion.pdfs_to_gold(files, output, warehouse, RUN_TIME)
+    assert output.export().saved == {"lines": n_readable}
+    assert [row.n_values for row in output.manifest().collect()] == [1] * n_readable
+    assert (logged.matched, logged.unmatched) == (n_readable, n_empty)
+
+
+def test_the_report_reads_silver_once_for_all_grains(spark, tmp_path):
+    content = pdf(page(["Employee ID", "17"], ["12/31/2025", "8"], ["01/02/2026", "4"]))
+    for table in ("pdf_files", "pdf_forms"):
+        add_file(tmp_path / f"{table}.parquet", [file(f"{table}.pdf", content)], table)
+    report = pdfs_to_gold(spark, str(tmp_path))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[source_file", plan)) == 1
+    assert bag(report, "grain", "grain_start", "hours", "n_sheets") == {
+        ("week", date(2025, 12, 29), 24, 2): 1,
+        ("month", date(2025, 12, 1), 16, 2): 1,
+        ("month", date(2026, 1, 1), 8, 2): 1,
+        ("year", date(2025, 1, 1), 16, 2): 1,
+        ("year", date(2026, 1, 1), 8, 2): 1,
+    }
+
+
+def test_a_sheet_counts_once_in_each_period_that_it_touches(spark):
+    days = [None, *(date(2025, 11, 20) + timedelta(days=number) for number in range(80))]
+    rows = [
+        (employee, source_file, day)
+        for employee in (17, 18, None)
+        for source_file, step in {"a.pdf": 1, "b.pdf": 9, "c.pdf": 43, "": 60, None: 5}.items()
+        for day in days[employee or 0 :: step] * 2
+    ]
+    lines = frame(spark, rows, "employee_id bigint, source_file string, work_date date")
+    expected = Counter()
+    for grain in GRAINS:
+        periods = lines.groupBy(F.lit(grain), "employee_id", start_of(grain, "work_date"))
+        expected += bag(periods.agg(F.count_distinct("source_file")))
+    assert bag(sheet_counts(lines)) == expected
+    assert sheet_counts(lines.limit(0)).isEmpty()
+
+
 def plain_lines(content):
     """A given PDF's lines as texts by their x, read with no more than those files need."""
     objects = dict(re.findall(rb"(?s)\n(\d+) 0 obj\n(.*?)\nendobj", content))
