export_named_files: list small folders in shared batches

Symptom: Listing the written folder took 9 task seconds, as long as building and writing its 78,078 files.
Evidence: Only 1 of those seconds was JVM CPU; every PDF has a subfolder of its own, and the lister built and sent a one-row Arrow batch for each.
Fix: Entries from many folders now travel together, at most 1,000 in a batch.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 895 -> 677 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.60 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5218 -> 3754 s, shuffle 2.79 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.59 GB, longest task 149 -> 124 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 781 -> 616 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.60 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -11,6 +11,7 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +30,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _ENTRY_SCHEMA = "relative string, is_folder boolean, millis bigint, length bigint"
 _HADOOP_CHECKSUM = re.compile(r"\..*\.crc", re.DOTALL)
 _LEVELS_DEALT_OUT = 2
+_ENTRIES_PER_BATCH = 1000
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 _OPENING_COST_BYTES = 16 * 1024
@@ -112,20 +114,22 @@ def _opened(batches: Iterator[pa.RecordBatch], uri: str, deep: bool) -> Iterator
         if len(files := batch.filter(pc.invert(batch["is_folder"]))):
             yield files
         folders = batch["relative"].filter(batch["is_folder"]).to_pylist()
-        while folders:
-            parent, entries = folders.pop(), []
-            for found in system.get_file_info(FileSelector(root + parent)):
-                relative = f"{parent}/{found.base_name}"
-                is_folder = found.type == FileType.Directory
-                if is_folder and deep:
-                    folders.append(relative)
-                elif is_folder or found.is_file and not _HADOOP_CHECKSUM.fullmatch(found.base_name):
-                    entries.append(
-                        (relative, is_folder, (found.mtime_ns or 0) // 10**6, found.size or 0)
-                    )
-            if entries:
-                columns = map(pa.array, zip(*entries))
-                yield pa.record_batch(list(columns), ["relative", "is_folder", "millis", "length"])
+        # Sending a batch costs more than listing a small folder, so folders share their batches.
+        for entries in batched(_entries(system, root, folders, deep), _ENTRIES_PER_BATCH):
+            columns = map(pa.array, zip(*entries))
+            yield pa.record_batch(list(columns), ["relative", "is_folder", "millis", "length"])
+
+
+def _entries(system: FileSystem, root: str, folders: list[str], deep: bool) -> Iterator[tuple]:
+    while folders:
+        parent = folders.pop()
+        for found in system.get_file_info(FileSelector(root + parent)):
+            relative = f"{parent}/{found.base_name}"
+            is_folder = found.type == FileType.Directory
+            if is_folder and deep:
+                folders.append(relative)
+            elif is_folder or found.is_file and not _HADOOP_CHECKSUM.fullmatch(found.base_name):
+                yield relative, is_folder, (found.mtime_ns or 0) // 10**6, found.size or 0
 
 
 def _contents(batches: Iterator[pa.Array], uri: str) -> Iterator[pa.Array]:

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 
 from sheetmill.functions.records import RECORD_TYPE
@@ -112,3 +113,21 @@ def test_named_files_are_sound_for_bronze(spark, tmp_path):
 
     with pytest.raises(FileExistsError, match="would outlive"):
         plan_named_files(records_frame(spark, {"other.pdf": {"a": "1"}}), folder, RUN_DATE)
+
+
+@pytest.mark.parametrize("deep", [False, True])
+def test_small_folders_are_listed_in_shared_batches(tmp_path, deep):
+    names = [f"/{number}" for number in range(1200)]
+    for name in [*names, "/empty"]:
+        Path(f"{tmp_path}{name}").mkdir()
+    for name in names:
+        Path(f"{tmp_path}{name}/a.csv").touch()
+
+    def listed(relatives):
+        given = pa.record_batch({"relative": relatives, "is_folder": [True] * len(relatives)})
+        return list(folders._opened(iter([given]), tmp_path.as_uri(), deep))
+
+    batches = listed([*names, "/empty"])
+    assert len(batches) == 2 and not listed(["/empty"])
+    found = pa.Table.from_batches(batches)["relative"].to_pylist()
+    assert sorted(found) == sorted(f"{name}/a.csv" for name in names)
