export_named_files: judge and name each record only once

Symptom: The steps after extraction took more JVM CPU than parsing the documents did, 29 seconds against 20.
Evidence: The export's plan was lazy, so the stale-file check, field list, write, counts and final join each validated every record again, and three of them also parsed its name and hashed its path.
Fix: plan_named_files stores its result in the run's scratch space, and later steps read just the columns they need.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 895 -> 677 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.60 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5218 -> 3754 s, shuffle 2.79 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.59 GB, longest task 149 -> 124 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 781 -> 616 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.60 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -30,6 +30,7 @@ from sheetmill.operators.wide import KEY_COLUMNS, column_names, run_fields, wide
 from sheetmill.sources import filesystem, folders
 from sheetmill.sources.flat_output import Export, OutputFolder
 from sheetmill.sources.named_files import relative_path, write_named_files
+from sheetmill.sources.scratch import materialize
 from sheetmill.sources.tables import Table, layout_of
 from sheetmill.sources.warehouse import Warehouse
 
@@ -106,7 +107,8 @@ def plan_named_files(records: DataFrame, folder: str, run_date: date) -> DataFra
     filesystem.create_folder(spark, folder)
     file_path = F.concat_ws("/", F.lit(filesystem.qualified(spark, folder)), relative_path())
     assigned = _with_faults(assign_outputs(records, run_date))
-    planned = assigned.withColumn("file_path", F.when(_is_sound(), file_path))
+    # Every later step needs the verdicts or the names, and would work them out again.
+    planned = materialize(assigned.withColumn("file_path", F.when(_is_sound(), file_path)))
     present = folders.read_files(spark, folder).select(F.col("path").alias("file_path"))
     flat_files = present.where(file_format(F.col("file_path")).isNotNull())
     if stale := flat_files.join(planned, "file_path", "left_anti").first():

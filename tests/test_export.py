@@ -12,6 +12,7 @@ from sheetmill.functions.records import RECORD_TYPE
 from sheetmill.operators.bronze import sound_files
 from sheetmill.plans.export import export_named_files, export_records, plan_named_files
 from sheetmill.sources import folders
+from sheetmill.sources.scratch import materialize
 from tests.building import RUN_TIME, frame
 from tests.comparing import bag
 
@@ -115,6 +116,29 @@ def test_named_files_are_sound_for_bronze(spark, tmp_path):
         plan_named_files(records_frame(spark, {"other.pdf": {"a": "1"}}), folder, RUN_DATE)
 
 
+def test_records_are_judged_and_named_only_once(spark, tmp_path):
+    stored = materialize(records_frame(spark, RECORDS))
+    planned = plan_named_files(stored, str(tmp_path), RUN_DATE)
+    plan = planned._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(work in plan for work in ("regexp_replace", "array_distinct", "sha2"))
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_odd_and_repeated_records_are_all_accounted_for(spark, tmp_path, copies):
+    rows = [
+        ("good.pdf", NAME, [("a", "1")]),
+        ("nameless.pdf", None, [("a", "1")]),
+        ("empty.pdf", "empty.pdf", []),
+        ("null.pdf", "null.pdf", None),
+    ]
+    records = frame(spark, rows * copies, f"path string, filename string, record {RECORD_TYPE}")
+    planned = plan_named_files(records, str(tmp_path), RUN_DATE)
+    export = export_named_files(planned, str(tmp_path))
+    assert (sum(export.saved.values()), export.failed) == (copies, 3 * copies)
+    assert bag(planned, *records.columns) == bag(records)
+    assert len(list(tmp_path.rglob("timesheets_*"))) == min(copies, 1)
+
+
 @pytest.mark.parametrize("deep", [False, True])
 def test_small_folders_are_listed_in_shared_batches(tmp_path, deep):
     names = [f"/{number}" for number in range(1200)]
