pdf_day_lines: lay out lines and cells with less repeated work

Symptom: With the faster reader, the JVM took over two fifths of the CPU, 984 and 828 s/GB in two runs.
Evidence: A JVM profile showed reading, slicing and copying of nested rows on top: phrases were copied into runs before they became lines and cells, and every line was sorted a second time.
Fix: Runs become lines and cells as they are cut, only lines with an uneven baseline are sorted again, and day lines without headers no longer search for a task and comments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1162 -> 951 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6928 -> 4953 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 170 -> 129 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1204 -> 942 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 64 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -74,10 +74,15 @@ def last_position_where(items: Column, condition: Callable[[Column], Column]) ->
     return bind(positions_where(items, lambda item, _: condition(item)), carried)
 
 
-def split_runs(items: Column, opens_run: Callable[[Column, Column], Column]) -> Column:
+def split_runs(
+    items: Column,
+    opens_run: Callable[[Column, Column], Column],
+    convert: Callable[[Column], Column] | None = None,
+) -> Column:
     """Cut an array into consecutive runs, in time linear in its length.
 
     A run opens at the first item and wherever ``opens_run(item, previous_item)`` is true.
+    ``convert(run)`` takes a run's place as soon as it is cut, which saves copying all its items.
     """
 
     def cut(array: Column) -> Column:
@@ -87,7 +92,8 @@ def split_runs(items: Column, opens_run: Callable[[Column, Column], Column]) ->
         def runs(starts: Column) -> Column:
             def run(start: Column, number: Column) -> Column:
                 end = F.coalesce(F.get(starts, number + 1), F.size(array))
-                return F.slice(array, start + 1, end - start)
+                members = F.slice(array, start + 1, end - start)
+                return bind(members, convert) if convert else members
 
             return F.transform(starts, run)
 

@@ -73,7 +73,7 @@ def _lines(phrases: Column) -> Column:
         place = (same_baseline[0][name].alias(name) for name in ("page", "depth", "size"))
         return F.struct(*place, _cells(same_baseline).alias("cells"))
 
-    return F.transform(split_runs(F.sort_array(phrases), opens_line), line)
+    return split_runs(F.sort_array(phrases), opens_line, line)
 
 
 def _cells(same_baseline: Column) -> Column:
@@ -84,8 +84,11 @@ def _cells(same_baseline: Column) -> Column:
         start = (close[0][name].alias(name) for name in ("x", "bold"))
         return F.struct(*start, F.array_join(close["text"], " ").alias("text"))
 
-    in_order = F.sort_array(F.transform(same_baseline, lambda p: p.dropFields("page", "depth")))
-    return F.transform(split_runs(in_order, opens_cell), cell)
+    # Phrases come sorted by depth and then from the left, so a level line is in order already.
+    is_level = same_baseline[0]["depth"] == F.element_at(same_baseline, -1)["depth"]
+    levelled = F.transform(same_baseline, lambda phrase: phrase.withField("depth", F.lit(0.0)))
+    in_order = F.when(is_level, same_baseline).otherwise(F.sort_array(levelled))
+    return split_runs(in_order, opens_cell, cell)
 
 
 def _classified(line: Column, position: Column) -> Column:

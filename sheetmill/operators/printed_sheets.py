@@ -67,7 +67,7 @@ def _day_lines(lines: Column) -> Column:
             position = F.array_position(headers["text"], _GRID_HEADERS[column]).cast("int")
             return _text_at(line, F.get(headers, position - 1)["x"])
 
-        values = {name: under(name) for name in ("task", "comments")}
+        values = {name: F.when(header_at >= 0, under(name)) for name in ("task", "comments")}
         values["hours"] = F.when(header_at < 0, F.get(texts, 1)).otherwise(under("hours"))
         named = (value.alias(name) for name, value in values.items())
         return F.when(line["role"] == "day", F.struct(texts[0].alias("work_date"), *named))
