pdfs_to_gold: count the written sheets with a plain count again

Symptom: Training the rejection model failed with "Task not serializable" if the PDF flow had run in the same session.
Evidence: The observed count attaches an ObservationManager to the session, and Spark 4.1.2 can't serialize that along with the fitted model.
Fix: The written sheets are counted from their stored table, as they were before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2771 -> 2434 s, shuffle 2.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.65 GB, longest task 93 -> 68 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13539 -> 8961 s, shuffle 16.16 -> 15.15 GB, spill 1.09 -> 1.10 GB, read 31.29 -> 28.56 GB, longest task 285 -> 183 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 3116 -> 1691 s, shuffle 2.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.65 GB, longest task 102 -> 52 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.concurrency import run_together
@@ -77,13 +77,12 @@ def pdfs_to_gold(
     read = printed_sheets(files).withColumns(
         {"filename": file_name("path"), "n_values": F.size("lines")}
     )
-    tally = Observation()
-    read = read.observe(tally, F.count_if(F.isnull("error")).alias("n_readable"))
     with materialized(with_outputs(read, {}, "json", run_date_of(run_time))) as named:
-        written, n_written = named.where(F.isnull("error")), tally.get["n_readable"]
+        written = named.where(F.isnull("error"))
         details = {"stamp": F.lit(stamp), "by_name": F.lit(False)}
-        run_together(
+        n_written, *_ = run_together(
             warehouse.spark,
+            written.count,
             partial(output.write_lines, sheet_lines(written)),
             partial(output.write_manifest, written.withColumns(details), None),
         )
